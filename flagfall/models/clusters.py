@@ -33,7 +33,8 @@ def cluster_zone_profiles(
     centres = [[0.0 for _ in HOURS]]
     if profiles.figures["zones"]:
         if k > 1:
-            rough = KMeans(k=k, seed=seed, maxIter=100, tol=0.0)
+            # The block solver fails when there are fewer distinct profiles than clusters.
+            rough = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, solver="row")
             vectors = profiles.rows.select(array_to_vector("profile").alias("features"))
             centres = rough.fit(vectors).clusterCenters()
         centres = _settle(profiles.rows, centres, k)

@@ -42,7 +42,7 @@ def zone_net_flow(fact: DataFrame) -> DataFrame:
     )
 
 
-def zone_flow_rank(fact: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
+def zone_flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each zone's long-run share of the cab flow: its PageRank in the graph of trips.
 
     A walker follows one of the zone's departing trips with probability ``damping``, and otherwise,
@@ -50,7 +50,7 @@ def zone_flow_rank(fact: DataFrame, zones: DataFrame, damping: float = 0.85) ->
     every zone starts with 1 and the result is divided by its sum.
     """
     routes = snapshot(
-        within_zones(aggregate(fact, ROUTE, trips="count(*)"), zones), count="count(*)"
+        within_zones(aggregate(trips, ROUTE, trips="count(*)"), zones), count="count(*)"
     )
     links = routes.rows.selectExpr(
         "dropoff_location_id AS location_id",

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.network import flow, routes, supply
-from flagfall.sources.dataset import read_fact, read_zones
+from flagfall.operators.cleaning import loadable
+from flagfall.sources.dataset import read_fact, read_raw, read_zones
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,8 @@ def congestion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times between all zones that a chain of observed routes connects."""
-    return routes.fastest_zone_paths(read_fact(spark, data_dir), read_zones(spark, data_dir))
+    trips = loadable(read_raw(spark, data_dir))
+    return routes.fastest_zone_paths(trips, read_zones(spark, data_dir))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's long-run share of the cab flow."""
-    return flow.zone_flow_rank(read_fact(spark, data_dir), read_zones(spark, data_dir))
+    return flow.zone_flow_rank(loadable(read_raw(spark, data_dir)), read_zones(spark, data_dir))
 
 
 def zone_earning_potential(spark: SparkSession, data_dir: str) -> DataFrame:

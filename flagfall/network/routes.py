@@ -50,10 +50,10 @@ def congestion_delay(
 
 
 def fastest_zone_paths(
-    fact: DataFrame, zones: DataFrame, min_trips: int = MIN_ROUTE_TRIPS, method: Method = "exact"
+    trips: DataFrame, zones: DataFrame, min_trips: int = MIN_ROUTE_TRIPS, method: Method = "exact"
 ) -> DataFrame:
     """The fastest chain of observed routes between zones, also where few trips go directly."""
-    between_zones = filter_duration(fact).where("pickup_location_id != dropoff_location_id")
+    between_zones = filter_duration(trips).where("pickup_location_id != dropoff_location_id")
     legs = within_zones(_usual_seconds(duration_columns(between_zones), min_trips, method), zones)
     # A median of whole seconds is a whole number of half seconds, so chains add up exactly.
     edges = legs.selectExpr(

@@ -42,8 +42,10 @@ def load_zone_file(path: str, warehouse: Warehouse) -> None:
     load_zone_dimension(clean_zones(scan_zone_csv(warehouse.spark, path)), warehouse.zones)
 
 
-def combine_staged_fleets(warehouse: Warehouse, renames: Renames = FLEET_RENAMES) -> None:
-    """Replace the combined raw table with everything that has been staged."""
+def stage_folder(input_folder: str, warehouse: Warehouse, renames: Renames = FLEET_RENAMES) -> None:
+    """Stage a folder's new files, and replace the raw table with all that has been staged."""
+    manifest = find_trip_files(Location(warehouse.spark, input_folder), renames)
+    append_staging(warehouse.spark, manifest, warehouse.staging_path)
     tables = {fleet: warehouse.staging(staging_table_of(fleet)) for fleet in renames}
     staged = {fleet: table.read() for fleet, table in tables.items() if table.runs()}
     if staged:
@@ -62,10 +64,8 @@ def build_warehouse(
     can be restarted after a stop, or run again when new files have arrived.
     """
     run_at = run_at or datetime.now(UTC)
-    folder = Location(warehouse.spark, input_folder)
-    load_zone_file((folder / ZONE_FILE_NAME).path, warehouse)
-    append_staging(warehouse.spark, find_trip_files(folder, renames), warehouse.staging_path)
-    combine_staged_fleets(warehouse, renames)
+    load_zone_file(f"{input_folder}/{ZONE_FILE_NAME}", warehouse)
+    stage_folder(input_folder, warehouse, renames)
 
     raw = warehouse.raw.read()
     backfill_fact_trips(raw, warehouse.fact)

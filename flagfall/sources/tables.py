@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Protocol
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -118,7 +118,7 @@ class FolderTable:
 
     def read_at_least(self, rows: int) -> DataFrame:
         whole = self.read()
-        files, taken = sorted(whole.inputFiles()), 1
+        files, taken = sorted(map(unquote, whole.inputFiles())), 1
         while taken < len(files):
             part = self._reader().option("basePath", self.folder.path).parquet(*files[:taken])
             if part.count() >= rows:

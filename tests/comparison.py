@@ -1,5 +1,6 @@
 """Holding a DataFrame to a SQL statement that DuckDB runs over the same tables."""
 
+import math
 import re
 from collections.abc import Callable
 
@@ -62,6 +63,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
             assert ours.to_pylist() == theirs.to_pylist(), name
 
 
+def assert_rank_near(estimate: float, values: list[float], level: float, error: float) -> None:
+    """The estimate lies among the values whose rank is within ``error`` of ``level``."""
+    ordered, n = sorted(values), len(values)
+    lowest = ordered[max(math.floor((level - error) * n), 1) - 1]
+    highest = ordered[min(math.ceil((level + error) * n) + 1, n) - 1]
+    assert lowest <= estimate <= highest
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact, fuzzy = {}, {}
     for name in table.column_names:
