@@ -1,5 +1,6 @@
 """Building SQL expressions from Python values and applying them to DataFrames."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
@@ -18,7 +19,7 @@ def literal(value: Value) -> str:
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, float):
-        return f"double('{float(value)!r}')"
+        return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, int):
         return str(value)
     raise TypeError(f"No SQL literal for {value!r}")

@@ -5,11 +5,9 @@ duration with that of equally long trips at that hour, and so on. The norm of a
 median and quartiles, so the faults in the training data do not shift it.
 """
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flagfall.functions.expressions import aggregate, derive, literal, named, stacked
 from flagfall.operators.aggregates import min_support
@@ -31,35 +29,40 @@ _STEPS = 100
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
+# Scaled so that a difference of 1 is about the least that matters.
+_READINGS = {
+    "_distance": "trip_distance * 20",
+    "_duration": "duration_minutes * 20",
+    "_fare": "fare_amount * 2",
+    "_surcharges": "(total_amount - fare_amount - tip_amount - tolls_amount) * 2",
+}
+_DISTANCE_BAND = "_distance DIV 25"
+_DURATION_BAND = "_duration DIV 25"
+
+_SHOWN = (
+    "taxi_type",
+    "pickup_datetime",
+    "dropoff_datetime",
+    *ROUTE,
+    "trip_distance",
+    "fare_amount",
+    "total_amount",
+)
+
 
 class Signal(NamedTuple):
-    """A reading, who its peers are from the closest to the broadest, and its least spread."""
+    """A reading, its peers from the closest to the broadest, and its least spread in steps."""
 
     reading: str
-    peers: tuple[tuple[str, ...], ...]
-    min_spread: float
-
+    peers: dict[str, tuple[str, ...]]
+    min_spread: int
 
-_DISTANCE_BAND = "int(distance_reading DIV 25)"
-_DURATION_BAND = "int(duration_reading DIV 25)"
 
 SIGNALS = {
-    "distance": Signal("trip_distance * 10", (ROUTE, (_DURATION_BAND,)), 0.2),
-    "duration": Signal(
-        "duration_minutes * 10",
-        ((_DISTANCE_BAND, "day_type", "pickup_hour"), (_DISTANCE_BAND,)),
-        0.2,
-    ),
-    "fare": Signal(
-        "fare_amount",
-        (("taxi_type", "ratecode", _DISTANCE_BAND, _DURATION_BAND), (_DISTANCE_BAND,)),
-        0.1,
-    ),
-    "surcharges": Signal(
-        "total_amount - fare_amount - tip_amount - tolls_amount",
-        (("taxi_type", "pickup_location_id"), ("taxi_type",)),
-        0.4,
-    ),
+    "distance": Signal("_distance", {"same_route": ROUTE, "same_duration": (_DURATION_BAND,)}, 20),
+    "duration": Signal("_duration", {"same_traffic": (_DISTANCE_BAND, "pickup_hour")}, 20),
+    "fare": Signal("_fare", {"same_tariff": ("ratecode", _DISTANCE_BAND)}, 15),
+    "surcharges": Signal("_surcharges", {"same_stand": ("taxi_type", "pickup_location_id")}, 40),
 }
 
 
@@ -70,19 +73,15 @@ def score_trip_anomalies(fact: DataFrame, threshold: float = ANOMALY_SCORE) -> D
 
 def learn_norms(fact: DataFrame) -> DataFrame:
     """The ``centre`` and ``spread`` of each signal in each peer group, from a single scan."""
-    cells = [
-        (key, f"{name}_reading")
-        for name, signal in SIGNALS.items()
-        for key in _peer_keys(name, signal).values()
-    ]
-    readings = _with_readings(fact).selectExpr(stacked(["peer_group", "reading"], cells))
-    histogram = aggregate(readings.dropna(), ["peer_group", "reading"], trips="count(*)")
+    cells = [(peers, signal.reading) for signal in SIGNALS.values() for peers in signal.peers]
+    readings = _with_peers(fact).selectExpr(stacked(["peers", "reading"], cells)).dropna()
+    histogram = aggregate(readings, ["peers", "reading"], trips="count(*)")
     levels = {"low": 0.25, "centre": 0.5, "high": 0.75}
     groups = histogram_quantiles(
-        histogram, ["peer_group"], "reading", "trips", levels, trips_count="sum(trips)"
+        histogram, ["peers"], "reading", "trips", levels, trips_count="sum(trips)"
     )
     return min_support(groups, above=MIN_PEERS - 1).selectExpr(
-        "peer_group", "centre", f"(high - low) / {_NORMAL_IQR}D AS spread"
+        "peers", "centre", f"(high - low) / {_NORMAL_IQR}D AS spread"
     )
 
 
@@ -93,47 +92,34 @@ def score_against(fact: DataFrame, norms: DataFrame, threshold: float = ANOMALY_
     but has no ``broken_rules`` is one that the fixed rules miss.
     """
     lookup = snapshot(norms).join_side
-    trips, scores = _with_readings(fact), {}
+    trips, scores = _with_peers(fact), {}
     for name, signal in SIGNALS.items():
         deviations = []
-        for level, key in _peer_keys(name, signal).items():
-            side = lookup.toDF(f"{level}_group", f"{level}_centre", f"{level}_spread")
-            trips = trips.join(side, F.expr(f"{key} = {level}_group"), "left")
-            spread = f"greatest({level}_spread, {signal.min_spread * _STEPS}D)"
-            deviations.append(f"abs({name}_reading - {level}_centre) / {spread}")
+        for peers in signal.peers:
+            norm = lookup.toDF(peers, f"{peers}_centre", f"{peers}_spread")
+            trips = trips.join(norm, peers, "left")
+            spread = f"greatest({peers}_spread, {signal.min_spread})"
+            deviations.append(f"abs({signal.reading} - {peers}_centre) / {spread}")
         scores[f"{name}_score"] = f"coalesce({', '.join(deviations)}, 0D)"
-    scored = with_broken_rules(trips).selectExpr(
-        "taxi_type",
-        "pickup_datetime",
-        "dropoff_datetime",
-        *ROUTE,
-        "trip_distance",
-        "fare_amount",
-        "total_amount",
-        "broken_rules",
-        *named(scores),
-    )
     leading = " ".join(f"WHEN {name}_score THEN {literal(name)}" for name in SIGNALS)
-    return derive(
-        scored,
+    judged = derive(
+        trips.selectExpr(*_SHOWN, *named(scores)),
         anomaly_score=f"greatest({', '.join(scores)})",
         main_signal=f"CASE anomaly_score {leading} END",
         is_anomaly=f"anomaly_score >= {literal(threshold)}",
     )
+    return with_broken_rules(judged)
 
 
-def _with_readings(fact: DataFrame) -> DataFrame:
-    """``asinh`` is a logarithm that also takes the zero and negative readings of faulty meters."""
-    readings = {
-        f"{name}_reading": f"try_cast(rint(asinh({signal.reading}) * {_STEPS}) AS INT)"
-        for name, signal in SIGNALS.items()
+def _with_peers(fact: DataFrame) -> DataFrame:
+    """The readings, and one number per peer group, so that all norms fit in one narrow table."""
+    steps = {
+        name: f"try_cast(signum({value}) * rint(ln(1 + abs({value})) * {_STEPS}) AS INT)"
+        for name, value in _READINGS.items()
     }
-    return derive(trip_columns(fact), **readings)
-
-
-def _peer_keys(name: str, signal: Signal) -> Mapping[str, str]:
-    """One number per peer group, so that all signals' norms fit in one narrow table."""
-    return {
-        f"{name}{level}": f"xxhash64({literal(f'{name}{level}')}, {', '.join(columns)})"
-        for level, columns in enumerate(signal.peers)
+    kinds = [kind for signal in SIGNALS.values() for kind in signal.peers.items()]
+    groups = {
+        peers: f"xxhash64({number}, {', '.join(shared)})"
+        for number, (peers, shared) in enumerate(kinds)
     }
+    return derive(trip_columns(fact), **steps).selectExpr(*_SHOWN, *steps, *named(groups))

@@ -1,26 +1,30 @@
-"""Additive regression on categories and numbers, fitted to pre-aggregated cells."""
+"""Additive regression on categories and numbers.
+
+Spark ML fits the effects to pre-aggregated cells. A fitted model is then a single SQL expression,
+so scoring stays inside generated code and works on streams too.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 
-from flagfall.functions.expressions import aggregate, derive
+from flagfall.functions.expressions import aggregate, derive, literal, named
 from flagfall.operators.sizing import snapshot
 
 # Spark's least-squares solver takes 4096 features. Rarer categories share the overall level.
 MAX_CATEGORIES = 4000
 
-# No outcome is ever declared impossible or certain.
-MIN_PROBABILITY = 1e-6
+# Log-odds are held within this, so that no outcome is declared impossible or certain.
+MAX_LOG_ODDS = 14
 
 
 @dataclass(frozen=True)
 class Features:
-    """What a model looks at, as SQL expressions.
+    """What a model looks at, as SQL expressions. Null is a category of its own.
 
     Rows that agree in all categories form one training cell, in which the numbers are averaged.
     So each number should come with a category that holds it within a narrow band.
@@ -29,41 +33,26 @@ class Features:
     categories: Mapping[str, str]
     numbers: Mapping[str, str]
 
-    def add_to(self, df: DataFrame) -> DataFrame:
-        """Add every feature as a column whose name starts with an underscore."""
-        return derive(df, **{f"_{n}": e for n, e in {**self.categories, **self.numbers}.items()})
-
     @property
-    def category_columns(self) -> list[str]:
-        """The names that :meth:`add_to` gives the categories."""
-        return [f"_{name}" for name in self.categories]
-
-    @property
-    def number_columns(self) -> list[str]:
-        """The names that :meth:`add_to` gives the numbers."""
-        return [f"_{name}" for name in self.numbers]
-
-    @property
-    def tokens(self) -> str:
-        """A row's categories as words like ``hour=17``. Null is a category of its own."""
-        words = (f"concat_ws('=', '{name}', string(_{name}))" for name in self.categories)
-        return f"array({', '.join(words)})"
+    def codes(self) -> dict[str, str]:
+        """Each category as an integer, whatever its type."""
+        return {name: f"xxhash64({value})" for name, value in self.categories.items()}
 
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model. A category that it never saw has no effect on a score."""
+    """The expression that predicts from a row's columns; ``None`` if there was nothing to learn.
 
-    features: Features
-    fitted: PipelineModel | None
-    finish: str
+    A category that the model never saw has no effect on the prediction.
+    """
+
+    expression: str | None
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
-        """Add the prediction as ``output``. A model with nothing to learn from scores no rows."""
-        if self.fitted is None:
+        """Add the prediction as ``output``. A model that learned nothing scores no rows."""
+        if self.expression is None:
             return derive(df.limit(0), **{output: "double(NULL)"})
-        scored = self.fitted.transform(derive(self.features.add_to(df), _tokens=self.features.tokens))
-        return scored.selectExpr(*df.columns, f"{self.finish} AS {output}")
+        return derive(df, **{output: self.expression})
 
 
 def fit_multiplicative(df: DataFrame, features: Features, target: str, shrinkage: float) -> Model:
@@ -75,7 +64,8 @@ def fit_multiplicative(df: DataFrame, features: Features, target: str, shrinkage
     def ridge(penalty: float) -> Estimator:
         return LinearRegression(solver="normal", standardization=False, regParam=penalty)
 
-    return Model(features, _fit(df, features, f"ln({target})", ridge, shrinkage), "exp(_score)")
+    logarithm = _sum_of_effects(df, features, f"ln({target})", ridge, shrinkage)
+    return Model(logarithm and f"exp({logarithm})")
 
 
 def fit_probability(df: DataFrame, features: Features, outcome: str, shrinkage: float) -> Model:
@@ -84,35 +74,46 @@ def fit_probability(df: DataFrame, features: Features, outcome: str, shrinkage:
     def logistic(penalty: float) -> Estimator:
         return GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
 
-    clamped = f"least(greatest(_score, {MIN_PROBABILITY}D), {1 - MIN_PROBABILITY}D)"
-    return Model(features, _fit(df, features, f"int({outcome})", logistic, shrinkage), clamped)
+    log_odds = _sum_of_effects(df, features, f"int({outcome})", logistic, shrinkage)
+    bounded = f"least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})"
+    return Model(log_odds and f"1 / (1 + exp(-{bounded}))")
 
 
-def _fit(
+def _sum_of_effects(
     df: DataFrame,
     features: Features,
     label: str,
     estimator: Callable[[float], Estimator],
     shrinkage: float,
-) -> PipelineModel | None:
-    means = {column: f"avg({column})" for column in features.number_columns}
+) -> str | None:
+    means = {name: f"avg({value})" for name, value in features.numbers.items()}
     cells = snapshot(
-        aggregate(
-            features.add_to(df),
-            features.category_columns,
-            _rows="count(*)",
-            _label=f"avg({label})",
-            **means,
-        ),
-        rows="sum(_rows)",
+        aggregate(df, named(features.codes), weight="count(*)", label=f"avg({label})", **means),
+        rows="sum(weight)",
     )
     if not cells.figures["rows"]:
         return None
+
+    words = ", ".join(f"concat('{name}=', {name})" for name in features.codes)
     stages = [
-        CountVectorizer(inputCol="_tokens", outputCol="_indicators", vocabSize=MAX_CATEGORIES),
-        VectorAssembler(inputCols=["_indicators", *means], outputCol="_vector"),
-        estimator(shrinkage / cells.figures["rows"]).setParams(
-            featuresCol="_vector", labelCol="_label", weightCol="_rows", predictionCol="_score"
-        ),
+        CountVectorizer(inputCol="words", outputCol="indicators", vocabSize=MAX_CATEGORIES),
+        VectorAssembler(inputCols=["indicators", *means], outputCol="features"),
+        estimator(shrinkage / cells.figures["rows"]).setWeightCol("weight"),
     ]
-    return Pipeline(stages=stages).fit(derive(cells.rows, _tokens=features.tokens))
+    fitted = Pipeline(stages=stages).fit(derive(cells.rows, words=f"array({words})"))
+    vectorizer, _, regression = fitted.stages
+    effects = dict(zip([*vectorizer.vocabulary, *means], regression.coefficients, strict=True))
+
+    terms = [literal(regression.intercept)]
+    terms += [f"{literal(effects[name])} * ({value})" for name, value in features.numbers.items()]
+    terms += [_looked_up(code, f"{name}=", effects) for name, code in features.codes.items()]
+    return " + ".join(terms)
+
+
+def _looked_up(code: str, prefix: str, effects: Mapping[str, float]) -> str:
+    entries = ", ".join(
+        f"{word.removeprefix(prefix)}L, {literal(effect)}"
+        for word, effect in effects.items()
+        if word.startswith(prefix)
+    )
+    return f"coalesce(map({entries})[{code}], 0D)" if entries else "0D"

@@ -63,7 +63,7 @@ def wait_for_next_pickup(fact: DataFrame, max_wait: int = MAX_WAIT_SECONDS) -> D
     first_day = f"(tick - if(has_pickup, {max_wait}, 0)) DIV {_DAY_SECONDS}"
     days = derive(seconds, day=f"explode(sequence({first_day}, {own_day}))")
     swept = derive(
-        days, gap=f"min(if(has_pickup, tick, NULL)) {over([*place, 'day'], 'tick DESC')} - tick"
+        days, gap=f"min(if(has_pickup, tick, NULL)) {over(['day', *place], 'tick DESC')} - tick"
     )
     waits = aggregate(
         swept.where(f"arrivals > 0 AND day = {own_day}"),
@@ -85,7 +85,7 @@ def wait_for_next_pickup(fact: DataFrame, max_wait: int = MAX_WAIT_SECONDS) -> D
 
 def _fold(spans: DataFrame, longer_span: str) -> DataFrame:
     """Join consecutive spans into longer ones. Only a span with a pickup has a peak."""
-    keys = ["taxi_type", "longer"]
+    keys = ["longer", "taxi_type"]
     levels = derive(
         derive(spans, longer=longer_span),
         level=f"sum(change) {over(keys, 'span')} - change + peak",
