@@ -14,6 +14,7 @@ from flagfall.operators.fleets import FLEET_RENAMES, fleet_file_schema
 from flagfall.operators.ordering import SAMPLE_ROWS
 from flagfall.plans import corrections, cycle, ingestion, loading, monitoring, publishing
 from flagfall.quality.rules import RULES
+from flagfall.reports.dashboard import TABLES
 from flagfall.reports.progress import load_status
 from flagfall.reports.windows import WINDOW_DAYS
 from flagfall.schemas import RAW_TRIPS
@@ -65,7 +66,7 @@ OPTIONS = {
     "--window-days": dict(type=int, default=WINDOW_DAYS, help="days after the window's first"),
     "--anchor": dict(type=date.fromisoformat, help="the window's first day"),
     "--method": dict(choices=["exact", "approx"], default="exact", help="how to take medians"),
-    "--only": dict(nargs="+", choices=publishing.REPORTS, default=list(publishing.REPORTS)),
+    "--only": dict(nargs="+", choices=TABLES, default=TABLES, help="refresh just these tables"),
     "--every": dict(help="keep running at an interval such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="take no more files at a time than this"),
     "report": dict(choices=LIVE_REPORTS),

@@ -10,7 +10,7 @@ from flagfall.operators.columns import ratio_columns
 from flagfall.operators.joins import lookup_zone
 from flagfall.operators.quantiles import quantile_name
 from flagfall.operators.sketches import ROW_COUNT, quantile_sketch, sketch_quantile, summarize
-from flagfall.reports.earnings import heatmap_cells
+from flagfall.reports.earnings import WEEKDAY_AND_HOUR, as_heatmap, hourly_rates
 from flagfall.reports.speed import DURATION_LEVELS, borough_trips
 
 RATES = {
@@ -41,8 +41,9 @@ def approx_fleet_earnings(fact: DataFrame) -> DataFrame:
 
 def approx_earnings_heatmap(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """The weekday-by-hour earnings heatmap of every pickup borough."""
-    keys = ["pickup_borough", "day_of_week", "pickup_hour"]
-    return heatmap_cells(lookup_zone(fact, zones, ["borough"]), keys, "approx")
+    trips = lookup_zone(fact, zones, ["borough"])
+    [rates] = hourly_rates(trips, "approx", ("pickup_borough", *WEEKDAY_AND_HOUR))
+    return as_heatmap(rates)
 
 
 def approx_duration_percentiles(

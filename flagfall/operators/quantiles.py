@@ -1,54 +1,23 @@
-"""Exact and approximate quantiles for groups of any size.
+"""Medians and other quantiles for groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in the memory of one task, which
-fails when one fleet has most of the trips. The exact method here selects instead of sorting:
-
-1. One scan counts the values of each group in a bounded number of ordered bins. Running totals
-   over those counts show which bins hold the wanted ranks.
-2. A second scan keeps only the values in those bins, typically one in a hundred. A bin whose
-   values are all equal needs none.
-3. While any such bin is too large for one task, the kept values are binned again more finely.
-4. What is left is sorted, and the wanted ranks are read off.
-
-The input is scanned twice, so it must not change in between, and the first scan runs at the call.
+Null and NaN values count as rows but have no rank. An ``"exact"`` quantile at level p lies at
+position p(n - 1) of the sorted values, interpolated between neighbours. It takes two scans, the
+first of which runs at the call. An ``"approx"`` one takes a single scan and is a value whose rank
+is within about 0.3% of that position.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from flagfall.functions.expressions import aggregate, any_of, derive, named, over
-from flagfall.functions.money import steady_sum
+from flagfall.functions.expressions import aggregate, derive, named, over
 from flagfall.operators import sketches
-from flagfall.operators.joins import join_on_keys
-from flagfall.operators.sizing import Snapshot, checkpointed, snapshot
+from flagfall.operators.selection import Quantile, Request, interpolated, select_quantiles
+from flagfall.operators.sizing import checkpointed
 
 Method = Literal["exact", "approx"]
 
-BINS = 1024
-MAX_SORTED_ROWS = 1_000_000
-
-# Squeezes all doubles, in order, into -BINS..BINS, with most bins spent on magnitudes of 0.01 to
-# 10,000. Each step is a correctly rounded operation, so neighbouring values never swap bins.
-_SQUEEZED = f"signum(_value) * ({BINS} - ceil({BINS} / (1 + sqrt(abs(_value) / 16))))"
-_MISSING_BIN = BINS + 1
-_FIRST_BIN = f"coalesce(int(nanvl({_SQUEEZED}, NULL)), {_MISSING_BIN})"
-_FINER_BIN = f"floor((_value - _low) / (_high - _low) * {BINS})"
-_BIN_CONTENT = {
-    "_size": "sum(_weight)",
-    "_entries": "count(*)",
-    "_low": "min(_value)",
-    "_high": "max(_value)",
-}
-
-
-class Quantile(NamedTuple):
-    """A quantile of an expression; by default its median."""
-
-    value: str
-    level: float = 0.5
-
 
 def quantiles(
     df: DataFrame,
@@ -59,24 +28,33 @@ def quantiles(
     sums: Mapping[str, str] | None = None,
     method: Method = "exact",
 ) -> DataFrame:
-    """Per group: the keys, the wanted quantiles, the number of rows and any named sums.
+    """Per group: the keys, the wanted quantiles, the number of rows and any named sums."""
+    return _answer(df, Request([keys], wanted, count, sums or {}), method)
 
-    Null and NaN values count as rows but have no rank. An exact quantile at level p lies at
-    position p(n - 1) of the sorted values and is interpolated between neighbours. An approximate
-    one needs a single scan and is a value whose rank is within about 0.3% of that.
-    """
-    if any(not 0 <= quantile.level <= 1 for quantile in wanted.values()):
-        raise ValueError("Quantile levels must lie between 0 and 1")
-    if method not in _METHODS:
-        raise ValueError(f"Unknown quantile method {method!r}")
-    return _METHODS[method](df, keys, wanted, count, sums or {})
+
+def quantiles_by_each(
+    df: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    wanted: Mapping[str, Quantile],
+    method: Method = "exact",
+) -> list[DataFrame]:
+    """The :func:`quantiles` for each of several groupings, from the scans that one would take."""
+    request = Request(groupings, wanted)
+    answers = _answer(df, request, method)
+    if not request.has_several_groupings:
+        return [answers]
+    answers = checkpointed(answers)
+    return [
+        answers.where(f"_grouping = {number}").select(*keys, *wanted, request.count)
+        for number, keys in enumerate(groupings)
+    ]
 
 
 def weighted_quantiles(
     df: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str
 ) -> DataFrame:
     """Exact quantiles of rows that each stand for ``weight`` equal trips."""
-    return _exact(df, keys, wanted, "trips_count", {}, weight)
+    return select_quantiles(df, Request([keys], wanted), weight)
 
 
 def median_of_ratio(
@@ -126,137 +104,31 @@ def histogram_quantiles(
         _n=f"sum(if({value} IS NULL, 0, {weight})) {over(keys)}",
         _rank=f"sum({weight}) {over(keys, f'{value} NULLS LAST')} - {weight}",
     )
-    picks = {name: _interpolated(f"double({value})", level) for name, level in levels.items()}
+    picks = {name: interpolated(f"double({value})", level) for name, level in levels.items()}
     return aggregate(ranked, keys, **measures, **picks)
 
 
-def _approximate(
-    df: DataFrame,
-    keys: Sequence[str],
-    wanted: Mapping[str, Quantile],
-    count: str,
-    sums: Mapping[str, str],
-) -> DataFrame:
-    columns = {value: f"_series{number}" for value, number in _series(wanted).items()}
-    summaries = sketches.summarize(
-        derive(df, **{column: value for value, column in columns.items()}),
-        keys,
+def _answer(df: DataFrame, request: Request, method: Method) -> DataFrame:
+    if method == "exact":
+        return select_quantiles(df, request)
+    if method == "approx":
+        return _estimate(df, request)
+    raise ValueError(f"Unknown quantile method {method!r}")
+
+
+def _estimate(df: DataFrame, request: Request) -> DataFrame:
+    columns = {value: f"_series{number}" for value, number in request.series.items()}
+    summaries = {
         **{column: sketches.quantile_sketch(column) for column in columns.values()},
-        **{count: sketches.ROW_COUNT},
-        **{name: sketches.amount_sum(amount) for name, amount in sums.items()},
-    )
+        **{name: sketches.amount_sum(amount) for name, amount in request.sums.items()},
+        request.count: sketches.ROW_COUNT,
+    }
+    values = derive(df, **{column: value for value, column in columns.items()})
+    groups = sketches.summarize(values, request.columns, **summaries)
+    if request.has_several_groupings:
+        groups = sketches.merge(request.regroup(groups), request.keys, **summaries)
     estimates = {
         name: sketches.sketch_quantile(columns[value], level)
-        for name, (value, level) in wanted.items()
-    }
-    return summaries.selectExpr(*keys, *named(estimates), count, *sums)
-
-
-def _exact(
-    df: DataFrame,
-    keys: Sequence[str],
-    wanted: Mapping[str, Quantile],
-    count: str,
-    sums: Mapping[str, str],
-    weight: str = "1L",
-) -> DataFrame:
-    series = _series(wanted)
-    group, totals = [*keys, "_series"], [count, *sums]
-    holds_wanted_rank = any_of(
-        "_n = 0",
-        *(f"_series = {series[value]} AND {_holds(level)}" for value, level in wanted.values()),
-    )
-
-    values = _one_value_per_row(df, [*keys, *named({**sums, "_weight": weight})], list(series))
-    bins = _keep(_first_bins(values, group, count, list(sums)), holds_wanted_rank)
-    members = _members(values, bins, group)
-    while bins.figures["largest"] > MAX_SORTED_ROWS:
-        labels = [name for name in members.columns if name != "_weight"]
-        members = checkpointed(aggregate(members, labels, _weight="sum(_weight)"))
-        settled = bins.rows.where("_low = _high")
-        bins = _keep(settled.unionByName(_finer_bins(members, group, totals)), holds_wanted_rank)
-        members = _members(members, bins, group)
-
-    # Each bin also stands in for its lowest value, which is all that a bin of equal values needs.
-    points = derive(bins.rows, _value="_low", _weight="0L")
-    if bins.figures["largest"]:
-        points = points.unionByName(members)
-    if keys:
-        points = points.repartition(*keys)
-    before = f"sum(_weight) {over([*group, '_start'], '_value')} - _weight"
-    picks = {
-        name: _interpolated("_value", level, among=f"_series = {series[value]}")
-        for name, (value, level) in wanted.items()
+        for name, (value, level) in request.wanted.items()
     }
-    carried = {name: f"max({name})" for name in totals}
-    return aggregate(derive(points, _rank=f"_start + {before}"), keys, **picks, **carried)
-
-
-_METHODS = {"exact": _exact, "approx": _approximate}
-
-
-def _series(wanted: Mapping[str, Quantile]) -> dict[str, int]:
-    """Number the distinct expressions, so that several levels of one share their work."""
-    values = dict.fromkeys(quantile.value for quantile in wanted.values())
-    return {value: number for number, value in enumerate(values)}
-
-
-def _one_value_per_row(df: DataFrame, carried: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Missing values become NaN, which sorts last and spares the joins a test for null."""
-    numbers = [f"coalesce(double({value}), double('NaN'))" for value in values]
-    if len(numbers) == 1:
-        rows = df.selectExpr(*carried, "0 AS _series", f"{numbers[0]} AS _value")
-    else:
-        listed = ", ".join(numbers)
-        rows = df.selectExpr(*carried, f"posexplode(array({listed})) AS (_series, _value)")
-    return derive(rows, _bin=_FIRST_BIN)
-
-
-def _first_bins(
-    values: DataFrame, group: Sequence[str], count: str, sums: Sequence[str]
-) -> DataFrame:
-    """Each bin's content and first rank, ``_start``, beside the totals of its group."""
-    partial_sums = {name: steady_sum(name) for name in sums}
-    return derive(
-        aggregate(values, [*group, "_bin"], **_BIN_CONTENT, **partial_sums),
-        _n=f"sum(if(_bin = {_MISSING_BIN}, 0, _size)) {over(group)}",
-        _start=f"sum(_size) {over(group, '_bin')} - _size",
-        **{count: f"sum(_size) {over(group)}"},
-        **{name: steady_sum(name, over(group)) for name in sums},
-    )
-
-
-def _finer_bins(members: DataFrame, group: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """Cut each bin evenly between its lowest and highest value, which always separates the two."""
-    parent = [*group, "_bin", "_start"]
-    parts = aggregate(members, [*parent, "_n", *totals, f"{_FINER_BIN} AS _part"], **_BIN_CONTENT)
-    start = f"_start + sum(_size) {over(parent, '_part')} - _size"
-    return derive(parts, _start=start).drop("_part")
-
-
-def _keep(bins: DataFrame, condition: str) -> Snapshot:
-    return snapshot(bins.where(condition), largest="coalesce(max(if(_low < _high, _entries, 0)), 0)")
-
-
-def _members(values: DataFrame, bins: Snapshot, group: Sequence[str]) -> DataFrame:
-    """The values that lie in a kept bin of unequal values, each beside that bin's figures."""
-    narrow = values.select(*group, "_bin", "_value", "_weight")
-    matched = join_on_keys(narrow, bins.join_side.where("_low < _high"), [*group, "_bin"])
-    return matched.where("_value >= _low AND _value <= _high")
-
-
-def _position(level: float) -> str:
-    return f"((_n - 1) * {float(level)!r}D)"
-
-
-def _holds(level: float) -> str:
-    return f"ceil({_position(level)}) >= _start AND floor({_position(level)}) < _start + _size"
-
-
-def _interpolated(value: str, level: float, among: str = "true") -> str:
-    """The quantile from rows that give the first ``_rank`` of a value and the group's ``_n``."""
-    position = _position(level)
-    below = f"max(if({among} AND _rank <= floor({position}), {value}, NULL))"
-    above = f"max(if({among} AND _rank <= ceil({position}), {value}, NULL))"
-    share = f"max(if({among}, {position} - floor({position}), NULL))"
-    return f"if({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})"
+    return groups.selectExpr(*request.keys, *named(estimates), request.count, *request.sums)

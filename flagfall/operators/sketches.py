@@ -68,4 +68,9 @@ def summarize(df: DataFrame, keys: Sequence[str], /, **summaries: Summary) -> Da
     """
     laned = derive(df, _lane=f"pmod(spark_partition_id(), {MERGE_LANES})")
     built = aggregate(laned, [*keys, "_lane"], **{n: s.build for n, s in summaries.items()})
-    return aggregate(built, keys, **{n: s.merge.format(n) for n, s in summaries.items()})
+    return merge(built, keys, **summaries)
+
+
+def merge(df: DataFrame, keys: Sequence[str], /, **summaries: Summary) -> DataFrame:
+    """Combine the summaries in the named columns into those of larger groups."""
+    return aggregate(df, keys, **{name: s.merge.format(name) for name, s in summaries.items()})

@@ -1,67 +1,32 @@
 """Refreshing the dashboard tables."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
 
 from flagfall.operators.quantiles import Method
 from flagfall.operators.sizing import Snapshot, snapshot
-from flagfall.reports import earnings, migration, pricing, revenue, speed
+from flagfall.reports.dashboard import FAMILIES, TABLES
+from flagfall.session import side_by_side
 from flagfall.sources.warehouse import Warehouse
 
-Report = Callable[[DataFrame, DataFrame, Method], DataFrame]
-Result = TypeVar("Result")
-
-# Each dashboard table, from the fact table, the zones and the method for medians.
-REPORTS: dict[str, Report] = {
-    "revenue_daily": lambda f, z, m: revenue.revenue_daily(f, z),
-    "revenue_weekly": lambda f, z, m: revenue.revenue_weekly(f),
-    "revenue_monthly": lambda f, z, m: revenue.revenue_monthly(f),
-    "top_zone_hours": lambda f, z, m: earnings.top_zone_hours(f, z, method=m),
-    "top_zones_per_mile": lambda f, z, m: earnings.top_zones_per_mile(f, z, method=m),
-    "tip_ratio_by_payment": lambda f, z, m: earnings.tip_ratio_by_payment(f, method=m),
-    "top_zones_per_hour": lambda f, z, m: earnings.top_zones_per_hour(f, z, method=m),
-    "earnings_heatmap": lambda f, z, m: earnings.earnings_heatmap(f, method=m),
-    "fleet_revenue_per_hour": lambda f, z, m: earnings.fleet_revenue_per_hour(f, method=m),
-    "fleet_revenue_per_mile": lambda f, z, m: earnings.fleet_revenue_per_mile(f, method=m),
-    "weekday_vs_weekend": lambda f, z, m: earnings.weekday_vs_weekend(f, method=m),
-    "earnings_by_hour": lambda f, z, m: earnings.earnings_by_hour(f, method=m),
-    "price_demand_by_hour": lambda f, z, m: pricing.price_demand_by_hour(f, method=m),
-    "price_demand_by_borough": lambda f, z, m: pricing.price_demand_by_borough(f, z, method=m),
-    "speed_by_borough": lambda f, z, m: speed.speed_by_borough(f, z, method=m),
-    "duration_percentiles": lambda f, z, m: speed.duration_percentiles(f, z, method=m),
-    "borough_demand": lambda f, z, m: speed.borough_demand(f, z),
-    "fleet_migration": lambda f, z, m: migration.fleet_migration(f),
-}
-
-# Enough reports at once to keep the cluster busy while others are in their small last stages.
-CONCURRENT_REPORTS = 6
-
 
 def publish_reports(
-    warehouse: Warehouse, names: Sequence[str] = tuple(REPORTS), method: Method = "exact"
+    warehouse: Warehouse, names: Collection[str] = TABLES, method: Method = "exact"
 ) -> dict[str, int]:
     """Replace the dashboard tables, and return the number of rows in each.
 
     The fact table's files are listed once, so all reports describe the same state even while
     days are being added. No table is touched until every report has been computed.
     """
-    fact, zones = warehouse.fact.read(), warehouse.zones.read()
-
-    def compute(name: str) -> Snapshot:
-        return snapshot(REPORTS[name](fact, zones, method), rows="count(*)")
-
-    reports = _for_each(warehouse.spark, names, compute)
-    _for_each(warehouse.spark, names, lambda n: warehouse.report(n).overwrite(reports[n].rows))
+    if unknown := set(names) - set(TABLES):
+        raise ValueError(f"No such dashboard tables: {sorted(unknown)}")
+    spark, fact, zones = warehouse.spark, warehouse.fact.read(), warehouse.zones.read()
+
+    def compute(family: Sequence[str]) -> dict[str, Snapshot]:
+        tables = zip(family, FAMILIES[family](fact, zones, method), strict=True)
+        return {name: snapshot(table, rows="count(*)") for name, table in tables if name in names}
+
+    needed = [family for family in FAMILIES if not set(family).isdisjoint(names)]
+    computed = side_by_side(spark, compute, needed)
+    reports = {name: report for family in computed for name, report in family.items()}
+    side_by_side(spark, lambda name: warehouse.report(name).overwrite(reports[name].rows), reports)
     return {name: report.figures["rows"] for name, report in reports.items()}
-
-
-def _for_each(
-    spark: SparkSession, names: Iterable[str], work: Callable[[str], Result]
-) -> dict[str, Result]:
-    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        running = {n: pool.submit(inheritable_thread_target(spark)(work), n) for n in names}
-    return {name: future.result() for name, future in running.items()}

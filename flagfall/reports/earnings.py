@@ -16,86 +16,113 @@ from flagfall.operators.columns import ratio_columns, trip_columns
 from flagfall.operators.filters import filter_distance, filter_duration, filter_fare
 from flagfall.operators.joins import lookup_zone
 from flagfall.operators.ordering import sort_report, top_k, top_k_per_group
-from flagfall.operators.quantiles import Method, Quantile, median_of_ratio, quantiles
+from flagfall.operators.quantiles import Method, Quantile, quantiles, quantiles_by_each
 
 PER_HOUR_MEDIAN = "median_revenue_per_hour"
 PER_MILE_MEDIAN = "median_revenue_per_mile"
 
+FLEET = ("taxi_type",)
+ZONE = ("pickup_zone",)
+HOUR = ("pickup_hour",)
+FLEET_AND_ZONE = (*FLEET, *ZONE)
+FLEET_AND_DAY_TYPE = (*FLEET, "day_type")
+HOUR_AND_ZONE = (*HOUR, *ZONE)
+WEEKDAY_AND_HOUR = ("day_of_week", *HOUR)
+
+# The lengths of the three rankings.
+TOP_ZONE_HOURS = 50
+TOP_ZONES_PER_HOUR = 5
+TOP_ZONES_PER_MILE = 20
+
 # The naive guard against dividing by zero, kept only to show how much it distorts.
 CLAMP_HOURS = 0.01
 
 
+def hourly_rates(fact: DataFrame, method: Method, *groupings: Sequence[str]) -> list[DataFrame]:
+    """For each grouping, the median revenue per hour driven and the trips behind it."""
+    wanted = {PER_HOUR_MEDIAN: Quantile("revenue_per_hour")}
+    return quantiles_by_each(trip_columns(filter_duration(fact)), groupings, wanted, method)
+
+
+def mile_rates(fact: DataFrame, method: Method, *groupings: Sequence[str]) -> list[DataFrame]:
+    """For each grouping, the median fare per mile and the trips behind it."""
+    wanted = {PER_MILE_MEDIAN: Quantile("fare_per_mile")}
+    return quantiles_by_each(trip_columns(filter_distance(fact)), groupings, wanted, method)
+
+
 def top_zone_hours(
-    fact: DataFrame, zones: DataFrame, k: int = 50, method: Method = "exact"
+    fact: DataFrame, zones: DataFrame, k: int = TOP_ZONE_HOURS, method: Method = "exact"
 ) -> DataFrame:
     """The pairs of pickup hour and zone with the highest median revenue per hour driven."""
-    keys = ["pickup_hour", "pickup_zone"]
-    rates = _hourly_rates(lookup_zone(fact, zones, ["zone"]), keys, method)
-    return top_k(rates, PER_HOUR_MEDIAN, k, keys)
+    [rates] = hourly_rates(lookup_zone(fact, zones, ["zone"]), method, HOUR_AND_ZONE)
+    return top_k(rates, PER_HOUR_MEDIAN, k, HOUR_AND_ZONE)
 
 
 def top_zones_per_hour(
     fact: DataFrame,
     zones: DataFrame,
-    k: int = 5,
+    k: int = TOP_ZONES_PER_HOUR,
     above: int = MIN_SUPPORT,
     method: Method = "exact",
 ) -> DataFrame:
     """The pickup zones with the highest hourly revenue among those with over ``above`` trips."""
-    rates = _hourly_rates(lookup_zone(fact, zones, ["zone"]), ["pickup_zone"], method)
-    return top_k(min_support(rates, above=above), PER_HOUR_MEDIAN, k, ["pickup_zone"])
+    [rates] = hourly_rates(lookup_zone(fact, zones, ["zone"]), method, ZONE)
+    return top_k(min_support(rates, above=above), PER_HOUR_MEDIAN, k, ZONE)
 
 
 def top_zones_per_mile(
-    fact: DataFrame, zones: DataFrame, k: int = 20, method: Method = "exact"
+    fact: DataFrame, zones: DataFrame, k: int = TOP_ZONES_PER_MILE, method: Method = "exact"
 ) -> DataFrame:
     """The pairs of fleet and pickup zone with the highest median fare per mile."""
-    keys = ["taxi_type", "pickup_zone"]
-    rates = _mile_rates(lookup_zone(fact, zones, ["zone"]), keys, method)
-    return top_k(rates, PER_MILE_MEDIAN, k, keys)
+    [rates] = mile_rates(lookup_zone(fact, zones, ["zone"]), method, FLEET_AND_ZONE)
+    return top_k(rates, PER_MILE_MEDIAN, k, FLEET_AND_ZONE)
 
 
 def best_zones_each_hour(
     fact: DataFrame, zones: DataFrame, k: int = 3, min_trips: int = 10, method: Method = "exact"
 ) -> DataFrame:
     """The best-paying pickup zones for each hour of weekdays and of weekends."""
-    slot = ["day_type", "pickup_hour"]
-    rates = _hourly_rates(lookup_zone(fact, zones, ["zone"]), [*slot, "pickup_zone"], method)
+    slot = ("day_type", *HOUR)
+    [rates] = hourly_rates(lookup_zone(fact, zones, ["zone"]), method, (*slot, *ZONE))
     trusted = min_support(rates, above=min_trips - 1)
-    best = top_k_per_group(trusted, slot, PER_HOUR_MEDIAN, k, ["pickup_zone"], "zone_rank")
-    return best.select(*slot, "zone_rank", "pickup_zone", PER_HOUR_MEDIAN, "trips_count")
+    best = top_k_per_group(trusted, slot, PER_HOUR_MEDIAN, k, ZONE, "zone_rank")
+    return best.select(*slot, "zone_rank", *ZONE, PER_HOUR_MEDIAN, "trips_count")
 
 
 def earnings_heatmap(fact: DataFrame, method: Method = "exact") -> DataFrame:
     """Median revenue per hour driven for each day of the week and hour that has trips."""
-    keys = ["day_of_week", "pickup_hour"]
-    return sort_report(heatmap_cells(fact, keys, method), keys)
+    [rates] = hourly_rates(fact, method, WEEKDAY_AND_HOUR)
+    return sort_report(as_heatmap(rates), WEEKDAY_AND_HOUR)
 
 
-def heatmap_cells(fact: DataFrame, keys: Sequence[str], method: Method) -> DataFrame:
-    """``median_hourly_rate`` and ``total_trips`` for each cell of a heatmap."""
+def as_heatmap(rates: DataFrame) -> DataFrame:
+    """Hourly rates under the column names that heatmaps use."""
     names = {PER_HOUR_MEDIAN: "median_hourly_rate", "trips_count": "total_trips"}
-    return _hourly_rates(fact, keys, method).withColumnsRenamed(names)
+    return rates.withColumnsRenamed(names)
 
 
 def earnings_by_hour(fact: DataFrame, method: Method = "exact") -> DataFrame:
     """Median revenue per hour driven for each hour of the day."""
-    return sort_report(_hourly_rates(fact, ["pickup_hour"], method), ["pickup_hour"])
+    [rates] = hourly_rates(fact, method, HOUR)
+    return sort_report(rates, HOUR)
 
 
 def weekday_vs_weekend(fact: DataFrame, method: Method = "exact") -> DataFrame:
     """Each fleet's median revenue per hour driven on weekdays and at weekends."""
-    return _hourly_rates(fact, ["taxi_type", "day_type"], method)
+    [rates] = hourly_rates(fact, method, FLEET_AND_DAY_TYPE)
+    return rates
 
 
 def fleet_revenue_per_hour(fact: DataFrame, method: Method = "exact") -> DataFrame:
     """Each fleet's median revenue per hour driven."""
-    return _hourly_rates(fact, ["taxi_type"], method)
+    [rates] = hourly_rates(fact, method, FLEET)
+    return rates
 
 
 def fleet_revenue_per_mile(fact: DataFrame, method: Method = "exact") -> DataFrame:
     """Each fleet's median fare per mile."""
-    return _mile_rates(fact, ["taxi_type"], method)
+    [rates] = mile_rates(fact, method, FLEET)
+    return rates
 
 
 def tip_ratio_by_payment(
@@ -138,13 +165,3 @@ def hourly_rate_outlier_impact(fact: DataFrame, method: Method = "exact") -> Dat
         "try_divide(timed_rates, timed_trips) AS filtered_mean_rate",
         "filtered_median_rate",
     )
-
-
-def _hourly_rates(fact: DataFrame, keys: Sequence[str], method: Method) -> DataFrame:
-    trips = trip_columns(filter_duration(fact))
-    return median_of_ratio(trips, keys, "total_amount", "duration_hours", method, PER_HOUR_MEDIAN)
-
-
-def _mile_rates(fact: DataFrame, keys: Sequence[str], method: Method) -> DataFrame:
-    trips = filter_distance(fact)
-    return median_of_ratio(trips, keys, "fare_amount", "trip_distance", method, PER_MILE_MEDIAN)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.calendar import CALENDAR
 from flagfall.functions.expressions import aggregate, derive, named, over
 from flagfall.functions.money import steady_sum, to_the_cent
 from flagfall.operators.aggregates import group_totals
@@ -15,6 +16,9 @@ from flagfall.operators.ordering import sort_report
 TOTALS = {"total_revenue": "total_amount", "total_fare": "fare_amount", "total_tips": "tip_amount"}
 
 DAILY_KEYS = ("trip_date", "taxi_type", "pickup_zone")
+DAILY_ORDER = ("trip_date", "-total_revenue", "taxi_type", "pickup_zone")
+WEEKLY_KEYS = ("week", "taxi_type")
+MONTHLY_KEYS = ("month", "taxi_type")
 
 # Merges rows of unrounded totals into those of a larger group.
 COMBINED_TOTALS = {"trips_count": "sum(trips_count)", **{name: steady_sum(name) for name in TOTALS}}
@@ -22,20 +26,17 @@ COMBINED_TOTALS = {"trips_count": "sum(trips_count)", **{name: steady_sum(name)
 
 def revenue_daily(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue, fares and tips per day, fleet and pickup zone; each day's best first."""
-    totals = round_totals(daily_totals(fact, zones))
-    return sort_report(totals, ["trip_date", "-total_revenue", "taxi_type", "pickup_zone"])
+    return sort_report(round_totals(daily_totals(fact, zones)), DAILY_ORDER)
 
 
 def revenue_weekly(fact: DataFrame) -> DataFrame:
     """Trips, revenue, fares and tips per fleet and week, which begins on Sunday."""
-    keys = ["week", "taxi_type"]
-    return sort_report(group_totals(calendar_columns(fact), keys, TOTALS), keys)
+    return sort_report(group_totals(calendar_columns(fact), WEEKLY_KEYS, TOTALS), WEEKLY_KEYS)
 
 
 def revenue_monthly(fact: DataFrame) -> DataFrame:
     """Trips, revenue, fares and tips per month and fleet."""
-    keys = ["month", "taxi_type"]
-    return sort_report(group_totals(calendar_columns(fact), keys, TOTALS), keys)
+    return sort_report(group_totals(calendar_columns(fact), MONTHLY_KEYS, TOTALS), MONTHLY_KEYS)
 
 
 def revenue_rollup(fact: DataFrame, zones: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def revenue_rollup(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
     Trips are summed once, at the finest grain, and the subtotals come from those few rows.
     """
-    keys = ["month", "taxi_type", "pickup_borough"]
+    keys = [*MONTHLY_KEYS, "pickup_borough"]
     finest = unrounded_totals(lookup_zone(calendar_columns(fact), zones, ["borough"]), keys)
     measures = {"depth": "3 - bit_count(grouping_id())", **COMBINED_TOTALS}
     levels = finest.rollup(*keys).agg(*map(F.expr, named(measures)))
@@ -62,6 +63,12 @@ def daily_totals(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return unrounded_totals(lookup_zone(calendar_columns(fact), zones, ["zone"]), DAILY_KEYS)
 
 
+def roll_up_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals for weeks or months from the :func:`daily_totals`, without reading trips again."""
+    periods = derive(days, pickup_date="trip_date", week=CALENDAR["week"], month=CALENDAR["month"])
+    return round_totals(aggregate(periods, keys, **COMBINED_TOTALS))
+
+
 def unrounded_totals(trips: DataFrame, keys: Sequence[str], /, **extras: str) -> DataFrame:
     """Counts and sums that can be added to others without rounding twice."""
     sums = {name: steady_sum(amount) for name, amount in TOTALS.items()}

@@ -2,10 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# Enough jobs at once to keep the cluster busy while some are in their small last stages.
+CONCURRENT_JOBS = 6
+
 # No result depends on these settings; they only make the jobs run faster.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +34,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit the Spark jobs of independent items concurrently, and wait for all of them."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in running]
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -6,6 +6,7 @@ import pytest
 
 from flagfall.operators.cleaning import clean_trips
 from flagfall.plans import cycle, ingestion, loading, monitoring, publishing
+from flagfall.reports import migration
 from flagfall.reports import queries as report_queries
 from flagfall.sources.dataset import read_fact, read_raw, read_zones
 from flagfall.sources.sinks import load_zone_dimension
@@ -108,12 +109,12 @@ class TestPublishing:
             assert rows == expected.num_rows
 
     def test_a_failure_leaves_all_tables_as_they_were(self, spark, raw, warehouse):
-        names = ["revenue_monthly", "revenue_weekly"]
+        names = ["revenue_monthly", "fleet_migration"]
         load_zone_dimension(zone_frame(spark, {}), warehouse.zones)
         loading.load_next_day(raw, warehouse.fact)
         publishing.publish_reports(warehouse, names)
         loading.load_pending(raw, warehouse.fact)
-        with stopped_at(publishing.revenue, "revenue_weekly"):
+        with stopped_at(migration, "fleet_migration"):
             publishing.publish_reports(warehouse, names)
         assert rows_of(warehouse.report("revenue_monthly").read(), "trips_count") == [(1,)]
         publishing.publish_reports(warehouse, names)

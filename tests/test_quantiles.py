@@ -8,17 +8,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flagfall.operators import quantiles as module
-from flagfall.operators import sizing
+from flagfall.functions.expressions import aggregate, derive
+from flagfall.operators import selection, sizing
 from flagfall.operators.quantiles import (
     Quantile,
     group_quantiles,
     histogram_quantiles,
     quantiles,
+    quantiles_by_each,
     weighted_quantiles,
 )
 from tests.builders import mapping_of, rows_of
-from tests.comparison import assert_rank_near
+from tests.comparison import assert_rank_near, assert_same_rows
 
 LEVELS = (0, 0.25, 0.5, 0.99, 1)
 MEDIAN = {"median": Quantile("x")}
@@ -61,7 +62,7 @@ def test_hard_distributions(spark, hard_groups):
 
 
 def test_bins_too_large_for_a_task_are_refined(spark, hard_groups, monkeypatch):
-    monkeypatch.setattr(module, "MAX_SORTED_ROWS", 3)
+    monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 3)
     assert_exact(spark, hard_groups)
 
 
@@ -94,6 +95,14 @@ def test_several_expressions_without_keys(spark):
     assert rows_of(quantiles(frame(spark, {"a": [1, 2], "b": [3, -4]}), [], wanted)) == [(1.5, 16, 4)]
 
 
+def test_groupings_that_share_their_scans_keep_null_keys_apart(spark, hard_groups, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 500)
+    values = derive(frame(spark, hard_groups), large="x > 100")
+    groupings = [["k", "large"], ["k"], ["large"], []]
+    for keys, result in zip(groupings, quantiles_by_each(values, groupings, MEDIAN), strict=True):
+        assert_same_rows(result, aggregate(values, keys, median="median(x)", trips_count="count(*)"))
+
+
 def test_weights_stand_for_repeated_rows(spark):
     counts = spark.sql(
         "VALUES ('even', 1, 3000000000), ('even', 5, 2999999999), ('even', 9, 1),"
