@@ -26,6 +26,8 @@ from flagfall.streaming import reports as live
 from flagfall.streaming.loading import stream_fleet_files, stream_load_fact
 from flagfall.streaming.runner import read_landing
 
+PRINTED_ROWS = 200
+
 
 def _key_and_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
@@ -69,6 +71,9 @@ OPTIONS = {
     "--only": dict(nargs="+", choices=TABLES, default=TABLES, help="refresh just these tables"),
     "--every": dict(help="keep running at an interval such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="take no more files at a time than this"),
+    "--kind": dict(required=True, choices=["restated", "late"], help="what the delivery holds"),
+    "--delivery": dict(required=True, help="a name by which a retry is recognised"),
+    "statement": dict(help="the query's text"),
     "report": dict(choices=LIVE_REPORTS),
     "query": dict(choices=QUERIES, metavar="query", help=", ".join(QUERIES)),
 }
@@ -94,11 +99,23 @@ class Call(argparse.Namespace):
         """The raw trips."""
         return self.source_table.read()
 
+    @property
+    def revenue_report(self) -> corrections.DailyRevenueReport:
+        """The daily revenue report that deliveries are merged into."""
+        return corrections.DailyRevenueReport(self.warehouse, self.warehouse.zones.read())
+
     @property
     def arriving_trips(self) -> DataFrame:
         """The raw trips that land in the input folder."""
         return read_landing(self.spark, self.input, files_per_batch=self.files_per_batch)
 
+    def deliver(self, result: DataFrame) -> None:
+        """Store a result in the output folder, or else print its first rows."""
+        if self.output:
+            result.write.parquet(self.output)
+        else:
+            result.show(PRINTED_ROWS, truncate=False)
+
 
 def build(call: Call) -> None:
     """Stage, load, check and summarise a folder of monthly files and the zone file."""
@@ -169,6 +186,18 @@ def repair(call: Call) -> None:
     corrections.repair_late_days(call.raw, call.warehouse.fact)
 
 
+def rebuild_revenue(call: Call) -> None:
+    """Start the merged daily revenue report afresh from the fact table."""
+    call.revenue_report.rebuild(call.warehouse.fact.read())
+
+
+def merge_revenue(call: Call) -> None:
+    """Merge a delivery of restated days or late trips into the daily revenue report."""
+    report = call.revenue_report
+    apply = report.restate if call.kind == "restated" else report.add_late
+    apply(call.raw, call.delivery)
+
+
 def quarantine(call: Call) -> None:
     """Split the fact table's trips into a sound and a quarantine table."""
     monitoring.quarantine_bad_trips(call.warehouse.fact.read(), call.warehouse)
@@ -209,11 +238,13 @@ def stream_report(call: Call) -> None:
 
 def query(call: Call) -> None:
     """Run a report, audit or model straight on a dataset folder."""
-    result = QUERIES[call.query](call.spark, call.input)
-    if call.output:
-        result.write.parquet(call.output)
-    else:
-        result.show(200, truncate=False)
+    call.deliver(QUERIES[call.query](call.spark, call.input))
+
+
+def sql(call: Call) -> None:
+    """Run a Spark SQL query on fact_trips, dim_location and the warehouse's other tables."""
+    call.warehouse.register_views()
+    call.deliver(call.spark.sql(call.statement))
 
 
 _FROM_FILES = ("--input", "--warehouse")
@@ -234,6 +265,8 @@ COMMANDS: dict[Callable[[Call], None], Sequence[str]] = {
     daily_cycle: (*_FROM_SOURCE, "--run-at"),
     restate: _FROM_SOURCE,
     repair: _FROM_SOURCE,
+    rebuild_revenue: ("--warehouse",),
+    merge_revenue: (*_FROM_SOURCE, "--kind", "--delivery"),
     quarantine: ("--warehouse",),
     publish: ("--warehouse", "--only", "--method"),
     copy_sample: ("--source", "--jdbc-options", "--target", "--target-options", "--rows"),
@@ -241,6 +274,7 @@ COMMANDS: dict[Callable[[Call], None], Sequence[str]] = {
     stream_fact: _STREAMING,
     stream_report: ("report", *_STREAMING),
     query: ("query", "--input", "--output"),
+    sql: ("statement", "--warehouse", "--output"),
 }
 
 

@@ -10,6 +10,7 @@ from flagfall.functions.calendar import month_start
 from flagfall.functions.expressions import aggregate
 from flagfall.operators.sketches import ROW_COUNT, quantile_sketch, sketch_quantile, summarize
 from flagfall.reports.pricing import priced_trips
+from flagfall.sources.tables import DatedTable
 
 _PRICES = quantile_sketch("fare_per_mile")
 
@@ -20,6 +21,11 @@ def daily_price_summaries(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return summarize(priced_trips(fact, zones), keys, pickups=ROW_COUNT, prices=_PRICES)
 
 
+def store_price_summaries(fact: DataFrame, zones: DataFrame, target: DatedTable) -> None:
+    """Summarise the dates that ``fact`` holds, and leave the stored summaries of other dates."""
+    target.replace_dates(daily_price_summaries(fact, zones))
+
+
 def monthly_prices(summaries: DataFrame) -> DataFrame:
     """Each month's median fare per mile per borough, from :func:`daily_price_summaries`."""
     return aggregate(

@@ -26,8 +26,8 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_price_from_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily price summaries, and answer the monthly medians from them alone."""
     fact, zones = read_fact(spark, data_dir), read_zones(spark, data_dir)
-    summaries = Warehouse.scratch(spark).report("daily_price_summaries")
-    summaries.overwrite(prices.daily_price_summaries(fact, zones))
+    summaries = Warehouse.scratch(spark).price_summaries
+    prices.store_price_summaries(fact, zones, summaries)
     return prices.monthly_prices(summaries.read())
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 Value = str | int | float | date | datetime
 
 
-def literal(value: Value) -> str:
+def literal(value: Value | None) -> str:
     """The SQL literal for a value. Floats stay doubles and times stay without a zone."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, datetime):

@@ -43,7 +43,8 @@ def predict_signature_churn(
             **{name: f"count_if({condition})" for name, condition in cohorts.items()},
         )
     )
-    model = fit_probability(_described(counts, "past", "present"), FEATURES, "churned", shrinkage=10)
+    examples = _described(counts, "past", "present")
+    model = fit_probability(examples, FEATURES, "churned", shrinkage=10)
     return model.score(_described(counts, "present", "future"), "churn_probability").selectExpr(
         *ROUTE,
         f"{code_of('payment_type', PAYMENTS)} AS payment_code",

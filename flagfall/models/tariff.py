@@ -83,7 +83,7 @@ def fit_fare_tariff(fact: DataFrame, tolerance: float = 0.005) -> DataFrame:
     else:
         log.warning("The tariff is the best of %d scans but not proven close to optimal", MAX_SCANS)
 
-    rows = [(name, s.trips, *map(float, s.best), s.error) for name, s in searches.items() if s.trips]
+    rows = [(fleet, s.trips, *s.best, s.error) for fleet, s in searches.items() if s.trips]
     columns = {name: [row[at] for row in rows] for at, name in enumerate(TARIFFS.names)}
     return fact.sparkSession.createDataFrame(pa.table(columns), TARIFFS)
 

@@ -75,10 +75,14 @@ def group_quantiles(
     value: str,
     levels: Sequence[float],
     method: Method = "exact",
+    discrete: bool = False,
 ) -> DataFrame:
-    """Several quantiles of one column from the same scans, named like ``value_p90``."""
+    """Several quantiles of one column from the same scans, named like ``value_p90``.
+
+    If the column is ``discrete``, with few distinct values per group, even exact ones take one.
+    """
     wanted = {quantile_name(value, level): Quantile(value, level) for level in levels}
-    return quantiles(df, keys, wanted, method=method)
+    return _answer(df, Request([keys], wanted, discrete=discrete), method)
 
 
 def quantile_name(value: str, level: float) -> str:

@@ -15,7 +15,7 @@ many rows it stands for) and ``_n`` (the group's ranked values). A ``_bin`` hold
 in ``_entries`` rows, from ``_low`` to ``_high``, and its first has rank ``_start``, counted from 0.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -61,12 +61,17 @@ class Quantile(NamedTuple):
 
 @dataclass(frozen=True)
 class Request:
-    """The quantiles, row count and sums to compute for the groups of one or more groupings."""
+    """The quantiles, row count and sums to compute for the groups of one or more groupings.
+
+    ``discrete`` says that each group repeats few distinct values, such as whole seconds. They
+    are then counted in a single scan, and the selection runs on those counts.
+    """
 
     groupings: Sequence[Sequence[str]]
     wanted: Mapping[str, Quantile]
     count: str = "trips_count"
     sums: Mapping[str, str] = field(default_factory=dict)
+    discrete: bool = False
 
     def __post_init__(self):
         if any(not 0 <= quantile.level <= 1 for quantile in self.wanted.values()):
@@ -108,14 +113,15 @@ def select_quantiles(df: DataFrame, request: Request, weight: str = "1L") -> Dat
     """Answer a request exactly. The first scan runs now, and the input must not change after it."""
     group, totals = [*request.keys, "_series"], [request.count, *request.sums]
     values = _one_value_per_row(df, request, weight)
+    if request.discrete:
+        values = _counted(values, request.sums)
     bins = _keep_wanted(_first_bins(values, request), request)
     if request.has_several_groupings:
         values = request.regroup(values)
 
     members = _members(values, bins, group)
     while bins.figures["largest"] > MAX_SORTED_ROWS:
-        labels = [name for name in members.columns if name != "_weight"]
-        members = checkpointed(aggregate(members, labels, _weight="sum(_weight)"))
+        members = _counted(members)
         settled = bins.rows.where("_low = _high")
         bins = _keep_wanted(settled.unionByName(_finer_bins(members, group, totals)), request)
         members = _members(members, bins, group)
@@ -160,6 +166,13 @@ def _one_value_per_row(df: DataFrame, request: Request, weight: str) -> DataFram
     return derive(rows, _bin=_FIRST_BIN)
 
 
+def _counted(values: DataFrame, sums: Collection[str] = ()) -> DataFrame:
+    """Merge equal values into one weighted row each, and save those for the passes to come."""
+    measures = {"_weight": "sum(_weight)", **{name: steady_sum(name) for name in sums}}
+    labels = [name for name in values.columns if name not in measures]
+    return checkpointed(aggregate(values, labels, **measures))
+
+
 def _first_bins(values: DataFrame, request: Request) -> DataFrame:
     sums = {name: steady_sum(name) for name in request.sums}
     bins = aggregate(values, [*request.columns, "_series", "_bin"], **_BIN_OF_VALUES, **sums)

@@ -22,9 +22,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             "origin", "target", f"bigint(length) * {_HOP_RANGE} + 1 AS cost", "length AS direct"
         )
     )
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     covered = 1
     while paths.figures["most_hops"] == covered:
-        heads = paths.rows.where(f"cost % {_HOP_RANGE} = {covered}")
+        # Few bytes go into this join but many rows come out, so it is spread out by hand.
+        heads = paths.rows.where(f"cost % {_HOP_RANGE} = {covered}").repartition(cores, "origin")
         tails = paths.join_side.selectExpr("origin AS via", "target", "cost AS tail_cost")
         longer = (
             heads.selectExpr("origin", "target AS via", "cost")

@@ -3,9 +3,13 @@
 Nothing is logged here, so the checks carry no run time.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.operators.filters import filter_dates
 from flagfall.quality import audits, checks, history, matching, outliers
+from flagfall.reports.queries import LOADED_THROUGH
 from flagfall.sources.dataset import read_fact, read_fleets, read_raw, read_zones
 
 
@@ -55,11 +59,11 @@ def extreme_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_target_lag(
-    spark: SparkSession, data_dir: str, target: str = "trips_restated"
+    spark: SparkSession, data_dir: str, loaded_through: date = LOADED_THROUGH
 ) -> DataFrame:
-    """How many days another trip table of the dataset ends before the source does."""
-    lag = checks.source_target_lag(read_raw(spark, data_dir), read_fact(spark, data_dir, target))
-    return lag.drop("checked_at")
+    """How far a table loaded through a date would trail the source."""
+    loaded = filter_dates(read_fact(spark, data_dir), end=loaded_through)
+    return checks.source_target_lag(read_raw(spark, data_dir), loaded).drop("checked_at")
 
 
 def quality_by_day_and_vendor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 WITH trail AS (
-    SELECT (SELECT max(pickup_datetime)::DATE FROM trips_raw) - max(pickup_datetime)::DATE AS days
-    FROM trips_restated
-    WHERE pickup_datetime >= TIMESTAMP '2024-01-01'
+    SELECT max(pickup_date) - max(pickup_date) FILTER (pickup_date <= DATE '2024-07-22') AS days
+    FROM loadable
 )
 SELECT 'source_target_lag_days' AS check_name, 1::BIGINT AS total_rows, days AS failed_rows,
        days::DOUBLE AS fail_ratio,

@@ -10,6 +10,7 @@ from flagfall.functions.grades import lag_status
 from flagfall.functions.money import money_total
 from flagfall.operators.aggregates import daily_counts, date_extent
 from flagfall.operators.cleaning import FIRST_DAY, loadable
+from flagfall.operators.filters import filter_dates
 
 
 def high_water_mark(fact: DataFrame) -> DataFrame:
@@ -29,13 +30,15 @@ def day_ledger(fact: DataFrame) -> DataFrame:
 
 
 def latest_dates(raw: DataFrame, fact: DataFrame) -> DataFrame:
-    """The ``source_date`` and ``loaded_date`` that each side ends on; no row if one is empty."""
-    source = date_extent(raw).selectExpr("last_date AS source_date")
-    loaded = high_water_mark(fact).toDF("loaded_date")
-    both = source.unionByName(loaded, allowMissingColumns=True)
-    return aggregate(
-        both, [], source_date="max(source_date)", loaded_date="max(loaded_date)"
-    ).dropna()
+    """The ``source_date`` and ``loaded_date`` that each side ends on; no row if one is empty.
+
+    The source is asked only for rows from the loaded date on, unless it turns out to have none.
+    """
+    loaded = _last_date(fact)
+    source = loaded and (_last_date(filter_dates(raw, start=loaded)) or _last_date(raw))
+    ends = {"source_date": source, "loaded_date": loaded}
+    columns = named({name: f"date({literal(day)})" for name, day in ends.items()})
+    return raw.sparkSession.sql(f"SELECT {', '.join(columns)}").dropna()
 
 
 def pending_trips(raw: DataFrame, cursor: date | None, floor: date = FIRST_DAY) -> DataFrame:
@@ -50,7 +53,7 @@ def next_day_to_load(raw: DataFrame, fact: DataFrame, floor: date = FIRST_DAY) -
 
     The mark is fetched first, so that the source can skip everything before it.
     """
-    pending = pending_trips(raw, high_water_mark(fact).first().high_water_mark, floor)
+    pending = pending_trips(raw, _last_date(fact), floor)
     return date_extent(pending).selectExpr("first_date AS next_day").dropna()
 
 
@@ -77,3 +80,7 @@ def load_status(raw: DataFrame, cutoffs: Sequence[date], floor: date = FIRST_DAY
     days = daily_counts(loadable(raw, floor))
     statuses = aggregate(days, [], statuses=f"array({', '.join(map(status, cutoffs))})")
     return derive(statuses.selectExpr("inline(statuses)"), lag_status=lag_status("lag_days"))
+
+
+def _last_date(trips: DataFrame) -> date | None:
+    return date_extent(trips).first().last_date

@@ -32,7 +32,9 @@ def duration_percentiles(
 ) -> DataFrame:
     """Percentiles of the minutes that trips take, however short or long, per pickup borough."""
     trips = borough_trips(fact, zones, POSITIVE_DURATION)
-    percentiles = group_quantiles(trips, ["pickup_borough"], "duration_minutes", levels, method)
+    percentiles = group_quantiles(
+        trips, ["pickup_borough"], "duration_minutes", levels, method, discrete=True
+    )
     return percentiles.drop("trips_count")
 
 

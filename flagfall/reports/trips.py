@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from flagfall.functions.calendar import CALENDAR
 from flagfall.functions.conditions import REPORT_FILTERS
-from flagfall.functions.expressions import aggregate, derive, literal, stacked
+from flagfall.functions.expressions import aggregate, literal, named, stacked
 from flagfall.functions.measures import RATIOS
-from flagfall.functions.money import money_total
+from flagfall.functions.money import money_total, steady_sum
 from flagfall.operators.columns import trip_columns
 from flagfall.operators.joins import lookup_zone
 
@@ -30,16 +30,15 @@ def report_filter_coverage(
     fact: DataFrame, filters: Mapping[str, str] = REPORT_FILTERS
 ) -> DataFrame:
     """Per fleet and row filter, the trips and revenue that the filter keeps, from one scan."""
-    flagged = derive(fact, **{f"in_{name}": condition for name, condition in filters.items()})
-    totals = aggregate(
-        flagged,
-        ["taxi_type"],
-        total_trips="count(*)",
-        **{f"{name}_trips": f"count_if(in_{name})" for name in filters},
-        **{f"{name}_revenue": money_total(f"if(in_{name}, total_amount, 0D)") for name in filters},
+    flags = {f"in_{number}": condition for number, condition in enumerate(filters.values())}
+    combinations = aggregate(
+        fact, ["taxi_type", *named(flags)], trips="count(*)", revenue=steady_sum("total_amount")
     )
-    rows = [(literal(name), f"{name}_trips", f"{name}_revenue") for name in filters]
-    per_filter = stacked(["filter_name", "kept_trips", "kept_revenue"], rows)
-    return totals.selectExpr("taxi_type", "total_trips", per_filter).select(
-        "taxi_type", "filter_name", "total_trips", "kept_trips", "kept_revenue"
+    per_filter = stacked(["filter_name", "kept"], zip(map(literal, filters), flags))
+    return aggregate(
+        combinations.selectExpr("*", per_filter),
+        ["taxi_type", "filter_name"],
+        total_trips="sum(trips)",
+        kept_trips="sum(if(kept, trips, 0))",
+        kept_revenue=money_total("if(kept, revenue, 0D)"),
     )

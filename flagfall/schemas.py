@@ -1,6 +1,7 @@
 """Declared layouts of the tables. Columns always bind by name."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -61,6 +62,8 @@ FACT_TRIPS = layout(
     pickup_date=DATE,
 )
 
+QUARANTINE = StructType([*FACT_TRIPS, StructField("broken_rules", TEXT)])
+
 ZONES = layout(location_id=LONG, borough=TEXT, zone=TEXT, service_zone=TEXT)
 
 ZONE_FILE = layout(locationid=LONG, borough=TEXT, zone_name=TEXT, service_zone=TEXT)
@@ -93,3 +96,5 @@ REVENUE_DAILY = layout(
     total_fare=DOUBLE,
     total_tips=DOUBLE,
 )
+
+PRICE_SUMMARIES = layout(pickup_borough=TEXT, pickups=LONG, prices=BinaryType(), pickup_date=DATE)

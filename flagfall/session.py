@@ -15,8 +15,9 @@ Result = TypeVar("Result")
 # Enough jobs at once to keep the cluster busy while some are in their small last stages.
 CONCURRENT_JOBS = 6
 
-# No result depends on these settings; they only make the jobs run faster.
+# No result depends on these settings; they only save time and space.
 TUNING = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",

@@ -2,14 +2,16 @@
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.session import side_by_side
 from flagfall.sources.locations import Location, work_folder
 from flagfall.sources.scans import scan_trip_files, union_by_name
+from flagfall.sources.tables import JdbcTable
 
 
 class ManifestEntry(NamedTuple):
@@ -67,17 +69,33 @@ def append_staging(
     Nothing is cleaned or dropped. A file that an earlier run staged from the same path is
     skipped, so a restart doubles no trips. Returns the entries that this run staged.
     """
-    root = Location(spark, target)
+    root, files = Location(spark, target), _files_by_table(manifest)
     earlier = [run for table in root.children() for run in StagingTable(spark, table.path).runs()]
     run_no = max(earlier, default=0) + 1
-    files_by_table = defaultdict(list)
+
+    def stage(table: str) -> list[ManifestEntry]:
+        added = StagingTable(spark, (root / table).path).add(files[table], run_no)
+        return [ManifestEntry(file, table) for file in added]
+
+    return [entry for entries in side_by_side(spark, stage, files) for entry in entries]
+
+
+def append_staging_to_database(
+    spark: SparkSession,
+    manifest: Iterable[tuple[str, str]],
+    url: str,
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Append each file of the manifest to a relational table. No record of the files is kept."""
+    for table, files in _files_by_table(manifest).items():
+        JdbcTable(spark, url, table, options=options).append(scan_trip_files(spark, files))
+
+
+def _files_by_table(manifest: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
+    files = defaultdict(list)
     for file, table in manifest:
-        files_by_table[table].append(str(file))
-    return [
-        ManifestEntry(file, table)
-        for table, files in files_by_table.items()
-        for file in StagingTable(spark, (root / table).path).add(files, run_no)
-    ]
+        files[table].append(str(file))
+    return files
 
 
 def _label(file: str) -> str:

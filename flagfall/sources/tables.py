@@ -130,6 +130,10 @@ class FolderTable:
         self._writer(df).mode("append").parquet(self.folder.path)
 
     def overwrite(self, df: DataFrame, batch_size: int = BATCH_ROWS) -> None:
+        """Replace all rows. A folder with anything but a table's own files is left alone."""
+        for entry in self.folder.children():
+            if not self._is_own(entry.name):
+                raise FileExistsError(f"Not replacing {self.folder.path}, which holds {entry.name}")
         writer = self._writer(df).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.folder.path)
 
@@ -141,6 +145,9 @@ class FolderTable:
         """Whether the change with this receipt is completely stored."""
         return (self.folder / "_receipts" / _file_name(receipt)).exists()
 
+    def _is_own(self, name: str) -> bool:
+        return name.startswith("part-")
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.schema) if self.schema else self.spark.read
 
@@ -253,6 +260,9 @@ class DatedTable(FolderTable):
 
         self.merge(changes, newer_wins)
 
+    def _is_own(self, name: str) -> bool:
+        return name.startswith(f"{self.column}=")
+
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a quiet date in one file and spreads a busy one over many tasks.
         return self._conformed(df).hint("rebalance", self.column).write.partitionBy(self.column)

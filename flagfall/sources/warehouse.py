@@ -1,17 +1,23 @@
 """The warehouse: one folder with every table that the jobs maintain."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from flagfall.schemas import FACT_TRIPS, METRICS_SUMMARY, QUALITY_LOG, RAW_TRIPS, TEXT, ZONES
+from flagfall.schemas import (
+    FACT_TRIPS,
+    METRICS_SUMMARY,
+    PRICE_SUMMARIES,
+    QUALITY_LOG,
+    QUARANTINE,
+    RAW_TRIPS,
+    ZONES,
+)
 from flagfall.session import scratch_folder
 from flagfall.sources.locations import Location
 from flagfall.sources.scans import fact_table
 from flagfall.sources.staging import StagingTable
 from flagfall.sources.tables import DatedTable, FolderTable
 
-QUARANTINE = StructType([*FACT_TRIPS, StructField("broken_rules", TEXT)])
-
 
 class Warehouse:
     """Names the tables below a folder. It holds no state of its own."""
@@ -28,12 +34,22 @@ class Warehouse:
         self.metrics = FolderTable(spark, f"{path}/metrics_summary", METRICS_SUMMARY)
         self.sound = FolderTable(spark, f"{path}/sound_trips", FACT_TRIPS)
         self.quarantine = FolderTable(spark, f"{path}/quarantined_trips", QUARANTINE)
+        self.price_summaries = DatedTable(
+            spark, f"{path}/price_summaries", PRICE_SUMMARIES, "pickup_date"
+        )
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark))
 
+    def register_views(self) -> None:
+        """Make the stored tables available to ``spark.sql`` under their folders' names."""
+        tables = (self.raw, self.zones, self.fact, self.quality_log, self.metrics)
+        for table in (*tables, self.raw_copy, self.sound, self.quarantine):
+            if table.folder.exists():
+                table.read().createOrReplaceTempView(table.folder.name)
+
     def staging(self, name: str) -> StagingTable:
         """A fleet's staging table."""
         return StagingTable(self.spark, f"{self.staging_path}/{name}")

@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and starting streams that can stop and resume."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,11 @@ from pyspark.sql.types import StructType
 
 from flagfall.schemas import RAW_TRIPS
 
+# Every batch commits a file per state partition. The states here are small, so a setting that
+# suits large batch shuffles would mostly buy empty commits.
+MIN_STATE_PARTITIONS = 8
+MAX_STATE_PARTITIONS = 256
+
 
 def read_landing(
     spark: SparkSession,
@@ -42,4 +48,18 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with nullcontext() if mode == "append" else _few_state_partitions(rows.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed only until then."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, min(int(usual), max(cores, MIN_STATE_PARTITIONS), MAX_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -37,6 +37,7 @@ DAYS = (
     " 2024-04-15 2024-04-16 2024-06-30 2024-07-01 2024-07-21 2024-07-23 2024-07-25 2024-07-26"
     " 2024-07-31 2024-11-03 2025-01-15"
 ).split()
+RESTATED_DAYS = ("2023-12-31", "2024-01-06", "2024-04-15", "None")
 TIMES = ("00:00:00", "01:00:00", "01:00:01.5", "02:30:00", "05:59:59.9", "12:00:00", "23:59:59.999")
 SECONDS = (-30, 0, 0.5, 59, 59.2, 60, 61, 600, 601, 1200, 3600, 10_800, 10_801, 200_000)
 LOCATIONS = (None, 0, 1, 1, 1, 2, 2, 3, 4, 5, 6, 99, -1, HUGE_ID)
@@ -67,7 +68,7 @@ def write_awkward_dataset(folder: Path, trips: int = 3000, seed: int = 7) -> str
     chance.shuffle(source)
 
     def on_restated_day(row: dict) -> bool:
-        return str(row["pickup_datetime"])[:10] in ("2023-12-31", "2024-01-06", "2024-04-15", "None")
+        return str(row["pickup_datetime"])[:10] in RESTATED_DAYS
 
     fresh = [_awkward_trip(chance) for _ in range(trips // 5)]
     restated = [row for row in source + fresh if on_restated_day(row) and chance.random() < 0.7]

@@ -85,7 +85,7 @@ def test_zones_are_named_by_position_and_keep_their_spelling(spark):
 
 
 def test_a_new_fleet_needs_only_its_column_names(spark):
-    files = spark.sql("VALUES (TIMESTAMP_NTZ'2024-03-10 02:30:00', 2, 1) AS t(Began, Airport_fee, x)")
+    files = spark.sql("VALUES (TIMESTAMP_NTZ'2024-03-10 02:30', 2, 1) AS t(Began, Airport_fee, x)")
     combined = unify_fleets({"blue": files}, {"blue": {"began": "pickup_datetime"}})
     assert combined.schema.simpleString() == RAW_TRIPS.simpleString()
     assert {k: v for k, v in combined.first().asDict().items() if v is not None} == {

@@ -46,7 +46,8 @@ def test_from_files_through_daily_operation_to_a_dashboard(run, warehouse, tmp_p
     assert trips_per_day(warehouse.fact.read()) == dict.fromkeys(days, 1)
 
     run("check", *source, "--rule", "cheap=total_amount <= 10")
-    assert rows_of(warehouse.quality_log.read().where("status = 'FAIL'"), "check_name") == [("cheap",)]
+    failures = warehouse.quality_log.read().where("status = 'FAIL'")
+    assert rows_of(failures, "check_name") == [("cheap",)]
     run("metrics", *source, "--anchor", days[0], "--window-days", 2)
     assert sorted(rows_of(warehouse.metrics.read(), "trips_count")) == [(1,), (3,)]
     run("quarantine")
@@ -55,6 +56,22 @@ def test_from_files_through_daily_operation_to_a_dashboard(run, warehouse, tmp_p
     assert rows_of(warehouse.report("earnings_by_hour").read()) == [(0, 60.0, 5)]
 
 
+def test_deliveries_are_merged_and_the_tables_answer_sql(spark, run, warehouse, tmp_path, capsys):
+    write_fleet_file(tmp_path / "in", "green", "2024-01", [trip(), trip()])
+    write_zone_file(tmp_path / "in" / "zone_lookup.csv")
+    run("build", "--input", tmp_path / "in")
+    joined = "fact_trips JOIN dim_location ON location_id = pickup_location_id"
+    run("sql", f"SELECT zone, count(*) AS trips FROM {joined} GROUP BY zone")
+    assert re.search(r"Mill *\|2", capsys.readouterr().out)
+
+    run("rebuild-revenue")
+    source = ("--source", write_file(tmp_path / "delivery.parquet", [trip()]))
+    for kind in ("restated", "late", "late"):
+        run("merge-revenue", *source, "--kind", kind, "--delivery", kind)
+    report = spark.read.parquet(f"{warehouse.folder.path}/live/revenue_by_delivery")
+    assert rows_of(report, "taxi_type", "trips_count") == [("yellow", 2)]
+
+
 def test_streams_chain_from_fleet_files_to_a_live_report(spark, run, warehouse, tmp_path):
     for fleet in ("yellow", "green"):
         write_fleet_file(tmp_path / "in" / fleet, fleet, "2024-01", [trip()])

@@ -62,7 +62,8 @@ def test_monthly_prices_from_daily_summaries(spark, data_dir):
     keys = ["month", "pickup_borough"]
     kept = "trip_distance >= 0.1 AND trip_distance < 100 AND fare_amount > 0"
     exact = value_lists(data_dir, keys, "{price: fare_per_mile, day: pickup_date}", kept)
-    for row, trips in paired(queries.approx_price_from_daily_summaries(spark, data_dir), exact, keys):
+    estimates = queries.approx_price_from_daily_summaries(spark, data_dir)
+    for row, trips in paired(estimates, exact, keys):
         assert row.pickup_count == len(trips)
         assert row.days_covered == len({each["day"] for each in trips})
         assert_rank_near(row.median_price_per_mile, [each["price"] for each in trips], 0.5, 0.01)
@@ -73,7 +74,8 @@ def test_signature_counts(spark, data_dir):
         data_dir,
         """
         SELECT taxi_type, coalesce(trip_month, 0) AS period, count(*) AS trips,
-               count(DISTINCT (pickup_location_id, dropoff_location_id, payment_type, pickup_hour)) n
+               count(DISTINCT (pickup_location_id, dropoff_location_id, payment_type, pickup_hour))
+                   AS n
         FROM signed GROUP BY taxi_type, ROLLUP (trip_month)
         """,
     )

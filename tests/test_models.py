@@ -63,7 +63,10 @@ class TestTariff:
     def test_matches_a_search_of_all_planes_through_three_trips(self, spark):
         chance = random.Random(3)
         points = np.array(
-            [(1, chance.uniform(1, 9), chance.randint(2, 50), chance.uniform(3, 60)) for _ in range(25)]
+            [
+                (1, chance.uniform(1, 9), chance.randint(2, 50), chance.uniform(3, 60))
+                for _ in range(25)
+            ]
         )
         design, fares = points[:, :3], points[:, 3]
         least = min(
@@ -76,12 +79,13 @@ class TestTariff:
 
     def test_glitches_do_not_move_the_tariff(self, spark):
         trips = [
-            trip(seconds=minutes * 60, trip_distance=miles, fare_amount=3 + 2.5 * miles + minutes / 2)
+            trip(seconds=mins * 60, trip_distance=miles, fare_amount=3 + 2.5 * miles + mins / 2)
             for miles in (1.0, 2.0, 4.0, 8.0)
-            for minutes in (5, 10, 20, 40)
+            for mins in (5, 10, 20, 40)
         ]
         glitch = trip(seconds=900, trip_distance=3.0, fare_amount=9000.0)
-        row = tariff.fit_fare_tariff(fact_frame(spark, trips * 3 + [glitch]), tolerance=1e-6).first()
+        fact = fact_frame(spark, trips * 3 + [glitch])
+        row = tariff.fit_fare_tariff(fact, tolerance=1e-6).first()
         assert row[2:5] == pytest.approx((3, 2.5, 0.5), abs=1e-3)
 
     def test_a_single_trip_is_fitted_exactly(self, spark):
@@ -118,9 +122,8 @@ class TestDuration:
         assert rows and all(0 < row.predicted_seconds < math.inf for row in rows)
 
     def test_later_durations_do_not_inform_the_predictions(self, spark, small_dir):
-        raw = read_raw(spark, small_dir).where(
-            "unix_timestamp(dropoff_datetime) - unix_timestamp(pickup_datetime) BETWEEN 60 AND 10800"
-        )
+        seconds = "unix_timestamp(dropoff_datetime) - unix_timestamp(pickup_datetime)"
+        raw = read_raw(spark, small_dir).where(f"{seconds} BETWEEN 60 AND 10800")
         hour_long = f"if({JULY}, pickup_datetime + INTERVAL 1 HOUR, dropoff_datetime)"
         assert_same_rows(
             duration.predict_trip_duration(raw).drop("actual_seconds"),
@@ -153,7 +156,8 @@ class TestTips:
 
     def test_a_fifth_is_measured_in_cents_and_nothing_is_certain(self, spark):
         later = [trip("2024-07-02", fare_amount=5.65, tip_amount=tip) for tip in (1.13, 1.12, None)]
-        scored = tips.predict_generous_tip(raw_frame(spark, [trip(), *later]), zone_frame(spark, {}))
+        raw = raw_frame(spark, [trip(), *later])
+        scored = tips.predict_generous_tip(raw, zone_frame(spark, {}))
         assert [row.generous for row in scored.collect()] == [True, False, False]
         assert all(0 < row.probability < 0.5 for row in scored.collect())
 
@@ -232,10 +236,9 @@ class TestForecast:
 
 class TestClusters:
     def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(self, spark, data_dir):
-        counts = pd.DataFrame(
-            select(data_dir, "SELECT pickup_location_id AS id, pickup_hour FROM trips WHERE id != 0")
-        )
-        counts = pd.crosstab(counts.id, counts.pickup_hour).loc[lambda c: c.sum(axis=1) >= 30]
+        located = "SELECT pickup_location_id AS id, pickup_hour FROM trips WHERE id != 0"
+        trips = pd.DataFrame(select(data_dir, located))
+        counts = pd.crosstab(trips.id, trips.pickup_hour).loc[lambda c: c.sum(axis=1) >= 30]
         profiles = counts.div(counts.sum(axis=1), axis=0)
         zones = queries.cluster_zone_profiles(spark, data_dir).toArrow().to_pandas()
         zones = zones.set_index("location_id").sort_index()

@@ -83,14 +83,16 @@ def test_the_profile_tells_large_integers_apart_but_not_the_two_zeros(spark):
         trip(vendor_id=2**60 + 1, extra=-0.0),
         trip(vendor_id=None, extra=math.nan),
     ]
-    rows = {row[1]: row[2:8] for row in audits.profile_raw_columns(raw_frame(spark, trips)).collect()}
+    profile = audits.profile_raw_columns(raw_frame(spark, trips))
+    rows = {row.column_name: row[2:8] for row in profile.collect()}
     assert rows["vendor_id"] == (3, 1, 0, 0, 0, 2)
     assert rows["extra"] == (3, 0, 1, 2, 0, 1)
 
 
 def test_nan_equals_nan_but_not_null_among_repeats(spark):
     raw = raw_frame(spark, [trip(extra=math.nan)] * 3 + [trip(extra=None)])
-    assert rows_of(matching.repeated_trips(raw)) == [(date(2024, 1, 10), "yellow", 4, 2, 2, 3, 20.0)]
+    repeats = matching.repeated_trips(raw)
+    assert rows_of(repeats) == [(date(2024, 1, 10), "yellow", 4, 2, 2, 3, 20.0)]
 
 
 def test_refunds_pair_off_one_to_one(spark):

@@ -92,7 +92,8 @@ def test_missing_values_count_as_rows_but_have_no_rank(spark, method):
 
 def test_several_expressions_without_keys(spark):
     wanted = {**MEDIAN, "top_square": Quantile("x * x", 1)}
-    assert rows_of(quantiles(frame(spark, {"a": [1, 2], "b": [3, -4]}), [], wanted)) == [(1.5, 16, 4)]
+    values = frame(spark, {"a": [1, 2], "b": [3, -4]})
+    assert rows_of(quantiles(values, [], wanted)) == [(1.5, 16, 4)]
 
 
 def test_groupings_that_share_their_scans_keep_null_keys_apart(spark, hard_groups, monkeypatch):
@@ -100,7 +101,8 @@ def test_groupings_that_share_their_scans_keep_null_keys_apart(spark, hard_group
     values = derive(frame(spark, hard_groups), large="x > 100")
     groupings = [["k", "large"], ["k"], ["large"], []]
     for keys, result in zip(groupings, quantiles_by_each(values, groupings, MEDIAN), strict=True):
-        assert_same_rows(result, aggregate(values, keys, median="median(x)", trips_count="count(*)"))
+        expected = aggregate(values, keys, median="median(x)", trips_count="count(*)")
+        assert_same_rows(result, expected)
 
 
 def test_weights_stand_for_repeated_rows(spark):

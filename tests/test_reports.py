@@ -11,7 +11,7 @@ from flagfall.operators.joins import SIGNATURE_KEYS, signatures_absent_from, sig
 from flagfall.reports import earnings, migration, pricing, progress, revenue, speed, trips, windows
 from flagfall.reports.dashboard import FAMILIES
 from flagfall.sources.dataset import read_fact, read_zones
-from tests.builders import fact_frame, mapping_of, raw_frame, route, rows_of, trip, zone_frame
+from tests.builders import fact_frame, raw_frame, route, rows_of, trip, zone_frame
 from tests.comparison import assert_same_rows
 
 
@@ -62,10 +62,8 @@ def test_the_median_is_of_each_trips_own_rate(spark):
 
 def test_ids_that_share_a_name_share_a_median_and_ties_go_by_key(spark, zones):
     fares = [(1, "yellow", 10.0), (2, "yellow", 30.0), (3, None, 20.0), (99, "yellow", 20.0000001)]
-    fact = fact_frame(
-        spark, [trip(**route(at, 1), taxi_type=fleet, fare_amount=fare) for at, fleet, fare in fares]
-    )
-    ranking = earnings.top_zones_per_mile(fact, zones)
+    rides = [trip(**route(at, 1), taxi_type=fleet, fare_amount=fare) for at, fleet, fare in fares]
+    ranking = earnings.top_zones_per_mile(fact_frame(spark, rides), zones)
     assert rows_of(ranking, "taxi_type", "pickup_zone", "trips_count") == [
         ("yellow", "", 1),
         ("yellow", "Mill", 2),

@@ -19,7 +19,7 @@ from flagfall.schemas import FACT_TRIPS, RAW_TRIPS
 from flagfall.sources import queries, scans, sinks
 from flagfall.sources.dataset import read_raw
 from flagfall.sources.locations import Location
-from flagfall.sources.staging import append_staging
+from flagfall.sources.staging import append_staging, append_staging_to_database
 from flagfall.sources.tables import open_table
 from tests.builders import fact_frame, raw_frame, rows_of, trip, trips_per_day, write_file
 from tests.comparison import assert_same_rows
@@ -83,6 +83,11 @@ class TestStaging:
         append_staging(spark, manifest, warehouse.staging_path)
         assert [warehouse.staging(name).read().count() for name in ("yellow", "green")] == [3, 2]
 
+    def test_files_can_be_staged_in_a_database(self, spark, database, files):
+        append_staging_to_database(spark, files, database)
+        stored = open_table(spark, f"{database}#yellow").read()
+        assert sorted(rows_of(stored)) == [(1, 0.5, None), (1, 0.5, None), (2**40, 1.5, 7.0)]
+
 
 class TestFolders:
     def test_a_missing_fact_table_is_empty_but_a_missing_source_is_an_error(self, spark, tmp_path):
@@ -91,6 +96,12 @@ class TestFolders:
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
             open_table(spark, tmp_path / "nothing", RAW_TRIPS).read()
 
+    def test_a_folder_that_is_not_a_table_is_never_replaced(self, spark, tmp_path):
+        (tmp_path / "notes.txt").write_text("keep")
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            open_table(spark, tmp_path, RAW_TRIPS).overwrite(raw_frame(spark, [trip()]))
+        assert (tmp_path / "notes.txt").exists()
+
     def test_source_columns_bind_by_name(self, spark, tmp_path):
         table = pq.read_table(write_file(tmp_path / "ordered.parquet", [trip()]))
         pq.write_table(table.select(table.column_names[::-1]), tmp_path / "reversed.parquet")
@@ -134,12 +145,13 @@ class TestCopy:
 
 class TestRelational:
     def test_a_day_is_selected_by_the_database(self, spark, database):
-        pickups = ("2024-03-09 23:59:59.999999", "2024-03-10", "2024-03-10 02:30:00.5", "2024-03-11")
-        trips = [trip(pickup, taxi_type=None) for pickup in (*pickups, None)]
+        inside = ("2024-03-10", "2024-03-10 02:30:00.5")
+        outside = ("2024-03-09 23:59:59.999999", "2024-03-11", None)
+        trips = [trip(pickup, taxi_type=None) for pickup in inside + outside]
         table = open_table(spark, f"{database}#trips_raw", RAW_TRIPS)
         table.overwrite(raw_frame(spark, trips))
         day = scans.extract_day(table.read(), date(2024, 3, 10))
-        assert_same_rows(day, raw_frame(spark, trips[1:3]))
+        assert_same_rows(day, raw_frame(spark, trips[: len(inside)]))
         assert "*GreaterThanOrEqual(pickup_datetime" in plan_of(day)
         assert "*LessThan(pickup_datetime" in plan_of(day)
 

@@ -11,7 +11,7 @@ from flagfall.sources.dataset import read_fact, read_zones, table_path
 from flagfall.sources.locations import Location
 from flagfall.sources.tables import DatedTable, FolderTable
 from flagfall.streaming import loading, reports
-from flagfall.streaming.runner import read_landing
+from flagfall.streaming.runner import MAX_STATE_PARTITIONS, read_landing
 from tests.builders import (
     raw_frame,
     rows_of,
@@ -160,6 +160,19 @@ def test_a_migration_is_withdrawn_when_its_pattern_returns(warehouse, landing, z
     assert rows_of(report.read()) == [("North", 1, 1, 1, 0)]
 
 
+def test_state_has_few_partitions_and_the_session_keeps_its_setting(spark, warehouse, landing):
+    report, setting = reports.LiveSourceGaps(warehouse), "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 5000)
+    try:
+        report.start(landing.deliver([trip()])).awaitTermination()
+        assert spark.conf.get(setting) == "5000"
+    finally:
+        spark.conf.set(setting, usual)
+    state = Location(spark, warehouse.stream_checkpoint(report.name)) / "state" / "0"
+    assert 0 < len(state.children()) <= MAX_STATE_PARTITIONS
+
+
 def test_a_running_stream_takes_files_as_they_arrive(warehouse, landing):
     report = reports.LiveRollingMetrics(warehouse, n_days=1)
     query = report.start(landing.deliver([trip("2024-01-10")]), every="100 milliseconds")
