@@ -123,7 +123,7 @@ def build(call: Call) -> None:
 
 
 def stage(call: Call) -> None:
-    """Stage a folder's new monthly files and rebuild the combined raw table."""
+    """Stage a folder's new monthly files and add them to the combined raw table."""
     ingestion.stage_folder(call.input, call.warehouse)
 
 

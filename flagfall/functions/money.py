@@ -29,8 +29,9 @@ def steady_sum(amount: str, window: str = "") -> str:
     Whole cents add up exactly in a double to about 90 trillion dollars, at a fraction of the cost
     of decimals. Whatever lies below a cent is added up separately, so nothing is lost.
     """
-    scaled = f"({amount}) * 100D"
-    return f"((sum(rint({scaled})) {window} + sum({scaled} - rint({scaled})) {window}) / 100)"
+    cents = f"({amount}) * 100D"
+    whole, rest = f"sum(rint({cents})) {window}", f"sum({cents} - rint({cents})) {window}"
+    return f"(({whole} + nanvl({rest}, 0D)) / 100)"
 
 
 def to_the_cent(amount: str) -> str:

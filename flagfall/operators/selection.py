@@ -27,6 +27,10 @@ from flagfall.operators.joins import join_on_keys
 from flagfall.operators.sizing import Snapshot, checkpointed, snapshot
 
 BINS = 1024
+
+# A bin with more rows than the first has its equal values merged before they are sorted, and one
+# with more than the second is split.
+MAX_UNMERGED_ROWS = 20_000
 MAX_SORTED_ROWS = 1_000_000
 
 # Squeezes all doubles, in order, into -BINS..BINS, with most bins spent on magnitudes of 0.01 to
@@ -114,17 +118,19 @@ def select_quantiles(df: DataFrame, request: Request, weight: str = "1L") -> Dat
     group, totals = [*request.keys, "_series"], [request.count, *request.sums]
     values = _one_value_per_row(df, request, weight)
     if request.discrete:
-        values = _counted(values, request.sums)
+        values = checkpointed(_merged(values, request.sums))
     bins = _keep_wanted(_first_bins(values, request), request)
     if request.has_several_groupings:
         values = request.regroup(values)
 
     members = _members(values, bins, group)
     while bins.figures["largest"] > MAX_SORTED_ROWS:
-        members = _counted(members)
+        members = checkpointed(_merged(members))
         settled = bins.rows.where("_low = _high")
         bins = _keep_wanted(settled.unionByName(_finer_bins(members, group, totals)), request)
         members = _members(members, bins, group)
+    if bins.figures["largest"] > MAX_UNMERGED_ROWS:
+        members = _merged(members)
 
     # Each bin also stands in for its lowest value, which is all that a bin of equal values needs.
     points = derive(bins.rows, _value="_low", _weight="0L")
@@ -166,11 +172,11 @@ def _one_value_per_row(df: DataFrame, request: Request, weight: str) -> DataFram
     return derive(rows, _bin=_FIRST_BIN)
 
 
-def _counted(values: DataFrame, sums: Collection[str] = ()) -> DataFrame:
-    """Merge equal values into one weighted row each, and save those for the passes to come."""
+def _merged(values: DataFrame, sums: Collection[str] = ()) -> DataFrame:
+    """Equal values as one weighted row each."""
     measures = {"_weight": "sum(_weight)", **{name: steady_sum(name) for name in sums}}
     labels = [name for name in values.columns if name not in measures]
-    return checkpointed(aggregate(values, labels, **measures))
+    return aggregate(values, labels, **measures)
 
 
 def _first_bins(values: DataFrame, request: Request) -> DataFrame:

@@ -8,7 +8,7 @@ from flagfall.operators.cleaning import clean_zones
 from flagfall.operators.columns import calendar_columns
 from flagfall.operators.fleets import FLEET_RENAMES, Renames, unify_fleets
 from flagfall.operators.joins import lookup_zone
-from flagfall.plans.loading import backfill_fact_trips
+from flagfall.plans.corrections import repair_late_days
 from flagfall.plans.monitoring import run_quality_checks, run_window_metrics
 from flagfall.quality.rules import RULES
 from flagfall.reports.revenue import round_totals, unrounded_totals
@@ -43,13 +43,16 @@ def load_zone_file(path: str, warehouse: Warehouse) -> None:
 
 
 def stage_folder(input_folder: str, warehouse: Warehouse, renames: Renames = FLEET_RENAMES) -> None:
-    """Stage a folder's new files, and replace the raw table with all that has been staged."""
+    """Stage a folder's new files, and add to the raw table every staged run that it lacks."""
     manifest = find_trip_files(Location(warehouse.spark, input_folder), renames)
     append_staging(warehouse.spark, manifest, warehouse.staging_path)
-    tables = {fleet: warehouse.staging(staging_table_of(fleet)) for fleet in renames}
-    staged = {fleet: table.read() for fleet, table in tables.items() if table.runs()}
-    if staged:
-        warehouse.raw.overwrite(unify_fleets(staged, renames))
+    for fleet in renames:
+        staging = warehouse.staging(staging_table_of(fleet))
+        for run_no in staging.runs():
+            receipt = f"staged-{fleet}-{run_no}"
+            if not warehouse.raw.has_receipt(receipt):
+                trips = unify_fleets({fleet: staging.read_run(run_no)}, renames)
+                warehouse.raw.append_once(trips, receipt)
 
 
 def build_warehouse(
@@ -60,15 +63,15 @@ def build_warehouse(
 ) -> DataFrame:
     """Stage, combine, load, check and summarise a folder of files; return the stored report.
 
-    Staging skips the files it has seen and the later steps replace what they write, so the job
-    can be restarted after a stop, or run again when new files have arrived.
+    Only new files are staged, and only the dates that they change are loaded. So the job can be
+    restarted after a stop, or run again when more files have arrived.
     """
     run_at = run_at or datetime.now(UTC)
     load_zone_file(f"{input_folder}/{ZONE_FILE_NAME}", warehouse)
     stage_folder(input_folder, warehouse, renames)
 
     raw = warehouse.raw.read()
-    backfill_fact_trips(raw, warehouse.fact)
+    repair_late_days(raw, warehouse.fact)
     run_quality_checks(raw, warehouse, checked_at=run_at)
     run_window_metrics(raw, warehouse, computed_at=run_at.date())
 

@@ -19,14 +19,13 @@ def scan_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Monthly files gain columns and change number types over the years. Columns are matched by
     name and widened, and one that a file lacks is null for its rows.
     """
-    if not paths:
-        raise ValueError("At least one trip file is needed")
-    frames = [spark.read.parquet(str(path)) for path in paths]
-    return union_by_name(frames)
+    return union_by_name([spark.read.parquet(str(path)) for path in paths])
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, with every column that any of them has."""
+    if not frames:
+        raise ValueError("There is nothing to read")
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 

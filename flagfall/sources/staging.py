@@ -36,13 +36,13 @@ class StagingTable:
         return sorted(int(_partition_value(run)) for run in self.folder.children())
 
     def read(self) -> DataFrame:
-        """All staged rows. Each run is read with its own schema."""
-        return union_by_name(
-            [
-                self.spark.read.option("basePath", self.folder.path).parquet(run.path)
-                for run in self.folder.children()
-            ]
-        )
+        """All staged rows."""
+        return union_by_name([self.read_run(run_no) for run_no in self.runs()])
+
+    def read_run(self, run_no: int) -> DataFrame:
+        """The rows that one run added, with the columns that its files had."""
+        run = self.folder / f"run_no={run_no}"
+        return self.spark.read.option("basePath", self.folder.path).parquet(run.path)
 
     def add(self, files: Iterable[str], run_no: int) -> list[str]:
         """Append the files that are not staged yet in one write, and list them."""

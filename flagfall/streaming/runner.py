@@ -1,5 +1,6 @@
 """Reading landing folders as streams, and starting streams that can stop and resume."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from typing import Literal
@@ -15,6 +16,8 @@ from flagfall.schemas import RAW_TRIPS
 MIN_STATE_PARTITIONS = 8
 MAX_STATE_PARTITIONS = 256
 
+_STARTING = threading.Lock()
+
 
 def read_landing(
     spark: SparkSession,
@@ -56,10 +59,11 @@ def start_stream(
 def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are changed only until then."""
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    cores = spark.sparkContext.defaultParallelism
-    spark.conf.set(setting, min(int(usual), max(cores, MIN_STATE_PARTITIONS), MAX_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    enough = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    with _STARTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), enough, MAX_STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

@@ -8,6 +8,7 @@ from flagfall.operators.cleaning import clean_trips
 from flagfall.plans import cycle, ingestion, loading, monitoring, publishing
 from flagfall.reports import migration
 from flagfall.reports import queries as report_queries
+from flagfall.session import side_by_side
 from flagfall.sources.dataset import read_fact, read_raw, read_zones
 from flagfall.sources.sinks import load_zone_dimension
 from flagfall.statements import statement_for
@@ -97,6 +98,16 @@ def test_a_restarted_build_doubles_no_trips_and_takes_new_files(warehouse, tmp_p
     assert (warehouse.quality_log.read().count(), warehouse.metrics.read().count()) == (8, 1)
 
 
+def test_a_second_build_rewrites_only_the_dates_of_new_files(warehouse, tmp_path):
+    write_zone_file(tmp_path / "zone_lookup.csv")
+    write_fleet_file(tmp_path, "yellow", "2024-01", [trip("2024-01-10"), trip("2024-01-31")])
+    ingestion.build_warehouse(tmp_path, warehouse)
+    untouched = warehouse.fact.read_dates([date(2024, 1, 10)]).inputFiles()
+    write_fleet_file(tmp_path, "yellow", "2024-02", [trip("2024-01-31")])
+    assert rows_of(ingestion.build_warehouse(tmp_path, warehouse), "trips_count") == [(3,)]
+    assert warehouse.fact.read_dates([date(2024, 1, 10)]).inputFiles() == untouched
+
+
 class TestPublishing:
     def test_every_table_matches_its_statement(self, spark, data_dir, warehouse):
         loading.backfill_fact_trips(read_raw(spark, data_dir), warehouse.fact)
@@ -108,6 +119,21 @@ class TestPublishing:
             assert_same_table(warehouse.report(name).read().toArrow(), expected)
             assert rows == expected.num_rows
 
+    def test_a_day_loaded_meanwhile_is_in_none_of_the_tables(
+        self, spark, raw, warehouse, monkeypatch
+    ):
+        load_zone_dimension(zone_frame(spark, {}), warehouse.zones)
+        loading.load_next_day(raw, warehouse.fact)
+
+        def after_a_load(*arguments):
+            loading.load_next_day(raw, warehouse.fact)
+            return side_by_side(*arguments)
+
+        monkeypatch.setattr(publishing, "side_by_side", after_a_load)
+        for name in publishing.publish_reports(warehouse, ["revenue_monthly", "earnings_by_hour"]):
+            assert rows_of(warehouse.report(name).read(), "trips_count") == [(1,)]
+        assert warehouse.fact.read().count() == 3
+
     def test_a_failure_leaves_all_tables_as_they_were(self, spark, raw, warehouse):
         names = ["revenue_monthly", "fleet_migration"]
         load_zone_dimension(zone_frame(spark, {}), warehouse.zones)

@@ -66,6 +66,11 @@ def test_bins_too_large_for_a_task_are_refined(spark, hard_groups, monkeypatch):
     assert_exact(spark, hard_groups)
 
 
+def test_equal_values_are_merged_before_a_large_sort(spark, hard_groups, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_UNMERGED_ROWS", 3)
+    assert_exact(spark, {**hard_groups, "copies": [50.0] * 99 + [50.001] * 99 + [50.002] * 2})
+
+
 def test_bins_too_many_to_broadcast_are_shuffled(spark, hard_groups, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     assert_exact(spark, hard_groups)

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from flagfall.operators.ordering import take_sample
 from flagfall.plans.ingestion import load_zone_file
 from flagfall.schemas import FACT_TRIPS, RAW_TRIPS
 from flagfall.sources import queries, scans, sinks
@@ -133,6 +134,12 @@ class TestCopy:
         assert copy.count() == 100_000
         assert copy.exceptAll(read_raw(spark, large_dir)).isEmpty()
 
+    def test_a_sample_has_no_row_more_often_than_the_source(self, spark, awkward_dir):
+        raw = read_raw(spark, awkward_dir)
+        sample = take_sample(raw, 1000)
+        assert sample.count() == 1000
+        assert sample.exceptAll(raw).isEmpty()
+
     def test_only_as_many_files_are_opened_as_needed(self, spark, warehouse, tmp_path):
         for number in range(20):
             write_file(tmp_path / "a source" / f"{number:02}.parquet", [trip()] * 10)
