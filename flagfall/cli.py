@@ -9,10 +9,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.catalog import QUERIES
+from flagfall.functions.calendar import in_utc
 from flagfall.functions.grades import FAIL_RATIO
 from flagfall.operators.fleets import FLEET_RENAMES, fleet_file_schema
 from flagfall.operators.ordering import SAMPLE_ROWS
-from flagfall.plans import corrections, cycle, ingestion, loading, monitoring, publishing
+from flagfall.plans import corrections, cycle, ingestion, ledgers, loading, monitoring, publishing
 from flagfall.quality.rules import RULES
 from flagfall.reports.dashboard import TABLES
 from flagfall.reports.progress import load_status
@@ -51,6 +52,13 @@ LIVE_REPORTS: dict[str, Callable[[Warehouse], live.LiveReport]] = {
     live.LiveFleetMigration.name: lambda w: live.LiveFleetMigration(w, w.zones.read()),
 }
 
+LEDGERS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "staging": ledgers.staging_ledger,
+    "raw": lambda w: ledgers.raw_ledger(w.raw.read()).orderBy("pickup_date", "taxi_type"),
+    "fact": lambda w: ledgers.day_ledger(w.fact.read()).orderBy("pickup_date"),
+    "cycles": lambda w: ledgers.cycle_ledger(w).orderBy("cycle_no"),
+}
+
 OPTIONS = {
     "--warehouse": dict(required=True, dest="warehouse_path", help="the warehouse folder"),
     "--source": dict(required=True, help="raw trips: a folder, or jdbc:...#table"),
@@ -74,6 +82,7 @@ OPTIONS = {
     "--kind": dict(required=True, choices=["restated", "late"], help="what the delivery holds"),
     "--delivery": dict(required=True, help="a name by which a retry is recognised"),
     "statement": dict(help="the query's text"),
+    "step": dict(choices=LEDGERS),
     "report": dict(choices=LIVE_REPORTS),
     "query": dict(choices=QUERIES, metavar="query", help=", ".join(QUERIES)),
 }
@@ -157,6 +166,11 @@ def status(call: Call) -> None:
     load_status(call.raw, [call.warehouse.fact.latest_date() or date.min]).drop("cutoff").show()
 
 
+def ledger(call: Call) -> None:
+    """Summarise what one step has stored, to reconcile it with the step before."""
+    call.deliver(LEDGERS[call.step](call.warehouse))
+
+
 def check(call: Call) -> None:
     """Grade the quality rules and the lag, and add the results to the log."""
     rules = {**RULES, **dict(call.rule)}
@@ -165,7 +179,7 @@ def check(call: Call) -> None:
 
 def metrics(call: Call) -> None:
     """Add each fleet's window metrics to the summary."""
-    computed_at = call.run_at.date() if call.run_at else None
+    computed_at = in_utc(call.run_at).date()
     monitoring.run_window_metrics(
         call.raw, call.warehouse, call.window_days, call.anchor, computed_at
     )
@@ -260,6 +274,7 @@ COMMANDS: dict[Callable[[Call], None], Sequence[str]] = {
     load_day: (*_FROM_SOURCE, "--day"),
     catch_up: (*_FROM_SOURCE, "--max-days"),
     status: _FROM_SOURCE,
+    ledger: ("step", "--warehouse", "--output"),
     check: (*_FROM_SOURCE, "--rule", "--threshold", "--run-at"),
     metrics: (*_FROM_SOURCE, "--window-days", "--anchor", "--run-at"),
     daily_cycle: (*_FROM_SOURCE, "--run-at"),

@@ -1,6 +1,6 @@
 """Calendar fields of local times. None of them depends on the session's time zone."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -34,6 +34,12 @@ def from_epoch_seconds(seconds: str) -> str:
     return f"timestampadd(SECOND, {seconds}, {EPOCH})"
 
 
+def in_utc(moment: datetime | None = None) -> datetime:
+    """A run time in UTC, by default now. One without a zone is taken to be UTC already."""
+    moment = moment or datetime.now(UTC)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def month_bounds(month: int) -> tuple[date, date]:
     """The first and last day of a month written like 202401."""
     first = date(month // 100, month % 100, 1)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from flagfall.functions.expressions import aggregate
+from flagfall.functions.expressions import aggregate, derive
 from flagfall.operators.sizing import Snapshot, snapshot
 
-# A path's cost is its length times this, plus its hops. The least cost is then the shortest
-# path with the fewest hops, and one integer minimum finds both.
-_HOP_RANGE = 2**20
+# A path's cost holds its hops in these low bits and its length above them. The least cost is then
+# the shortest path with the fewest hops, and one integer minimum finds both.
+_HOP_BITS = 20
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -19,33 +19,27 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     paths = _saved(
         edges.selectExpr(
-            "origin", "target", f"bigint(length) * {_HOP_RANGE} + 1 AS cost", "length AS direct"
+            "origin", "target", f"bigint(length) * {2**_HOP_BITS} + 1 AS cost", "length AS direct"
         )
     )
     cores = edges.sparkSession.sparkContext.defaultParallelism
     covered = 1
     while paths.figures["most_hops"] == covered:
         # Few bytes go into this join but many rows come out, so it is spread out by hand.
-        heads = paths.rows.where(f"cost % {_HOP_RANGE} = {covered}").repartition(cores, "origin")
+        heads = paths.rows.where(f"hops = {covered}").repartition(cores, "origin")
         tails = paths.join_side.selectExpr("origin AS via", "target", "cost AS tail_cost")
         longer = (
             heads.selectExpr("origin", "target AS via", "cost")
             .join(tails, "via")
             .where("origin != target")
-            .selectExpr("origin", "target", "cost + tail_cost", "NULL")
-        )
-        best = aggregate(
-            paths.rows.union(longer), ["origin", "target"], cost="min(cost)", direct="min(direct)"
+            .selectExpr("origin", "target", "cost + tail_cost AS cost")
         )
+        candidates = paths.rows.unionByName(longer, allowMissingColumns=True)
+        best = aggregate(candidates, ["origin", "target"], cost="min(cost)", direct="min(direct)")
         paths, covered = _saved(best), covered * 2
-    return paths.rows.selectExpr(
-        "origin",
-        "target",
-        f"cost DIV {_HOP_RANGE} AS length",
-        f"int(cost % {_HOP_RANGE}) AS hops",
-        "direct",
-    )
+    return paths.rows.select("origin", "target", "length", "hops", "direct")
 
 
 def _saved(paths: DataFrame) -> Snapshot:
-    return snapshot(paths, most_hops=f"max(cost % {_HOP_RANGE})")
+    unpacked = derive(paths, length=f"cost >> {_HOP_BITS}", hops=f"int(cost & {2**_HOP_BITS - 1})")
+    return snapshot(unpacked, most_hops="max(hops)")

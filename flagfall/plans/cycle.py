@@ -1,12 +1,13 @@
 """The daily cycle: load a date, check the table, summarise the date."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from flagfall.functions.calendar import in_utc
+from flagfall.functions.expressions import aggregate, literal
 from flagfall.plans.loading import load_day, next_day
 from flagfall.plans.monitoring import run_quality_checks, run_window_metrics
-from flagfall.sources.locations import Location
 from flagfall.sources.warehouse import Warehouse
 
 
@@ -18,26 +19,36 @@ def run_daily_cycle(
     All progress is read from the warehouse. If the previous cycle stopped after its load, this
     call finishes that cycle instead, so every date is checked and summarised exactly once.
     """
-    run_at = run_at or datetime.now(UTC)
-    day = warehouse.fact.latest_date()
-    if not _unfinished(warehouse, day):
-        day = next_day(raw, day)
-        if day is None:
-            return None
-        _start_marker(warehouse, day).touch()
+    cursor = warehouse.fact.latest_date()
+    day = cursor if cursor and _unfinished(warehouse, cursor) else next_day(raw, cursor)
+    if day is None:
+        return None
+    started_at = _start(warehouse, day, in_utc(run_at))
+    if day != cursor:
         load_day(raw, warehouse.fact, day)
-    run_quality_checks(raw, warehouse, checked_at=run_at, receipt=_receipt(day))
-    run_window_metrics(raw, warehouse, computed_at=run_at.date(), receipt=_receipt(day))
+    run_quality_checks(raw, warehouse, checked_at=started_at, receipt=_receipt(day))
+    run_window_metrics(raw, warehouse, computed_at=started_at.date(), receipt=_receipt(day))
     return day
 
 
-def _unfinished(warehouse: Warehouse, day: date | None) -> bool:
-    started = day is not None and _start_marker(warehouse, day).exists()
-    return started and not warehouse.metrics.has_receipt(_receipt(day))
-
-
-def _start_marker(warehouse: Warehouse, day: date) -> Location:
-    return warehouse.folder / "_cycles" / str(day)
+def _start(warehouse: Warehouse, day: date, now: datetime) -> datetime:
+    """Enter the cycle in the log. A resumed one keeps the time of its first attempt."""
+    log = warehouse.cycle_log
+    entry = aggregate(
+        log.read(),
+        [],
+        loaded_day=literal(day),
+        cycle_no="int(count(*) + 1)",
+        started_at=literal(now),
+    )
+    if log.append_once(entry, _receipt(day)):
+        return now
+    return log.read().where(f"loaded_day = {literal(day)}").first().started_at
+
+
+def _unfinished(warehouse: Warehouse, day: date) -> bool:
+    receipt = _receipt(day)
+    return warehouse.cycle_log.has_receipt(receipt) and not warehouse.metrics.has_receipt(receipt)
 
 
 def _receipt(day: date) -> str:

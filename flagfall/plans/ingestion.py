@@ -1,9 +1,10 @@
 """From the fleets' files and the zone file to a loaded, checked warehouse."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from flagfall.functions.calendar import in_utc
 from flagfall.operators.cleaning import clean_zones
 from flagfall.operators.columns import calendar_columns
 from flagfall.operators.fleets import FLEET_RENAMES, Renames, unify_fleets
@@ -66,7 +67,7 @@ def build_warehouse(
     Only new files are staged, and only the dates that they change are loaded. So the job can be
     restarted after a stop, or run again when more files have arrived.
     """
-    run_at = run_at or datetime.now(UTC)
+    run_at = in_utc(run_at)
     load_zone_file(f"{input_folder}/{ZONE_FILE_NAME}", warehouse)
     stage_folder(input_folder, warehouse, renames)
 

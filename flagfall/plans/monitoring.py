@@ -1,11 +1,12 @@
 """Jobs that watch the fact table: quality checks, window metrics and the quarantine."""
 
 import logging
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from flagfall.functions.calendar import in_utc
 from flagfall.functions.expressions import any_of, one_of
 from flagfall.functions.grades import FAIL_RATIO
 from flagfall.operators.sizing import checkpointed
@@ -37,7 +38,7 @@ def run_quality_checks(
 
     A ``FAIL`` is only recorded. It neither stops the job nor removes trips.
     """
-    checked_at = checked_at or datetime.now(UTC)
+    checked_at = in_utc(checked_at)
     grades = quality_report(warehouse.fact.read(), rules, threshold, checked_at)
     lag = source_target_lag(raw, warehouse.fact.read_latest(), checked_at=checked_at)
     results = checkpointed(grades.unionByName(lag))

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.expressions import literal, one_of, stacked
 from flagfall.operators import fleets
-from flagfall.operators.aggregates import daily_counts, group_totals, pickup_dates
+from flagfall.operators.aggregates import group_totals, pickup_dates
 from flagfall.operators.cleaning import loadable
-from flagfall.operators.sizing import checkpointed
 from flagfall.plans import corrections, loading, monitoring, publishing
-from flagfall.reports.progress import day_ledger
+from flagfall.plans.ledgers import ChangeLedger, day_ledger
 from flagfall.sources.dataset import read_fact, read_fleets, read_raw, read_zones
 from flagfall.sources.sinks import load_zone_dimension
 from flagfall.sources.warehouse import Warehouse
@@ -48,20 +47,20 @@ def catch_up_load(
 def replace_restated_days(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:
     """Each stored date before and after the corrected delivery, and a retry of it, are applied."""
     fact = _loaded_warehouse(spark, data_dir).fact
-    before = checkpointed(daily_counts(fact.read()))
+    ledger = ChangeLedger(fact)
     delivery = read_raw(spark, data_dir, "trips_restated")
     for _ in range(attempts):
         corrections.replace_restated_days(delivery, fact)
-    return _changes(before, fact.read(), "replaced", pickup_dates(loadable(delivery)))
+    return _flagged(ledger.compare(), "replaced", pickup_dates(loadable(delivery)))
 
 
 def repair_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored date before and after a repair, once the late trips have reached the source."""
     fact = _loaded_warehouse(spark, data_dir).fact
-    before = checkpointed(daily_counts(fact.read()))
+    ledger = ChangeLedger(fact)
     source = read_raw(spark, data_dir).unionByName(read_raw(spark, data_dir, "trips_late"))
     reloaded = corrections.repair_late_days(source, fact)
-    return _changes(before, fact.read(), "reloaded", reloaded).drop("missing_pickup_zones")
+    return _flagged(ledger.compare(), "reloaded", reloaded).drop("missing_pickup_zones")
 
 
 def refresh_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +101,6 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _changes(before: DataFrame, fact: DataFrame, flag: str, days: Sequence[date]) -> DataFrame:
-    compared = day_ledger(fact).join(before, "pickup_date", "left")
-    return compared.selectExpr(
-        "pickup_date",
-        f"{one_of('pickup_date', days)} AS {flag}",
-        "coalesce(row_count, 0) AS rows_before",
-        "trips_count AS rows_after",
-        "missing_pickup_zones",
-        "total_revenue",
-    )
+def _flagged(dates: DataFrame, flag: str, days: Sequence[date]) -> DataFrame:
+    key, *figures = dates.columns
+    return dates.selectExpr(key, f"{one_of(key, days)} AS {flag}", *figures)

@@ -1,9 +1,10 @@
 """The checks of one quality run, in the layout of the quality log. They only count."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from flagfall.functions.calendar import in_utc
 from flagfall.functions.expressions import aggregate, literal
 from flagfall.functions.grades import FAIL_RATIO, LAG_OK_DAYS, LAG_WARNING_DAYS, lag_status
 from flagfall.quality.rules import RULES, Rules, grade_rules
@@ -57,6 +58,4 @@ def quality_summary(report: DataFrame) -> DataFrame:
 
 
 def _stamp(checked_at: datetime | None) -> str:
-    """The run time in UTC. A time without a zone is taken to be UTC already."""
-    moment = checked_at or datetime.now(UTC)
-    return f"{literal(moment.astimezone(UTC) if moment.tzinfo else moment)} AS checked_at"
+    return f"{literal(in_utc(checked_at))} AS checked_at"

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from flagfall.functions.expressions import aggregate, derive, literal, named
 from flagfall.functions.grades import lag_status
-from flagfall.functions.money import money_total
 from flagfall.operators.aggregates import daily_counts, date_extent
 from flagfall.operators.cleaning import FIRST_DAY, loadable
 from flagfall.operators.filters import filter_dates
@@ -18,17 +17,6 @@ def high_water_mark(fact: DataFrame) -> DataFrame:
     return date_extent(fact).selectExpr("last_date AS high_water_mark")
 
 
-def day_ledger(fact: DataFrame) -> DataFrame:
-    """Each pickup date's trips, missing pickup zones and revenue, for reconciling a load."""
-    return aggregate(
-        fact,
-        ["pickup_date"],
-        trips_count="count(*)",
-        missing_pickup_zones="count_if(pickup_location_id = 0)",
-        total_revenue=money_total("total_amount"),
-    )
-
-
 def latest_dates(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """The ``source_date`` and ``loaded_date`` that each side ends on; no row if one is empty.
 

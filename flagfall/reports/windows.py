@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from flagfall.functions.calendar import in_utc
 from flagfall.functions.expressions import aggregate, derive, literal, one_of
 from flagfall.functions.money import money_total, steady_sum
 from flagfall.operators.filters import filter_dates
@@ -48,7 +49,7 @@ def window_metrics(
     start, end = window
     days = fleet_days(filter_dates(fact, start, end))
     totals = _window_totals(derive(days, window_start=literal(start), window_end=literal(end)))
-    stamp = literal(computed_at) if computed_at else "current_date()"
+    stamp = literal(computed_at or in_utc().date())
     return totals.selectExpr(f"{stamp} AS computed_at", "*")
 
 

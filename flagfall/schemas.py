@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-DATE, DOUBLE, LONG, TEXT = DateType(), DoubleType(), LongType(), StringType()
+DATE, DOUBLE, INT, LONG, TEXT = DateType(), DoubleType(), IntegerType(), LongType(), StringType()
 
 # Meters record local wall-clock time, which is never converted between time zones.
 LOCAL_TIME = TimestampNTZType()
@@ -77,6 +78,8 @@ QUALITY_LOG = layout(
     status=TEXT,
 )
 
+CYCLE_LOG = layout(loaded_day=DATE, cycle_no=INT, started_at=LOCAL_TIME)
+
 METRICS_SUMMARY = layout(
     computed_at=DATE,
     window_start=DATE,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.codes import FLEETS
-from flagfall.reports.progress import day_ledger
+from flagfall.plans.ledgers import day_ledger
 from flagfall.schemas import RAW_TRIPS
 from flagfall.sources import scans, sinks
 from flagfall.sources.dataset import read_fact, table_path

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from flagfall.schemas import (
+    CYCLE_LOG,
     FACT_TRIPS,
     METRICS_SUMMARY,
     PRICE_SUMMARIES,
@@ -32,6 +33,7 @@ class Warehouse:
         self.fact = fact_table(spark, f"{path}/fact_trips")
         self.quality_log = FolderTable(spark, f"{path}/dq_check_log", QUALITY_LOG)
         self.metrics = FolderTable(spark, f"{path}/metrics_summary", METRICS_SUMMARY)
+        self.cycle_log = FolderTable(spark, f"{path}/cycle_log", CYCLE_LOG)
         self.sound = FolderTable(spark, f"{path}/sound_trips", FACT_TRIPS)
         self.quarantine = FolderTable(spark, f"{path}/quarantined_trips", QUARANTINE)
         self.price_summaries = DatedTable(
@@ -45,9 +47,8 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their folders' names."""
-        tables = (self.raw, self.zones, self.fact, self.quality_log, self.metrics)
-        for table in (*tables, self.raw_copy, self.sound, self.quarantine):
-            if table.folder.exists():
+        for table in vars(self).values():
+            if isinstance(table, FolderTable) and table.folder.exists():
                 table.read().createOrReplaceTempView(table.folder.name)
 
     def staging(self, name: str) -> StagingTable:

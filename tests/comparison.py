@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import duckdb
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.session import side_by_side
 from flagfall.sources.dataset import table_path
 from flagfall.statements import statement_for, with_cleaned_tables
 
@@ -36,6 +37,19 @@ def select(data_dir: str, statement: str) -> list[dict]:
     return run_sql(data_dir, with_cleaned_tables(statement)).to_pylist()
 
 
+def check_each(spark: SparkSession, check: Callable[[str], None], names: Iterable[str]) -> None:
+    """Run many short checks concurrently. A failure says which name it was."""
+
+    def check_named(name: str) -> None:
+        try:
+            check(name)
+        except Exception as failure:
+            failure.add_note(f"while checking {name}")
+            raise
+
+    side_by_side(spark, check_named, names)
+
+
 def assert_matches_statement(spark: SparkSession, query: Callable, data_dir: str) -> None:
     """Same columns, types and rows, and the same order if the statement ends in one."""
     statement = statement_for(query)

@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("session")
     session = build_session(
-        "local[*]",
+        # Each task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, on which no result may depend.

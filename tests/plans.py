@@ -1,13 +1,8 @@
 """Reading physical plans."""
 
-import contextlib
-import io
-
 from pyspark.sql import DataFrame
 
 
 def plan_of(df: DataFrame) -> str:
-    """The formatted physical plan."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """The text that ``df.explain("formatted")`` would print."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -40,6 +40,10 @@ def test_from_files_through_daily_operation_to_a_dashboard(run, warehouse, tmp_p
     run("status", *source)
     assert re.search(r"2024-01-04\|2024-01-05\| +1\| +1\| +1\| +OK", capsys.readouterr().out)
 
+    for step in ("staging", "raw", "fact", "cycles"):
+        run("ledger", step)
+        assert "2024-01-0" in capsys.readouterr().out
+
     run("restate", "--source", write_file(tmp_path / "fix.parquet", [trip(days[0])] * 3))
     assert trips_per_day(warehouse.fact.read())[days[0]] == 3
     run("repair", *source)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from flagfall.operators.cleaning import clean_trips
-from flagfall.plans import cycle, ingestion, loading, monitoring, publishing
+from flagfall.plans import cycle, ingestion, ledgers, loading, monitoring, publishing
 from flagfall.reports import migration
 from flagfall.reports import queries as report_queries
 from flagfall.session import side_by_side
@@ -77,6 +77,10 @@ def test_a_stopped_cycle_is_finished_before_the_next_begins(raw, warehouse, step
     assert days == [date(2024, 1, 2), date(2024, 1, 20), None]
     assert sorted(rows_of(warehouse.metrics.read(), "window_start")) == [(days[0],), (days[1],)]
     assert warehouse.quality_log.read().count() == 16
+    assert sorted(rows_of(ledgers.cycle_ledger(warehouse))) == [
+        (days[0], 1, 2, 18, 10.0, 1),
+        (days[1], 2, 3, 0, 10.0, 1),
+    ]
     assert_same_rows(warehouse.fact.read(), clean_trips(raw))
 
 

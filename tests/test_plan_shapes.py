@@ -14,7 +14,7 @@ from flagfall.reports import migration, windows
 from flagfall.reports import queries as reports
 from flagfall.session import checkpoint_folder
 from flagfall.sources.dataset import read_raw
-from tests.comparison import assert_matches_statement
+from tests.comparison import assert_matches_statement, check_each
 from tests.plans import plan_of
 
 SINGLE_SCAN = (
@@ -43,10 +43,12 @@ def no_automatic_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", queries_of(reports, quality))
-def test_no_python_no_product_and_no_group_held_in_memory(spark, awkward_dir, name):
-    plan = plan_of(QUERIES[name](spark, awkward_dir))
-    assert not re.search(r"Python|Pandas|Cartesian|NestedLoop|percentile\(|collect_list", plan)
+def test_no_python_no_product_and_no_group_held_in_memory(spark, awkward_dir):
+    def check(name):
+        plan = plan_of(QUERIES[name](spark, awkward_dir))
+        assert not re.search(r"Python|Pandas|Cartesian|NestedLoop|percentile\(|collect_list", plan)
+
+    check_each(spark, check, queries_of(reports, quality))
 
 
 @pytest.mark.parametrize("name", SINGLE_SCAN)

@@ -4,10 +4,9 @@ import pytest
 
 from flagfall.catalog import QUERIES
 from flagfall.statements import statement_for
-from tests.comparison import assert_matches_statement
+from tests.comparison import assert_matches_statement, check_each
 
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
-UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -15,12 +14,13 @@ def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_statement(spark, QUERIES[name], data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_without_trips(spark, empty_dir, name):
-    assert_matches_statement(spark, QUERIES[name], empty_dir)
+def test_every_query_copes_without_trips(spark, empty_dir):
+    rows_regardless = {"approx_fleet_migration": 1, "publish_all_reports": 18, "zone_flow_rank": 9}
 
+    def check(name):
+        if name in STATED:
+            assert_matches_statement(spark, QUERIES[name], empty_dir)
+        else:
+            assert len(QUERIES[name](spark, empty_dir).collect()) == rows_regardless.get(name, 0)
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_other_queries_run_without_trips(spark, empty_dir, name):
-    rows_regardless = {"approx_fleet_migration": 1, "publish_all_reports": 18, "zone_flow_rank": 9}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == rows_regardless.get(name, 0)
+    check_each(spark, check, QUERIES)
