@@ -29,11 +29,15 @@ class Location:
 
     def children(self) -> list["Location"]:
         """The entries that Spark would read, sorted by name; none if the folder is missing."""
-        if not self.exists():
-            return []
-        listing = self._file_system.listStatus(self._hadoop_path)
-        names = sorted(status.getPath().getName() for status in listing)
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        return sorted(self._entries(), key=lambda entry: entry.name)
+
+    def files(self) -> Iterator["Location"]:
+        """This file, or those below this folder, in no order. Lists only as far as it is read."""
+        if self._file_system.isFile(self._hadoop_path):
+            yield self
+        else:
+            for entry in self._entries():
+                yield from entry.files()
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""
@@ -49,6 +53,14 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def _entries(self) -> Iterator["Location"]:
+        if self.exists():
+            listing = self._file_system.listStatusIterator(self._hadoop_path)
+            while listing.hasNext():
+                name = listing.next().getPath().getName()
+                if not name.startswith(("_", ".")):
+                    yield self / name
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -7,9 +7,11 @@ first and are then renamed into place, which needs a file system whose renames a
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import islice
 from typing import Protocol
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +22,7 @@ from flagfall.operators.sizing import snapshot
 from flagfall.sources.locations import Location, work_folder
 
 BATCH_ROWS = 50_000
+RENAME_THREADS = 32
 
 
 class Table(Protocol):
@@ -97,8 +100,10 @@ class JdbcTable:
 class FolderTable:
     """A folder of Parquet files.
 
-    With a schema, a missing folder reads as an empty table unless it is ``required``, as a
-    source is. A change can carry a *receipt*, a name by which a retry of it is recognised.
+    With a schema, a missing folder reads as an empty table. A ``required`` one, such as a source,
+    must exist and have all the declared columns.
+
+    A change can carry a *receipt*, a name by which a retry of it is recognised.
     """
 
     def __init__(
@@ -112,18 +117,19 @@ class FolderTable:
         self.folder = Location(spark, path)
 
     def read(self) -> DataFrame:
-        if self.schema and not self.required and not self.folder.exists():
+        if self.schema and self.required:
+            self._check_columns()
+        elif self.schema and not self.folder.exists():
             return empty_frame(self.spark, self.schema)
         return self._reader().parquet(self.folder.path)
 
     def read_at_least(self, rows: int) -> DataFrame:
-        whole = self.read()
-        files, taken = sorted(map(unquote, whole.inputFiles())), 1
-        while taken < len(files):
-            part = self._reader().option("basePath", self.folder.path).parquet(*files[:taken])
+        whole, files, taken = self.read(), self.folder.files(), []
+        while more := [file.path for file in islice(files, 7 * len(taken) or 1)]:
+            taken += more
+            part = self._read_parts(self._reader(), taken)
             if part.count() >= rows:
                 return part
-            taken *= 8
         return whole
 
     def append(self, df: DataFrame, batch_size: int = BATCH_ROWS) -> None:
@@ -145,12 +151,25 @@ class FolderTable:
         """Whether the change with this receipt is completely stored."""
         return (self.folder / "_receipts" / _file_name(receipt)).exists()
 
+    def _check_columns(self) -> None:
+        """Spark would read a column that the files lack as null, and cleaning would make it 0."""
+        for file in islice(self.folder.files(), 1):
+            found = self._read_parts(self.spark.read, [file.path]).columns
+            if missing := set(self.schema.names) - {name.lower() for name in found}:
+                raise ValueError(f"{file.path} lacks the columns {', '.join(sorted(missing))}")
+
     def _is_own(self, name: str) -> bool:
         return name.startswith("part-")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.schema) if self.schema else self.spark.read
 
+    def _read_parts(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        """Some of the table's files or subfolders, with the columns that their paths hold."""
+        if paths != [self.folder.path]:
+            reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*paths)
+
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         return self._conformed(df).write
 
@@ -199,7 +218,7 @@ class DatedTable(FolderTable):
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        return self._conformed(self._reader().option("basePath", self.folder.path).parquet(*paths))
+        return self._conformed(self._read_parts(self._reader(), paths))
 
     def latest_date(self) -> date | None:
         """The last date that has files. Reads no rows."""
@@ -228,8 +247,10 @@ class DatedTable(FolderTable):
         with work_folder(self.folder / "_work") as staged:
             self._writer(df).parquet((staged / "rows").path)
             folders = (staged / "rows").children()
-            for folder in folders:
-                folder.move_to(self.folder / folder.name)
+            stored = {folder.name: folder for folder in self.folder.children()}
+            if any(stored[new.name].children() for new in folders if new.name in stored):
+                raise FileExistsError(f"{self.folder.path} already holds some of the dates")
+            _move_files(staged / "rows", self.folder)
         return [date.fromisoformat(folder.name.partition("=")[2]) for folder in folders]
 
     def merge(
@@ -275,13 +296,17 @@ class DatedTable(FolderTable):
 
 
 def _move_files(source: Location, target: Location) -> None:
-    """Move what is still in ``source``, adding to partitions that already exist."""
-    for entry in source.children():
-        destination = target / entry.name
-        if "=" in entry.name and destination.exists():
-            _move_files(entry, destination)
+    """Move what is still in ``source``: partitions in order and whole, unless they exist."""
+    entries = source.children()
+    for partition in (entry for entry in entries if "=" in entry.name):
+        if (target / partition.name).exists():
+            _move_files(partition, target / partition.name)
         else:
-            entry.move_to(destination)
+            partition.move_to(target / partition.name)
+    files = [entry for entry in entries if "=" not in entry.name]
+    with ThreadPoolExecutor(RENAME_THREADS) as pool:
+        each = pool.map if len(files) > RENAME_THREADS else map
+        list(each(lambda file: file.move_to(target / file.name), files))
 
 
 def _file_name(receipt: str) -> str:

@@ -7,7 +7,6 @@ process and opens no port.
 import math
 import uuid
 from datetime import date
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -113,6 +112,27 @@ class TestFolders:
         warehouse.fact.append(fact_frame(spark, [trip("2024-01-10"), trip(None)]))
         (warehouse.fact.folder / "pickup_date=2024-02-01").make_folder()
         assert warehouse.fact.latest_date() == date(2024, 1, 10)
+        february = fact_frame(spark, [trip("2024-02-01")])
+        assert warehouse.fact.add_dates(february) == [warehouse.fact.latest_date()]
+        with pytest.raises(FileExistsError):
+            warehouse.fact.add_dates(february)
+
+    def test_a_source_that_lacks_a_column_is_refused(self, spark, tmp_path):
+        raw_frame(spark, [trip()]).drop("total_amount").write.parquet(str(tmp_path / "source"))
+        with pytest.raises(ValueError, match="lacks the columns total_amount"):
+            open_table(spark, tmp_path / "source", RAW_TRIPS).read()
+
+    def test_a_source_may_keep_a_column_in_its_folder_names(self, spark, tmp_path):
+        raw = raw_frame(spark, [trip(), trip(taxi_type="green")])
+        raw.write.partitionBy("taxi_type").parquet(str(tmp_path / "source"))
+        source = open_table(spark, tmp_path / "source", RAW_TRIPS)
+        assert_same_rows(source.read().select(*raw.columns), raw)
+        assert rows_of(source.read_at_least(1), "taxi_type") in ([("green",)], [("yellow",)])
+
+    def test_an_append_of_many_files_is_complete(self, spark, warehouse):
+        raw = raw_frame(spark, [trip(vendor_id=number) for number in range(200)])
+        warehouse.raw.append_once(raw.repartition(50, "vendor_id"), "many")
+        assert_same_rows(warehouse.raw.read(), raw)
 
     @pytest.mark.parametrize("step, call", [("touch", 1), ("move_to", 2), ("move_to", 3)])
     def test_an_append_happens_once_wherever_it_stops(self, spark, warehouse, step, call):
@@ -144,8 +164,7 @@ class TestCopy:
         for number in range(20):
             write_file(tmp_path / "a source" / f"{number:02}.parquet", [trip()] * 10)
         source = open_table(spark, tmp_path / "a source", RAW_TRIPS)
-        # Made-up damage, which would fail the copy if the last file were read.
-        Path(tmp_path / "a source" / "19.parquet").write_text("not parquet")
+        assert len(source.read_at_least(25).inputFiles()) == 8
         sinks.copy_sample(source, warehouse.raw_copy, n=25)
         assert warehouse.raw_copy.read().count() == 25
 
