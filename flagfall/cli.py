@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,8 @@ OPTIONS = {
     "--output": dict(help="a new folder for the result; without one it is printed"),
     "--day": dict(required=True, type=date.fromisoformat, help="a pickup date"),
     "--max-days": dict(type=int, help="load no more days than this"),
+    "--by-content": dict(action="store_true", help="compare checksums as well as row counts"),
+    "--conf": dict(type=_key_and_value, action="append", default=[], help="a Spark NAME=VALUE"),
     "--rows": dict(type=int, default=SAMPLE_ROWS, help="copy no more rows than this"),
     "--rule": dict(type=_key_and_value, action="append", default=[], help="add NAME=CONDITION"),
     "--threshold": dict(type=float, default=FAIL_RATIO, help="share of bad rows that fails a rule"),
@@ -84,14 +87,17 @@ OPTIONS = {
     "statement": dict(help="the query's text"),
     "step": dict(choices=LEDGERS),
     "report": dict(choices=LIVE_REPORTS),
-    "query": dict(choices=QUERIES, metavar="query", help=", ".join(QUERIES)),
+    "query": dict(choices=QUERIES, metavar="query", help="a name from list-queries"),
 }
 
 
 class Call(argparse.Namespace):
     """The options of one command, and the tables that they name."""
 
-    spark: SparkSession
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session, started when a command first needs it."""
+        return build_session(settings=dict(self.conf))
 
     @property
     def warehouse(self) -> Warehouse:
@@ -196,8 +202,13 @@ def restate(call: Call) -> None:
 
 
 def repair(call: Call) -> None:
-    """Reload the dates whose row count differs from the source's."""
-    corrections.repair_late_days(call.raw, call.warehouse.fact)
+    """Reload the dates that differ from the source's."""
+    corrections.repair_late_days(call.raw, call.warehouse.fact, call.by_content)
+
+
+def compact(call: Call) -> None:
+    """Merge the small files that a stream has left in the fact table, while it is stopped."""
+    call.warehouse.fact.compact()
 
 
 def rebuild_revenue(call: Call) -> None:
@@ -250,6 +261,12 @@ def stream_report(call: Call) -> None:
     report.start(call.arriving_trips, call.every).awaitTermination()
 
 
+def list_queries(call: Call) -> None:
+    """Print the name and purpose of everything that the query command can run."""
+    for name, function in QUERIES.items():
+        print(f"{name:<35}{function.__doc__.replace('``', '')}")
+
+
 def query(call: Call) -> None:
     """Run a report, audit or model straight on a dataset folder."""
     call.deliver(QUERIES[call.query](call.spark, call.input))
@@ -279,7 +296,8 @@ COMMANDS: dict[Callable[[Call], None], Sequence[str]] = {
     metrics: (*_FROM_SOURCE, "--window-days", "--anchor", "--run-at"),
     daily_cycle: (*_FROM_SOURCE, "--run-at"),
     restate: _FROM_SOURCE,
-    repair: _FROM_SOURCE,
+    repair: (*_FROM_SOURCE, "--by-content"),
+    compact: ("--warehouse",),
     rebuild_revenue: ("--warehouse",),
     merge_revenue: (*_FROM_SOURCE, "--kind", "--delivery"),
     quarantine: ("--warehouse",),
@@ -288,6 +306,7 @@ COMMANDS: dict[Callable[[Call], None], Sequence[str]] = {
     stream_files: _STREAMING,
     stream_fact: _STREAMING,
     stream_report: ("report", *_STREAMING),
+    list_queries: (),
     query: ("query", "--input", "--output"),
     sql: ("statement", "--warehouse", "--output"),
 }
@@ -301,7 +320,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)
-        for option in options:
+        for option in (*options, "--conf"):
             subcommand.add_argument(option, **OPTIONS[option])
     return parser
 
@@ -311,5 +330,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     call = build_parser().parse_args(arguments, Call())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
-    call.spark = build_session()
     call.command(call)

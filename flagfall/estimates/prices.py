@@ -10,7 +10,7 @@ from flagfall.functions.calendar import month_start
 from flagfall.functions.expressions import aggregate
 from flagfall.operators.sketches import ROW_COUNT, quantile_sketch, sketch_quantile, summarize
 from flagfall.reports.pricing import priced_trips
-from flagfall.sources.tables import DatedTable
+from flagfall.sources.folders import DatedTable
 
 _PRICES = quantile_sketch("fare_per_mile")
 

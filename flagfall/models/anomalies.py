@@ -29,10 +29,10 @@ _STEPS = 100
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-# Scaled so that a difference of 1 is about the least that matters.
+# Scaled so that a difference of 1 is about the least that matters. Missing ones read 0.
 _READINGS = {
     "_distance": "trip_distance * 20",
-    "_duration": "duration_minutes * 20",
+    "_duration": "coalesce(duration_minutes, 0D) * 20",
     "_fare": "fare_amount * 2",
     "_surcharges": "(total_amount - fare_amount - tip_amount - tolls_amount) * 2",
 }
@@ -88,7 +88,7 @@ def learn_norms(fact: DataFrame) -> DataFrame:
 def score_against(fact: DataFrame, norms: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Every trip with a score per signal, the highest of them, and the rules that it breaks.
 
-    A signal that a trip lacks the reading or the peers for scores 0. A trip that ``is_anomaly``
+    A signal that a trip has too few peers for scores 0. A trip that ``is_anomaly``
     but has no ``broken_rules`` is one that the fixed rules miss.
     """
     lookup = snapshot(norms).join_side
@@ -105,7 +105,7 @@ def score_against(fact: DataFrame, norms: DataFrame, threshold: float = ANOMALY_
     judged = derive(
         trips.selectExpr(*_SHOWN, *named(scores)),
         anomaly_score=f"greatest({', '.join(scores)})",
-        main_signal=f"CASE anomaly_score {leading} END",
+        main_signal=f"CASE anomaly_score WHEN 0 THEN NULL {leading} END",
         is_anomaly=f"anomaly_score >= {literal(threshold)}",
     )
     return with_broken_rules(judged)

@@ -54,10 +54,10 @@ def zone_profiles(fact: DataFrame, min_trips: int) -> DataFrame:
 
 
 def _settle(profiles: DataFrame, centres: Centres, k: int) -> Centres:
-    """Take exact Lloyd steps until nothing moves and no cluster is missing.
+    """Take exact Lloyd steps until the clusters are complete, in order and at rest.
 
     Spark's k-means approximates distances and can leave a cluster empty, so its result is only a
-    start, though nearly always one step confirms it.
+    start, though nearly always two steps confirm it.
     """
     mean_profile = f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)})"
     for _ in range(MAX_STEPS):
@@ -69,13 +69,13 @@ def _settle(profiles: DataFrame, centres: Centres, k: int) -> Centres:
             outlier="max(struct(centre_distance, profile))",
         ).collect()
         clusters.sort(key=lambda cluster: cluster.first_zone)
-        moved = max(np.abs(np.subtract(c.centre, centres[c.cluster_id])).max() for c in clusters)
-        centres = [cluster.centre for cluster in clusters]
-        if moved <= _NOISE:
+        means = [cluster.centre for cluster in clusters]
+        if len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=_NOISE):
             farthest = max(cluster.outlier for cluster in clusters)
             if len(centres) == k or farthest.centre_distance <= _NOISE:
                 return centres
-            centres.append(farthest.profile)
+            means.append(farthest.profile)
+        centres = means
     raise ArithmeticError(f"The clusters still changed after {MAX_STEPS} steps")
 
 

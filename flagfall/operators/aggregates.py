@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from flagfall.functions.expressions import aggregate
+from flagfall.functions.expressions import aggregate, derive
 from flagfall.functions.money import money_total, steady_sum
+from flagfall.schemas import FACT_TRIPS
 
 # With no more trips than this, a zone's place in a ranking is mostly luck.
 MIN_SUPPORT = 1000
@@ -47,6 +48,16 @@ def daily_counts(df: DataFrame) -> DataFrame:
     return aggregate(df, [day], row_count="count(*)")
 
 
+def daily_checksums(fact: DataFrame) -> DataFrame:
+    """Each date's ``row_count`` and two sums of its rows' hashes, which ignore the rows' order.
+
+    Each sum takes 24 bits of the hash, so that a date with billions of trips cannot overflow it.
+    """
+    hashed = derive(fact, row_hash=f"xxhash64({', '.join(FACT_TRIPS.names)})")
+    sums = {f"checksum_{part}": f"sum((row_hash >> {24 * part}) & {2**24 - 1})" for part in (0, 1)}
+    return aggregate(hashed, ["pickup_date"], row_count="count(*)", **sums)
+
+
 def pickup_dates(df: DataFrame) -> list[date]:
     """The distinct pickup dates in order. The calendar bounds the list, not the number of trips."""
     days = daily_counts(df).select("pickup_date").dropna()

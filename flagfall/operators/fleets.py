@@ -1,12 +1,12 @@
 """Combining the fleets' differently shaped files into one raw trip table."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from flagfall.functions.expressions import literal, quoted
+from flagfall.operators.frames import cast_to, union_by_name
 from flagfall.schemas import RAW_TRIPS, layout
 
 Renames = Mapping[str, Mapping[str, str]]
@@ -39,10 +39,8 @@ def unify_fleets(frames: Mapping[str, DataFrame], renames: Renames = FLEET_RENAM
     Names match whatever their case, a column that a fleet lacks is null and one that the raw
     table lacks is dropped. The frames may be streams.
     """
-    if not frames:
-        raise ValueError("At least one fleet is needed")
     aligned = [_align(frame, fleet, renames.get(fleet, {})) for fleet, frame in frames.items()]
-    return reduce(DataFrame.unionByName, aligned)
+    return union_by_name(aligned)
 
 
 def fleet_file_schema(renames: Mapping[str, str]) -> StructType:
@@ -58,10 +56,4 @@ def _align(frame: DataFrame, fleet: str, renames: Mapping[str, str]) -> DataFram
     sources = {**present, **renamed, "taxi_type": literal(fleet)}
     if "pickup_datetime" not in sources:
         raise ValueError(f"No column of fleet {fleet!r} is mapped to pickup_datetime")
-    return frame.selectExpr(
-        *(
-            f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
-            f" AS {field.name}"
-            for field in RAW_TRIPS
-        )
-    )
+    return cast_to(frame, RAW_TRIPS, lambda name: sources.get(name, "NULL"))

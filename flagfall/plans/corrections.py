@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from flagfall.functions.expressions import aggregate, derive
-from flagfall.operators.aggregates import daily_counts
-from flagfall.operators.cleaning import build_fact, clean_trips, loadable
+from flagfall.operators.aggregates import daily_checksums, daily_counts
+from flagfall.operators.cleaning import build_fact, clean_trips
 from flagfall.operators.filters import filter_days
 from flagfall.reports.revenue import COMBINED_TOTALS, DAILY_KEYS, TOTALS, daily_totals, round_totals
 from flagfall.schemas import DOUBLE, REVENUE_DAILY
+from flagfall.sources.folders import DatedTable
 from flagfall.sources.sinks import replace_day
-from flagfall.sources.tables import DatedTable
 from flagfall.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,14 +24,16 @@ def replace_restated_days(delivery: DataFrame, target: DatedTable) -> None:
     replace_day(clean_trips(delivery), target)
 
 
-def repair_late_days(raw: DataFrame, target: DatedTable) -> list[date]:
+def repair_late_days(raw: DataFrame, target: DatedTable, by_content: bool = False) -> list[date]:
     """Reload, and list, the source's dates whose row count differs from the stored one.
 
     The daily load never returns to a date, so this is how late trips reach the table. As in any
-    load, a stored date that the source no longer has is kept.
+    load, a stored date that the source no longer has is kept. Comparing ``by_content`` also finds
+    trips that were corrected in place, at the price of reading all columns of both sides.
     """
-    stored = daily_counts(target.read())
-    differing = daily_counts(loadable(raw)).join(stored, ["pickup_date", "row_count"], "left_anti")
+    describe = daily_checksums if by_content else daily_counts
+    stored = describe(target.read())
+    differing = describe(clean_trips(raw)).join(stored, stored.columns, "left_anti")
     days = sorted(row.pickup_date for row in differing.collect())
     if days:
         replace_day(build_fact(filter_days(raw, days)), target)

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 
 from flagfall.functions.calendar import in_utc
 from flagfall.operators.cleaning import clean_zones
-from flagfall.operators.columns import calendar_columns
 from flagfall.operators.fleets import FLEET_RENAMES, Renames, unify_fleets
-from flagfall.operators.joins import lookup_zone
 from flagfall.plans.corrections import repair_late_days
 from flagfall.plans.monitoring import run_quality_checks, run_window_metrics
 from flagfall.quality.rules import RULES
-from flagfall.reports.revenue import round_totals, unrounded_totals
+from flagfall.reports.revenue import MONTHLY_KEYS, round_totals, totals_by_place
 from flagfall.sources.locations import Location
 from flagfall.sources.scans import scan_zone_csv
 from flagfall.sources.sinks import load_zone_dimension
@@ -82,9 +80,5 @@ def build_warehouse(
 
 
 def _monthly_report(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    totals = unrounded_totals(
-        lookup_zone(calendar_columns(fact), zones, ["borough"]),
-        ["month", "taxi_type", "pickup_borough"],
-        invalid_durations=f"count_if({RULES['invalid_duration']})",
-    )
-    return round_totals(totals)
+    faults = {"invalid_durations": RULES["invalid_duration"]}
+    return round_totals(totals_by_place(fact, zones, MONTHLY_KEYS, "borough", **faults))

@@ -8,13 +8,14 @@ from flagfall.functions.expressions import aggregate, derive, literal
 from flagfall.functions.money import money_total, or_zero
 from flagfall.operators.aggregates import daily_counts
 from flagfall.operators.fleets import FLEET_RENAMES, Renames
+from flagfall.operators.frames import union_by_name
+from flagfall.operators.frames import empty_frame
 from flagfall.operators.sizing import checkpointed
 from flagfall.plans.ingestion import staging_table_of
 from flagfall.plans.loading import LoadRun
 from flagfall.quality.checks import LAG_CHECK
 from flagfall.schemas import DATE, DOUBLE, INT, LOCAL_TIME, TEXT, layout
-from flagfall.sources.scans import union_by_name
-from flagfall.sources.tables import DatedTable, empty_frame
+from flagfall.sources.folders import DatedTable
 from flagfall.sources.warehouse import Warehouse
 
 _STAGED = layout(

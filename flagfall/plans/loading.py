@@ -14,8 +14,8 @@ from flagfall.operators.aggregates import date_extent, pickup_dates
 from flagfall.operators.cleaning import FIRST_DAY, build_fact, clean_trips
 from flagfall.operators.filters import filter_dates
 from flagfall.reports.progress import pending_trips
+from flagfall.sources.folders import DatedTable
 from flagfall.sources.sinks import replace_day
-from flagfall.sources.tables import DatedTable
 
 log = logging.getLogger(__name__)
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from flagfall.functions.expressions import aggregate, any_of, derive, literal, o
 from flagfall.functions.money import BILLING_GAP, in_cents
 from flagfall.operators.cleaning import FIRST_DAY, loadable
 from flagfall.operators.fleets import FLEET_RENAMES, Renames
+from flagfall.operators.frames import union_by_name
 from flagfall.operators.joins import ROUTE
 from flagfall.operators.sizing import broadcast_if_small
 from flagfall.schemas import DOUBLE, LONG, RAW_TRIPS
@@ -32,9 +32,7 @@ def audit_file_months(
     ]
     loaded = f"day >= {literal(floor)}"
     in_month = f"{loaded} AND {month_start('day')} = {month_start('file_month')}"
-    days = aggregate(
-        reduce(DataFrame.union, pickups), ["taxi_type", "file_month", "day"], trips="count(*)"
-    )
+    days = aggregate(union_by_name(pickups), ["taxi_type", "file_month", "day"], trips="count(*)")
 
     def rows_where(condition: str) -> str:
         return f"sum(if({condition}, trips, 0))"

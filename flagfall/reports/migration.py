@@ -113,10 +113,11 @@ def fleet_share_shift(
         "yellow_july": Cohort(migration.from_fleet, migration.late).condition,
         "green_july": Cohort(migration.to_fleet, migration.late).condition,
     }
-    trips = lookup_zone(fact.where(any_of(*cohorts.values())), zones, ["zone"])
     counts = {name: f"count_if({condition})" for name, condition in cohorts.items()}
+    locations = aggregate(fact.where(any_of(*cohorts.values())), ["pickup_location_id"], **counts)
+    totals = {name: f"sum({name})" for name in cohorts}
     return derive(
-        aggregate(trips, ["pickup_zone"], **counts),
+        aggregate(lookup_zone(locations, zones, ["zone"]), ["pickup_zone"], **totals),
         green_share_january="try_divide(green_january, yellow_january + green_january)",
         green_share_july="try_divide(green_july, yellow_july + green_july)",
         share_change="green_share_july - green_share_january",

@@ -45,7 +45,7 @@ def revenue_rollup(fact: DataFrame, zones: DataFrame) -> DataFrame:
     Trips are summed once, at the finest grain, and the subtotals come from those few rows.
     """
     keys = [*MONTHLY_KEYS, "pickup_borough"]
-    finest = unrounded_totals(lookup_zone(calendar_columns(fact), zones, ["borough"]), keys)
+    finest = totals_by_place(fact, zones, MONTHLY_KEYS, "borough")
     measures = {"depth": "3 - bit_count(grouping_id())", **COMBINED_TOTALS}
     levels = finest.rollup(*keys).agg(*map(F.expr, named(measures)))
     siblings = over(["depth", "if(depth > 1, month, NULL)", "if(depth > 2, taxi_type, NULL)"])
@@ -59,8 +59,31 @@ def revenue_rollup(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def daily_totals(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """The daily report before rounding and sorting. ``fact`` may be a stream."""
-    return unrounded_totals(lookup_zone(calendar_columns(fact), zones, ["zone"]), DAILY_KEYS)
+    """The daily report before rounding and sorting."""
+    return totals_by_place(fact, zones, ["trip_date", "taxi_type"], "zone")
+
+
+def totals_by_place(
+    fact: DataFrame, zones: DataFrame, keys: Sequence[str], place: str, /, **counts: str
+) -> DataFrame:
+    """Unrounded totals per keys and pickup ``zone`` or ``borough``, with any further counts.
+
+    Trips are summed per location id first, so only those sums are joined to the zone names.
+    """
+    sums = {name: steady_sum(amount) for name, amount in TOTALS.items()}
+    by_location = aggregate(
+        calendar_columns(fact),
+        [*keys, "pickup_location_id"],
+        trips_count="count(*)",
+        **sums,
+        **{name: f"count_if({condition})" for name, condition in counts.items()},
+    )
+    return aggregate(
+        lookup_zone(by_location, zones, [place]),
+        [*keys, f"pickup_{place}"],
+        **COMBINED_TOTALS,
+        **{name: f"sum({name})" for name in counts},
+    )
 
 
 def roll_up_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,12 +92,6 @@ def roll_up_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return round_totals(aggregate(periods, keys, **COMBINED_TOTALS))
 
 
-def unrounded_totals(trips: DataFrame, keys: Sequence[str], /, **extras: str) -> DataFrame:
-    """Counts and sums that can be added to others without rounding twice."""
-    sums = {name: steady_sum(amount) for name, amount in TOTALS.items()}
-    return aggregate(trips, keys, trips_count="count(*)", **sums, **extras)
-
-
 def round_totals(totals: DataFrame) -> DataFrame:
     """State the three sums to the cent."""
     return derive(totals, **{name: to_the_cent(name) for name in TOTALS})

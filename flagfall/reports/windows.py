@@ -8,10 +8,10 @@ from flagfall.functions.calendar import in_utc
 from flagfall.functions.expressions import aggregate, derive, literal, one_of
 from flagfall.functions.money import money_total, steady_sum
 from flagfall.operators.filters import filter_dates
+from flagfall.operators.frames import empty_frame
 from flagfall.operators.sizing import snapshot
 from flagfall.reports.progress import latest_dates
 from flagfall.schemas import METRICS_SUMMARY
-from flagfall.sources.tables import empty_frame
 
 WINDOW_DAYS = 7
 

@@ -23,6 +23,11 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its scheme, the same however this one was spelled."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)
@@ -39,6 +44,11 @@ class Location:
             for entry in self._entries():
                 yield from entry.files()
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files below this folder, and their size in bytes."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.expressions import derive
 from flagfall.operators.cleaning import MISSING_TEXT
 from flagfall.operators.filters import filter_dates
+from flagfall.operators.frames import union_by_name
 from flagfall.schemas import DOUBLE, FACT_TRIPS, RAW_TRIPS, ZONE_FILE
-from flagfall.sources.tables import DatedTable
+from flagfall.sources.folders import DatedTable
 
 
 def scan_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -22,13 +22,6 @@ def scan_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return union_by_name([spark.read.parquet(str(path)) for path in paths])
 
 
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all frames, with every column that any of them has."""
-    if not frames:
-        raise ValueError("There is nothing to read")
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """The zone file: a header, then four columns with quoted text. A malformed line is an error."""
     return spark.read.csv(

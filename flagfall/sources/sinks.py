@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from flagfall.functions.expressions import aggregate
 from flagfall.operators.ordering import SAMPLE_ROWS, take_sample
 from flagfall.schemas import FACT_TRIPS, METRICS_SUMMARY, QUALITY_LOG, ZONES
-from flagfall.sources.tables import BATCH_ROWS, DatedTable, FolderTable, Table
+from flagfall.sources.folders import DatedTable, FolderTable
+from flagfall.sources.jdbc import BATCH_ROWS
+from flagfall.sources.tables import Table
 
 COPY_BATCH_ROWS = 10_000
 

@@ -1,6 +1,7 @@
 """Staging tables, which hold each fleet's files unchanged and remember where each row came from."""
 
 import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
@@ -8,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.operators.frames import union_by_name
 from flagfall.session import side_by_side
+from flagfall.sources.jdbc import JdbcTable
 from flagfall.sources.locations import Location, work_folder
-from flagfall.sources.scans import scan_trip_files, union_by_name
-from flagfall.sources.tables import JdbcTable
+from flagfall.sources.scans import scan_trip_files
 
 
 class ManifestEntry(NamedTuple):
@@ -47,7 +49,8 @@ class StagingTable:
     def add(self, files: Iterable[str], run_no: int) -> list[str]:
         """Append the files that are not staged yet in one write, and list them."""
         staged = {_partition_value(f) for run in self.folder.children() for f in run.children()}
-        new = {label: file for file in files if (label := _label(file)) not in staged}
+        offered = {_label(Location(self.spark, file)): file for file in files}
+        new = {label: file for label, file in offered.items() if label not in staged}
         if new:
             tagged = [
                 scan_trip_files(self.spark, [file]).withColumn("source_file", F.lit(label))
@@ -98,12 +101,10 @@ def _files_by_table(manifest: Iterable[tuple[str, str]]) -> dict[str, list[str]]
     return files
 
 
-def _label(file: str) -> str:
+def _label(file: Location) -> str:
     """The file's name for people, and a digest of its path to tell namesakes apart."""
-    path = file.rstrip("/")
-    name = path.rpartition("/")[2]
-    plain = "".join(c if c.isascii() and (c.isalnum() or c in "-_.") else "_" for c in name)
-    return f"{plain}@{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    plain = re.sub(r"[^A-Za-z0-9.-]", "_", file.name)
+    return f"{plain}@{hashlib.sha256(file.full_path.encode()).hexdigest()[:16]}"
 
 
 def _partition_value(folder: Location) -> str:

@@ -14,10 +14,10 @@ from flagfall.schemas import (
     ZONES,
 )
 from flagfall.session import scratch_folder
+from flagfall.sources.folders import DatedTable, FolderTable
 from flagfall.sources.locations import Location
 from flagfall.sources.scans import fact_table
 from flagfall.sources.staging import StagingTable
-from flagfall.sources.tables import DatedTable, FolderTable
 
 
 class Warehouse:

@@ -17,17 +17,19 @@ from flagfall.functions.calendar import from_epoch_seconds, hour_start, month_st
 from flagfall.functions.conditions import KNOWN_FLEET
 from flagfall.functions.expressions import aggregate, derive
 from flagfall.functions.grades import FAIL_RATIO
+from flagfall.operators.aggregates import group_totals
 from flagfall.operators.cleaning import clean_trips
-from flagfall.operators.columns import trip_columns
+from flagfall.operators.columns import calendar_columns, trip_columns
 from flagfall.operators.filters import filter_duration
+from flagfall.operators.frames import empty_frame
 from flagfall.operators.joins import lookup_zone
 from flagfall.quality.rules import Rules, grade_rules, standard_rules
 from flagfall.reports.migration import YELLOW_TO_GREEN, Migration, cohort_masks, count_migration
-from flagfall.reports.revenue import DAILY_KEYS, daily_totals, round_totals
+from flagfall.reports.revenue import DAILY_KEYS, TOTALS
 from flagfall.reports.speed import demand_by
 from flagfall.reports.windows import WINDOW_DAYS, fleet_days, sliding_windows
 from flagfall.schemas import DATE, FACT_TRIPS
-from flagfall.sources.tables import DatedTable, FolderTable, empty_frame
+from flagfall.sources.folders import DatedTable, FolderTable
 from flagfall.sources.warehouse import Warehouse
 from flagfall.streaming.runner import start_stream
 
@@ -118,7 +120,8 @@ class LiveDailyRevenue(MonthlyLiveReport):
     zones: DataFrame
 
     def state(self, fact: DataFrame) -> DataFrame:
-        return round_totals(daily_totals(fact, self.zones))
+        trips = lookup_zone(calendar_columns(fact), self.zones, ["zone"])
+        return group_totals(trips, DAILY_KEYS, TOTALS)
 
 
 @dataclass

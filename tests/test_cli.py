@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from flagfall.catalog import QUERIES
 from flagfall.cli import COMMANDS, main
 from tests.builders import (
     rows_of,
@@ -27,6 +28,13 @@ def test_every_command_explains_itself(command, capsys):
     assert f"usage: flagfall {command}" in capsys.readouterr().out
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["list-queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(QUERIES)
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_from_files_through_daily_operation_to_a_dashboard(run, warehouse, tmp_path, capsys):
     days = [f"2024-01-0{day}" for day in range(1, 6)]
     write_fleet_file(tmp_path / "in", "yellow", "2024-01", map(trip, days))
@@ -46,7 +54,8 @@ def test_from_files_through_daily_operation_to_a_dashboard(run, warehouse, tmp_p
 
     run("restate", "--source", write_file(tmp_path / "fix.parquet", [trip(days[0])] * 3))
     assert trips_per_day(warehouse.fact.read())[days[0]] == 3
-    run("repair", *source)
+    run("repair", *source, "--by-content")
+    run("compact")
     assert trips_per_day(warehouse.fact.read()) == dict.fromkeys(days, 1)
 
     run("check", *source, "--rule", "cheap=total_amount <= 10")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from flagfall.operators.cleaning import clean_trips
 from flagfall.plans import corrections, loading
 from flagfall.reports.revenue import revenue_daily
+from flagfall.sources.folders import DatedTable
 from flagfall.sources.locations import Location
 from flagfall.sources.scans import fact_table
-from flagfall.sources.tables import DatedTable
 from tests.builders import fact_frame, raw_frame, route, trip, trips_per_day, zone_frame
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
@@ -100,6 +100,29 @@ def test_a_repair_reloads_only_the_days_with_late_trips(spark, raw, warehouse):
     assert files_of(warehouse.fact, "2024-01-02", "2024-04-01") == others
 
 
+def test_a_repair_by_content_finds_corrections_that_keep_the_count(spark, raw, warehouse):
+    loading.backfill_fact_trips(raw, warehouse.fact)
+    mended = [{**row, "tip_amount": 1.0} for row in TRIPS[:2]]
+    source = raw_frame(spark, (mended + TRIPS[2:])[::-1])
+    assert corrections.repair_late_days(source, warehouse.fact) == []
+    for expected in ([date(2024, 1, 1)], []):
+        assert corrections.repair_late_days(source, warehouse.fact, by_content=True) == expected
+    assert_same_rows(warehouse.fact.read(), clean_trips(source))
+
+
+def test_compaction_keeps_every_trip_even_if_it_is_stopped(spark, raw, warehouse):
+    loading.backfill_fact_trips(raw, warehouse.fact)
+    others = files_of(warehouse.fact, "2024-01-02")
+    for batch in "ab":
+        warehouse.fact.append_once(fact_frame(spark, TRIPS[:1]), batch)
+    with stopped_at(DatedTable, "replace_dates"):
+        warehouse.fact.compact(max_files=2)
+    assert warehouse.fact.compact(max_files=2) == []
+    assert len(files_of(warehouse.fact, "2024-01-01")) == 1
+    assert files_of(warehouse.fact, "2024-01-02") == others
+    assert trips_per_day(warehouse.fact.read()) == {**DAYS, "2024-01-01": 4}
+
+
 class TestDailyRevenueReport:
     RESTATED = [trip("2024-04-01", **route(2, 1), total_amount=0.004)]
     LATE = [*RESTATED, trip("2024-01-01", taxi_type=None), trip("2024-05-05")]

@@ -298,6 +298,11 @@ class TestAnomalies:
             assert caught > 0.9, signal
             assert by_rules == 0
 
+    def test_a_missing_dropoff_stands_out_and_equal_trips_do_not(self, spark):
+        fact = fact_frame(spark, [trip()] * 20 + [trip(seconds=None)])
+        verdicts = rows_of(anomalies.score_trip_anomalies(fact), "is_anomaly", "main_signal")
+        assert verdicts == [(False, None)] * 20 + [(True, "duration")]
+
     def test_every_trip_gets_one_finite_score(self, spark, data_dir):
         scored = queries.score_trip_anomalies(spark, data_dir)
         scores = [score for (score,) in rows_of(scored, "anomaly_score")]

@@ -76,6 +76,11 @@ class TestStaging:
         stored = rows_of(warehouse.staging("yellow").read(), "run_no", "riders", "fee", "toll")
         assert stored == [(1, 1, 0.5, None), (1, 1, 0.5, None), (2, 2**40, 1.5, 7.0)]
 
+    def test_a_file_is_known_however_its_path_is_spelled(self, spark, warehouse, files):
+        append_staging(spark, files[:1], warehouse.staging_path)
+        respelled = "file://" + files[0][0].replace("/old/", "/new/../old/")
+        assert append_staging(spark, [(respelled, "yellow")], warehouse.staging_path) == []
+
     def test_a_stopped_run_stages_nothing_twice(self, spark, warehouse, files):
         manifest = [*files, (files[0][0], "green")]
         with stopped_at(Location, "move_to", call=2):

@@ -8,8 +8,8 @@ import pytest
 from flagfall.operators.fleets import FLEET_RENAMES, fleet_file_schema
 from flagfall.plans.loading import backfill_fact_trips
 from flagfall.sources.dataset import read_fact, read_zones, table_path
+from flagfall.sources.folders import DatedTable, FolderTable
 from flagfall.sources.locations import Location
-from flagfall.sources.tables import DatedTable, FolderTable
 from flagfall.streaming import loading, reports
 from flagfall.streaming.runner import MAX_STATE_PARTITIONS, read_landing
 from tests.builders import (
