@@ -75,6 +75,7 @@ OPTIONS = {
     "--rows": dict(type=int, default=SAMPLE_ROWS, help="copy no more rows than this"),
     "--rule": dict(type=_key_and_value, action="append", default=[], help="add NAME=CONDITION"),
     "--threshold": dict(type=float, default=FAIL_RATIO, help="share of bad rows that fails a rule"),
+    "--full-scan": dict(action="store_true", help="also recount the dates that did not change"),
     "--run-at": dict(type=datetime.fromisoformat, help="the run's time in UTC; by default now"),
     "--window-days": dict(type=int, default=WINDOW_DAYS, help="days after the window's first"),
     "--anchor": dict(type=date.fromisoformat, help="the window's first day"),
@@ -180,7 +181,9 @@ def ledger(call: Call) -> None:
 def check(call: Call) -> None:
     """Grade the quality rules and the lag, and add the results to the log."""
     rules = {**RULES, **dict(call.rule)}
-    monitoring.run_quality_checks(call.raw, call.warehouse, rules, call.threshold, call.run_at)
+    monitoring.run_quality_checks(
+        call.raw, call.warehouse, rules, call.threshold, call.run_at, full_scan=call.full_scan
+    )
 
 
 def metrics(call: Call) -> None:
@@ -292,7 +295,7 @@ COMMANDS: dict[Callable[[Call], None], Sequence[str]] = {
     catch_up: (*_FROM_SOURCE, "--max-days"),
     status: _FROM_SOURCE,
     ledger: ("step", "--warehouse", "--output"),
-    check: (*_FROM_SOURCE, "--rule", "--threshold", "--run-at"),
+    check: (*_FROM_SOURCE, "--rule", "--threshold", "--run-at", "--full-scan"),
     metrics: (*_FROM_SOURCE, "--window-days", "--anchor", "--run-at"),
     daily_cycle: (*_FROM_SOURCE, "--run-at"),
     restate: _FROM_SOURCE,

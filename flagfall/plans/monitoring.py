@@ -10,8 +10,9 @@ from flagfall.functions.calendar import in_utc
 from flagfall.functions.expressions import any_of, one_of
 from flagfall.functions.grades import FAIL_RATIO
 from flagfall.operators.sizing import checkpointed
-from flagfall.quality.checks import quality_report, quality_summary, source_target_lag
-from flagfall.quality.rules import RULES, Rules, with_broken_rules
+from flagfall.quality.checks import as_log_rows, quality_summary, source_target_lag
+from flagfall.quality.rules import RULES, Rules, count_failures, with_broken_rules
+from flagfall.quality.tally import tally_failures
 from flagfall.reports.windows import WINDOW_DAYS, window_metrics
 from flagfall.sources.sinks import append_metrics_summary, append_quality_log
 from flagfall.sources.warehouse import Warehouse
@@ -33,13 +34,20 @@ def run_quality_checks(
     threshold: float = FAIL_RATIO,
     checked_at: datetime | None = None,
     receipt: str | None = None,
+    full_scan: bool = False,
 ) -> QualityRun:
     """The hourly job: grade the rules and the lag behind the source, and add them to the log.
 
-    A ``FAIL`` is only recorded. It neither stops the job nor removes trips.
+    A ``FAIL`` is only recorded. It neither stops the job nor removes trips. The grades cover the
+    whole table, but only changed dates are read again. Ask for a ``full_scan`` if a rule looks
+    beyond its row, for instance at the current date.
     """
     checked_at = in_utc(checked_at)
-    grades = quality_report(warehouse.fact.read(), rules, threshold, checked_at)
+    if full_scan:
+        counts = count_failures(warehouse.fact.read(), [], rules)
+    else:
+        counts = tally_failures(warehouse.fact, warehouse.rule_tally, rules)
+    grades = as_log_rows(counts, threshold, checked_at)
     lag = source_target_lag(raw, warehouse.fact.read_latest(), checked_at=checked_at)
     results = checkpointed(grades.unionByName(lag))
     append_quality_log(results, warehouse.quality_log, receipt)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from flagfall.functions.calendar import in_utc
 from flagfall.functions.expressions import aggregate, literal
 from flagfall.functions.grades import FAIL_RATIO, LAG_OK_DAYS, LAG_WARNING_DAYS, lag_status
-from flagfall.quality.rules import RULES, Rules, grade_rules
+from flagfall.quality.rules import RULES, Rules, count_failures, with_grades
 from flagfall.reports.progress import latest_dates
 
 LAG_CHECK = "source_target_lag_days"
@@ -20,7 +20,12 @@ def quality_report(
     checked_at: datetime | None = None,
 ) -> DataFrame:
     """One graded row per rule over the whole fact table, which may be empty."""
-    return grade_rules(fact, [], rules, threshold).selectExpr(_stamp(checked_at), "*")
+    return as_log_rows(count_failures(fact, [], rules), threshold, checked_at)
+
+
+def as_log_rows(counts: DataFrame, threshold: float, checked_at: datetime | None) -> DataFrame:
+    """Grade each rule's counts and stamp them with the run's time."""
+    return with_grades(counts, threshold).selectExpr(_stamp(checked_at), "*")
 
 
 def check_rule(

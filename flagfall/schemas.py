@@ -78,6 +78,10 @@ QUALITY_LOG = layout(
     status=TEXT,
 )
 
+RULE_TALLY = layout(
+    pickup_date=DATE, version=TEXT, check_name=TEXT, total_rows=LONG, failed_rows=LONG
+)
+
 CYCLE_LOG = layout(loaded_day=DATE, cycle_no=INT, started_at=LOCAL_TIME)
 
 METRICS_SUMMARY = layout(

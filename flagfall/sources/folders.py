@@ -158,6 +158,17 @@ class DatedTable(FolderTable):
         """The last date that has files. Reads no rows."""
         return next((day for day, folder in reversed(self._dates()) if any(folder.files())), None)
 
+    def file_versions(self) -> dict[date, str]:
+        """For each stored date, a text that changes whenever its files do.
+
+        An append changes their number, and a rewrite their names, which hold the id of the job.
+        """
+        return {
+            day: f"{folder.usage()} {file.name}"
+            for day, folder in self._dates()
+            for file in islice(folder.files(), 1)
+        }
+
     def read_latest(self) -> DataFrame:
         """The rows of the last stored date."""
         latest = self.latest_date()

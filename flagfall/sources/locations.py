@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, which need not exist."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
+        self.spark, self._parent = spark, parent
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     @property
     def name(self) -> str:
@@ -77,6 +77,8 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 

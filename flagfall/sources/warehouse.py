@@ -11,6 +11,7 @@ from flagfall.schemas import (
     QUALITY_LOG,
     QUARANTINE,
     RAW_TRIPS,
+    RULE_TALLY,
     ZONES,
 )
 from flagfall.session import scratch_folder
@@ -32,6 +33,7 @@ class Warehouse:
         self.zones = FolderTable(spark, f"{path}/dim_location", ZONES, required=True)
         self.fact = fact_table(spark, f"{path}/fact_trips")
         self.quality_log = FolderTable(spark, f"{path}/dq_check_log", QUALITY_LOG)
+        self.rule_tally = FolderTable(spark, f"{path}/rule_tally", RULE_TALLY)
         self.metrics = FolderTable(spark, f"{path}/metrics_summary", METRICS_SUMMARY)
         self.cycle_log = FolderTable(spark, f"{path}/cycle_log", CYCLE_LOG)
         self.sound = FolderTable(spark, f"{path}/sound_trips", FACT_TRIPS)

@@ -27,6 +27,8 @@ TABLES = (
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a complete statement over a dataset folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(statement).to_arrow_table()

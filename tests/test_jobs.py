@@ -6,6 +6,8 @@ import pytest
 
 from flagfall.operators.cleaning import clean_trips
 from flagfall.plans import cycle, ingestion, ledgers, loading, monitoring, publishing
+from flagfall.quality.rules import RULES, count_failures
+from flagfall.quality.tally import tally_failures
 from flagfall.reports import migration
 from flagfall.reports import queries as report_queries
 from flagfall.session import side_by_side
@@ -40,13 +42,30 @@ def test_checks_and_metrics_run_before_the_first_load(raw, warehouse):
 
 def test_a_failing_rule_is_logged_each_run_and_removes_nothing(raw, warehouse):
     loading.load_pending(raw, warehouse.fact, max_days=2)
-    for _ in range(2):
-        assert monitoring.run_quality_checks(raw, warehouse).rules_not_ok == 1
+    for full_scan in (False, True):
+        assert monitoring.run_quality_checks(raw, warehouse, full_scan=full_scan).rules_not_ok == 1
     failures = rows_of(warehouse.quality_log.read().where("status = 'FAIL'"), "check_name")
     assert sorted(failures) == [("invalid_duration",)] * 2 + [("source_target_lag_days",)] * 2
     assert warehouse.fact.read().count() == 2
 
 
+def test_checks_recount_only_changed_dates_and_still_equal_a_full_scan(spark, raw, warehouse):
+    def dates_recounted(rules=RULES):
+        before = warehouse.rule_tally.read().count()
+        counts = tally_failures(warehouse.fact, warehouse.rule_tally, rules)
+        assert_same_rows(counts, count_failures(warehouse.fact.read(), [], rules))
+        return (warehouse.rule_tally.read().count() - before) / len(rules)
+
+    loading.load_pending(raw, warehouse.fact, max_days=2)
+    assert [dates_recounted(), dates_recounted()] == [2, 0]
+    loading.load_next_day(raw, warehouse.fact)
+    assert dates_recounted() == 1
+    warehouse.fact.replace_dates(fact_frame(spark, [trip("2024-01-02")]))
+    warehouse.fact.append_once(fact_frame(spark, [trip("2024-01-01", fare_amount=-1.0)]), "late")
+    assert dates_recounted() == 2
+    assert dates_recounted({**RULES, "extreme_distance": "trip_distance > 1"}) == 3
+
+
 def test_metrics_runs_add_to_the_summary(raw, warehouse):
     loading.load_pending(raw, warehouse.fact, max_days=2)
     monitoring.run_window_metrics(raw, warehouse, computed_at=date(2024, 2, 1))
