@@ -50,7 +50,7 @@ def filter_dates(df: DataFrame, start: date | None = None, end: date | None = No
     """Keep raw or cleaned trips picked up from ``start`` through ``end``.
 
     Cleaned trips are filtered on their partition column. Raw ones get a plain range on the pickup
-    time, which both Parquet and relational sources can evaluate themselves.
+    time, which a relational source can answer from an index.
     """
     if "pickup_date" in df.columns:
         return df.where(within("pickup_date", start, end))

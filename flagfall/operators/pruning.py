@@ -1,0 +1,35 @@
+"""Reading a few dates from a large folder of raw trips without decoding all the others.
+
+Spark hands a range on a time without a zone to Parquet, but Parquet's statistics are not used for
+that type. Left alone, the load of one day would read every column of every file.
+"""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+from flagfall.functions.expressions import one_of
+from flagfall.operators.sizing import estimated_bytes
+
+# Below this size the extra pass costs more than it saves.
+MIN_SOURCE_BYTES = 2**30
+
+# Rows spread over more files than this are left to the plain scan.
+MAX_LISTED_FILES = 50_000
+
+_FILE = "_metadata.file_path"
+
+
+def skip_other_files(selected: DataFrame) -> DataFrame:
+    """The same rows as a filtered scan, but read only from the files that hold any.
+
+    Those are found now, from the filter's columns alone. Anything but a large scan of files, such
+    as a relational table, is returned as it is.
+    """
+    if estimated_bytes(selected) < MIN_SOURCE_BYTES:
+        return selected
+    try:
+        origins = selected.select(_FILE)
+    except AnalysisException:
+        return selected
+    files = [file for (file,) in origins.distinct().take(MAX_LISTED_FILES + 1)]
+    return selected.where(one_of(_FILE, files)) if len(files) <= MAX_LISTED_FILES else selected

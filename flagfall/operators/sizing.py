@@ -44,11 +44,15 @@ def snapshot(df: DataFrame, /, **figures: str) -> Snapshot:
     return Snapshot(rows, measured.pop("_bytes") or 0, measured)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate from the size of the files; huge if it has none. Runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its files are small. Runs no job."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Mark a table for broadcast if its files are small."""
     # Decoded rows take several times the room of their compressed files.
-    return F.broadcast(df) if size <= BROADCAST_BYTES // 8 else df
+    return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_BYTES // 8 else df
 
 
 def _row_bytes(schema: StructType) -> str:

@@ -10,6 +10,7 @@ from flagfall.functions.expressions import aggregate, derive
 from flagfall.operators.aggregates import daily_checksums, daily_counts
 from flagfall.operators.cleaning import build_fact, clean_trips
 from flagfall.operators.filters import filter_days
+from flagfall.operators.pruning import skip_other_files
 from flagfall.reports.revenue import COMBINED_TOTALS, DAILY_KEYS, TOTALS, daily_totals, round_totals
 from flagfall.schemas import DOUBLE, REVENUE_DAILY
 from flagfall.sources.folders import DatedTable
@@ -36,7 +37,7 @@ def repair_late_days(raw: DataFrame, target: DatedTable, by_content: bool = Fals
     differing = describe(clean_trips(raw)).join(stored, stored.columns, "left_anti")
     days = sorted(row.pickup_date for row in differing.collect())
     if days:
-        replace_day(build_fact(filter_days(raw, days)), target)
+        replace_day(build_fact(skip_other_files(filter_days(raw, days))), target)
     log.info("Reloaded %d day(s)", len(days))
     return days
 

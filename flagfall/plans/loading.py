@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from flagfall.operators.aggregates import date_extent, pickup_dates
 from flagfall.operators.cleaning import FIRST_DAY, build_fact, clean_trips
 from flagfall.operators.filters import filter_dates
+from flagfall.operators.pruning import skip_other_files
 from flagfall.reports.progress import pending_trips
 from flagfall.sources.folders import DatedTable
 from flagfall.sources.sinks import replace_day
@@ -34,7 +35,7 @@ def backfill_fact_trips(raw: DataFrame, target: DatedTable, floor: date = FIRST_
 
 def load_day(raw: DataFrame, target: DatedTable, day: date) -> None:
     """Replace one date with the source's rows. If the source has none, the stored rows stay."""
-    replace_day(build_fact(filter_dates(raw, day, day)), target)
+    replace_day(build_fact(skip_other_files(filter_dates(raw, day, day))), target)
 
 
 def next_day(raw: DataFrame, cursor: date | None, floor: date = FIRST_DAY) -> date | None:
@@ -68,6 +69,8 @@ def load_pending(
         if not days:
             return _logged(LoadRun(cursor, []))
         pending = filter_dates(pending, end=days[-1])
+    if cursor or max_days:
+        pending = skip_other_files(pending)
     return _logged(LoadRun(cursor, target.add_dates(build_fact(pending))))
 
 

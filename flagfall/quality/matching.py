@@ -12,6 +12,7 @@ from flagfall.operators.aggregates import pickup_dates
 from flagfall.operators.cleaning import loadable
 from flagfall.operators.filters import filter_days
 from flagfall.operators.joins import ROUTE
+from flagfall.operators.pruning import skip_other_files
 from flagfall.schemas import RAW_TRIPS
 
 # What a refund has in common with the charge that it cancels, besides the size of the total.
@@ -59,7 +60,7 @@ def restatement_diff(raw: DataFrame, delivery: DataFrame) -> DataFrame:
     A corrected trip shows as one removed and one added row. Other dates are not compared.
     """
     new = loadable(delivery)
-    old = filter_days(raw, pickup_dates(new))
+    old = skip_other_files(filter_days(raw, pickup_dates(new)))
     both = derive(old, is_new="false").unionByName(derive(new, is_new="true"))
     rows = aggregate(both, RAW_TRIPS.names, old="count_if(NOT is_new)", new="count_if(is_new)")
     return aggregate(

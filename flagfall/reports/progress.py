@@ -39,7 +39,7 @@ def pending_trips(raw: DataFrame, cursor: date | None, floor: date = FIRST_DAY)
 def next_day_to_load(raw: DataFrame, fact: DataFrame, floor: date = FIRST_DAY) -> DataFrame:
     """The earliest source date after the high-water mark, as ``next_day``; no row if none.
 
-    The mark is fetched first, so that the source can skip everything before it.
+    The mark is fetched first, so that a database can skip everything before it.
     """
     pending = pending_trips(raw, _last_date(fact), floor)
     return date_extent(pending).selectExpr("first_date AS next_day").dropna()

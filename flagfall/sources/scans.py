@@ -9,6 +9,7 @@ from flagfall.functions.expressions import derive
 from flagfall.operators.cleaning import MISSING_TEXT
 from flagfall.operators.filters import filter_dates
 from flagfall.operators.frames import union_by_name
+from flagfall.operators.pruning import skip_other_files
 from flagfall.schemas import DOUBLE, FACT_TRIPS, RAW_TRIPS, ZONE_FILE
 from flagfall.sources.folders import DatedTable
 
@@ -38,10 +39,11 @@ def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 def extract_day(source: DataFrame, day: date) -> DataFrame:
     """Every raw column of one pickup date, with null as the only spelling of a missing number.
 
-    The date range is evaluated by the source, be it a folder or a relational table.
+    A database selects the rows itself. Of a large folder, only the files that hold any are decoded.
     """
     doubles = [field.name for field in RAW_TRIPS if field.dataType == DOUBLE]
-    return derive(filter_dates(source, day, day), **{n: f"nanvl({n}, NULL)" for n in doubles})
+    trips = skip_other_files(filter_dates(source, day, day))
+    return derive(trips, **{n: f"nanvl({n}, NULL)" for n in doubles})
 
 
 def fact_table(spark: SparkSession, path: str) -> DatedTable:

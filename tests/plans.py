@@ -6,3 +6,10 @@ from pyspark.sql import DataFrame
 def plan_of(df: DataFrame) -> str:
     """The text that ``df.explain("formatted")`` would print."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def files_read(df: DataFrame) -> int:
+    """How many files the scans opened when a DataFrame without shuffles was collected."""
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(at).metrics() for at in range(leaves.size())]
+    return sum(each.apply("numFiles").value() for each in metrics if each.contains("numFiles"))

@@ -7,15 +7,17 @@ from types import SimpleNamespace
 import pytest
 
 from flagfall.catalog import QUERIES, queries_of
-from flagfall.operators import sizing
+from flagfall.operators import pruning, sizing
 from flagfall.plans.loading import backfill_fact_trips
 from flagfall.quality import queries as quality
 from flagfall.reports import migration, windows
 from flagfall.reports import queries as reports
 from flagfall.session import checkpoint_folder
 from flagfall.sources.dataset import read_raw
+from flagfall.sources.scans import extract_day
+from tests.builders import trip, write_file
 from tests.comparison import assert_matches_statement, check_each
-from tests.plans import plan_of
+from tests.plans import files_read, plan_of
 
 SINGLE_SCAN = (
     "quality_report",
@@ -58,7 +60,7 @@ def test_trips_are_scanned_once(spark, small_dir, name):
     assert "ExistingRDD" not in plan
 
 
-def test_only_the_needed_columns_and_dates_are_read(spark, small_dir):
+def test_columns_and_date_ranges_reach_the_scan(spark, small_dir):
     plan = plan_of(reports.fleet_migration(spark, small_dir))
     read = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
     assert re.findall(r"(\w+):", read) == [
@@ -71,6 +73,31 @@ def test_only_the_needed_columns_and_dates_are_read(spark, small_dir):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pickup_datetime,2024-07-01", plan)
 
 
+def test_a_day_of_a_large_folder_is_read_from_its_own_files(spark, tmp_path, monkeypatch):
+    for number, days in enumerate([(10, 11), (12, 13), (14, 10)]):
+        trips = [trip(f"2024-01-{day}") for day in days]
+        write_file(tmp_path / "a source" / f"{number}.parquet", trips)
+    source = spark.read.parquet(str(tmp_path / "a source"))
+
+    def rows_and_files(trips, day):
+        extracted = extract_day(trips, date(2024, 1, day))
+        return len(extracted.collect()), files_read(extracted)
+
+    assert rows_and_files(source, 10) == (2, 3)
+    monkeypatch.setattr(pruning, "MIN_SOURCE_BYTES", 0)
+    assert rows_and_files(source, 10) == (2, 2)
+    assert rows_and_files(source, 20) == (0, 0)
+    assert rows_and_files(source.union(source), 10) == (4, 6)
+    monkeypatch.setattr(pruning, "MAX_LISTED_FILES", 1)
+    assert rows_and_files(source, 10) == (2, 3)
+
+
+@pytest.mark.parametrize("name", ["catch_up_load", "repair_late_days", "restatement_diff"])
+def test_skipping_files_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(pruning, "MIN_SOURCE_BYTES", 0)
+    assert_matches_statement(spark, QUERIES[name], awkward_dir)
+
+
 def test_reports_on_the_stored_table_prune_its_partitions(spark, awkward_dir, warehouse):
     raw = read_raw(spark, awkward_dir)
     backfill_fact_trips(raw, warehouse.fact)
