@@ -59,7 +59,7 @@ def remove_boilerplate(
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all columns, less their frequent lines."""
     kept = _verdicts(docs, rules, host).where("kept").select("document", "removed_lines")
-    joined, verdict = join_findings(docs, kept.dropDuplicates(["document"]))
+    joined, verdict = join_findings(docs, _hosted_key(host), kept.dropDuplicates(["document"]))
     removed = F.col(verdict)["removed_lines"]
     text = F.when(F.size(removed) > 0, _without_lines(F.col("text"), removed)).otherwise(F.col("text"))
     return joined.where(F.col(verdict).isNotNull()).withColumn("text", text).drop(verdict)
@@ -68,13 +68,12 @@ def remove_boilerplate(
 def _verdicts(docs: DataFrame, rules: LineRules, host: Column | str) -> DataFrame:
     measured = stored(
         docs.select(
-            document_key().alias("document"),
-            F.xxhash64(host).alias("host"),
+            _hosted_key(host).alias("document"),
             text_statistics(F.col("text")).alias("statistics"),
             _hashed_lines(F.col("text")).alias("lines"),
         )
     )
-    lines = measured.select("document", "host", F.inline("lines"))
+    lines = measured.select("document", "document.host", F.inline("lines"))
     frequent = stored(_frequent_lines(measured, lines, rules))
     # The set makes repeated rows, which share a key, report each line once.
     removals = (
@@ -107,6 +106,10 @@ def _verdicts(docs: DataFrame, rules: LineRules, host: Column | str) -> DataFram
     )
 
 
+def _hosted_key(host: Column | str) -> Column:
+    return document_key(F.xxhash64(host).alias("host"))
+
+
 def _hashed_lines(text: Column) -> Column:
     """The ``number``, hash (``line``) and count of ``words`` of each line that has a word."""
 
@@ -123,7 +126,7 @@ def _hashed_lines(text: Column) -> Column:
 def _frequent_lines(measured: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
     """Spark counts distinct values in two steps, so a hot host or line is spread by its texts."""
     texts = F.count_distinct("document.text_hash")
-    hosts = stored(measured.groupBy("host").agg(texts.alias("host_documents")))
+    hosts = stored(measured.groupBy("document.host").agg(texts.alias("host_documents")))
     counts = lines.groupBy("host", "line").agg(texts.alias("documents"))
     repeated = stored(counts.where(F.col("documents") > rules.max_documents))
     return (

@@ -63,19 +63,19 @@ def with_latest_before(
     )
 
 
-def document_key() -> Column:
+def document_key(*more: Column) -> Column:
     """Identifies a document even where ``doc_id`` is null or repeated. Equal rows share a key."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *more)
 
 
-def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
-    """Left-join at most one row of findings per ``document_key``, held in the column ``document``.
+def join_findings(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame, str]:
+    """Left-join at most one row of findings per key, which they hold in the column ``document``.
 
     They arrive as one struct column whose name, also returned, clashes with none of ``docs``.
     """
     name = unused_name(docs, "findings")
     packed = findings.select(F.struct("*").alias(name))
-    return docs.join(packed, document_key() == F.col(name)["document"], "left"), name
+    return docs.join(packed, key == F.col(name)["document"], "left"), name
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -53,7 +53,7 @@ def pseudonymise(
         .agg(F.flatten(F.collect_set("names")).alias("names"), in_order.alias("mentions"))
     )
 
-    joined, name = join_findings(docs, stored(findings))
+    joined, name = join_findings(docs, document_key(), stored(findings))
     found = F.col(name)
     between = F.split("text", entities.mention_pattern(found["names"]))
     woven = F.zip_with(between, found["mentions"]["text"], lambda a, b: F.concat_ws("", a, b))
