@@ -71,7 +71,8 @@ class WordEncoder:
         self._memo = WordMemo(self._ask_library)
         added = self._tokenizer.get_added_tokens_decoder().values()
         probes = [text.encode() for text in (*_PROBES, *(f"a {t.content} b" for t in added))]
-        self._by_word = self._encode_words(pa.array(probes)).to_pylist() == self._ask_library(probes)
+        by_word = self._encode_words(pa.array(probes)).to_pylist()
+        self._by_word = by_word == self._ask_library(probes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ``token_bytes`` of each text."""

@@ -32,7 +32,8 @@ _WORD = r"\p{Lu}\p{Ll}0-9"
 _START, _END = rf"(?<![{_WORD}])", rf"(?![{_WORD}])"
 _NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{Lu}\p{Ll}]{0,30}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
+_SECRET_WORD = "password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key"
+_SECRET_LABEL = rf"""(?i:{_SECRET_WORD})["']? {{0,3}}"""
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|[sp]k_(?:live|test)_|xox[abprs]-|Bearer )"
 _ALPHANUMERIC = "[0-9A-Za-z]"
 
@@ -57,7 +58,8 @@ class Kind:
 STRUCTURED_KINDS = (
     Kind(
         "email",
-        rf"[{_WORD}][{_WORD}._%+-]{{0,127}}+@(?:[{_WORD}-]{{1,63}}+\.){{1,8}}[\p{{Lu}}\p{{Ll}}]{{2,24}}",
+        rf"[{_WORD}][{_WORD}._%+-]{{0,127}}+@"
+        rf"(?:[{_WORD}-]{{1,63}}+\.){{1,8}}[\p{{Lu}}\p{{Ll}}]{{2,24}}",
         tail=r"\.\p{L}+",
     ),
     Kind(
@@ -110,7 +112,8 @@ def names_in(text: Column, pools: NamePools) -> Column:
 def mention_pattern(names: Column) -> Column:
     """Matches every structured entity, and each of a text's names wherever it stands."""
     structured = "|".join(kind.pattern for kind in STRUCTURED_KINDS)
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(structured), names), F.lit(f"){_END}"))
+    choices = F.concat_ws("|", F.lit(structured), names)
+    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column, pools: NamePools) -> Column:
@@ -146,7 +149,8 @@ def identity_of(body: Column, kind: Column) -> Column:
 def all_names(pools: NamePools) -> list[str]:
     """The given names of all pools. Each may be in one only."""
     names = [name for pool in pools.values() for name in pool]
-    if len({name.lower() for name in names}) < len(names) or any(len(p) < 2 for p in pools.values()):
+    repeated = len({name.lower() for name in names}) < len(names)
+    if repeated or any(len(pool) < 2 for pool in pools.values()):
         raise ValueError("Every pool needs two names or more, and no name may be listed twice")
     return names
 

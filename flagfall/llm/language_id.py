@@ -133,10 +133,10 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], training: Training) ->
     Whole documents are so easy that they would teach neither short texts nor honest doubt.
     """
     bound = training.documents_per_language
-    label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
+    label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
     # Thinning by hash comes first, so the ranking sorts little more than the bound.
     rates = F.lit([1.25 * bound / max(size, 1) for size in sizes.values()])
-    drawn = labelled.select("text", label.cast("int").alias("label"), F.xxhash64("text").alias("draw"))
+    drawn = labelled.select("text", label.alias("label"), F.xxhash64("text").alias("draw"))
     thinned = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= rates[F.col("label")]).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     sample = thinned.withColumn("place", place).where(F.col("place") <= bound)

@@ -60,8 +60,8 @@ def remove_boilerplate(
     """The rows that ``judge_documents`` keeps, with all columns, less their frequent lines."""
     kept = _verdicts(docs, rules, host).where("kept").select("document", "removed_lines")
     joined, verdict = join_findings(docs, _hosted_key(host), kept.dropDuplicates(["document"]))
-    removed = F.col(verdict)["removed_lines"]
-    text = F.when(F.size(removed) > 0, _without_lines(F.col("text"), removed)).otherwise(F.col("text"))
+    text, removed = F.col("text"), F.col(verdict)["removed_lines"]
+    text = F.when(F.size(removed) > 0, _without_lines(text, removed)).otherwise(text)
     return joined.where(F.col(verdict).isNotNull()).withColumn("text", text).drop(verdict)
 
 
@@ -115,11 +115,11 @@ def _hashed_lines(text: Column) -> Column:
 
     def describe(words: Column, number: Column) -> Column:
         normalised = F.regexp_replace(F.lower(F.array_join(words, " ")), "[0-9]+", "0")
-        return F.struct(
-            number.alias("number"), F.xxhash64(normalised).alias("line"), F.size(words).alias("words")
-        )
+        line = F.xxhash64(normalised).alias("line")
+        return F.struct(number.alias("number"), line, F.size(words).alias("words"))
 
-    words = F.transform(F.split(text, "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
+    lines = F.split(text, "\n")
+    words = F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
     return F.filter(F.transform(words, describe), lambda line: line["words"] > 0)
 
 

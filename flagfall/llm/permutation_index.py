@@ -10,7 +10,6 @@ region or a much repeated vector thus weighs on all files alike. Queries meet ea
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -130,7 +129,7 @@ def search(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:
         return pa.table([asked, np.concatenate(found), np.concatenate(scores)], schema=_HITS)
 
     files = index.files.withColumn("block", _each_of(blocks))
-    asking = rows.withColumn("block", _part_of_id(blocks)).withColumn("shard", _each_of(index.shards))
+    asking = rows.withColumns({"block": _part_of_id(blocks), "shard": _each_of(index.shards)})
     cells = files.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -162,7 +161,7 @@ class InvertedFile:
         order = np.argsort(postings, kind="stable")
         bounds = np.searchsorted(postings[order], np.arange(1, len(pivots.directions)))
         rows, places = np.divmod(order, pivots.prefix)
-        return [ids, vectors, bounds.astype(np.int64), rows.astype(np.int32), pivots.weights[places]]
+        return [ids, vectors, bounds, rows.astype(np.int32), pivots.weights[places]]
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Each row's sum, over all pivots, of how far its place is from the query's.

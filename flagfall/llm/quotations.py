@@ -196,7 +196,8 @@ def _place_in_tree(parents: DataFrame) -> DataFrame:
     )
     while (climbing := placed.where(F.col("ancestor").isNotNull())).count():
         above = placed.select(
-            F.col("message").alias("ancestor"), F.struct("depth", "branch", "ancestor").alias("above")
+            F.col("message").alias("ancestor"),
+            F.struct("depth", "branch", "ancestor").alias("above"),
         )
         climbed = lookup(climbing, above, ["ancestor"], "message").withColumns(
             {

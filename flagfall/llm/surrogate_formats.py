@@ -46,9 +46,7 @@ def draw_value(kind: Column, identity: Column, seed: Column, widening: int) -> C
 def dress(value: Column, kind: Column, lead: Column, body: Column, tail: Column) -> Column:
     """The value written as the mention was: with its lead, tail, punctuation and capitals."""
     pattern = significant_character(kind)
-    cased = F.zip_with(
-        F.regexp_extract_all(body, pattern, 0), F.split(value, ""), lambda old, new: _cased(new, old)
-    )
+    cased = F.zip_with(F.split(value, ""), F.regexp_extract_all(body, pattern, 0), _cased)
     spaced = F.zip_with(F.split(body, pattern), cased, lambda gap, new: F.concat_ws("", gap, new))
     lead = F.when(kind == "iban", _iban_lead(F.left(lead, F.lit(2)), value)).otherwise(lead)
     return F.concat(lead, F.array_join(spaced, ""), tail)

@@ -68,9 +68,8 @@ def find_mentions(docs: DataFrame, pools: NamePools = GIVEN_NAMES) -> DataFrame:
 
     The mention itself is ``lead``, ``body`` and ``tail``. A document's first carries its ``names``.
     """
-    named = docs.select(
-        document_key().alias("document"), "text", entities.names_in(F.col("text"), pools).alias("names")
-    )
+    names = entities.names_in(F.col("text"), pools)
+    named = docs.select(document_key().alias("document"), "text", names.alias("names"))
     matches = F.regexp_extract_all("text", entities.mention_pattern(F.col("names")), 0)
     mention, kind = F.col("mention"), F.col("kind")
     return (
@@ -104,7 +103,8 @@ def assign_surrogates(found: DataFrame, key: str, pools: NamePools = GIVEN_NAMES
         seed = F.sha2(F.concat_ws("\0", F.lit(digest), F.lit(str(attempt)), *_ENTITY), 256)
         widening = max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)
         value = draw_value(F.col("kind"), F.col("identity"), seed, widening)
-        claims = _settle(stored(pending.withColumn("surrogate", value)), reduce(DataFrame.union, taken))
+        drawn = stored(pending.withColumn("surrogate", value))
+        claims = _settle(drawn, reduce(DataFrame.union, taken))
         assigned.append(claims.where("granted").select(*_ENTITY, "surrogate"))
         taken.append(assigned[-1].select("kind", "surrogate"))
         pending = claims.where("NOT granted").select(*_ENTITY)

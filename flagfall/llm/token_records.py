@@ -30,17 +30,15 @@ SHARD_BYTES = 256 * 2**20
 # Records are framed, written, read and verified about this many bytes at a time.
 RUN_BYTES = 2 * 2**20
 
-_SHARDS = pa.schema(
-    [("shard", pa.string()), *((name, pa.int64()) for name in ("n_records", "n_tokens", "n_bytes"))]
-)
-_ENTRIES = pa.schema(
-    [("shard", pa.string()), *((name, pa.int64()) for name in ("record", "start", "offset", "size"))]
-)
+
+def _longs(*names: str) -> list[pa.Field]:
+    return [pa.field(name, pa.int64()) for name in names]
+
+
+_SHARDS = pa.schema([("shard", pa.string()), *_longs("n_records", "n_tokens", "n_bytes")])
+_ENTRIES = pa.schema([("shard", pa.string()), *_longs("record", "start", "offset", "size")])
 _RECORDS = pa.schema(
-    [
-        *((name, pa.int64()) for name in ("record", "doc_id", "start", "n_tokens")),
-        ("token_bytes", pa.binary()),
-    ]
+    [*_longs("record", "doc_id", "start", "n_tokens"), ("token_bytes", pa.binary())]
 )
 
 
@@ -175,7 +173,8 @@ class _ShardFolder:
         rows = []
         for entry in entries:
             doc_id, ids = record_format.deserialize(payloads[entry["record"]])
-            rows.append((entry["record"], doc_id, entry["start"], len(ids) // TOKEN_ID.itemsize, ids))
+            n_tokens = len(ids) // TOKEN_ID.itemsize
+            rows.append((entry["record"], doc_id, entry["start"], n_tokens, ids))
         return pa.record_batch(list(map(list, zip(*rows))), schema=_RECORDS)
 
     def _open(self) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -31,7 +31,8 @@ def test_each_stage_removes_or_changes_what_it_should(spark, word_tokenizer):
     assert not any("Subscribe" in row.text or "example.org" in row.text for row in final)
     library, pieces = Tokenizer.from_file(word_tokenizer), sorted(pack(spark, docs, "").collect())
     packed = np.frombuffer(b"".join(piece.token_bytes for piece in pieces), "<u4").tolist()
-    assert packed == [token for row in sorted(final) for token in (*library.encode(row.text).ids, 2)]
+    encoded = [library.encode(row.text).ids for row in sorted(final)]
+    assert packed == [token for ids in encoded for token in (*ids, 2)]
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -34,7 +34,7 @@ def test_ngram_counts_match_a_direct_count():
     assert has_letter.tolist() == [True, False, False, True]
     for text, start, end in zip(texts, rows.bounds, rows.bounds[1:]):
         folded = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
-        grams = Counter(folded[at : at + n] for n in (1, 2, 3, 4) for at in range(len(folded) - n + 1))
+        grams = Counter(gram for n in "1234" for gram in re.findall(f"(?=(.{{{n}}}))", folded))
         assert sorted(rows.values[start:end]) == sorted(grams.values())
 
 
@@ -56,7 +56,7 @@ def test_calibration_recovers_a_known_temperature():
 
 def test_unseen_and_odd_texts_are_judged_whole(spark, model):
     assert model.languages == ("aa", "bb", "cc")
-    cases = [(prose(900 + n, 15, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 10)]
+    cases = [(prose(n, 15, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 10, 900)]
     cases += [(prose(1, 2000, SYLLABLES["aa"]) + prose(2, 200_000, SYLLABLES["cc"]), "cc")]
     cases += [(text, "und") for text in (None, None, "", " \n", "12 + 3 = ?", "😀́")]
     texts, langs = zip(*cases)

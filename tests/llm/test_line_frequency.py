@@ -27,7 +27,8 @@ def direct_statistics(text):
 
 
 def test_statistics_of_odd_texts(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c d a b c", "x\n \nx\n \nx \nx\r\n#|", "A b c a b c"]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c d a b c", "A b c a b c"]
+    texts += ["x\n \nx\n \nx \nx\r\n#|"]
     texts += [prose(1, 100_000), "again and " * 50_000, "line\n" * 20_000]
     rows = sorted(judge_documents(documents(spark, texts)).collect())
     assert [row[1:6] for row in rows] == list(map(direct_statistics, texts))

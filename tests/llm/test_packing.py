@@ -39,7 +39,8 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_closes():
 
 
 def test_a_closing_window_with_much_room_is_topped_up():
-    assert layout([6, 6, 6], Packing(capacity=10, open_windows=1, max_padding=1)) == [[6, 4], [2, 6]]
+    packing = Packing(capacity=10, open_windows=1, max_padding=1)
+    assert layout([6, 6, 6], packing) == [[6, 4], [2, 6]]
 
 
 @given(strategies.lists(strategies.integers(1, 50)), strategies.integers(1, 4))

@@ -15,7 +15,8 @@ SCHEMA = "vec_id long, embedding array<float>"
 
 
 def table(spark, vectors):
-    return spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    columns = {"vec_id": range(len(vectors)), "embedding": list(vectors)}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def recall(rows, vectors, k):

@@ -19,8 +19,8 @@ def test_quotes_decide_what_a_message_answers(spark):
     cases = [
         ("Where is the depot? I have lost the map.", None, None, None),
         ("Is anybody selling a meter? Thanks.", None, 0, None),
-        ("On Monday, Kim wrote:\n\n> WHERE is the\n> depot?\n\nBy the river.", "By the river.", 0, 1),
-        (">> Where is the depot?\n> By the river.\nWhich bank? Thanks.", "Which bank? Thanks.", 2, 1),
+        ("Today, Kim wrote:\n\n> WHERE is the\n> depot?\n\nBy the river.", "By the river.", 0, 1),
+        (">> Where is the depot?\n> By the river.\nWhich? Thanks.", "Which? Thanks.", 2, 1),
         ("> A deleted post.\n> > Is anybody selling a meter?\nI am.", "I am.", 1, 2),
         ("> Thanks.\nWelcome.\n> I have lost the map.\nTake mine.", "Welcome.\nTake mine.", 0, 1),
         ("> Words of the future.\r\nA guess.", "A guess.", 5, None),
@@ -45,7 +45,11 @@ def test_a_deep_random_tree_is_rebuilt(spark, no_broadcasts):
         for turn, (text, parent) in enumerate(zip(texts, parents))
     ]
     parts = format_conversations(threaded(spark, rows), messages_per_part=4).collect()
-    found = [(m.turn, m.answers_turn, m.depth, p.branch_turn, m.text) for p in parts for m in p.messages]
+    found = [
+        (message.turn, message.answers_turn, message.depth, part.branch_turn, message.text)
+        for part in parts
+        for message in part.messages
+    ]
     assert sorted(found) == list(zip(range(60), parents, depths, branches, texts))
     for part in parts:
         turns = [message.turn for message in part.messages]

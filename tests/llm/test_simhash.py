@@ -89,5 +89,5 @@ def test_no_documents_have_no_classes(spark):
 def test_the_corpus_has_the_classes_of_all_pairs(spark, typical_dir):
     ids, texts, *_ = zip(*sorted(queries.read_table(spark, typical_dir).collect()))
     fingerprints = list(map(direct_simhash, texts))
-    expected = zip(ids, (f"{value:016x}" for value in fingerprints), direct_classes(fingerprints, ids))
+    expected = zip(ids, map("{:016x}".format, fingerprints), direct_classes(fingerprints, ids))
     assert sorted(queries.simhash_classes(spark, typical_dir).collect()) == list(expected)
