@@ -9,12 +9,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from flagfall.functions.expressions import aggregate, derive, literal, named, stacked
-from flagfall.operators.aggregates import min_support
+from flagfall.functions.expressions import aggregate, derive, literal, named, one_of, stacked
 from flagfall.operators.columns import trip_columns
 from flagfall.operators.joins import ROUTE
 from flagfall.operators.quantiles import histogram_quantiles
-from flagfall.operators.sizing import snapshot
+from flagfall.operators.sizing import Snapshot, snapshot
 from flagfall.quality.rules import with_broken_rules
 
 # A trip is flagged from this many robust standard deviations on.
@@ -54,17 +53,20 @@ class Signal(NamedTuple):
     """A reading, its peers from the closest to the broadest, and its least spread in steps."""
 
     reading: str
-    peers: dict[str, tuple[str, ...]]
+    peers: tuple[tuple[str, ...], ...]
     min_spread: int
 
 
 SIGNALS = {
-    "distance": Signal("_distance", {"same_route": ROUTE, "same_duration": (_DURATION_BAND,)}, 20),
-    "duration": Signal("_duration", {"same_traffic": (_DISTANCE_BAND, "pickup_hour")}, 20),
-    "fare": Signal("_fare", {"same_tariff": ("ratecode", _DISTANCE_BAND)}, 15),
-    "surcharges": Signal("_surcharges", {"same_stand": ("taxi_type", "pickup_location_id")}, 40),
+    "distance": Signal("_distance", (ROUTE, (_DURATION_BAND,)), 20),
+    "duration": Signal("_duration", ((_DISTANCE_BAND, "pickup_hour"), (_DISTANCE_BAND,)), 20),
+    "fare": Signal("_fare", (("ratecode", _DISTANCE_BAND), (_DISTANCE_BAND,)), 15),
+    "surcharges": Signal("_surcharges", (("taxi_type", "pickup_location_id"), ("taxi_type",)), 40),
 }
 
+# Each signal with what its peers share, ending in nothing at all. The position is the ``kind``.
+_KINDS = [(name, shared) for name, signal in SIGNALS.items() for shared in (*signal.peers, ())]
+
 
 def score_trip_anomalies(fact: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Learn the norms from all trips, and score every one of them."""
@@ -73,34 +75,33 @@ def score_trip_anomalies(fact: DataFrame, threshold: float = ANOMALY_SCORE) -> D
 
 def learn_norms(fact: DataFrame) -> DataFrame:
     """The ``centre`` and ``spread`` of each signal in each peer group, from a single scan."""
-    cells = [(peers, signal.reading) for signal in SIGNALS.values() for peers in signal.peers]
-    readings = _with_peers(fact).selectExpr(stacked(["peers", "reading"], cells)).dropna()
-    histogram = aggregate(readings, ["peers", "reading"], trips="count(*)")
+    cells = [(str(n), f"_peers_{n}", SIGNALS[name].reading) for n, (name, _) in enumerate(_KINDS)]
+    group = ["kind", "peers"]
+    readings = _with_peers(fact).selectExpr(stacked([*group, "reading"], cells)).dropna()
+    histogram = aggregate(readings, [*group, "reading"], trips="count(*)")
     levels = {"low": 0.25, "centre": 0.5, "high": 0.75}
     groups = histogram_quantiles(
-        histogram, ["peers"], "reading", "trips", levels, trips_count="sum(trips)"
+        histogram, group, "reading", "trips", levels, trips_count="sum(trips)"
     )
-    return min_support(groups, above=MIN_PEERS - 1).selectExpr(
-        "peers", "centre", f"(high - low) / {_NORMAL_IQR}D AS spread"
+    all_trips = one_of("kind", [kind for kind, (_, shared) in enumerate(_KINDS) if not shared])
+    return groups.where(f"trips_count >= {MIN_PEERS} OR {all_trips}").selectExpr(
+        *group, "centre", f"(high - low) / {_NORMAL_IQR}D AS spread"
     )
 
 
 def score_against(fact: DataFrame, norms: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Every trip with a score per signal, the highest of them, and the rules that it breaks.
 
-    A signal that a trip has too few peers for scores 0. A trip that ``is_anomaly``
-    but has no ``broken_rules`` is one that the fixed rules miss.
+    With too few close peers, a trip is held against broader ones, and last against all trips. One
+    that ``is_anomaly`` but has no ``broken_rules`` is one that the fixed rules miss.
     """
-    lookup = snapshot(norms).join_side
-    trips, scores = _with_peers(fact), {}
-    for name, signal in SIGNALS.items():
-        deviations = []
-        for peers in signal.peers:
-            norm = lookup.toDF(peers, f"{peers}_centre", f"{peers}_spread")
-            trips = trips.join(norm, peers, "left")
-            spread = f"greatest({peers}_spread, {signal.min_spread})"
-            deviations.append(f"abs({signal.reading} - {peers}_centre) / {spread}")
-        scores[f"{name}_score"] = f"coalesce({', '.join(deviations)}, 0D)"
+    trips, deviations = _with_peers(fact), {name: [] for name in SIGNALS}
+    for kind, ((name, _), lookup) in enumerate(zip(_KINDS, _lookups(norms))):
+        peers, centre, spread = (f"_{column}_{kind}" for column in lookup.columns)
+        trips = trips.join(lookup.toDF(peers, centre, spread), peers, "left")
+        reading, _, min_spread = SIGNALS[name]
+        deviations[name].append(f"abs({reading} - {centre}) / greatest({spread}, {min_spread})")
+    scores = {f"{name}_score": f"coalesce({', '.join(deviations[name])}, 0D)" for name in SIGNALS}
     leading = " ".join(f"WHEN {name}_score THEN {literal(name)}" for name in SIGNALS)
     judged = derive(
         trips.selectExpr(*_SHOWN, *named(scores)),
@@ -111,15 +112,28 @@ def score_against(fact: DataFrame, norms: DataFrame, threshold: float = ANOMALY_
     return with_broken_rules(judged)
 
 
+def _lookups(norms: DataFrame) -> list[DataFrame]:
+    """The norms of each kind, sized apart so that a large one makes no other shuffle."""
+    shares = {str(kind): f"coalesce(avg(int(kind = {kind})), 0D)" for kind in range(len(_KINDS))}
+    saved = snapshot(norms, **shares)
+    return [
+        Snapshot(
+            saved.rows.where(f"kind = {kind}").drop("kind"),
+            int(saved.figures[kind] * saved.size_in_bytes),
+            {},
+        ).join_side
+        for kind in shares
+    ]
+
+
 def _with_peers(fact: DataFrame) -> DataFrame:
     """The readings, and one number per peer group, so that all norms fit in one narrow table."""
     steps = {
         name: f"try_cast(signum({value}) * rint(ln(1 + abs({value})) * {_STEPS}) AS INT)"
         for name, value in _READINGS.items()
     }
-    kinds = [kind for signal in SIGNALS.values() for kind in signal.peers.items()]
     groups = {
-        peers: f"xxhash64({number}, {', '.join(shared)})"
-        for number, (peers, shared) in enumerate(kinds)
+        f"_peers_{kind}": f"xxhash64({', '.join([str(kind), *shared])})"
+        for kind, (_, shared) in enumerate(_KINDS)
     }
     return derive(trip_columns(fact), **steps).selectExpr(*_SHOWN, *steps, *named(groups))

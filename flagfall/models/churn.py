@@ -7,7 +7,7 @@ from flagfall.functions.conditions import Cohort
 from flagfall.functions.expressions import aggregate, any_of, derive, over
 from flagfall.models.regression import Features, fit_probability
 from flagfall.operators.joins import ROUTE, SIGNATURE_KEYS
-from flagfall.operators.sizing import checkpointed
+from flagfall.operators.sizing import checkpointed, snapshot
 from flagfall.reports.migration import PAID_ROUTE, signed_trips
 
 # One trip on a busy route at a busy hour is likelier to recur than one out of the blue, so the
@@ -56,15 +56,17 @@ def predict_signature_churn(
 
 
 def _described(counts: DataFrame, month: str, next_month: str) -> DataFrame:
-    """One month's signatures, described by that month alone. Windows span signatures, not trips."""
+    """One month's signatures, described by that month alone. No window spans over 24 rows."""
     seen = counts.where(f"{month} > 0").selectExpr(
         *SIGNATURE_KEYS, f"{month} AS trips", f"{next_month} = 0 AS churned"
     )
-    at_hour = f"sum(trips) {over(['pickup_location_id', 'pickup_hour'])}"
+    place_and_hour = ["pickup_location_id", "pickup_hour"]
     all_day = f"sum(trips) {over(['pickup_location_id'])}"
+    shares = aggregate(seen, place_and_hour, trips="sum(trips)").selectExpr(
+        *place_and_hour, f"(trips + 1) / ({all_day} + 24) AS hour_share"
+    )
     context = derive(
-        seen.repartition("pickup_location_id"),
+        seen.join(snapshot(shares).join_side, place_and_hour),
         route_trips=f"sum(trips) {over(PAID_ROUTE)}",
-        hour_share=f"({at_hour} + 1) / ({all_day} + 24)",
     )
     return derive(context, expected_trips="route_trips * hour_share")

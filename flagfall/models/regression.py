@@ -1,22 +1,27 @@
 """Additive regression on categories and numbers.
 
-Spark ML fits the effects to pre-aggregated cells. A fitted model is then a single SQL expression,
-so scoring stays inside generated code and works on streams too.
+Spark ML fits an effect for every category, however many there are, to pre-aggregated cells. A
+fitted model is a table of effects per feature and one SQL expression, so scoring is a few lookups
+inside generated code.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Estimator, Pipeline
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.functions.expressions import aggregate, derive, literal, named
-from flagfall.operators.sizing import snapshot
+from flagfall.functions.expressions import aggregate, derive, literal, named, stacked
+from flagfall.operators.sizing import Snapshot, snapshot
+from flagfall.schemas import DOUBLE, LONG, layout
 
-# Spark's least-squares solver takes 4096 features. Rarer categories share the overall level.
-MAX_CATEGORIES = 4000
+_EVERY_CATEGORY = 2**31 - 1
+_SOLVER = {"standardization": False, "weightCol": "weight", "maxIter": 300}
 
 # Log-odds are held within this, so that no outcome is declared impossible or certain.
 MAX_LOG_ODDS = 14
@@ -47,12 +52,21 @@ class Model:
     """
 
     expression: str | None
+    # For each expression of a category's code, the table of that ``_code`` and its effect.
+    effects: Mapping[str, Snapshot] = field(default_factory=dict)
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
         """Add the prediction as ``output``. A model that learned nothing scores no rows."""
         if self.expression is None:
             return derive(df.limit(0), **{output: "double(NULL)"})
-        return derive(df, **{output: self.expression})
+        joined = df
+        for code, table in self.effects.items():
+            joined = joined.join(table.join_side, F.expr(f"{code} = _code"), "left").drop("_code")
+        return derive(joined, **{output: self.expression}).drop(*joined.columns[len(df.columns) :])
+
+    def through(self, link: Callable[[str], str]) -> "Model":
+        """The model whose prediction is a function of this one's."""
+        return replace(self, expression=self.expression and link(self.expression))
 
 
 def fit_multiplicative(df: DataFrame, features: Features, target: str, shrinkage: float) -> Model:
@@ -60,60 +74,57 @@ def fit_multiplicative(df: DataFrame, features: Features, target: str, shrinkage
 
     ``shrinkage`` is roughly the number of rows at which a category gets half of its own effect.
     """
-
-    def ridge(penalty: float) -> Estimator:
-        return LinearRegression(solver="normal", standardization=False, regParam=penalty)
-
-    logarithm = _sum_of_effects(df, features, f"ln({target})", ridge, shrinkage)
-    return Model(logarithm and f"exp({logarithm})")
+    cells = _cells(df, features, weight="count(*)", label=f"avg(ln({target}))")
+    ridge = LinearRegression(solver="l-bfgs", **_SOLVER)
+    return _sum_of_effects(cells, features, ridge, shrinkage).through("exp({})".format)
 
 
 def fit_probability(df: DataFrame, features: Features, outcome: str, shrinkage: float) -> Model:
     """Learn how likely a condition is to hold, by penalised logistic regression."""
 
-    def logistic(penalty: float) -> Estimator:
-        return GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+    def probability(log_odds: str) -> str:
+        return f"1 / (1 + exp(-least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})))"
 
-    log_odds = _sum_of_effects(df, features, f"int({outcome})", logistic, shrinkage)
-    bounded = f"least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})"
-    return Model(log_odds and f"1 / (1 + exp(-{bounded}))")
+    cells = _cells(df, features, _met=f"count_if({outcome})", _missed=f"count_if(NOT ({outcome}))")
+    outcomes = stacked(["label", "weight"], [("1D", "_met"), ("0D", "_missed")])
+    examples = cells.selectExpr("*", outcomes).where("weight > 0")
+    logistic = LogisticRegression(family="binomial", **_SOLVER)
+    return _sum_of_effects(examples, features, logistic, shrinkage).through(probability)
 
 
-def _sum_of_effects(
-    df: DataFrame,
-    features: Features,
-    label: str,
-    estimator: Callable[[float], Estimator],
-    shrinkage: float,
-) -> str | None:
+def _cells(df: DataFrame, features: Features, **measures: str) -> DataFrame:
     means = {name: f"avg({value})" for name, value in features.numbers.items()}
-    cells = snapshot(
-        aggregate(df, named(features.codes), weight="count(*)", label=f"avg({label})", **means),
-        rows="sum(weight)",
-    )
-    if not cells.figures["rows"]:
-        return None
+    return aggregate(df, named(features.codes), **measures, **means)
 
-    words = ", ".join(f"concat('{name}=', {name})" for name in features.codes)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="indicators", vocabSize=MAX_CATEGORIES),
-        VectorAssembler(inputCols=["indicators", *means], outputCol="features"),
-        estimator(shrinkage / cells.figures["rows"]).setWeightCol("weight"),
-    ]
-    fitted = Pipeline(stages=stages).fit(derive(cells.rows, words=f"array({words})"))
-    vectorizer, _, regression = fitted.stages
-    effects = dict(zip([*vectorizer.vocabulary, *means], regression.coefficients, strict=True))
-
-    terms = [literal(regression.intercept)]
-    terms += [f"{literal(effects[name])} * ({value})" for name, value in features.numbers.items()]
-    terms += [_looked_up(code, f"{name}=", effects) for name, code in features.codes.items()]
-    return " + ".join(terms)
 
+def _sum_of_effects(
+    cells: DataFrame, features: Features, estimator: Estimator, shrinkage: float
+) -> Model:
+    saved = snapshot(cells, rows="sum(weight)")
+    if not saved.figures["rows"]:
+        return Model(None)
 
-def _looked_up(code: str, prefix: str, effects: Mapping[str, float]) -> str:
-    entries = ", ".join(
-        f"{word.removeprefix(prefix)}L, {literal(effect)}"
-        for word, effect in effects.items()
-        if word.startswith(prefix)
-    )
-    return f"coalesce(map({entries})[{code}], 0D)" if entries else "0D"
+    words = ", ".join(f"concat('{name}=', {name})" for name in features.codes)
+    worded = derive(saved.rows, words=f"array({words})")
+    counter = CountVectorizer(inputCol="words", outputCol="indicators", vocabSize=_EVERY_CATEGORY)
+    vectorizer = counter.fit(worded)
+    assembler = VectorAssembler(inputCols=["indicators", *features.numbers], outputCol="features")
+    vectors = assembler.transform(vectorizer.transform(worded))
+    fitted = estimator.setRegParam(shrinkage / saved.figures["rows"]).fit(vectors)
+    inputs = [*vectorizer.vocabulary, *features.numbers]
+    effects = dict(zip(inputs, fitted.coefficients.toArray(), strict=True))
+
+    terms = [literal(fitted.intercept)]
+    terms += [f"{literal(effects[name])} * ({value})" for name, value in features.numbers.items()]
+    terms += [f"coalesce(_{name}_effect, 0D)" for name in features.codes]
+    spark = cells.sparkSession
+    tables = {code: _effects_of(spark, name, effects) for name, code in features.codes.items()}
+    return Model(" + ".join(terms), tables)
+
+
+def _effects_of(spark: SparkSession, name: str, effects: Mapping[str, float]) -> Snapshot:
+    words = [word for word in effects if word.startswith(f"{name}=")]
+    schema = layout(**{"_code": LONG, f"_{name}_effect": DOUBLE})
+    columns = [[int(word.partition("=")[2]) for word in words], [effects[word] for word in words]]
+    table = pa.table(columns, schema.names)
+    return Snapshot(spark.createDataFrame(table, schema), table.nbytes, {})

@@ -6,7 +6,6 @@ absolute errors, so the best fit to the bins bounds the best fit to the trips fr
 search ends once the trips' own error is that close to the bound, usually after two scans.
 """
 
-import logging
 import math
 from dataclasses import dataclass, field
 
@@ -22,8 +21,6 @@ from flagfall.operators.columns import duration_columns
 from flagfall.operators.filters import filter_distance, filter_duration, filter_fare
 from flagfall.schemas import DOUBLE, LONG, TEXT, layout
 
-log = logging.getLogger(__name__)
-
 TARIFFS = layout(
     taxi_type=TEXT,
     trips_count=LONG,
@@ -81,7 +78,7 @@ def fit_fare_tariff(fact: DataFrame, tolerance: float = 0.005) -> DataFrame:
         if all(search.settled(tolerance) for search in searches.values()):
             break
     else:
-        log.warning("The tariff is the best of %d scans but not proven close to optimal", MAX_SCANS)
+        raise ArithmeticError(f"No tariff was shown to be near the best in {MAX_SCANS} scans")
 
     rows = [(fleet, s.trips, *s.best, s.error) for fleet, s in searches.items() if s.trips]
     columns = {name: [row[at] for row in rows] for at, name in enumerate(TARIFFS.names)}

@@ -11,6 +11,7 @@ import pytest
 
 from flagfall.functions.expressions import derive
 from flagfall.models import anomalies, churn, clusters, duration, forecast, queries, tariff, tips
+from flagfall.models.regression import Features, fit_multiplicative
 from flagfall.operators.cleaning import clean_trips
 from flagfall.operators.sizing import checkpointed
 from flagfall.sources.dataset import read_fact, read_raw, read_zones
@@ -88,12 +89,25 @@ class TestTariff:
         row = tariff.fit_fare_tariff(fact, tolerance=1e-6).first()
         assert row[2:5] == pytest.approx((3, 2.5, 0.5), abs=1e-3)
 
+    def test_a_tariff_that_is_not_shown_to_be_good_is_an_error(self, spark, monkeypatch):
+        monkeypatch.setattr(tariff, "MAX_SCANS", 1)
+        with pytest.raises(ArithmeticError):
+            tariff.fit_fare_tariff(fact_frame(spark, [trip()]))
+
     def test_a_single_trip_is_fitted_exactly(self, spark):
         (row,) = tariff.fit_fare_tariff(fact_frame(spark, [trip(taxi_type="green")])).collect()
         assert (row.taxi_type, row.trips_count) == ("green", 1)
         assert row.mean_abs_error == pytest.approx(0, abs=1e-6)
 
 
+def test_each_of_many_categories_keeps_its_effect(spark):
+    trips = spark.range(50_000).selectExpr("id % 5000 AS place", "100D * (1 + id % 5) AS seconds")
+    model = fit_multiplicative(trips, Features({"place": "place"}, {}), "seconds", shrinkage=0.1)
+    scored = model.score(trips, "predicted")
+    assert scored.columns == ["place", "seconds", "predicted"]
+    assert scored.where("abs(predicted / seconds - 1) < 0.05").count() == 50_000
+
+
 class TestDuration:
     def test_halves_the_error_of_a_constant_pace(self, spark, realistic_dir):
         (training,) = select(
@@ -108,7 +122,6 @@ class TestDuration:
         assert len(later) == training["later"]
         error = (later.predicted_seconds - later.actual_seconds).abs().mean()
         baseline = (later.trip_distance * training["pace"] - later.actual_seconds).abs().mean()
-        print("RATIO duration", error / baseline)
         assert error <= 0.5 * baseline
 
     def test_scores_null_and_unseen_locations_from_one_example(self, spark):
@@ -151,7 +164,6 @@ class TestTips:
         assert len(later) == training["later"]
         error = ((later.probability - later.generous) ** 2).mean()
         baseline = ((training["share"] - later.generous) ** 2).mean()
-        print("RATIO tips", error / baseline)
         assert error <= 0.85 * baseline
 
     def test_a_fifth_is_measured_in_cents_and_nothing_is_certain(self, spark):
@@ -177,7 +189,6 @@ class TestTips:
 class TestChurn:
     def test_ranks_vanishing_patterns_first(self, spark, large_dir):
         scored = queries.predict_signature_churn(spark, large_dir).toArrow().to_pandas()
-        print("RATIO auc", area_under_curve(scored.churn_probability, scored.churned))
         assert area_under_curve(scored.churn_probability, scored.churned) >= 0.7
 
     def test_lists_every_april_signature_with_its_fate(self, spark, data_dir):
@@ -219,7 +230,6 @@ class TestForecast:
             abs(pickups.get((borough, hour - timedelta(days=7)), 0) - actual)
             for borough, hour, actual, _ in rows
         )
-        print("RATIO forecast", error / baseline)
         assert error <= 0.9 * baseline
 
     def test_ignores_missing_days_stray_days_and_the_forecast_week(self, spark):
@@ -288,13 +298,11 @@ class TestAnomalies:
             scored = anomalies.score_against(trips, norms)
             return scored.selectExpr(*(f"avg(int({each}))" for each in conditions)).first()
 
-        print("RATIO sound", shares(sound, "is_anomaly"))
         assert shares(sound, "is_anomaly")[0] < 0.01
         for signal, fault in self.FAULTS.items():
             caught, by_rules = shares(
                 derive(sound, **fault), f"is_anomaly AND {signal}_score >= 6", "broken_rules != ''"
             )
-            print("RATIO", signal, caught)
             assert caught > 0.9, signal
             assert by_rules == 0
 
@@ -303,6 +311,11 @@ class TestAnomalies:
         verdicts = rows_of(anomalies.score_trip_anomalies(fact), "is_anomaly", "main_signal")
         assert verdicts == [(False, None)] * 20 + [(True, "duration")]
 
+    def test_a_trip_without_close_peers_is_judged_by_broader_ones(self, spark):
+        rare = [trip(**route(777, 2), total_amount=160.0), trip(taxi_type=None, total_amount=160.0)]
+        scored = anomalies.score_trip_anomalies(fact_frame(spark, [trip()] * 20 + rare))
+        assert rows_of(scored.where("is_anomaly"), "main_signal") == [("surcharges",)] * 2
+
     def test_every_trip_gets_one_finite_score(self, spark, data_dir):
         scored = queries.score_trip_anomalies(spark, data_dir)
         scores = [score for (score,) in rows_of(scored, "anomaly_score")]
