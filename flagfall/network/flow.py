@@ -13,7 +13,7 @@ from flagfall.functions.money import steady_sum
 from flagfall.operators.filters import filter_duration
 from flagfall.operators.fixed_point import solve_fixed_point
 from flagfall.operators.joins import ROUTE, within_zones
-from flagfall.operators.sizing import snapshot
+from flagfall.operators.sizing import checkpointed, snapshot
 
 
 def zone_net_flow(fact: DataFrame) -> DataFrame:
@@ -49,25 +49,22 @@ def zone_flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85) ->
     or if there is none, jumps to any zone. All jumps land evenly, so they only scale the solution:
     every zone starts with 1 and the result is divided by its sum.
     """
-    routes = snapshot(
-        within_zones(aggregate(trips, ROUTE, trips="count(*)"), zones), count="count(*)"
-    )
-    links = routes.rows.selectExpr(
+    routes = checkpointed(within_zones(aggregate(trips, ROUTE, trips="count(*)"), zones))
+    links = routes.selectExpr(
         "dropoff_location_id AS location_id",
         "pickup_location_id AS source_location_id",
         f"{literal(damping)} * trips / sum(trips) {over(['pickup_location_id'])} AS weight",
     )
     nodes = zones.selectExpr("location_id", "1 AS base")
     visits = snapshot(
-        solve_fixed_point(nodes, links, ["location_id"], routes.figures["count"]),
-        total="coalesce(sum(value), 1D)",
+        solve_fixed_point(nodes, links, ["location_id"]), total="coalesce(sum(value), 1D)"
     )
     ends = stacked(
         ["location_id", "leaving", "arriving"],
         [("pickup_location_id", "trips", "0L"), ("dropoff_location_id", "0L", "trips")],
     )
     return aggregate(
-        visits.rows.unionByName(routes.rows.selectExpr(ends), allowMissingColumns=True),
+        visits.rows.unionByName(routes.selectExpr(ends), allowMissingColumns=True),
         ["location_id"],
         departures="coalesce(sum(leaving), 0)",
         arrivals="coalesce(sum(arriving), 0)",
@@ -90,24 +87,23 @@ def zone_earning_potential(fact: DataFrame, discount: float = 0.8) -> DataFrame:
         "dropoff_location_id AS source_location_id",
         "hour(dropoff_datetime) AS source_pickup_hour",
     ]
-    moves = snapshot(
-        aggregate(trips, ends, trips="count(*)", revenue=steady_sum("total_amount")),
-        count="count(*)",
+    moves = checkpointed(
+        aggregate(trips, ends, trips="count(*)", revenue=steady_sum("total_amount"))
     )
     states = snapshot(
         aggregate(
-            moves.rows,
+            moves,
             state,
             trips_count="sum(trips)",
             next_trip_revenue=f"{steady_sum('revenue')} / sum(trips)",
         )
     )
     links = derive(
-        moves.rows.join(states.join_side, state),
+        moves.join(states.join_side, state),
         weight=f"{literal(discount)} * trips / trips_count",
     )
     nodes = states.rows.selectExpr(*state, "next_trip_revenue AS base")
-    potentials = solve_fixed_point(nodes, links, state, moves.figures["count"])
+    potentials = solve_fixed_point(nodes, links, state)
     return potentials.join(states.join_side, state).selectExpr(
         *states.rows.columns, "value AS earning_potential"
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.network import flow, routes, supply
+from flagfall.network import flow, routes, shifts, supply
 from flagfall.operators.cleaning import loadable
 from flagfall.sources.dataset import read_fact, read_raw, read_zones
 
@@ -46,3 +46,8 @@ def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle time between a dropoff and the fleet's next pickup at that location."""
     return supply.wait_for_next_pickup(read_fact(spark, data_dir))
+
+
+def estimate_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shifts that could have served the trips, and their income with waiting included."""
+    return shifts.estimate_driver_shifts(read_fact(spark, data_dir))

@@ -1,89 +1,69 @@
 """Solving ``value = base + sum(weight * value of source)`` over a graph.
 
-This is the block Jacobi method. Nodes are hashed into as many blocks as the number of links
-calls for. A task solves the links inside its block outright, and a join then passes the values
-along the links between blocks. A small graph is one block and needs one pass.
+What is still missing from the values, the residual, is passed along the links by a join and a sum,
+several times per checkpoint. The values then take the mix of those steps that leaves the least
+residual (reduced rank extrapolation), which needs a fraction of the steps of simply adding them
+up. Only the inner products of the steps, a few dozen numbers, ever leave the executors.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from flagfall.functions.expressions import aggregate, derive
+from flagfall.functions.expressions import aggregate, literal
 from flagfall.operators.sizing import checkpointed, snapshot
 
-LINKS_PER_BLOCK = 4_000_000
-MAX_PASSES = 1000
+STEPS_PER_PASS = 8
+MAX_PASSES = 200
+
+_STEPS = [f"step_{number}" for number in range(STEPS_PER_PASS + 1)]
 
 
 def solve_fixed_point(
-    nodes: DataFrame,
-    links: DataFrame,
-    keys: Sequence[str],
-    link_count: int,
-    tolerance: float = 1e-12,
-    links_per_block: int = LINKS_PER_BLOCK,
+    nodes: DataFrame, links: DataFrame, keys: Sequence[str], tolerance: float = 1e-12
 ) -> DataFrame:
-    """The keys and ``value`` of every node.
+    """The keys and ``value`` of every node, each meeting its equation to a relative tolerance.
 
     ``nodes`` has the keys and ``base``. ``links`` has the keys of a node, those of its source
     prefixed with ``source_``, and ``weight``; a source that is no node has the value 0. Bases
     and weights must not be negative, and the weights into or else out of every node must add up
-    to less than 1. Values then only grow from pass to pass, until their sum stands still.
+    to less than 1.
     """
-    blocks = max(1, math.ceil(link_count / links_per_block))
-    sources, targets = ([f"{end}_{key}" for key in keys] for end in ("source", "target"))
-
-    def block_of(columns: Sequence[str]) -> str:
-        return f"pmod(xxhash64({', '.join(columns)}), {blocks})"
-
-    same_block = f"{block_of(targets)} = {block_of(sources)}"
-    links = links.select(*keys, *sources, "weight").toDF(*targets, *sources, "weight")
-    if blocks > 1:
-        nodes, links = checkpointed(nodes), checkpointed(links)
-    inside = derive(links.where(same_block), block=block_of(targets)).groupBy("block")
-    solver = _block_solver(list(keys), targets, sources)
-    schema = nodes.selectExpr(*keys, "double(base) AS value").schema
+    sources = [f"source_{key}" for key in keys]
+    # A weightless link from each node to itself carries its columns through a step.
+    own = nodes.selectExpr(*keys, *keys, "0D", "true")
+    links = checkpointed(links.selectExpr(*keys, *sources, "weight", "false AS own").union(own))
+    products = {f"{a}_{b}": f"sum({a} * {b})" for a, b in combinations_with_replacement(_STEPS, 2)}
 
-    def solve_blocks(bases: DataFrame) -> DataFrame:
-        grouped = derive(bases, block=block_of(keys)).groupBy("block")
-        return grouped.cogroup(inside).applyInPandas(solver, schema)
-
-    own_bases = nodes.selectExpr(*keys, "double(base) AS base")
-    solution, previous_total = solve_blocks(own_bases), 0.0
-    if blocks == 1:
-        return solution
+    state = nodes.selectExpr(*keys, "0D AS value", "double(base) AS step_0")
     for _ in range(MAX_PASSES):
-        values = snapshot(solution, total="coalesce(sum(value), 0D)")
-        total = values.figures["total"]
-        if total - previous_total <= tolerance * total:
-            return values.rows
-        crossing = links.where(f"NOT ({same_block})").join(
-            values.join_side.toDF(*sources, "value"), sources
+        if state.where(f"abs(step_0) > {literal(tolerance)} * abs(value)").isEmpty():
+            return state.select(*keys, "value")
+        for last, following in zip(_STEPS, _STEPS[1:]):
+            carried = {name: f"max(if(own, {name}, NULL))" for name in state.columns[len(keys) :]}
+            passed_on = state.toDF(*sources, *carried).hint("shuffle_hash")
+            sums = {**carried, following: f"sum(weight * {last})"}
+            state = aggregate(links.join(passed_on, sources), keys, **sums).dropna(subset="value")
+        stepped = snapshot(state, **products)
+        mix = [literal(share) for share in _best_mix(stepped.figures)]
+        gained = " + ".join(f"{share} * {step}" for share, step in zip(mix, _STEPS))
+        caused = " + ".join(f"{share} * {step}" for share, step in zip(mix, _STEPS[1:]))
+        state = stepped.rows.selectExpr(
+            *keys, f"value + {gained} AS value", f"step_0 - ({gained}) + {caused} AS step_0"
         )
-        terms = own_bases.union(crossing.selectExpr(*targets, "weight * value"))
-        solution, previous_total = solve_blocks(aggregate(terms, keys, base="sum(base)")), total
-    raise ArithmeticError("The values keep growing; the weights are too large")
-
+    raise ArithmeticError("The values do not settle; the weights are too large")
 
-def _block_solver(
-    keys: list[str], targets: list[str], sources: list[str]
-) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def solve(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.MultiIndex.from_frame(nodes[keys])
-        into = index.get_indexer(pd.MultiIndex.from_frame(links[targets]))
-        out_of = index.get_indexer(pd.MultiIndex.from_frame(links[sources]))
-        known = (into >= 0) & (out_of >= 0)
-        into, out_of, weight = into[known], out_of[known], links["weight"].to_numpy(float)[known]
-        value = base = nodes["base"].to_numpy(float)
-        for _ in range(MAX_PASSES):
-            previous = value
-            value = base + np.bincount(into, weight * previous[out_of], len(base))
-            if np.allclose(value, previous, rtol=1e-15, atol=0):
-                return nodes[keys].assign(value=value)
-        raise ArithmeticError("The values keep growing; the weights are too large")
 
-    return solve
+def _best_mix(products: dict[str, float]) -> np.ndarray:
+    """How much of each step to add. Adding a step takes it off the residual, and adds the next."""
+    gram = np.array([[products[f"{min(a, b)}_{max(a, b)}"] for a in _STEPS] for b in _STEPS])
+    effects = -np.diff(np.eye(len(_STEPS)), axis=0)
+    normal, target = effects @ gram @ effects.T, effects @ gram[:, -1]
+    # A correction to plain iteration, which is kept where the products cannot tell any better.
+    scale = np.sqrt(np.abs(normal.diagonal())) + np.finfo(float).tiny ** 0.25
+    correction = np.linalg.lstsq(normal / np.outer(scale, scale), target / scale, 1e-13)[0] / scale
+    remaining = gram[-1, -1] - correction @ target
+    # Minimising can stall on a residual that must grow before it shrinks; plain iteration cannot.
+    return 1 + correction if remaining < 0.8 * gram[0, 0] else np.ones(STEPS_PER_PASS)

@@ -1,6 +1,8 @@
 """The network analyses against direct solutions and hand-made cases."""
 
-from datetime import date, datetime
+import heapq
+from collections import defaultdict
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -51,10 +53,10 @@ def test_earning_potential_solves_its_equations(spark, data_dir):
         assert row[2:] == pytest.approx((len(trips), bill, bill + 0.8 * onward), rel=1e-10)
 
 
-def test_fixed_point_is_the_same_in_several_blocks(spark):
+def test_fixed_point_matches_a_direct_solution(spark):
     chance = np.random.default_rng(5)
     weights = chance.random((30, 30)) * (chance.random((30, 30)) < 0.3)
-    weights *= 0.2 / weights.sum(axis=1).max()
+    weights *= 0.85 / weights.sum(axis=1, keepdims=True)
     bases = chance.random(30)
     links = [(int(a), int(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
     links.append((0, 99, 0.5))
@@ -62,13 +64,46 @@ def test_fixed_point_is_the_same_in_several_blocks(spark):
         spark.createDataFrame(list(enumerate(bases.tolist())), "node long, base double"),
         spark.createDataFrame(links, "node long, source_node long, weight double"),
         ["node"],
-        link_count=len(links),
-        links_per_block=len(links) // 3,
     )
     exact = np.linalg.solve(np.eye(30) - weights, bases)
     assert mapping_of(solved, "node", "value") == pytest.approx(dict(enumerate(exact)), rel=1e-9)
 
 
+def test_shifts_match_taking_the_trips_one_by_one(spark, data_dir):
+    trips = select(
+        data_dir,
+        """
+        SELECT date_trunc('second', pickup_datetime) AS begins,
+               date_trunc('second', dropoff_datetime) AS ends,
+               pickup_location_id, dropoff_location_id, total_amount, taxi_type, secs
+        FROM trips
+        WHERE secs >= 60 AND taxi_type IN ('yellow', 'green')
+          AND 0 NOT IN (pickup_location_id, dropoff_location_id)
+        ORDER BY ALL
+        """,
+    )
+    shifts, queues = [], defaultdict(list)
+    for order, row in enumerate(trips):
+        begins, ends, origin, target, bill, fleet, seconds = row.values()
+        queue = queues[fleet, origin]
+        while queue and begins - queue[0][0] > timedelta(hours=1):
+            heapq.heappop(queue)
+        if queue and queue[0][0] <= begins:
+            shift = heapq.heappop(queue)[2]
+        else:
+            shifts.append(shift := [fleet, begins, origin, None, None, 0, 0, 0.0])
+        shift[3:] = ends, target, shift[5] + 1, shift[6] + seconds, shift[7] + bill
+        heapq.heappush(queues[fleet, target], (ends, order, shift))
+
+    rows = sorted(queries.estimate_driver_shifts(spark, data_dir).collect())
+    assert [list(row[:7]) for row in rows] == [shift[:7] for shift in sorted(shifts)]
+    assert max(row.trips_count for row in rows) > 2
+    revenues = np.array([row.total_revenue for row in rows])
+    hours = np.array([(row.shift_end - row.shift_start).total_seconds() / 3600 for row in rows])
+    np.testing.assert_allclose(revenues, [shift[7] for shift in sorted(shifts)], atol=0.0051)
+    np.testing.assert_allclose([row.revenue_per_hour for row in rows], revenues / hours)
+
+
 def test_fastest_paths_match_floyd_warshall(spark, data_dir):
     legs = select(
         data_dir,
