@@ -33,11 +33,17 @@ BINS = 1024
 MAX_UNMERGED_ROWS = 20_000
 MAX_SORTED_ROWS = 1_000_000
 
-# Squeezes all doubles, in order, into -BINS..BINS, with most bins spent on magnitudes of 0.01 to
-# 10,000. Each step is a correctly rounded operation, so neighbouring values never swap bins.
-_SQUEEZED = f"signum(_value) * ({BINS} - ceil({BINS} / (1 + sqrt(abs(_value) / 16))))"
+
+def ordered_bin(value: str) -> str:
+    """Squeeze all doubles, in order, into -BINS..BINS, finest for magnitudes of 0.01 to 10,000.
+
+    Each step is a correctly rounded operation, so neighbouring values never swap bins.
+    """
+    return f"signum({value}) * ({BINS} - ceil({BINS} / (1 + sqrt(abs({value}) / 16))))"
+
+
 _MISSING_BIN = BINS + 1
-_FIRST_BIN = f"coalesce(int(nanvl({_SQUEEZED}, NULL)), {_MISSING_BIN})"
+_FIRST_BIN = f"coalesce(int(nanvl({ordered_bin('_value')}, NULL)), {_MISSING_BIN})"
 
 # Cuts a bin evenly between its lowest and highest value, which always separates the two.
 _FINER_BIN = f"floor((_value - _low) / (_high - _low) * {BINS})"

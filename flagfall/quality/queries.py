@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.filters import filter_dates
-from flagfall.quality import audits, checks, history, matching, outliers
+from flagfall.quality import audits, checks, drift, history, matching, outliers
 from flagfall.reports.queries import LOADED_THROUGH
 from flagfall.sources.dataset import read_fact, read_fleets, read_raw, read_zones
 
@@ -119,3 +119,8 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_rule(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return checks.check_rule(read_fact(spark, data_dir), name).drop("checked_at")
+
+
+def monitor_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each fleet's distances, durations and bills of a day differ from the week before."""
+    return drift.monitor_daily_drift(read_fact(spark, data_dir))
