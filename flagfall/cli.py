@@ -1,6 +1,7 @@
 """Run one job of the trip warehouse."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -12,21 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.catalog import QUERIES
 from flagfall.functions.calendar import in_utc
 from flagfall.functions.grades import FAIL_RATIO
-from flagfall.operators.fleets import FLEET_RENAMES, fleet_file_schema
+from flagfall.operators.fleets import FLEET_RENAMES
 from flagfall.operators.ordering import SAMPLE_ROWS
 from flagfall.plans import corrections, cycle, ingestion, ledgers, loading, monitoring, publishing
 from flagfall.quality.rules import RULES
 from flagfall.reports.dashboard import TABLES
-from flagfall.reports.progress import load_status
+from flagfall.reports.migration import YELLOW_TO_GREEN, Migration
+from flagfall.reports.progress import stored_status
 from flagfall.reports.windows import WINDOW_DAYS
 from flagfall.schemas import RAW_TRIPS
 from flagfall.session import build_session
 from flagfall.sources import sinks
+from flagfall.sources.folders import TARGET_FILE_BYTES
+from flagfall.sources.locations import Location
+from flagfall.sources.staging import append_staging_to_database
 from flagfall.sources.tables import Table, open_table
+from flagfall.sources.trip_source import ScannedSource, TripSource
 from flagfall.sources.warehouse import Warehouse
 from flagfall.streaming import reports as live
 from flagfall.streaming.loading import stream_fleet_files, stream_load_fact
-from flagfall.streaming.runner import read_landing
+from flagfall.streaming.runner import read_landing, watch_landing
 
 PRINTED_ROWS = 200
 
@@ -43,14 +49,23 @@ def _options_file(path: str) -> dict[str, str]:
     return dict(_key_and_value(line) for line in lines if line and not line.startswith("#"))
 
 
-LIVE_REPORTS: dict[str, Callable[[Warehouse], live.LiveReport]] = {
-    live.LiveQuality.name: live.LiveQuality,
-    live.LiveRollingMetrics.name: live.LiveRollingMetrics,
-    live.LiveSourceGaps.name: live.LiveSourceGaps,
-    live.LiveHourlyEarnings.name: live.LiveHourlyEarnings,
-    live.LiveDailyRevenue.name: lambda w: live.LiveDailyRevenue(w, w.zones.read()),
-    live.LiveBoroughDemand.name: lambda w: live.LiveBoroughDemand(w, w.zones.read()),
-    live.LiveFleetMigration.name: lambda w: live.LiveFleetMigration(w, w.zones.read()),
+def _migration(text: str) -> Migration:
+    try:
+        (from_fleet, early), (to_fleet, late) = (side.split(":") for side in text.split(","))
+        months = [int(f"{datetime.strptime(month, '%Y-%m'):%Y%m}") for month in (early, late)]
+    except ValueError:
+        raise argparse.ArgumentTypeError("expected FLEET:YYYY-MM,FLEET:YYYY-MM") from None
+    return Migration(from_fleet, to_fleet, *months)
+
+
+LIVE_REPORTS: dict[str, Callable[[Warehouse, Migration], live.LiveReport]] = {
+    live.LiveQuality.name: lambda w, _: live.LiveQuality(w),
+    live.LiveRollingMetrics.name: lambda w, _: live.LiveRollingMetrics(w),
+    live.LiveSourceGaps.name: lambda w, _: live.LiveSourceGaps(w),
+    live.LiveHourlyEarnings.name: lambda w, _: live.LiveHourlyEarnings(w),
+    live.LiveDailyRevenue.name: lambda w, _: live.LiveDailyRevenue(w, w.zones.read()),
+    live.LiveBoroughDemand.name: lambda w, _: live.LiveBoroughDemand(w, w.zones.read()),
+    live.LiveFleetMigration.name: lambda w, move: live.LiveFleetMigration(w, w.zones.read(), move),
 }
 
 LEDGERS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -73,6 +88,7 @@ OPTIONS = {
     "--by-content": dict(action="store_true", help="compare checksums as well as row counts"),
     "--conf": dict(type=_key_and_value, action="append", default=[], help="a Spark NAME=VALUE"),
     "--rows": dict(type=int, default=SAMPLE_ROWS, help="copy no more rows than this"),
+    "--target-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="the file size to aim for"),
     "--rule": dict(type=_key_and_value, action="append", default=[], help="add NAME=CONDITION"),
     "--threshold": dict(type=float, default=FAIL_RATIO, help="share of bad rows that fails a rule"),
     "--full-scan": dict(action="store_true", help="also recount the dates that did not change"),
@@ -83,6 +99,11 @@ OPTIONS = {
     "--only": dict(nargs="+", choices=TABLES, default=TABLES, help="refresh just these tables"),
     "--every": dict(help="keep running at an interval such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="take no more files at a time than this"),
+    "--state-partitions": dict(type=int, help="of a new stream; by default the shuffle partitions"),
+    "--migration": dict(
+        type=_migration, default=YELLOW_TO_GREEN, help="by default yellow:2024-01,green:2024-07"
+    ),
+    "--database": dict(required=True, help="a jdbc:... address"),
     "--kind": dict(required=True, choices=["restated", "late"], help="what the delivery holds"),
     "--delivery": dict(required=True, help="a name by which a retry is recognised"),
     "statement": dict(help="the query's text"),
@@ -111,9 +132,10 @@ class Call(argparse.Namespace):
         return open_table(self.spark, self.source, RAW_TRIPS, self.jdbc_options)
 
     @property
-    def raw(self) -> DataFrame:
-        """The raw trips."""
-        return self.source_table.read()
+    def raw(self) -> TripSource:
+        """The raw trips, by their folders if they are laid out by date."""
+        table = self.source_table
+        return table if isinstance(table, TripSource) else ScannedSource(table.read())
 
     @property
     def revenue_report(self) -> corrections.DailyRevenueReport:
@@ -143,6 +165,12 @@ def stage(call: Call) -> None:
     ingestion.stage_folder(call.input, call.warehouse)
 
 
+def stage_database(call: Call) -> None:
+    """Append a folder's monthly files to each fleet's relational table. A rerun adds them again."""
+    manifest = ingestion.find_trip_files(Location(call.spark, call.input))
+    append_staging_to_database(call.spark, manifest, call.database, call.target_options)
+
+
 def load_zones(call: Call) -> None:
     """Replace the location dimension with a zone CSV file."""
     ingestion.load_zone_file(call.input, call.warehouse)
@@ -170,7 +198,7 @@ def catch_up(call: Call) -> None:
 
 def status(call: Call) -> None:
     """Print the latest loaded date, the next one, the backlog and the lag."""
-    load_status(call.raw, [call.warehouse.fact.latest_date() or date.min]).drop("cutoff").show()
+    stored_status(call.raw, call.warehouse.fact).show()
 
 
 def ledger(call: Call) -> None:
@@ -201,7 +229,7 @@ def daily_cycle(call: Call) -> None:
 
 def restate(call: Call) -> None:
     """Replace the dates that a corrected delivery holds."""
-    corrections.replace_restated_days(call.raw, call.warehouse.fact)
+    corrections.replace_restated_days(call.raw.read(), call.warehouse.fact)
 
 
 def repair(call: Call) -> None:
@@ -211,7 +239,7 @@ def repair(call: Call) -> None:
 
 def compact(call: Call) -> None:
     """Merge the small files that a stream has left in the fact table, while it is stopped."""
-    call.warehouse.fact.compact()
+    call.warehouse.fact.compact(call.target_bytes)
 
 
 def rebuild_revenue(call: Call) -> None:
@@ -223,7 +251,7 @@ def merge_revenue(call: Call) -> None:
     """Merge a delivery of restated days or late trips into the daily revenue report."""
     report = call.revenue_report
     apply = report.restate if call.kind == "restated" else report.add_late
-    apply(call.raw, call.delivery)
+    apply(call.raw.read(), call.delivery)
 
 
 def quarantine(call: Call) -> None:
@@ -233,7 +261,7 @@ def quarantine(call: Call) -> None:
 
 def publish(call: Call) -> None:
     """Refresh the dashboard tables."""
-    publishing.publish_reports(call.warehouse, call.only, call.method)
+    publishing.publish_reports(call.warehouse, call.only, call.method, call.migration)
 
 
 def copy_sample(call: Call) -> None:
@@ -245,10 +273,8 @@ def copy_sample(call: Call) -> None:
 def stream_files(call: Call) -> None:
     """Add the files that land in the input's yellow and green folders to the raw table."""
     fleets = {
-        fleet: read_landing(
-            call.spark, f"{call.input}/{fleet}", fleet_file_schema(renames), call.files_per_batch
-        )
-        for fleet, renames in FLEET_RENAMES.items()
+        fleet: watch_landing(call.spark, f"{call.input}/{fleet}", call.files_per_batch)
+        for fleet in FLEET_RENAMES
     }
     stream_fleet_files(fleets, call.warehouse, every=call.every).awaitTermination()
 
@@ -260,8 +286,8 @@ def stream_fact(call: Call) -> None:
 
 def stream_report(call: Call) -> None:
     """Keep a report current from the raw trip files that land in a folder."""
-    report = LIVE_REPORTS[call.report](call.warehouse)
-    report.start(call.arriving_trips, call.every).awaitTermination()
+    report = LIVE_REPORTS[call.report](call.warehouse, call.migration)
+    report.start(call.arriving_trips, call.every, call.state_partitions).awaitTermination()
 
 
 def list_queries(call: Call) -> None:
@@ -272,7 +298,11 @@ def list_queries(call: Call) -> None:
 
 def query(call: Call) -> None:
     """Run a report, audit or model straight on a dataset folder."""
-    call.deliver(QUERIES[call.query](call.spark, call.input))
+    function = QUERIES[call.query]
+    options = {} if call.migration == YELLOW_TO_GREEN else {"cohorts": call.migration}
+    if options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{call.query} takes no --migration")
+    call.deliver(function(call.spark, call.input, **options))
 
 
 def sql(call: Call) -> None:
@@ -288,6 +318,7 @@ _STREAMING = (*_FROM_FILES, "--every", "--files-per-batch")
 COMMANDS: dict[Callable[[Call], None], Sequence[str]] = {
     build: (*_FROM_FILES, "--run-at"),
     stage: _FROM_FILES,
+    stage_database: ("--input", "--database", "--target-options"),
     load_zones: _FROM_FILES,
     backfill: _FROM_SOURCE,
     load_next_day: _FROM_SOURCE,
@@ -300,17 +331,17 @@ COMMANDS: dict[Callable[[Call], None], Sequence[str]] = {
     daily_cycle: (*_FROM_SOURCE, "--run-at"),
     restate: _FROM_SOURCE,
     repair: (*_FROM_SOURCE, "--by-content"),
-    compact: ("--warehouse",),
+    compact: ("--warehouse", "--target-bytes"),
     rebuild_revenue: ("--warehouse",),
     merge_revenue: (*_FROM_SOURCE, "--kind", "--delivery"),
     quarantine: ("--warehouse",),
-    publish: ("--warehouse", "--only", "--method"),
+    publish: ("--warehouse", "--only", "--method", "--migration"),
     copy_sample: ("--source", "--jdbc-options", "--target", "--target-options", "--rows"),
     stream_files: _STREAMING,
     stream_fact: _STREAMING,
-    stream_report: ("report", *_STREAMING),
+    stream_report: ("report", *_STREAMING, "--state-partitions", "--migration"),
     list_queries: (),
-    query: ("query", "--input", "--output"),
+    query: ("query", "--input", "--output", "--migration"),
     sql: ("statement", "--warehouse", "--output"),
 }
 

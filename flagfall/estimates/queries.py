@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.estimates import medians, patterns, prices
+from flagfall.reports.migration import YELLOW_TO_GREEN, Migration
 from flagfall.sources.dataset import read_fact, read_zones
 from flagfall.sources.warehouse import Warehouse
 
@@ -36,9 +37,11 @@ def approx_signature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.approx_signature_counts(read_fact(spark, data_dir))
 
 
-def approx_fleet_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fleet_migration(
+    spark: SparkSession, data_dir: str, cohorts: Migration = YELLOW_TO_GREEN
+) -> DataFrame:
     """Approximate counts of migration from yellow to green cabs."""
-    return patterns.approx_fleet_migration(read_fact(spark, data_dir))
+    return patterns.approx_fleet_migration(read_fact(spark, data_dir), cohorts)
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:

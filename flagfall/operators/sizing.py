@@ -22,11 +22,15 @@ class Snapshot:
     size_in_bytes: int
     figures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a copy of the rows."""
+        return self.size_in_bytes <= BROADCAST_BYTES
+
     @property
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast only if they were measured to be small."""
-        small = self.size_in_bytes <= BROADCAST_BYTES
-        return F.broadcast(self.rows) if small else self.rows.hint("merge")
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql.types import StructField, StructType
 from flagfall.functions.expressions import aggregate, derive
 from flagfall.operators.aggregates import daily_checksums, daily_counts
 from flagfall.operators.cleaning import build_fact, clean_trips
-from flagfall.operators.filters import filter_days
-from flagfall.operators.pruning import skip_other_files
 from flagfall.reports.revenue import COMBINED_TOTALS, DAILY_KEYS, TOTALS, daily_totals, round_totals
 from flagfall.schemas import DOUBLE, REVENUE_DAILY
 from flagfall.sources.folders import DatedTable
 from flagfall.sources.sinks import replace_day
+from flagfall.sources.trip_source import Raw, as_source
 from flagfall.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +24,7 @@ def replace_restated_days(delivery: DataFrame, target: DatedTable) -> None:
     replace_day(clean_trips(delivery), target)
 
 
-def repair_late_days(raw: DataFrame, target: DatedTable, by_content: bool = False) -> list[date]:
+def repair_late_days(raw: Raw, target: DatedTable, by_content: bool = False) -> list[date]:
     """Reload, and list, the source's dates whose row count differs from the stored one.
 
     The daily load never returns to a date, so this is how late trips reach the table. As in any
@@ -33,11 +32,11 @@ def repair_late_days(raw: DataFrame, target: DatedTable, by_content: bool = Fals
     trips that were corrected in place, at the price of reading all columns of both sides.
     """
     describe = daily_checksums if by_content else daily_counts
-    stored = describe(target.read())
-    differing = describe(clean_trips(raw)).join(stored, stored.columns, "left_anti")
+    source, stored = as_source(raw), describe(target.read())
+    differing = describe(clean_trips(source.read())).join(stored, stored.columns, "left_anti")
     days = sorted(row.pickup_date for row in differing.collect())
     if days:
-        replace_day(build_fact(skip_other_files(filter_days(raw, days))), target)
+        replace_day(build_fact(source.read_dates(days)), target)
     log.info("Reloaded %d day(s)", len(days))
     return days
 

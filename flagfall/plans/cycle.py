@@ -2,24 +2,24 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-
 from flagfall.functions.calendar import in_utc
 from flagfall.functions.expressions import aggregate, literal
 from flagfall.plans.loading import load_day, next_day
 from flagfall.plans.monitoring import run_quality_checks, run_window_metrics
+from flagfall.sources.trip_source import Raw, as_source
 from flagfall.sources.warehouse import Warehouse
 
 
-def run_daily_cycle(
-    raw: DataFrame, warehouse: Warehouse, run_at: datetime | None = None
-) -> date | None:
+def run_daily_cycle(raw: Raw, warehouse: Warehouse, run_at: datetime | None = None) -> date | None:
     """Run one cycle and return its date, or ``None`` if the source has no further one.
 
     All progress is read from the warehouse. If the previous cycle stopped after its load, this
     call finishes that cycle instead, so every date is checked and summarised exactly once.
+
+    Of a raw table, only the date's files are opened. Any other source is scanned twice: its pickup
+    times for the dates that all three steps need, and then the date's rows.
     """
-    cursor = warehouse.fact.latest_date()
+    raw, cursor = as_source(raw), warehouse.fact.latest_date()
     day = cursor if cursor and _unfinished(warehouse, cursor) else next_day(raw, cursor)
     if day is None:
         return None

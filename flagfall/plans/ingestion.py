@@ -69,10 +69,9 @@ def build_warehouse(
     load_zone_file(f"{input_folder}/{ZONE_FILE_NAME}", warehouse)
     stage_folder(input_folder, warehouse, renames)
 
-    raw = warehouse.raw.read()
-    repair_late_days(raw, warehouse.fact)
-    run_quality_checks(raw, warehouse, checked_at=run_at)
-    run_window_metrics(raw, warehouse, computed_at=run_at.date())
+    repair_late_days(warehouse.raw, warehouse.fact)
+    run_quality_checks(warehouse.raw, warehouse, checked_at=run_at)
+    run_window_metrics(warehouse.raw, warehouse, computed_at=run_at.date())
 
     report = warehouse.report(MONTHLY_REPORT)
     report.overwrite(_monthly_report(warehouse.fact.read(), warehouse.zones.read()))

@@ -1,6 +1,7 @@
 """Summaries of what the jobs have stored, for reconciling each step with the one before."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -8,13 +9,12 @@ from flagfall.functions.expressions import aggregate, derive, literal
 from flagfall.functions.money import money_total, or_zero
 from flagfall.operators.aggregates import daily_counts
 from flagfall.operators.fleets import FLEET_RENAMES, Renames
-from flagfall.operators.frames import union_by_name
-from flagfall.operators.frames import empty_frame
+from flagfall.operators.frames import empty_frame, union_by_name
 from flagfall.operators.sizing import checkpointed
 from flagfall.plans.ingestion import staging_table_of
 from flagfall.plans.loading import LoadRun
 from flagfall.quality.checks import LAG_CHECK
-from flagfall.schemas import DATE, DOUBLE, INT, LOCAL_TIME, TEXT, layout
+from flagfall.schemas import DATE, DOUBLE, INT, LOCAL_TIME, LONG, TEXT, layout
 from flagfall.sources.folders import DatedTable
 from flagfall.sources.warehouse import Warehouse
 
@@ -102,6 +102,15 @@ class ChangeLedger:
         )
 
 
+def compaction_ledger(table: DatedTable, before: Mapping[date, tuple[int, int]]) -> DataFrame:
+    """Each date's trips and revenue, with its earlier ``file_usage`` and its files as of now."""
+    after = table.file_usage()
+    files = [(day, *usage, after[day][0]) for day, usage in before.items()]
+    schema = layout(pickup_date=DATE, files_before=LONG, bytes_before=LONG, files_after=LONG)
+    days = day_ledger(table.read()).drop("missing_pickup_zones")
+    return days.join(table.spark.createDataFrame(files, schema), "pickup_date")
+
+
 def cycle_ledger(warehouse: Warehouse) -> DataFrame:
     """Each finished daily cycle with the table size, lag, revenue and broken rules it logged."""
     is_lag = f"check_name = {literal(LAG_CHECK)}"

@@ -8,15 +8,11 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from flagfall.operators.aggregates import date_extent, pickup_dates
 from flagfall.operators.cleaning import FIRST_DAY, build_fact, clean_trips
-from flagfall.operators.filters import filter_dates
-from flagfall.operators.pruning import skip_other_files
-from flagfall.reports.progress import pending_trips
+from flagfall.reports.progress import pending_dates
 from flagfall.sources.folders import DatedTable
 from flagfall.sources.sinks import replace_day
+from flagfall.sources.trip_source import Raw, as_source
 
 log = logging.getLogger(__name__)
 
@@ -28,22 +24,22 @@ class LoadRun(NamedTuple):
     days: list[date]
 
 
-def backfill_fact_trips(raw: DataFrame, target: DatedTable, floor: date = FIRST_DAY) -> None:
+def backfill_fact_trips(raw: Raw, target: DatedTable, floor: date = FIRST_DAY) -> None:
     """Clean the whole source into the fact table, replacing every date that the source has."""
-    replace_day(clean_trips(raw, floor), target)
+    replace_day(clean_trips(as_source(raw).read(), floor), target)
 
 
-def load_day(raw: DataFrame, target: DatedTable, day: date) -> None:
+def load_day(raw: Raw, target: DatedTable, day: date) -> None:
     """Replace one date with the source's rows. If the source has none, the stored rows stay."""
-    replace_day(build_fact(skip_other_files(filter_dates(raw, day, day))), target)
+    replace_day(build_fact(as_source(raw).read_dates([day])), target)
 
 
-def next_day(raw: DataFrame, cursor: date | None, floor: date = FIRST_DAY) -> date | None:
+def next_day(raw: Raw, cursor: date | None, floor: date = FIRST_DAY) -> date | None:
     """The earliest date after the cursor on which the source has trips."""
-    return date_extent(pending_trips(raw, cursor, floor)).first().first_date
+    return min(pending_dates(raw, cursor, floor), default=None)
 
 
-def load_next_day(raw: DataFrame, target: DatedTable, floor: date = FIRST_DAY) -> LoadRun:
+def load_next_day(raw: Raw, target: DatedTable, floor: date = FIRST_DAY) -> LoadRun:
     """The daily load: store the next date on which the source has trips, if there is one."""
     cursor = target.latest_date()
     day = next_day(raw, cursor, floor)
@@ -53,7 +49,7 @@ def load_next_day(raw: DataFrame, target: DatedTable, floor: date = FIRST_DAY) -
 
 
 def load_pending(
-    raw: DataFrame, target: DatedTable, max_days: int | None = None, floor: date = FIRST_DAY
+    raw: Raw, target: DatedTable, max_days: int | None = None, floor: date = FIRST_DAY
 ) -> LoadRun:
     """Catch up: store the earliest ``max_days`` pending dates, or all, in a single write.
 
@@ -62,16 +58,10 @@ def load_pending(
     """
     if max_days is not None and max_days < 0:
         raise ValueError("max_days must not be negative")
-    cursor = target.latest_date()
-    pending = pending_trips(raw, cursor, floor)
-    if max_days is not None:
-        days = pickup_dates(pending)[:max_days]
-        if not days:
-            return _logged(LoadRun(cursor, []))
-        pending = filter_dates(pending, end=days[-1])
-    if cursor or max_days:
-        pending = skip_other_files(pending)
-    return _logged(LoadRun(cursor, target.add_dates(build_fact(pending))))
+    source, cursor = as_source(raw), target.latest_date()
+    days = pending_dates(source, cursor, floor)[:max_days]
+    added = target.add_dates(build_fact(source.read_dates(days))) if days else []
+    return _logged(LoadRun(cursor, added))
 
 
 def _logged(run: LoadRun) -> LoadRun:

@@ -15,6 +15,7 @@ from flagfall.quality.rules import RULES, Rules, count_failures, with_broken_rul
 from flagfall.quality.tally import tally_failures
 from flagfall.reports.windows import WINDOW_DAYS, window_metrics
 from flagfall.sources.sinks import append_metrics_summary, append_quality_log
+from flagfall.sources.trip_source import Raw
 from flagfall.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ class QualityRun(NamedTuple):
 
 
 def run_quality_checks(
-    raw: DataFrame,
+    raw: Raw,
     warehouse: Warehouse,
     rules: Rules = RULES,
     threshold: float = FAIL_RATIO,
@@ -57,7 +58,7 @@ def run_quality_checks(
 
 
 def run_window_metrics(
-    raw: DataFrame,
+    raw: Raw,
     warehouse: Warehouse,
     n_days: int = WINDOW_DAYS,
     anchor: date | None = None,

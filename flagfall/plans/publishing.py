@@ -4,13 +4,17 @@ from collections.abc import Collection, Sequence
 
 from flagfall.operators.quantiles import Method
 from flagfall.operators.sizing import Snapshot, snapshot
-from flagfall.reports.dashboard import FAMILIES, TABLES
+from flagfall.reports.dashboard import TABLES, families
+from flagfall.reports.migration import YELLOW_TO_GREEN, Migration
 from flagfall.session import side_by_side
 from flagfall.sources.warehouse import Warehouse
 
 
 def publish_reports(
-    warehouse: Warehouse, names: Collection[str] = TABLES, method: Method = "exact"
+    warehouse: Warehouse,
+    names: Collection[str] = TABLES,
+    method: Method = "exact",
+    migration: Migration = YELLOW_TO_GREEN,
 ) -> dict[str, int]:
     """Replace the dashboard tables, and return the number of rows in each.
 
@@ -20,12 +24,13 @@ def publish_reports(
     if unknown := set(names) - set(TABLES):
         raise ValueError(f"No such dashboard tables: {sorted(unknown)}")
     spark, fact, zones = warehouse.spark, warehouse.fact.read(), warehouse.zones.read()
+    makers = families(migration)
 
     def compute(family: Sequence[str]) -> dict[str, Snapshot]:
-        tables = zip(family, FAMILIES[family](fact, zones, method), strict=True)
+        tables = zip(family, makers[family](fact, zones, method), strict=True)
         return {name: snapshot(table, rows="count(*)") for name, table in tables if name in names}
 
-    needed = [family for family in FAMILIES if not set(family).isdisjoint(names)]
+    needed = [family for family in makers if not set(family).isdisjoint(names)]
     computed = side_by_side(spark, compute, needed)
     reports = {name: report for family in computed for name, report in family.items()}
     side_by_side(spark, lambda name: warehouse.report(name).overwrite(reports[name].rows), reports)

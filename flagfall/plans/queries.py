@@ -14,9 +14,9 @@ from flagfall.operators import fleets
 from flagfall.operators.aggregates import group_totals, pickup_dates
 from flagfall.operators.cleaning import loadable
 from flagfall.plans import corrections, loading, monitoring, publishing
-from flagfall.plans.ledgers import ChangeLedger, day_ledger
+from flagfall.plans.ledgers import ChangeLedger, compaction_ledger, day_ledger
 from flagfall.sources.dataset import read_fact, read_fleets, read_raw, read_zones
-from flagfall.sources.sinks import load_zone_dimension
+from flagfall.sources.sinks import append_fact, load_zone_dimension
 from flagfall.sources.warehouse import Warehouse
 
 
@@ -63,6 +63,15 @@ def repair_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flagged(ledger.compare(), "reloaded", reloaded).drop("missing_pickup_zones")
 
 
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored date's files before and after a compaction that follows the late trips."""
+    fact = _loaded_warehouse(spark, data_dir).fact
+    append_fact(read_fact(spark, data_dir, "trips_late"), fact)
+    before = fact.file_usage()
+    fact.compact()
+    return compaction_ledger(fact, before)
+
+
 def refresh_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily revenue report after the restated days and then the late trips."""
     report = corrections.DailyRevenueReport(Warehouse.scratch(spark), read_zones(spark, data_dir))

@@ -9,6 +9,7 @@ from flagfall.functions.expressions import aggregate, literal
 from flagfall.functions.grades import FAIL_RATIO, LAG_OK_DAYS, LAG_WARNING_DAYS, lag_status
 from flagfall.quality.rules import RULES, Rules, count_failures, with_grades
 from flagfall.reports.progress import latest_dates
+from flagfall.sources.trip_source import Raw
 
 LAG_CHECK = "source_target_lag_days"
 
@@ -36,7 +37,7 @@ def check_rule(
 
 
 def source_target_lag(
-    raw: DataFrame,
+    raw: Raw,
     fact: DataFrame,
     ok: int = LAG_OK_DAYS,
     warn: int = LAG_WARNING_DAYS,

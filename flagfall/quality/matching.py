@@ -1,19 +1,22 @@
 """Matching trips that have no key: repeats, refunds and restatements.
 
 Equal rows are counted rather than joined, and two counts pair off as the smaller of them. So a
-million copies of one row cost no more than one.
+million copies of one row cost no more than one. Hashes pick out the few rows that can have a match,
+and only those are shuffled in full. The values themselves decide, so a collision changes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from flagfall.functions.expressions import aggregate, derive
 from flagfall.functions.money import money_total, or_zero
 from flagfall.operators.aggregates import pickup_dates
 from flagfall.operators.cleaning import loadable
-from flagfall.operators.filters import filter_days
 from flagfall.operators.joins import ROUTE
-from flagfall.operators.pruning import skip_other_files
+from flagfall.operators.sizing import Snapshot, snapshot
 from flagfall.schemas import RAW_TRIPS
+from flagfall.sources.trip_source import Raw, as_source
 
 # What a refund has in common with the charge that it cancels, besides the size of the total.
 REFUND_KEYS = ("taxi_type", "vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
@@ -23,22 +26,31 @@ _DAY = "date(pickup_datetime) AS pickup_date"
 
 def repeated_trips(raw: DataFrame) -> DataFrame:
     """Fully identical rows per day and fleet. Many suggest that a file was staged twice."""
+    hashed = _hashed(loadable(raw), RAW_TRIPS.names)
+    alike = aggregate(hashed, [_DAY, "taxi_type", "row_hash"], trips="count(*)")
+    # The rows that have their hash to themselves shrink to one count per day and fleet.
+    shared = "if(trips > 1, row_hash, NULL) AS row_hash"
+    counts = snapshot(aggregate(alike, ["pickup_date", "taxi_type", shared], trips="sum(trips)"))
+    repeats = aggregate(_candidates(hashed, counts), RAW_TRIPS.names, surplus="count(*) - 1")
+    repeats = repeats.selectExpr(_DAY, "taxi_type", "surplus", "total_amount")
     return aggregate(
-        aggregate(loadable(raw), RAW_TRIPS.names, copies="count(*)"),
-        [_DAY, "taxi_type"],
-        row_count="sum(copies)",
-        distinct_rows="count(*)",
-        surplus_rows="sum(copies - 1)",
-        max_copies="max(copies)",
-        surplus_revenue=money_total(f"(copies - 1) * {or_zero('total_amount')}"),
+        counts.rows.unionByName(repeats, allowMissingColumns=True),
+        ["pickup_date", "taxi_type"],
+        row_count="sum(trips)",
+        distinct_rows="sum(trips) - coalesce(sum(surplus), 0)",
+        surplus_rows="coalesce(sum(surplus), 0)",
+        max_copies="coalesce(max(surplus), 0) + 1",
+        surplus_revenue=money_total(f"surplus * {or_zero('total_amount')}"),
     )
 
 
 def match_refunds(raw: DataFrame) -> DataFrame:
     """Per day and fleet, the refunds that cancel a charge one to one, and those that do not."""
     billed = loadable(raw).where(f"{or_zero('total_amount')} != 0")
+    hashed = _hashed(billed, [*REFUND_KEYS, "abs(total_amount)"])
+    refunded = snapshot(hashed.where("total_amount < 0").select("row_hash").distinct())
     bills = aggregate(
-        billed,
+        _candidates(hashed, refunded),
         [*REFUND_KEYS, "abs(total_amount) AS amount"],
         negative="count_if(total_amount < 0)",
         positive="count_if(total_amount > 0)",
@@ -54,13 +66,13 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     )
 
 
-def restatement_diff(raw: DataFrame, delivery: DataFrame) -> DataFrame:
+def restatement_diff(raw: Raw, delivery: DataFrame) -> DataFrame:
     """What a corrected delivery would change on each of its dates.
 
     A corrected trip shows as one removed and one added row. Other dates are not compared.
     """
     new = loadable(delivery)
-    old = skip_other_files(filter_days(raw, pickup_dates(new)))
+    old = as_source(raw).read_dates(pickup_dates(new))
     both = derive(old, is_new="false").unionByName(derive(new, is_new="true"))
     rows = aggregate(both, RAW_TRIPS.names, old="count_if(NOT is_new)", new="count_if(is_new)")
     return aggregate(
@@ -73,3 +85,14 @@ def restatement_diff(raw: DataFrame, delivery: DataFrame) -> DataFrame:
         added_rows="sum(greatest(new - old, 0))",
         revenue_change=money_total(f"(new - old) * {or_zero('total_amount')}"),
     )
+
+
+def _hashed(trips: DataFrame, values: Sequence[str]) -> DataFrame:
+    return derive(trips, row_hash=f"xxhash64({', '.join(values)})")
+
+
+def _candidates(hashed: DataFrame, wanted: Snapshot) -> DataFrame:
+    """At least the rows with a wanted hash: all, if picking them out would itself shuffle all."""
+    if not wanted.is_small:
+        return hashed
+    return hashed.join(wanted.join_side.select("row_hash"), "row_hash", "left_semi")

@@ -21,6 +21,7 @@ from flagfall.reports.earnings import (
     WEEKDAY_AND_HOUR,
     ZONE,
 )
+from flagfall.reports.migration import YELLOW_TO_GREEN, Migration
 
 # Takes the fact table, the zones and the method for medians.
 Family = Callable[[DataFrame, DataFrame, Method], list[DataFrame]]
@@ -35,47 +36,51 @@ def _revenue(fact: DataFrame, zones: DataFrame, method: Method) -> list[DataFram
     ]
 
 
-def _hourly_rates_by_time(fact: DataFrame, zones: DataFrame, method: Method) -> list[DataFrame]:
-    cells, hours, fleets, day_types = earnings.hourly_rates(
-        fact, method, WEEKDAY_AND_HOUR, HOUR, FLEET, FLEET_AND_DAY_TYPE
+def _hourly_rates(fact: DataFrame, zones: DataFrame, method: Method) -> list[DataFrame]:
+    groupings = (HOUR_AND_ZONE, ZONE, WEEKDAY_AND_HOUR, HOUR, FLEET, FLEET_AND_DAY_TYPE)
+    zone_hours, whole_days, cells, hours, fleets, day_types = earnings.hourly_rates(
+        lookup_zone(fact, zones, ["zone"]), method, *groupings
     )
-    heatmap = sort_report(earnings.as_heatmap(cells), WEEKDAY_AND_HOUR)
-    return [heatmap, sort_report(hours, HOUR), fleets, day_types]
-
-
-def _hourly_rates_by_zone(fact: DataFrame, zones: DataFrame, method: Method) -> list[DataFrame]:
-    trips = lookup_zone(fact, zones, ["zone"])
-    by_hour, all_day = earnings.hourly_rates(trips, method, HOUR_AND_ZONE, ZONE)
     return [
-        top_k(by_hour, PER_HOUR_MEDIAN, earnings.TOP_ZONE_HOURS, HOUR_AND_ZONE),
-        top_k(min_support(all_day), PER_HOUR_MEDIAN, earnings.TOP_ZONES_PER_HOUR, ZONE),
+        top_k(zone_hours, PER_HOUR_MEDIAN, earnings.TOP_ZONE_HOURS, HOUR_AND_ZONE),
+        top_k(min_support(whole_days), PER_HOUR_MEDIAN, earnings.TOP_ZONES_PER_HOUR, ZONE),
+        sort_report(earnings.as_heatmap(cells), WEEKDAY_AND_HOUR),
+        sort_report(hours, HOUR),
+        fleets,
+        day_types,
     ]
 
 
 def _mile_rates(fact: DataFrame, zones: DataFrame, method: Method) -> list[DataFrame]:
     trips = lookup_zone(fact, zones, ["zone"])
-    by_zone, fleets = earnings.mile_rates(trips, method, FLEET_AND_ZONE, FLEET)
-    return [top_k(by_zone, PER_MILE_MEDIAN, earnings.TOP_ZONES_PER_MILE, FLEET_AND_ZONE), fleets]
+    by_zone, fleets, hours = earnings.mile_rates(trips, method, FLEET_AND_ZONE, FLEET, HOUR)
+    prices = hours.selectExpr(
+        *HOUR, "trips_count AS pickup_count", f"{PER_MILE_MEDIAN} AS median_price_per_mile"
+    )
+    best = top_k(by_zone, PER_MILE_MEDIAN, earnings.TOP_ZONES_PER_MILE, FLEET_AND_ZONE)
+    return [best, fleets, sort_report(prices, HOUR)]
+
 
+def families(moved: Migration = YELLOW_TO_GREEN) -> dict[tuple[str, ...], Family]:
+    """The names of each family's tables, in the order in which it returns them; slow ones first."""
+    return {
+        (
+            "top_zone_hours",
+            "top_zones_per_hour",
+            "earnings_heatmap",
+            "earnings_by_hour",
+            "fleet_revenue_per_hour",
+            "weekday_vs_weekend",
+        ): _hourly_rates,
+        ("top_zones_per_mile", "fleet_revenue_per_mile", "price_demand_by_hour"): _mile_rates,
+        ("price_demand_by_borough",): lambda f, z, m: [pricing.price_demand_by_borough(f, z, m)],
+        ("speed_by_borough",): lambda f, z, m: [speed.speed_by_borough(f, z, m)],
+        ("duration_percentiles",): lambda f, z, m: [speed.duration_percentiles(f, z, method=m)],
+        ("tip_ratio_by_payment",): lambda f, z, m: [earnings.tip_ratio_by_payment(f, method=m)],
+        ("revenue_daily", "revenue_weekly", "revenue_monthly"): _revenue,
+        ("borough_demand",): lambda f, z, m: [speed.borough_demand(f, z)],
+        ("fleet_migration",): lambda f, z, m: [migration.fleet_migration(f, moved)],
+    }
 
-# The names of each family's tables, in the order in which it returns them. Slow ones come first.
-FAMILIES: dict[tuple[str, ...], Family] = {
-    ("top_zone_hours", "top_zones_per_hour"): _hourly_rates_by_zone,
-    (
-        "earnings_heatmap",
-        "earnings_by_hour",
-        "fleet_revenue_per_hour",
-        "weekday_vs_weekend",
-    ): _hourly_rates_by_time,
-    ("top_zones_per_mile", "fleet_revenue_per_mile"): _mile_rates,
-    ("price_demand_by_borough",): lambda f, z, m: [pricing.price_demand_by_borough(f, z, m)],
-    ("speed_by_borough",): lambda f, z, m: [speed.speed_by_borough(f, z, m)],
-    ("duration_percentiles",): lambda f, z, m: [speed.duration_percentiles(f, z, method=m)],
-    ("price_demand_by_hour",): lambda f, z, m: [pricing.price_demand_by_hour(f, m)],
-    ("tip_ratio_by_payment",): lambda f, z, m: [earnings.tip_ratio_by_payment(f, method=m)],
-    ("revenue_daily", "revenue_weekly", "revenue_monthly"): _revenue,
-    ("borough_demand",): lambda f, z, m: [speed.borough_demand(f, z)],
-    ("fleet_migration",): lambda f, z, m: [migration.fleet_migration(f)],
-}
 
-TABLES = tuple(name for names in FAMILIES for name in names)
+TABLES = tuple(name for names in families() for name in names)

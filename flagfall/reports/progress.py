@@ -1,7 +1,7 @@
 """Where the incremental load stands. The fact table's latest date is its only state."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,8 @@ from flagfall.functions.expressions import aggregate, derive, literal, named
 from flagfall.functions.grades import lag_status
 from flagfall.operators.aggregates import daily_counts, date_extent
 from flagfall.operators.cleaning import FIRST_DAY, loadable
-from flagfall.operators.filters import filter_dates
+from flagfall.sources.folders import DatedTable
+from flagfall.sources.trip_source import Raw, as_source
 
 
 def high_water_mark(fact: DataFrame) -> DataFrame:
@@ -17,32 +18,30 @@ def high_water_mark(fact: DataFrame) -> DataFrame:
     return date_extent(fact).selectExpr("last_date AS high_water_mark")
 
 
-def latest_dates(raw: DataFrame, fact: DataFrame) -> DataFrame:
+def latest_dates(raw: Raw, fact: DataFrame) -> DataFrame:
     """The ``source_date`` and ``loaded_date`` that each side ends on; no row if one is empty.
 
     The source is asked only for rows from the loaded date on, unless it turns out to have none.
     """
-    loaded = _last_date(fact)
-    source = loaded and (_last_date(filter_dates(raw, start=loaded)) or _last_date(raw))
-    ends = {"source_date": source, "loaded_date": loaded}
+    source, loaded = as_source(raw), _last_date(fact)
+    latest = loaded and max(source.dates(loaded) or source.dates(), default=None)
+    ends = {"source_date": latest, "loaded_date": loaded}
     columns = named({name: f"date({literal(day)})" for name, day in ends.items()})
-    return raw.sparkSession.sql(f"SELECT {', '.join(columns)}").dropna()
+    return fact.sparkSession.sql(f"SELECT {', '.join(columns)}").dropna()
 
 
-def pending_trips(raw: DataFrame, cursor: date | None, floor: date = FIRST_DAY) -> DataFrame:
-    """The raw trips that are still to be loaded when ``cursor`` is the latest loaded date."""
-    if cursor == date.max:
-        return raw.limit(0)
-    return loadable(raw, max(floor, cursor + timedelta(days=1)) if cursor else floor)
+def pending_dates(raw: Raw, cursor: date | None, floor: date = FIRST_DAY) -> list[date]:
+    """The source's dates that are still to be loaded when ``cursor`` is the latest loaded one."""
+    return [day for day in as_source(raw).dates(max(floor, cursor or floor)) if day != cursor]
 
 
-def next_day_to_load(raw: DataFrame, fact: DataFrame, floor: date = FIRST_DAY) -> DataFrame:
+def next_day_to_load(raw: Raw, fact: DataFrame, floor: date = FIRST_DAY) -> DataFrame:
     """The earliest source date after the high-water mark, as ``next_day``; no row if none.
 
     The mark is fetched first, so that a database can skip everything before it.
     """
-    pending = pending_trips(raw, _last_date(fact), floor)
-    return date_extent(pending).selectExpr("first_date AS next_day").dropna()
+    day = min(pending_dates(raw, _last_date(fact), floor), default=None)
+    return fact.sparkSession.sql(f"SELECT date({literal(day)}) AS next_day").dropna()
 
 
 def load_status(raw: DataFrame, cutoffs: Sequence[date], floor: date = FIRST_DAY) -> DataFrame:
@@ -70,5 +69,24 @@ def load_status(raw: DataFrame, cutoffs: Sequence[date], floor: date = FIRST_DAY
     return derive(statuses.selectExpr("inline(statuses)"), lag_status=lag_status("lag_days"))
 
 
+def stored_status(raw: Raw, fact: DatedTable, floor: date = FIRST_DAY) -> DataFrame:
+    """The :func:`load_status` of a stored table, whose dates the source may no longer have."""
+    source, stored = as_source(raw), fact.dates()
+    mark = max(stored, default=None)
+    pending = pending_dates(source, mark, floor)
+    latest = mark and max(source.dates(mark) or source.dates(), default=None)
+    status = aggregate(
+        source.read_dates(pending),
+        [],
+        first_loaded=f"date({literal(min(stored, default=None))})",
+        high_water_mark=f"date({literal(mark)})",
+        next_day=f"date({literal(min(pending, default=None))})",
+        pending_days=f"{len(pending)}L",
+        pending_rows="count(*)",
+        lag_days=f"int({literal(latest and (latest - mark).days)})",
+    )
+    return derive(status, lag_status=lag_status("lag_days"))
+
+
 def _last_date(trips: DataFrame) -> date | None:
     return date_extent(trips).first().last_date

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.filters import filter_dates
 from flagfall.reports import earnings, migration, pricing, progress, revenue, speed, trips, windows
+from flagfall.reports.migration import YELLOW_TO_GREEN, Migration
 from flagfall.sources.dataset import read_fact, read_raw, read_zones
 
 # States of the load worth looking at: empty, stalled, nearly current and complete.
@@ -127,14 +128,18 @@ def trip_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.trip_signatures(read_fact(spark, data_dir))
 
 
-def fleet_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_migration(
+    spark: SparkSession, data_dir: str, cohorts: Migration = YELLOW_TO_GREEN
+) -> DataFrame:
     """How many of January's yellow travel patterns reappear in July, and in which fleet."""
-    return migration.fleet_migration(read_fact(spark, data_dir))
+    return migration.fleet_migration(read_fact(spark, data_dir), cohorts)
 
 
-def migrated_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrated_signatures(
+    spark: SparkSession, data_dir: str, cohorts: Migration = YELLOW_TO_GREEN
+) -> DataFrame:
     """The travel patterns that moved from yellow to green cabs."""
-    return migration.migrated_signatures(read_fact(spark, data_dir))
+    return migration.migrated_signatures(read_fact(spark, data_dir), cohorts)
 
 
 def fleet_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:

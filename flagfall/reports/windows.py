@@ -12,6 +12,7 @@ from flagfall.operators.frames import empty_frame
 from flagfall.operators.sizing import snapshot
 from flagfall.reports.progress import latest_dates
 from flagfall.schemas import METRICS_SUMMARY
+from flagfall.sources.trip_source import Raw
 
 WINDOW_DAYS = 7
 
@@ -19,7 +20,7 @@ WINDOW_KEYS = ("window_start", "window_end", "taxi_type")
 
 
 def metrics_window(
-    raw: DataFrame, fact: DataFrame, n_days: int = WINDOW_DAYS, anchor: date | None = None
+    raw: Raw, fact: DataFrame, n_days: int = WINDOW_DAYS, anchor: date | None = None
 ) -> DataFrame:
     """The window that runs forward from the latest loaded date, or from ``anchor``.
 
@@ -32,7 +33,7 @@ def metrics_window(
 
 
 def window_metrics(
-    raw: DataFrame,
+    raw: Raw,
     fact: DataFrame,
     n_days: int = WINDOW_DAYS,
     anchor: date | None = None,

@@ -5,26 +5,28 @@ executors. Writes that must also survive a stop of the whole application go to a
 first and are then renamed into place, which needs a file system whose renames are atomic.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import cached_property
 from itertools import islice
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from flagfall.functions.expressions import derive, literal
 from flagfall.operators.frames import empty_frame
 from flagfall.operators.joins import join_on_keys
 from flagfall.operators.sizing import snapshot
 from flagfall.sources.locations import Location, work_folder
+from flagfall.sources.required_columns import marking_absent_columns, refuse_absent_columns
 
 RENAME_THREADS = 32
 
-# A date is worth compacting when it has more files than this and they are this small on average.
-MAX_FILES_PER_DATE = 8
-SMALL_FILE_BYTES = 8 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 class FolderTable:
@@ -48,33 +50,45 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """The rows of the files that are there now."""
+        self._check_not_being_replaced()
         if self.schema and self.required:
-            self._check_columns()
+            self._check_first_file()
         elif self.schema and not self.folder.exists():
             return empty_frame(self.spark, self.schema)
-        return self._reader().parquet(self.folder.path)
+        return self._scan([self.folder.path])
 
     def read_at_least(self, rows: int) -> DataFrame:
         """The rows of ever more files, until there are enough."""
         whole, files, taken = self.read(), self.folder.files(), []
         while more := [file.path for file in islice(files, 7 * len(taken) or 1)]:
             taken += more
-            part = self._read_parts(self._reader(), taken)
+            part = self._scan(taken)
             if part.count() >= rows:
                 return part
         return whole
 
     def append(self, df: DataFrame, batch_size: int | None = None) -> None:
         """Add rows."""
+        self._publish_due()
         self._writer(df).mode("append").parquet(self.folder.path)
 
     def overwrite(self, df: DataFrame, batch_size: int | None = None) -> None:
-        """Replace all rows. A folder with anything but a table's own files is left alone."""
+        """Replace all rows and receipts. A folder with anything but a table's files is left alone.
+
+        The old rows stay until the new ones are completely written beside the table. If the job
+        stops while they change places, reading is an error until the next write has finished that.
+        """
+        self._publish_due()
         for entry in self.folder.children():
             if not self._is_own(entry.name):
                 raise FileExistsError(f"Not replacing {self.folder.path}, which holds {entry.name}")
-        writer = self._writer(df).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.folder.path)
+        with work_folder(self._beside) as staged:
+            self._writer(df).parquet((staged / "rows").path)
+            if self.folder.exists():
+                (self._beside / "due" / staged.name).touch()
+                self._publish_due()
+            else:
+                (staged / "rows").move_to(self.folder)
 
     def append_once(self, df: DataFrame, receipt: str) -> bool:
         """Add rows unless the receipt was seen before. Tells whether they were new."""
@@ -84,8 +98,17 @@ class FolderTable:
         """Whether the change with this receipt is completely stored."""
         return (self.folder / "_receipts" / _file_name(receipt)).exists()
 
-    def _check_columns(self) -> None:
-        """Spark would read a column that the files lack as null, and cleaning would make it 0."""
+    @cached_property
+    def _beside(self) -> Location:
+        """Where a replacement is prepared, since Spark's overwrite clears the whole folder."""
+        return self.folder.parent / "_replacements" / self.folder.name
+
+    def _check_not_being_replaced(self) -> None:
+        if (self._beside / "due").children():
+            raise RuntimeError(f"The replacement of {self.folder.path} is not finished")
+
+    def _check_first_file(self) -> None:
+        """Refuse a plainly wrong source at once. Every other file is checked as it is read."""
         for file in islice(self.folder.files(), 1):
             found = self._read_parts(self.spark.read, [file.path]).columns
             if missing := set(self.schema.names) - {name.lower() for name in found}:
@@ -97,6 +120,12 @@ class FolderTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.schema) if self.schema else self.spark.read
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not (self.schema and self.required):
+            return self._conformed(self._read_parts(self._reader(), paths))
+        reader = self.spark.read.schema(marking_absent_columns(self.schema))
+        return self._conformed(refuse_absent_columns(self._read_parts(reader, paths), self.schema))
+
     def _read_parts(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         """Some of the table's files or subfolders, with the columns that their paths hold."""
         if paths != [self.folder.path]:
@@ -126,6 +155,10 @@ class FolderTable:
         return True
 
     def _publish_due(self) -> None:
+        """Finish what a stopped job left due. Every write begins here, lest it be undone later."""
+        for note in (self._beside / "due").children():
+            self._swap_in(self._beside / note.name)
+            note.move_to(self._beside / note.name / "done")
         for note in (self.folder / "_due").children():
             kind, staged, receipt = note.name.split(".", 2)
             self._publish(kind, self.folder / "_work" / staged / "rows")
@@ -134,25 +167,39 @@ class FolderTable:
     def _publish(self, kind: str, staged: Location) -> None:
         _move_files(staged, self.folder)
 
+    def _swap_in(self, staged: Location) -> None:
+        if not (staged / "cleared").exists():
+            empty = self._writer(self._reader().parquet((staged / "rows").path).limit(0))
+            empty.option("partitionOverwriteMode", "static").parquet(self.folder.path, "overwrite")
+            (staged / "cleared").touch()
+        _move_files(staged / "rows", self.folder)
+
 
 class DatedTable(FolderTable):
     """A folder table partitioned by a date column, so that one date can be replaced alone."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        column: str,
+        required: bool = False,
+    ):
+        super().__init__(spark, path, schema, required)
         self.column = column
 
-    def read(self) -> DataFrame:
-        """All rows, with the date column in its declared place rather than last."""
-        return self._conformed(super().read())
-
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates, without listing the files of the others."""
+        self._check_not_being_replaced()
         folders = [self.folder / f"{self.column}={day}" for day in sorted(set(dates))]
         paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self._conformed(self._read_parts(self._reader(), paths))
+        return self._scan(paths) if paths else empty_frame(self.spark, self.schema)
+
+    def dates(self, since: date | None = None) -> list[date]:
+        """The dates that have files, in order. Reads no rows."""
+        first = since or date.min
+        return [day for day, folder in self._dates() if day >= first and any(folder.files())]
 
     def latest_date(self) -> date | None:
         """The last date that has files. Reads no rows."""
@@ -176,8 +223,8 @@ class DatedTable(FolderTable):
 
     def replace_dates(self, df: DataFrame) -> None:
         """Replace or add the dates that occur in ``df``, and leave all others alone."""
-        writer = self._writer(df).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
+        self._publish_due()
+        self._write_dates(self._writer(df))
 
     def add_dates(self, df: DataFrame) -> list[date]:
         """Store dates that the table lacks, and list them.
@@ -185,6 +232,7 @@ class DatedTable(FolderTable):
         They are written together but appear whole and earliest first, so wherever a run stops,
         no date before the latest stored one is missing or incomplete.
         """
+        self._publish_due()
         with work_folder(self.folder / "_work") as staged:
             self._writer(df).parquet((staged / "rows").path)
             added, stored = self._dates(staged / "rows"), dict(self._dates())
@@ -221,13 +269,26 @@ class DatedTable(FolderTable):
 
         self.merge(changes, newer_wins)
 
-    def compact(self, max_files: int = MAX_FILES_PER_DATE) -> list[date]:
-        """Rewrite, and list, the dates that appends have left in many small files."""
+    def file_usage(self) -> dict[date, tuple[int, int]]:
+        """The number of each stored date's data files, and their bytes."""
+        sizes = {day: folder.file_sizes() for day, folder in self._dates()}
+        return {day: (len(own), sum(own)) for day, own in sizes.items() if own}
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
+        """Rewrite, and list, the dates that have more files than their size calls for."""
         self._publish_due()
-        dates = [day for day, folder in self._dates() if _is_fragmented(folder, max_files)]
-        if dates:
-            self._change_once("replace", uuid.uuid4().hex, self.read_dates(dates).write.parquet)
-        return dates
+        needed = {
+            day: enough
+            for day, (files, size) in self.file_usage().items()
+            if files > (enough := math.ceil(size / target_bytes))
+        }
+        if needed:
+            cases = " ".join(f"WHEN {literal(day)} THEN {files}" for day, files in needed.items())
+            spread = "xxhash64(_metadata.file_name, _metadata.row_index)"
+            slot = f"pmod({spread}, CASE {self.column} {cases} END)"
+            slotted = derive(self._with_date(self.read_dates(needed)), _slot=slot)
+            self._change_once("compact", uuid.uuid4().hex, slotted.write.parquet)
+        return list(needed)
 
     def _dates(self, parent: Location | None = None) -> list[tuple[date, Location]]:
         """Each partition's date and folder, earliest first."""
@@ -239,11 +300,20 @@ class DatedTable(FolderTable):
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a quiet date in one file and spreads a busy one over many tasks.
-        return self._conformed(df).hint("rebalance", self.column).write.partitionBy(self.column)
+        return self._with_date(df).hint("rebalance", self.column).write.partitionBy(self.column)
+
+    def _with_date(self, df: DataFrame) -> DataFrame:
+        return self._conformed(df)
+
+    def _write_dates(self, writer: DataFrameWriter) -> None:
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
 
     def _publish(self, kind: str, staged: Location) -> None:
         if kind == "replace":
-            self.replace_dates(self._reader().parquet(staged.path))
+            self._write_dates(self._writer(self._reader().parquet(staged.path)))
+        elif kind == "compact":
+            files = self.spark.read.parquet(staged.path).repartition(self.column, "_slot")
+            self._write_dates(files.drop("_slot").write.partitionBy(self.column))
         else:
             super()._publish(kind, staged)
 
@@ -262,10 +332,5 @@ def _move_files(source: Location, target: Location) -> None:
         list(each(lambda file: file.move_to(target / file.name), files))
 
 
-def _is_fragmented(folder: Location, max_files: int) -> bool:
-    files, size = folder.usage()
-    return files > max_files and size < files * SMALL_FILE_BYTES
-
-
 def _file_name(receipt: str) -> str:
     return "for-" + quote(receipt, safe="")

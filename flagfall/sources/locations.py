@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -28,6 +28,11 @@ class Location:
         """The absolute path with its scheme, the same however this one was spelled."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this file or folder."""
+        return Location(self.spark, self.full_path.rpartition("/")[0], self)
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)
@@ -49,6 +54,18 @@ class Location:
         summary = self._file_system.getContentSummary(self._hadoop_path)
         return summary.getFileCount(), summary.getLength()
 
+    def file_sizes(self) -> list[int]:
+        """The bytes of each of the :meth:`files`."""
+        return [self._file_system.getFileStatus(f._hadoop_path).getLen() for f in self.files()]
+
+    def parquet_schema(self) -> str:
+        """The columns and types that this Parquet file's footer declares, as text."""
+        files = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        file = files.fromPath(self._hadoop_path, self._file_system.getConf())
+        with closing(readers.open(file)) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)

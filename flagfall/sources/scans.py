@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.expressions import derive
 from flagfall.operators.cleaning import MISSING_TEXT
-from flagfall.operators.filters import filter_dates
 from flagfall.operators.frames import union_by_name
-from flagfall.operators.pruning import skip_other_files
 from flagfall.schemas import DOUBLE, FACT_TRIPS, RAW_TRIPS, ZONE_FILE
 from flagfall.sources.folders import DatedTable
+from flagfall.sources.locations import Location
+from flagfall.sources.parquet_files import parts_of, scans_by_schema
+from flagfall.sources.trip_source import Raw, as_source
 
 
 def scan_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The rows of Parquet files, each read with the schema that it carries.
 
     Monthly files gain columns and change number types over the years. Columns are matched by
-    name and widened, and one that a file lacks is null for its rows.
+    name and widened, and one that a file lacks is null for its rows. There is one scan per schema.
     """
-    return union_by_name([spark.read.parquet(str(path)) for path in paths])
+    return union_by_name(scans_by_schema(parts_of(Location(spark, path) for path in paths)))
 
 
 def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -36,14 +37,13 @@ def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def extract_day(source: DataFrame, day: date) -> DataFrame:
+def extract_day(source: Raw, day: date) -> DataFrame:
     """Every raw column of one pickup date, with null as the only spelling of a missing number.
 
-    A database selects the rows itself. Of a large folder, only the files that hold any are decoded.
+    A database selects the rows itself. Of a raw table, only that date's files are opened.
     """
     doubles = [field.name for field in RAW_TRIPS if field.dataType == DOUBLE]
-    trips = skip_other_files(filter_dates(source, day, day))
-    return derive(trips, **{n: f"nanvl({n}, NULL)" for n in doubles})
+    return derive(as_source(source).read_dates([day]), **{n: f"nanvl({n}, NULL)" for n in doubles})
 
 
 def fact_table(spark: SparkSession, path: str) -> DatedTable:

@@ -1,18 +1,18 @@
 """Staging tables, which hold each fleet's files unchanged and remember where each row came from."""
 
 import hashlib
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from flagfall.functions.expressions import derive
 from flagfall.operators.frames import union_by_name
 from flagfall.session import side_by_side
 from flagfall.sources.jdbc import JdbcTable
 from flagfall.sources.locations import Location, work_folder
+from flagfall.sources.parquet_files import Part, parts_of, scans_by_schema
 from flagfall.sources.scans import scan_trip_files
 
 
@@ -24,9 +24,9 @@ class ManifestEntry(NamedTuple):
 
 
 class StagingTable:
-    """One fleet's staged files, partitioned by ``run_no`` and ``source_file``.
+    """One fleet's staged files, partitioned by ``run_no``, with each row's ``source_file``.
 
-    The folder names say what has been staged, and a run's folder appears in a single rename.
+    A run's folder also notes the parts that it holds, and appears in a single rename.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,21 +47,39 @@ class StagingTable:
         return self.spark.read.option("basePath", self.folder.path).parquet(run.path)
 
     def add(self, files: Iterable[str], run_no: int) -> list[str]:
-        """Append the files that are not staged yet in one write, and list them."""
-        staged = {_partition_value(f) for run in self.folder.children() for f in run.children()}
-        offered = {_label(Location(self.spark, file)): file for file in files}
-        new = {label: file for label, file in offered.items() if label not in staged}
+        """Append, in one write, the parts that are not staged yet, and list their files.
+
+        A file that has lost or changed a part since it was staged is refused, because neither
+        skipping it nor adding it again would give the right rows.
+        """
+        offered = {Location(self.spark, file).full_path: file for file in files}
+        notes = [n.name for run in self.folder.children() for n in (run / "_parts").children()]
+        staged = defaultdict(set)
+        for note in notes:
+            staged[note.partition(".")[0]].add(note)
+
+        new, added = {}, []
+        for path, file in offered.items():
+            parts = {_note(part): part for part in parts_of([Location(self.spark, path)])}
+            known = staged[_digest(path)]
+            if known - parts.keys():
+                raise ValueError(f"{file} has changed since it was staged; restate its days")
+            if parts.keys() - known:
+                new |= {note: part for note, part in parts.items() if note not in known}
+                added.append(file)
         if new:
-            tagged = [
-                scan_trip_files(self.spark, [file]).withColumn("source_file", F.lit(label))
-                for label, file in new.items()
-            ]
-            with work_folder(self.folder / "_work") as work:
-                rows = work / "rows"
-                union_by_name(tagged).write.partitionBy("source_file").parquet(rows.path)
-                if rows.children():
-                    rows.move_to(self.folder / f"run_no={run_no}")
-        return list(new.values())
+            self._store(new, run_no)
+        return added
+
+    def _store(self, parts: Mapping[str, Part], run_no: int) -> None:
+        scans = scans_by_schema(list(parts.values()))
+        tagged = [derive(scan, source_file="_metadata.file_path") for scan in scans]
+        with work_folder(self.folder / "_work") as work:
+            run = work / "rows"
+            union_by_name(tagged).write.parquet(run.path)
+            for note in parts:
+                (run / "_parts" / note).touch()
+            run.move_to(self.folder / f"run_no={run_no}")
 
 
 def append_staging(
@@ -69,8 +87,8 @@ def append_staging(
 ) -> list[ManifestEntry]:
     """Append each file of the manifest to its staging table below ``target``.
 
-    Nothing is cleaned or dropped. A file that an earlier run staged from the same path is
-    skipped, so a restart doubles no trips. Returns the entries that this run staged.
+    Nothing is cleaned or dropped. What an earlier run staged from the same path is skipped, so a
+    restart doubles no trips. Returns the entries that this run staged anything of.
     """
     root, files = Location(spark, target), _files_by_table(manifest)
     earlier = [run for table in root.children() for run in StagingTable(spark, table.path).runs()]
@@ -101,10 +119,14 @@ def _files_by_table(manifest: Iterable[tuple[str, str]]) -> dict[str, list[str]]
     return files
 
 
-def _label(file: Location) -> str:
-    """The file's name for people, and a digest of its path to tell namesakes apart."""
-    plain = re.sub(r"[^A-Za-z0-9.-]", "_", file.name)
-    return f"{plain}@{hashlib.sha256(file.full_path.encode()).hexdigest()[:16]}"
+def _note(part: Part) -> str:
+    """Names a part by its delivery, its place in it and its size."""
+    [size] = part.file.file_sizes()
+    return f"{_digest(part.delivery.path)}.{_digest(part.name)}.{size}"
+
+
+def _digest(path: str) -> str:
+    return hashlib.sha256(path.encode()).hexdigest()[:24]
 
 
 def _partition_value(folder: Location) -> str:

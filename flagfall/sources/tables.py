@@ -6,8 +6,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flagfall.schemas import RAW_TRIPS
 from flagfall.sources.folders import FolderTable
 from flagfall.sources.jdbc import JdbcTable
+from flagfall.sources.locations import Location
+from flagfall.sources.trip_source import RawTable
 
 
 class Table(Protocol):
@@ -32,8 +35,15 @@ def open_table(
     schema: StructType | None = None,
     options: Mapping[str, str] | None = None,
 ) -> Table:
-    """The table at a folder path, or at an address of the form ``jdbc:...#table``."""
+    """The table at a folder path, or at an address of the form ``jdbc:...#table``.
+
+    Raw trips that lie in a folder per pickup date are recognised as a :class:`RawTable`.
+    """
     if not str(address).startswith("jdbc:"):
+        folder = Location(spark, address)
+        by_date = f"{folder.path}/{RawTable.DATE_COLUMN}="
+        if schema == RAW_TRIPS and next(folder.files(), folder).path.startswith(by_date):
+            return RawTable(spark, address, required=True)
         return FolderTable(spark, address, schema, required=True)
     url, _, name = address.rpartition("#")
     if not url or not name:

@@ -19,6 +19,7 @@ from flagfall.sources.folders import DatedTable, FolderTable
 from flagfall.sources.locations import Location
 from flagfall.sources.scans import fact_table
 from flagfall.sources.staging import StagingTable
+from flagfall.sources.trip_source import RawTable
 
 
 class Warehouse:
@@ -28,7 +29,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Location(spark, path)
         self.staging_path = f"{path}/staging"
-        self.raw = FolderTable(spark, f"{path}/trips_raw", RAW_TRIPS)
+        self.raw = RawTable(spark, f"{path}/trips_raw")
         self.raw_copy = FolderTable(spark, f"{path}/trips_raw_copy", RAW_TRIPS)
         self.zones = FolderTable(spark, f"{path}/dim_location", ZONES, required=True)
         self.fact = fact_table(spark, f"{path}/fact_trips")

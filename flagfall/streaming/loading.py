@@ -9,8 +9,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.functions.expressions import aggregate, derive, literal
 from flagfall.operators.cleaning import clean_trips
 from flagfall.operators.fleets import FLEET_RENAMES, Renames, unify_fleets
+from flagfall.operators.frames import union_by_name
+from flagfall.sources.scans import scan_trip_files
 from flagfall.sources.warehouse import Warehouse
 from flagfall.streaming.runner import start_stream
 
@@ -21,10 +24,18 @@ def stream_fleet_files(
     renames: Renames = FLEET_RENAMES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add the rows of each fleet's file stream, uncleaned, to the combined raw table."""
-    checkpoint = warehouse.stream_checkpoint("trips_raw")
-    combined = unify_fleets(fleets, renames)
-    return start_stream(combined, "append", warehouse.raw.append_once, checkpoint, every)
+    """Add the files that each fleet's ``watch_landing`` reports, uncleaned, to the raw table.
+
+    A file is read with the schema that it carries, so its number types may drift as in staging.
+    """
+
+    def store(arrivals: DataFrame, receipt: str) -> None:
+        listed = aggregate(arrivals, ["fleet"], paths="collect_list(path)").collect()
+        if frames := {fleet: scan_trip_files(warehouse.spark, paths) for fleet, paths in listed}:
+            warehouse.raw.append_once(unify_fleets(frames, renames), receipt)
+
+    files = union_by_name([derive(paths, fleet=literal(fleet)) for fleet, paths in fleets.items()])
+    return start_stream(files, "append", store, warehouse.stream_checkpoint("trips_raw"), every)
 
 
 def stream_load_fact(

@@ -51,7 +51,9 @@ class LiveReport(ABC):
         """The report's rows, given that aggregate."""
         return state
 
-    def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, trips: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Follow a stream of raw trips, at an interval or until it has no more."""
         table = self._table()
         return start_stream(
@@ -60,6 +62,7 @@ class LiveReport(ABC):
             lambda batch, _: self._store(table, self.rows(batch)),
             self.warehouse.stream_checkpoint(self.name),
             every,
+            state_partitions,
         )
 
     def read(self) -> DataFrame:
@@ -164,6 +167,7 @@ class LiveSourceGaps(LiveReport):
     """
 
     name = "source_gaps"
+    slots_per_stretch: ClassVar[int] = 256
 
     min_seconds: int = 3600
 
@@ -173,7 +177,16 @@ class LiveSourceGaps(LiveReport):
         return aggregate(pickups, slot, earliest="min(tick)", latest="max(tick)")
 
     def rows(self, state: DataFrame) -> DataFrame:
-        slots = derive(state, before="lag(latest) OVER (PARTITION BY taxi_type ORDER BY slot)")
+        # Stretches of slots are sorted apart. Only their two ends meet those of the whole fleet.
+        stretch = f"slot DIV {self.slots_per_stretch}"
+        inside = f"OVER (PARTITION BY taxi_type, {stretch} ORDER BY slot)"
+        ends = f"OVER (PARTITION BY taxi_type, if(is_end, NULL, {stretch}) ORDER BY slot)"
+        slots = derive(
+            state,
+            before=f"lag(latest) {inside}",
+            is_end=f"lag(slot) {inside} IS NULL OR lead(slot) {inside} IS NULL",
+        ).where(f"is_end OR earliest - before > {self.min_seconds}")
+        slots = derive(slots, before=f"coalesce(before, lag(latest) {ends})")
         return slots.where(f"earliest - before > {self.min_seconds}").selectExpr(
             "taxi_type",
             f"{from_epoch_seconds('before')} AS gap_start",

@@ -6,15 +6,16 @@ from contextlib import contextmanager, nullcontext
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flagfall.schemas import RAW_TRIPS
 
-# Every batch commits a file per state partition. The states here are small, so a setting that
-# suits large batch shuffles would mostly buy empty commits.
-MIN_STATE_PARTITIONS = 8
-MAX_STATE_PARTITIONS = 256
+# Spark ignores a file that is more than this much older than the newest one it has seen, by
+# default seven days. Moved and restored files keep their old times, and none may be lost.
+_ANY_AGE = "36500d"
+
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 _STARTING = threading.Lock()
 
@@ -26,10 +27,15 @@ def read_landing(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, each read once, by default as raw trips."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return _landing_reader(spark, files_per_batch).schema(schema).parquet(str(folder))
+
+
+def watch_landing(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder, once. The files are not opened."""
+    reader = _landing_reader(spark, files_per_batch).format("binaryFile").schema(_LISTING)
+    return reader.load(str(folder)).select("path")
 
 
 def start_stream(
@@ -38,11 +44,15 @@ def start_stream(
     store: Callable[[DataFrame, str], object],
     checkpoint: str,
     every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each batch to ``store``, along with a name that stays the same if it is replayed.
 
     With an interval such as ``"1 minute"`` the stream keeps running. Without one it works off
     what has arrived and ends. Either way, the next start resumes from the checkpoint.
+
+    The first start fixes the number of ``state_partitions``, by default at the session's shuffle
+    partitions. Every batch commits a file for each, so a small state is quicker with few.
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:
@@ -51,18 +61,23 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(**trigger)
-    with nullcontext() if mode == "append" else _few_state_partitions(rows.sparkSession):
+    spark = rows.sparkSession
+    with _shuffle_partitions(spark, state_partitions) if state_partitions else nullcontext():
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+def _landing_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 @contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are changed only until then."""
     setting = "spark.sql.shuffle.partitions"
-    enough = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
     with _STARTING:
         usual = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(usual), enough, MAX_STATE_PARTITIONS))
+        spark.conf.set(setting, partitions)
         try:
             yield
         finally:

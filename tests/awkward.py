@@ -12,9 +12,9 @@ from pathlib import Path
 from pyspark.sql.types import StructField, StructType
 
 from flagfall.functions.money import CHARGES
-from flagfall.operators.fleets import FLEET_RENAMES, fleet_file_schema
+from flagfall.operators.fleets import FLEET_RENAMES
 from flagfall.schemas import DATE, ZONE_FILE
-from tests.builders import trip, write_file
+from tests.builders import fleet_file_schema, trip, write_file
 
 NAN = math.nan
 HUGE_ID = 2**40 + 1

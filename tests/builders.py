@@ -1,6 +1,6 @@
 """Hand-made trips and zones. All values are made up for the tests."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,11 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from flagfall.operators.cleaning import build_fact
-from flagfall.operators.fleets import FLEET_RENAMES, fleet_file_schema
-from flagfall.schemas import RAW_TRIPS, ZONES
+from flagfall.operators.fleets import FLEET_RENAMES
+from flagfall.schemas import RAW_TRIPS, ZONES, layout
 
 
 def trip(pickup: str | None = "2024-01-10 08:00", seconds: float | None = 600, **values) -> dict:
@@ -56,12 +56,21 @@ def write_file(path: Path, rows: Iterable[dict], schema: StructType = RAW_TRIPS)
     return str(path)
 
 
-def write_fleet_file(folder: Path, fleet: str, month: str, trips: Iterable[dict]) -> str:
-    """Store trips as a monthly file with the fleet's own column names."""
+def write_fleet_file(
+    folder: Path, fleet: str, month: str, trips: Iterable[dict], **types: DataType
+) -> str:
+    """Store trips as a monthly file with the fleet's own column names, and any other ``types``."""
     renames = FLEET_RENAMES[fleet]
     rows = [{**row, **{own: row[raw] for own, raw in renames.items()}} for row in trips]
     path = folder / f"{fleet}_tripdata_{month}.parquet"
-    return write_file(path, rows, fleet_file_schema(renames))
+    return write_file(path, rows, fleet_file_schema(renames, **types))
+
+
+def fleet_file_schema(renames: Mapping[str, str], **types: DataType) -> StructType:
+    """The raw columns under the names that they have in one fleet's files."""
+    in_file = {raw: own for own, raw in renames.items()}
+    columns = {in_file.get(f.name, f.name): f.dataType for f in RAW_TRIPS if f.name != "taxi_type"}
+    return layout(**{**columns, **types})
 
 
 def write_zone_file(path: Path) -> str:

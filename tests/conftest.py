@@ -11,6 +11,12 @@ from tests.awkward import write_awkward_dataset
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def dataset_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("session")
@@ -34,19 +40,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     """About 4,000 typical trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return dataset_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def typical_dir():
     """About 40,000 typical trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return dataset_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """About 400,000 typical trips, enough to make the sketches approximate."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return dataset_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,10 @@
-"""Reading physical plans."""
+"""Reading physical plans and Spark's own record of what it ran."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(df: DataFrame) -> str:
@@ -8,8 +12,30 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def files_read(df: DataFrame) -> int:
-    """How many files the scans opened when a DataFrame without shuffles was collected."""
-    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
-    metrics = [leaves.apply(at).metrics() for at in range(leaves.size())]
-    return sum(each.apply("numFiles").value() for each in metrics if each.contains("numFiles"))
+def rows_shuffled(df: DataFrame) -> int:
+    """Compute a DataFrame, and return the rows of the largest shuffle in its own plan."""
+    df.collect()
+    stages = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(df))
+    return max(int(float(rows)) for rows in stages)
+
+
+@contextmanager
+def scans_of(spark: SparkSession, table: str) -> Iterator[list[str]]:
+    """Gives a list that is filled with the scans of a table that the enclosed job ran."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return (listed.apply(at) for at in reversed(range(listed.size())))
+
+    spark.range(1).collect()
+    scans, last = [], next(executions()).executionId()
+    yield scans
+    for execution in executions():
+        if execution.executionId() == last:
+            return
+        tree, *nodes = re.split(r"\n\n+", execution.physicalPlanDescription())
+        final_tree = tree.partition("== Initial Plan ==")[0]
+        executed = tuple(re.findall(r"Scan parquet +(\(\d+\))", final_tree))
+        scans += [node for node in nodes if node.startswith(executed) and f"/{table}" in node]

@@ -113,3 +113,28 @@ def test_a_query_is_printed_or_stored(spark, small_dir, tmp_path, capsys):
     assert "likely_migrated_to_green" in capsys.readouterr().out
     main(["query", "fleet_migration", "--input", small_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
+def test_status_shows_the_stored_cursor_when_the_source_has_moved_on(run, tmp_path, capsys):
+    run("backfill", "--source", write_file(tmp_path / "old.parquet", [trip("2024-01-10")]))
+    source = write_file(tmp_path / "new.parquet", [trip("2024-01-20"), trip("2024-01-21")])
+    run("status", "--source", source)
+    assert re.search(r"2024-01-10\|2024-01-20\| +2\| +2\| +11\| +FAIL", capsys.readouterr().out)
+
+
+def test_the_migration_cohorts_can_be_chosen(run, warehouse, tmp_path, capsys):
+    trips = [trip("2024-02-01", taxi_type="green"), trip("2024-03-01")]
+    cohorts = ("--migration", "green:2024-02,yellow:2024-03")
+    run("backfill", "--source", write_file(tmp_path / "trips_raw.parquet", trips))
+    run("load-zones", "--input", write_zone_file(tmp_path / "zones.csv"))
+    run("publish", "--only", "fleet_migration", *cohorts)
+    assert rows_of(warehouse.report("fleet_migration").read()) == [(1, 1, 0, 1)]
+    main(["query", "fleet_migration", "--input", str(tmp_path), *cohorts])
+    assert re.search(r"\|1 +\|1 +\|0 +\|1 ", capsys.readouterr().out)
+
+
+def test_monthly_files_are_staged_in_a_database(spark, tmp_path):
+    write_fleet_file(tmp_path, "green", "2024-01", [trip()] * 3)
+    database = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    main(["stage-database", "--input", str(tmp_path), "--database", database])
+    assert spark.read.jdbc(database, "green_tripdata").count() == 3

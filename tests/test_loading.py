@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators.cleaning import clean_trips
-from flagfall.plans import corrections, loading
+from flagfall.plans import corrections, loading, queries
+from flagfall.plans.ledgers import day_ledger
 from flagfall.reports.revenue import revenue_daily
+from flagfall.sources.dataset import read_fact
 from flagfall.sources.folders import DatedTable
 from flagfall.sources.locations import Location
 from flagfall.sources.scans import fact_table
-from tests.builders import fact_frame, raw_frame, route, trip, trips_per_day, zone_frame
+from tests.builders import fact_frame, raw_frame, route, rows_of, trip, trips_per_day, zone_frame
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
 
@@ -115,14 +117,44 @@ def test_compaction_keeps_every_trip_even_if_it_is_stopped(spark, raw, warehouse
     others = files_of(warehouse.fact, "2024-01-02")
     for batch in "ab":
         warehouse.fact.append_once(fact_frame(spark, TRIPS[:1]), batch)
-    with stopped_at(DatedTable, "replace_dates"):
-        warehouse.fact.compact(max_files=2)
-    assert warehouse.fact.compact(max_files=2) == []
+    with stopped_at(DatedTable, "_write_dates"):
+        warehouse.fact.compact()
+    assert warehouse.fact.compact() == []
     assert len(files_of(warehouse.fact, "2024-01-01")) == 1
     assert files_of(warehouse.fact, "2024-01-02") == others
     assert trips_per_day(warehouse.fact.read()) == {**DAYS, "2024-01-01": 4}
 
 
+def test_a_stopped_compaction_does_not_undo_a_later_restatement(spark, raw, warehouse):
+    loading.backfill_fact_trips(raw, warehouse.fact)
+    warehouse.fact.append(fact_frame(spark, TRIPS[:1]))
+    with stopped_at(DatedTable, "_write_dates"):
+        warehouse.fact.compact()
+    corrections.replace_restated_days(raw_frame(spark, TRIPS[:1]), warehouse.fact)
+    warehouse.fact.append_once(fact_frame(spark, TRIPS[-1:]), "late")
+    assert warehouse.fact.compact() == [date(2024, 4, 3)]
+    assert trips_per_day(warehouse.fact.read()) == {**DAYS, "2024-01-01": 1, "2024-04-03": 2}
+
+
+def test_a_large_date_is_compacted_into_files_of_the_target_size(spark, warehouse):
+    trips = fact_frame(spark, [trip()] * 100)
+    for _ in range(5):
+        warehouse.fact.append(trips)
+    [(files, size)] = warehouse.fact.file_usage().values()
+    warehouse.fact.compact(target_bytes=size // 3 + 1)
+    assert files == 5 and len(warehouse.fact.read().inputFiles()) <= 3
+    assert warehouse.fact.read().count() == 500
+
+
+def test_compacting_the_late_trips_changes_no_total(spark, awkward_dir):
+    ledger = queries.compact_fact_table(spark, awkward_dir)
+    trips = read_fact(spark, awkward_dir).union(read_fact(spark, awkward_dir, "trips_late"))
+    totals = day_ledger(trips).drop("missing_pickup_zones")
+    assert_same_rows(ledger.select(*totals.columns), totals)
+    files = rows_of(ledger, "files_before", "files_after")
+    assert (2, 1) in files and {after for _, after in files} == {1}
+
+
 class TestDailyRevenueReport:
     RESTATED = [trip("2024-04-01", **route(2, 1), total_amount=0.004)]
     LATE = [*RESTATED, trip("2024-01-01", taxi_type=None), trip("2024-05-05")]
@@ -148,7 +180,7 @@ class TestDailyRevenueReport:
         assert files_of(report.table, "2024-01-02", "2024-04-03") == others
 
     @pytest.mark.parametrize(
-        "owner, step", [(Location, "touch"), (DatedTable, "replace_dates"), (Location, "move_to")]
+        "owner, step", [(Location, "touch"), (DatedTable, "_write_dates"), (Location, "move_to")]
     )
     def test_counts_a_stopped_delivery_once(self, spark, report, zones, owner, step):
         late = raw_frame(spark, self.LATE)

@@ -2,28 +2,36 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from flagfall.catalog import QUERIES, queries_of
-from flagfall.operators import pruning, sizing
-from flagfall.plans.loading import backfill_fact_trips
+from flagfall.functions.expressions import derive
+from flagfall.operators import sizing
+from flagfall.plans.cycle import run_daily_cycle
+from flagfall.plans.ledgers import cycle_ledger
+from flagfall.plans.loading import backfill_fact_trips, load_next_day, load_pending
+from flagfall.plans.publishing import publish_reports
+from flagfall.quality import matching
 from flagfall.quality import queries as quality
 from flagfall.reports import migration, windows
 from flagfall.reports import queries as reports
+from flagfall.schemas import RAW_TRIPS
 from flagfall.session import checkpoint_folder
-from flagfall.sources.dataset import read_raw
+from flagfall.sources.dataset import read_raw, read_zones
 from flagfall.sources.scans import extract_day
-from tests.builders import trip, write_file
+from flagfall.sources.sinks import load_zone_dimension
+from flagfall.sources.tables import open_table
+from tests.builders import raw_frame, rows_of, trip
 from tests.comparison import assert_matches_statement, check_each
-from tests.plans import files_read, plan_of
+from tests.plans import plan_of, rows_shuffled, scans_of
 
 SINGLE_SCAN = (
     "quality_report",
     "quality_log_backfill",
     "profile_raw_columns",
-    "match_refunds",
     "fleet_migration",
     "migrated_signatures",
     "report_filter_coverage",
@@ -73,28 +81,50 @@ def test_columns_and_date_ranges_reach_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pickup_datetime,2024-07-01", plan)
 
 
-def test_a_day_of_a_large_folder_is_read_from_its_own_files(spark, tmp_path, monkeypatch):
-    for number, days in enumerate([(10, 11), (12, 13), (14, 10)]):
-        trips = [trip(f"2024-01-{day}") for day in days]
-        write_file(tmp_path / "a source" / f"{number}.parquet", trips)
-    source = spark.read.parquet(str(tmp_path / "a source"))
+def test_a_cycle_opens_only_its_own_day_of_the_raw_table(spark, warehouse):
+    days = ["2024-01-10", "2024-01-11", "2024-01-20", None]
+    warehouse.raw.append(raw_frame(spark, map(trip, days)))
+    assert warehouse.raw.read().count() == 4
+    source = open_table(spark, warehouse.raw.folder.path, RAW_TRIPS)
+    load_next_day(source, warehouse.fact)
+    for file in Path(warehouse.raw.folder.path).glob("*/*.parquet"):
+        if file.parent.name != "pickup_date=2024-01-11":
+            file.write_text("Damage made up for the test: opening this file fails.")
 
-    def rows_and_files(trips, day):
-        extracted = extract_day(trips, date(2024, 1, day))
-        return len(extracted.collect()), files_read(extracted)
+    assert run_daily_cycle(source, warehouse) == date(2024, 1, 11)
+    assert rows_of(cycle_ledger(warehouse), "table_rows", "lag_days") == [(2, 9)]
+    assert extract_day(source, date(2024, 1, 11)).columns == RAW_TRIPS.names
 
-    assert rows_and_files(source, 10) == (2, 3)
-    monkeypatch.setattr(pruning, "MIN_SOURCE_BYTES", 0)
-    assert rows_and_files(source, 10) == (2, 2)
-    assert rows_and_files(source, 20) == (0, 0)
-    assert rows_and_files(source.union(source), 10) == (4, 6)
-    monkeypatch.setattr(pruning, "MAX_LISTED_FILES", 1)
-    assert rows_and_files(source, 10) == (2, 3)
 
+def test_a_cycle_scans_a_flat_source_twice(spark, small_dir, warehouse):
+    for _ in range(2):
+        with scans_of(spark, "trips_raw.parquet") as scans:
+            run_daily_cycle(read_raw(spark, small_dir), warehouse)
+        assert len(scans) == 2
 
-@pytest.mark.parametrize("name", ["catch_up_load", "repair_late_days", "restatement_diff"])
-def test_skipping_files_changes_no_result(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(pruning, "MIN_SOURCE_BYTES", 0)
+
+def test_publishing_shares_its_scans(spark, small_dir, warehouse):
+    load_pending(read_raw(spark, small_dir), warehouse.fact, max_days=20)
+    load_zone_dimension(read_zones(spark, small_dir), warehouse.zones)
+    with scans_of(spark, "fact_trips") as scans:
+        publish_reports(warehouse)
+    assert 9 <= len(scans) <= 14
+
+
+@pytest.mark.parametrize("name", ["match_refunds", "repeated_trips"])
+def test_matching_shuffles_few_trips_in_full(spark, typical_dir, name):
+    trips = read_raw(spark, typical_dir).count()
+    assert rows_shuffled(QUERIES[name](spark, typical_dir)) < trips / 20
+
+
+@pytest.mark.parametrize("name", ["match_refunds", "repeated_trips"])
+@pytest.mark.parametrize("broadcast_bytes", [0, sizing.BROADCAST_BYTES])
+def test_colliding_hashes_change_no_match(spark, awkward_dir, monkeypatch, name, broadcast_bytes):
+    def poorly_hashed(trips, values, hashed=matching._hashed):
+        return derive(hashed(trips, values), row_hash="row_hash % 999")
+
+    monkeypatch.setattr(matching, "_hashed", poorly_hashed)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
     assert_matches_statement(spark, QUERIES[name], awkward_dir)
 
 

@@ -7,21 +7,32 @@ process and opens no port.
 import math
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from flagfall.functions.expressions import derive
 from flagfall.operators.ordering import take_sample
 from flagfall.plans.ingestion import load_zone_file
+from flagfall.plans.loading import backfill_fact_trips
 from flagfall.schemas import FACT_TRIPS, RAW_TRIPS
 from flagfall.sources import queries, scans, sinks
 from flagfall.sources.dataset import read_raw
 from flagfall.sources.locations import Location
 from flagfall.sources.staging import append_staging, append_staging_to_database
 from flagfall.sources.tables import open_table
-from tests.builders import fact_frame, raw_frame, rows_of, trip, trips_per_day, write_file
+from tests.builders import (
+    arrow_table,
+    fact_frame,
+    raw_frame,
+    rows_of,
+    trip,
+    trips_per_day,
+    write_file,
+)
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
 from tests.plans import plan_of
@@ -88,6 +99,25 @@ class TestStaging:
         append_staging(spark, manifest, warehouse.staging_path)
         assert [warehouse.staging(name).read().count() for name in ("yellow", "green")] == [3, 2]
 
+    def test_a_delivery_may_gain_parts_but_not_change_them(self, spark, warehouse, tmp_path):
+        month = tmp_path / "month.parquet"
+        manifest = [(str(month), "yellow")]
+        for part, trips in (("a", 2), ("b", 5)):
+            write_file(month / part, [trip()] * trips)
+            assert append_staging(spark, manifest, warehouse.staging_path) == manifest
+        write_file(month / "a", [trip(vendor_id=number) for number in range(9)])
+        with pytest.raises(ValueError, match="has changed"):
+            append_staging(spark, manifest, warehouse.staging_path)
+        assert warehouse.staging("yellow").read().count() == 7
+
+    def test_many_files_take_one_scan_per_schema(self, spark, tmp_path):
+        paths = [tmp_path / f"{number}.parquet" for number in range(200)]
+        for number, path in enumerate(paths):
+            pq.write_table(pa.table({"riders": [number if number % 2 else float(number)]}), path)
+        trips = scans.scan_trip_files(spark, paths)
+        assert plan_of(trips).count("ReadSchema") == 2
+        assert sorted(rows_of(trips)) == [(number,) for number in range(200)]
+
     def test_files_can_be_staged_in_a_database(self, spark, database, files):
         append_staging_to_database(spark, files, database)
         stored = open_table(spark, f"{database}#yellow").read()
@@ -127,6 +157,37 @@ class TestFolders:
         with pytest.raises(ValueError, match="lacks the columns total_amount"):
             open_table(spark, tmp_path / "source", RAW_TRIPS).read()
 
+    @pytest.mark.parametrize(
+        "faulty, column", [(0, "taxi_type"), (1, "pickup_datetime"), (2, "total_amount")]
+    )
+    def test_one_file_without_a_column_stops_the_load(self, spark, warehouse, faulty, column):
+        folder, whole = Path(warehouse.folder.path) / "source", arrow_table([trip()])
+        folder.mkdir(parents=True)
+        for number in range(3):
+            table = whole.drop_columns(column) if number == faulty else whole
+            pq.write_table(table, folder / f"{number}.parquet")
+        with pytest.raises(Exception, match=f"{faulty}.parquet lacks the columns? {column}"):
+            backfill_fact_trips(open_table(spark, folder, RAW_TRIPS).read(), warehouse.fact)
+        assert warehouse.fact.read().isEmpty()
+
+    def test_an_overwrite_whose_tasks_fail_keeps_the_old_rows(self, spark, warehouse):
+        table, trips = warehouse.raw_copy, raw_frame(spark, [trip()] * 4)
+        table.overwrite(trips)
+        with pytest.raises(Exception, match="lost"):
+            table.overwrite(derive(trips.repartition(2), extra="double(raise_error('lost'))"))
+        assert_same_rows(table.read(), trips)
+
+    @pytest.mark.parametrize("step, call", [("touch", 2), ("move_to", 2), ("move_to", 3)])
+    def test_a_stopped_overwrite_is_finished_by_the_next_write(self, spark, warehouse, step, call):
+        table = warehouse.raw_copy
+        table.overwrite(raw_frame(spark, [trip(vendor_id=9)]))
+        with stopped_at(Location, step, call):
+            table.overwrite(raw_frame(spark, [trip()] * 40).repartition(2))
+        with pytest.raises(RuntimeError, match="not finished"):
+            table.read()
+        table.append(raw_frame(spark, [trip()]))
+        assert rows_of(table.read(), "vendor_id") == [(1,)] * 41
+
     def test_a_source_may_keep_a_column_in_its_folder_names(self, spark, tmp_path):
         raw = raw_frame(spark, [trip(), trip(taxi_type="green")])
         raw.write.partitionBy("taxi_type").parquet(str(tmp_path / "source"))
@@ -136,8 +197,8 @@ class TestFolders:
 
     def test_an_append_of_many_files_is_complete(self, spark, warehouse):
         raw = raw_frame(spark, [trip(vendor_id=number) for number in range(200)])
-        warehouse.raw.append_once(raw.repartition(50, "vendor_id"), "many")
-        assert_same_rows(warehouse.raw.read(), raw)
+        warehouse.raw_copy.append_once(raw.repartition(50, "vendor_id"), "many")
+        assert_same_rows(warehouse.raw_copy.read(), raw)
 
     @pytest.mark.parametrize("step, call", [("touch", 1), ("move_to", 2), ("move_to", 3)])
     def test_an_append_happens_once_wherever_it_stops(self, spark, warehouse, step, call):

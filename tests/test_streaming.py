@@ -1,17 +1,20 @@
 """The streams against batch results, across batches, stops and replays."""
 
-from datetime import datetime
+import os
+import time
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from flagfall.operators.fleets import FLEET_RENAMES, fleet_file_schema
+from flagfall.operators.fleets import FLEET_RENAMES
 from flagfall.plans.loading import backfill_fact_trips
+from flagfall.schemas import DOUBLE
 from flagfall.sources.dataset import read_fact, read_zones, table_path
 from flagfall.sources.folders import DatedTable, FolderTable
 from flagfall.sources.locations import Location
 from flagfall.streaming import loading, reports
-from flagfall.streaming.runner import MAX_STATE_PARTITIONS, read_landing
+from flagfall.streaming.runner import read_landing, watch_landing
 from tests.builders import (
     raw_frame,
     rows_of,
@@ -46,6 +49,12 @@ class Landing:
         start(self.deliver(trips[-900:])).awaitTermination()
 
 
+def backdate(path):
+    """Give a file the time that a restore from an old backup would."""
+    long_ago = time.time() - 100 * 86_400
+    os.utime(path, (long_ago, long_ago))
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
@@ -105,19 +114,59 @@ def test_a_replayed_batch_adds_late_trips_once_to_a_batch_loaded_day(spark, ware
     assert warehouse.fact.has_receipt(f"stream-{query.id}-0")
 
 
+def test_an_old_file_that_lands_after_a_stop_counts_once(warehouse, landing):
+    report, trips = reports.LiveRollingMetrics(warehouse, n_days=0), landing.deliver([trip()])
+    for run in range(3):
+        if run == 1:
+            backdate(write_file(landing.folder / "restored.parquet", [trip()] * 2))
+        loading.stream_load_fact(trips, warehouse).awaitTermination()
+        report.start(trips).awaitTermination()
+    assert trips_per_day(warehouse.fact.read()) == {"2024-01-10": 3}
+    assert rows_of(report.read(), "trips_count") == [(3,)]
+
+
+def test_live_reports_hold_figures_worked_out_by_hand(warehouse, landing, zones):
+    trips = landing.deliver(
+        [trip("2024-01-10 08:05", 600, tip_amount=2.0, total_amount=12.5)],
+        [trip("2024-01-10 08:55", 1800, trip_distance=5.0, total_amount=600.0)],
+    )
+
+    def follow(report):
+        report.start(trips, state_partitions=2).awaitTermination()
+        return sorted(rows_of(report.read()))
+
+    eve, day, morrow = (date(2024, 1, number) for number in (9, 10, 11))
+    hour = datetime(2024, 1, 10, 8)
+    assert follow(reports.LiveDailyRevenue(warehouse, zones)) == [
+        (day, "yellow", "Mill", 2, 612.5, 20.0, 2.0)
+    ]
+    assert follow(reports.LiveBoroughDemand(warehouse, zones)) == [("North", hour, 2, 3.5, 20.0)]
+    assert follow(reports.LiveRollingMetrics(warehouse, n_days=1)) == [
+        (eve, day, "yellow", 2, 612.5, 306.25),
+        (day, morrow, "yellow", 2, 612.5, 306.25),
+    ]
+    grades = follow(reports.LiveQuality(warehouse))
+    faults = [row for row in grades if "OK" not in row]
+    assert len(grades) == 7 and faults == [(hour, "extreme_amount", 2, 1, 0.5, "FAIL")]
+
+
+def test_gaps_are_found_within_and_between_stretches_of_slots(warehouse, landing):
+    times = [datetime(2024, month, day, 8) for month in (1, 4) for day in (1, 2, 3, 14, 29)]
+    report = reports.LiveSourceGaps(warehouse)
+    report.start(landing.deliver([trip(str(each)) for each in times])).awaitTermination()
+    assert sorted(rows_of(report.read(), "gap_start", "gap_end")) == list(zip(times, times[1:]))
+
+
 def test_fleet_files_that_arrive_during_a_stop_are_stored_once(spark, warehouse, tmp_path):
     def run():
-        streams = {
-            fleet: read_landing(spark, tmp_path / fleet, fleet_file_schema(renames))
-            for fleet, renames in FLEET_RENAMES.items()
-        }
+        streams = {fleet: watch_landing(spark, tmp_path / fleet) for fleet in FLEET_RENAMES}
         loading.stream_fleet_files(streams, warehouse).awaitTermination()
 
     yellow, green = trip(None, airport_fee=1.75), trip(taxi_type="green", trip_type=2.0)
     write_fleet_file(tmp_path / "yellow", "yellow", "2024-01", [yellow, yellow])
     write_fleet_file(tmp_path / "green", "green", "2024-01", [green])
     run()
-    write_fleet_file(tmp_path / "green", "green", "2024-02", [green])
+    backdate(write_fleet_file(tmp_path / "green", "green", "a b", [green], passenger_count=DOUBLE))
     run()
     run()
     assert_same_rows(warehouse.raw.read(), raw_frame(spark, [yellow, yellow, green, green]))
@@ -129,7 +178,7 @@ def test_an_upsert_survives_a_replay_and_leaves_other_months_alone(warehouse, la
     report.start(landing.deliver(first, [trip("2010-01-01")])).awaitTermination()
     january = [file for file in report.read().inputFiles() if "month=2024-01-01" in file]
     trips = landing.deliver([trip("2024-04-02", taxi_type=None)])
-    with stopped_at(DatedTable, "replace_dates"):
+    with stopped_at(DatedTable, "_write_dates"):
         report.start(trips).awaitTermination()
     report.start(trips).awaitTermination()
     assert rows_of(report.read().orderBy("trip_date"), "trips_count") == [(1,), (1,), (2,)]
@@ -160,17 +209,17 @@ def test_a_migration_is_withdrawn_when_its_pattern_returns(warehouse, landing, z
     assert rows_of(report.read()) == [("North", 1, 1, 1, 0)]
 
 
-def test_state_has_few_partitions_and_the_session_keeps_its_setting(spark, warehouse, landing):
+def test_state_partitions_are_chosen_apart_from_the_session(spark, warehouse, landing):
     report, setting = reports.LiveSourceGaps(warehouse), "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
     spark.conf.set(setting, 5000)
     try:
-        report.start(landing.deliver([trip()])).awaitTermination()
+        report.start(landing.deliver([trip()]), state_partitions=3).awaitTermination()
         assert spark.conf.get(setting) == "5000"
     finally:
         spark.conf.set(setting, usual)
     state = Location(spark, warehouse.stream_checkpoint(report.name)) / "state" / "0"
-    assert 0 < len(state.children()) <= MAX_STATE_PARTITIONS
+    assert len(state.children()) == 3
 
 
 def test_a_running_stream_takes_files_as_they_arrive(warehouse, landing):
