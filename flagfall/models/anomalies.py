@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from flagfall.functions.expressions import aggregate, derive, literal, named, one_of, stacked
 from flagfall.operators.columns import trip_columns
-from flagfall.operators.joins import ROUTE
+from flagfall.operators.joins import ROUTE, join_snapshot
 from flagfall.operators.quantiles import histogram_quantiles
 from flagfall.operators.sizing import Snapshot, snapshot
 from flagfall.quality.rules import with_broken_rules
@@ -97,8 +97,8 @@ def score_against(fact: DataFrame, norms: DataFrame, threshold: float = ANOMALY_
     """
     trips, deviations = _with_peers(fact), {name: [] for name in SIGNALS}
     for kind, ((name, _), lookup) in enumerate(zip(_KINDS, _lookups(norms))):
-        peers, centre, spread = (f"_{column}_{kind}" for column in lookup.columns)
-        trips = trips.join(lookup.toDF(peers, centre, spread), peers, "left")
+        peers, centre, spread = lookup.rows.columns
+        trips = join_snapshot(trips, lookup, [peers], how="left")
         reading, _, min_spread = SIGNALS[name]
         deviations[name].append(f"abs({reading} - {centre}) / greatest({spread}, {min_spread})")
     scores = {f"{name}_score": f"coalesce({', '.join(deviations[name])}, 0D)" for name in SIGNALS}
@@ -112,16 +112,16 @@ def score_against(fact: DataFrame, norms: DataFrame, threshold: float = ANOMALY_
     return with_broken_rules(judged)
 
 
-def _lookups(norms: DataFrame) -> list[DataFrame]:
+def _lookups(norms: DataFrame) -> list[Snapshot]:
     """The norms of each kind, sized apart so that a large one makes no other shuffle."""
     shares = {str(kind): f"coalesce(avg(int(kind = {kind})), 0D)" for kind in range(len(_KINDS))}
-    saved = snapshot(norms, **shares)
+    saved, names = snapshot(norms, **shares), ("peers", "centre", "spread")
     return [
         Snapshot(
-            saved.rows.where(f"kind = {kind}").drop("kind"),
+            saved.rows.where(f"kind = {kind}").selectExpr(*(f"{c} AS _{c}_{kind}" for c in names)),
             int(saved.figures[kind] * saved.size_in_bytes),
             {},
-        ).join_side
+        )
         for kind in shares
     ]
 

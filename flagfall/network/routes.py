@@ -7,7 +7,7 @@ from flagfall.functions.money import to_the_cent
 from flagfall.operators.aggregates import min_support
 from flagfall.operators.columns import duration_columns, ratio_columns, trip_columns
 from flagfall.operators.filters import filter_duration
-from flagfall.operators.joins import ROUTE, lookup_zone, within_zones
+from flagfall.operators.joins import ROUTE, join_snapshot, lookup_zone, within_zones
 from flagfall.operators.quantiles import Method, Quantile, quantiles
 from flagfall.operators.shortest_paths import shortest_paths
 from flagfall.operators.sizing import snapshot
@@ -40,7 +40,7 @@ def congestion_delay(
     """How much longer trips take than the same route does at night, per borough and hour."""
     trips = trip_columns(filter_duration(fact).where(KNOWN_ROUTE))
     baselines = snapshot(_usual_seconds(trips.where(NIGHT), min_trips, method))
-    compared = lookup_zone(trips.join(baselines.join_side, list(ROUTE)), zones, ["borough"])
+    compared = lookup_zone(join_snapshot(trips, baselines, ROUTE), zones, ["borough"])
     keys = ["pickup_borough", "pickup_hour"]
     medians = {
         "median_time_ratio": Quantile("duration_seconds / usual_seconds"),

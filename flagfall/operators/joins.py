@@ -1,18 +1,24 @@
 """Zone lookups and joins on keys that may be null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.expressions import all_of, derive
-from flagfall.operators.sizing import broadcast_if_small
+from flagfall.operators.sizing import Snapshot, broadcast_if_small
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
 # Trips name no rider, so this travel pattern stands in for one.
 SIGNATURE_KEYS = (*ROUTE, "payment_type", "pickup_hour")
 
+# Several salts per shuffle partition, so that a hot key's shares even out among the tasks.
+SALTS_PER_PARTITION = 4
+
+# Takes the two sides, the keys and the kind of join.
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
 def lookup_zone(
     df: DataFrame, zones: DataFrame, attrs: Sequence[str], key: str = "pickup_location_id"
@@ -44,6 +50,44 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
+def equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join in which null matches nothing."""
+    return left.join(right, keys, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    join: Join = equi_join,
+) -> DataFrame:
+    """Join rows, however skewed their keys, to a table with few rows per key.
+
+    The rows are salted by their ``spread_by`` column, and each table row is copied to just those
+    salts that ask for it. Finding them reads the rows' keys a second time.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = derive(rows, _salt=f"pmod(xxhash64({spread_by}), {SALTS_PER_PARTITION * partitions})")
+    wanted = join(salted.select(*keys, "_salt").distinct(), table, list(keys), "inner")
+    return join(salted, wanted, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_snapshot(
+    rows: DataFrame,
+    table: Snapshot,
+    keys: Sequence[str],
+    spread_by: str = "pickup_datetime",
+    how: str = "inner",
+    join: Join = equi_join,
+) -> DataFrame:
+    """Join by broadcast if the table was measured to be small, and otherwise with salts."""
+    if table.is_small:
+        return join(rows, table.join_side, list(keys), how)
+    return salted_join(rows, table.rows, keys, spread_by, how, join)
+
+
 def signatures_seen_in(
     left: DataFrame, right: DataFrame, keys: Sequence[str] = SIGNATURE_KEYS
 ) -> DataFrame:

@@ -16,14 +16,14 @@ in ``_entries`` rows, from ``_low`` to ``_high``, and its first has rank ``_star
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from flagfall.functions.expressions import aggregate, any_of, derive, literal, named, one_of, over
 from flagfall.functions.money import steady_sum
-from flagfall.operators.joins import join_on_keys
+from flagfall.operators.joins import join_on_keys, join_snapshot
 from flagfall.operators.sizing import Snapshot, checkpointed, snapshot
 
 BINS = 1024
@@ -221,5 +221,9 @@ def _keep_wanted(bins: DataFrame, request: Request) -> Snapshot:
 def _members(values: DataFrame, bins: Snapshot, group: Sequence[str]) -> DataFrame:
     """The values that lie in a kept bin of unequal values, each beside that bin's figures."""
     narrow = values.select(*group, "_bin", "_value", "_weight")
-    matched = join_on_keys(narrow, bins.join_side.where("_low < _high"), [*group, "_bin"])
+    if not bins.is_small:
+        # Equal values would share a salt.
+        narrow = _merged(narrow)
+    unequal = replace(bins, rows=bins.rows.where("_low < _high"))
+    matched = join_snapshot(narrow, unequal, [*group, "_bin"], "_value", join=join_on_keys)
     return matched.where("_value >= _low AND _value <= _high")

@@ -8,7 +8,7 @@ from flagfall.functions.expressions import aggregate, all_of, literal
 from flagfall.functions.money import in_cents
 from flagfall.operators.aggregates import min_support
 from flagfall.operators.filters import filter_fare
-from flagfall.operators.joins import ROUTE
+from flagfall.operators.joins import ROUTE, join_snapshot
 from flagfall.operators.quantiles import Quantile, weighted_quantiles
 from flagfall.operators.sizing import checkpointed, snapshot
 
@@ -36,7 +36,7 @@ def route_fare_outliers(fact: DataFrame, min_trips: int = 10, tolerance: float =
     )
     centres = snapshot(min_support(medians, above=min_trips - 1).drop("trips_count"))
     deviations = weighted_quantiles(
-        fares.join(centres.join_side, route),
+        join_snapshot(fares, centres, route, "fare_cents"),
         [*route, "route_median_cents"],
         {"route_deviation_cents": Quantile(_DIFFERENCE)},
         "trips",
@@ -44,4 +44,4 @@ def route_fare_outliers(fact: DataFrame, min_trips: int = 10, tolerance: float =
     norms = snapshot(deviations.drop("trips_count"))
 
     limit = f"{literal(tolerance)} * greatest(route_deviation_cents, {MIN_DEVIATION_CENTS})"
-    return trips.join(norms.join_side, route).where(f"{_DIFFERENCE} > {limit}")
+    return join_snapshot(trips, norms, route).where(f"{_DIFFERENCE} > {limit}")

@@ -74,6 +74,11 @@ class Location:
         """Create an empty file here unless there is one."""
         self._file_system.createNewFile(self._hadoop_path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file here. Never replaces anything."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. Never replaces anything."""
         self._file_system.mkdirs(target._hadoop_path.getParent())
