@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.llm.shipping import ship_package
+
 SLICE_BYTES = 2**20
 SLICE_ROWS = 4096
 
@@ -35,6 +37,7 @@ def map_texts(
     max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column that ``function`` computes from slices of the ``clean_text``."""
+    ship_package(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,6 +18,7 @@ from flagfall.llm.batches import clean_text, map_texts, slices
 from flagfall.llm.ftrl import Ftrl, fit_temperature, softmax
 from flagfall.llm.ngrams import FEATURES, count_ngrams, tf_idf
 from flagfall.llm.relations import stored, unused_name
+from flagfall.llm.shipping import ship_package
 
 UNDETERMINED = "und"
 # A model takes 1 MiB per language and its training state twice that; both are broadcast.
@@ -66,6 +67,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
     Rows without a label or without a letter are ignored. Copies of a text are sampled as one.
     """
+    ship_package(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), clean_text("text").alias("text")
     )

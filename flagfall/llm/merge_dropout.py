@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from flagfall.llm.batches import characters, clean_text, cut, flattened, slices
-from flagfall.llm.encoding import ship_tokenizer
+from flagfall.llm.shipping import ship_tokenizer
 
 SPACE_MARK = "▁"
 NO_PIECE = -1

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flagfall.llm.relations import stored
+from flagfall.llm.shipping import ship_package
 
 _FILE = pa.schema(
     [
@@ -93,6 +94,7 @@ def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> Permuta
     non-finite component. Of rows that share an id, the greatest vector counts. Shorter vectors are
     padded with zeros. Other columns are ignored, and no rows give an index that finds nothing.
     """
+    ship_package(vectors.sparkSession)
     rows = _usable(vectors)
     count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     sample = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(shape.sample_rows).toArrow()

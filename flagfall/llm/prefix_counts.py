@@ -26,8 +26,8 @@ from flagfall.llm.batches import (
     map_texts,
     ranges,
 )
-from flagfall.llm.encoding import ship_tokenizer
 from flagfall.llm.relations import unused_name
+from flagfall.llm.shipping import ship_tokenizer
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 # The endings that the byte-level pre-tokenizer joins to an apostrophe.

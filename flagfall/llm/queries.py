@@ -17,7 +17,7 @@ from flagfall.llm import (
     surrogates,
     token_records,
 )
-from flagfall.llm.encoding import tokenizer_path
+from flagfall.llm.shipping import tokenizer_path
 from flagfall.session import scratch_folder
 from flagfall.sources.dataset import table_path
 

@@ -5,12 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.operators.joins import salted_join
 from flagfall.operators.sizing import estimated_bytes
 from flagfall.session import scratch_folder
 
-# Several salts per shuffle partition, so that a hot key's shares even out among the tasks.
-SALTS_PER_PARTITION = 4
-
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows now, into a table below ``spark.checkpoint.dir`` that outlives executors."""
@@ -26,16 +24,12 @@ def lookup(
     """Join rows, however skewed their keys, to a table that has each key once.
 
     A table whose files are within Spark's broadcast threshold is broadcast. Otherwise the rows
-    are salted by their ``spread_by`` column, and each table row is copied to just those salts
-    that ask for it. Both sides should be ``stored``, since the rows are then read twice.
+    are salted by their ``spread_by`` column and read twice, so both sides should be ``stored``.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), list(keys), how)
-    salts = SALTS_PER_PARTITION * settings.numShufflePartitions()
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    wanted = salted.select(*keys, "salt").distinct().join(table, list(keys))
-    return salted.join(wanted, [*keys, "salt"], how).drop("salt")
+    return salted_join(rows, table, keys, spread_by, how)
 
 
 def with_latest_before(

@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flagfall.llm import record_format
 from flagfall.llm.batches import clean_text
-from flagfall.llm.encoding import TOKEN_ID, encode_documents, ship_tokenizer
+from flagfall.llm.encoding import TOKEN_ID, encode_documents
 from flagfall.llm.record_format import INDEX_ENTRY, CorruptRecordError
+from flagfall.llm.shipping import ship_tokenizer
 from flagfall.sources.locations import Location
 
 SHARD_BYTES = 256 * 2**20

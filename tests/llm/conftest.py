@@ -3,7 +3,7 @@
 import pytest
 
 from flagfall.llm import queries
-from flagfall.llm.encoding import tokenizer_path
+from flagfall.llm.shipping import tokenizer_path
 
 
 @pytest.fixture(scope="session")

@@ -73,7 +73,7 @@ def test_odd_rows_get_classes_and_one_of_each_stays(spark):
     rows = [(9, None), (4, ""), (5, " \n"), (None, text), (8, text.upper()), (7, text + " more")]
     rows += [(2, "twice"), (2, "twice"), (None, "nameless")]
     ids, texts = zip(*rows)
-    docs = with_clashes(documents(spark, texts, ids), "document", "fingerprint", "salt")
+    docs = with_clashes(documents(spark, texts, ids), "document", "fingerprint", "_salt")
 
     classes = [(row.doc_id, row.component_id) for row in near_duplicate_classes(docs).collect()]
     assert sorted(classes, key=str) == sorted(zip(ids, [4, 4, 4, 7, 7, 7, 2, 2, None]), key=str)
