@@ -9,7 +9,7 @@ from flagfall.functions.money import money_total
 from flagfall.operators.filters import filter_cohort
 from flagfall.operators.joins import SIGNATURE_KEYS, signatures_absent_from, signatures_seen_in
 from flagfall.reports import earnings, migration, pricing, progress, revenue, speed, trips, windows
-from flagfall.reports.dashboard import FAMILIES
+from flagfall.reports.dashboard import families
 from flagfall.sources.dataset import read_fact, read_zones
 from tests.builders import fact_frame, raw_frame, route, rows_of, trip, zone_frame
 from tests.comparison import assert_same_rows
@@ -106,10 +106,10 @@ def test_cents_survive_beside_huge_sums_and_fractions_add_up(spark):
     assert rows_of(totals) == [(50_000_000_001_000.0, 400.0)]
 
 
-@pytest.mark.parametrize("names", FAMILIES, ids=lambda names: names[0])
+@pytest.mark.parametrize("names", families(), ids=lambda names: names[0])
 def test_approximate_reports_equal_exact_ones_while_all_rates_agree(spark, zones, names):
     fact = fact_frame(spark, [trip(), trip("2024-01-13 09:00", taxi_type=None, **route(3, 1))])
-    approximate, exact = (FAMILIES[names](fact, zones, method) for method in ("approx", "exact"))
+    approximate, exact = (families()[names](fact, zones, method) for method in ("approx", "exact"))
     for pair in zip(approximate, exact, strict=True):
         assert_same_rows(*pair)
 
