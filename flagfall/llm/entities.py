@@ -35,6 +35,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_WORD = "password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key"
 _SECRET_LABEL = rf"""(?i:{_SECRET_WORD})["']? {{0,3}}"""
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|[sp]k_(?:live|test)_|xox[abprs]-|Bearer )"
+_HEX = "[0-9A-Fa-f]"
 _ALPHANUMERIC = "[0-9A-Za-z]"
 
 
@@ -66,7 +67,7 @@ STRUCTURED_KINDS = (
         "secret",
         rf"""{_SECRET_LABEL}(?:=|:(?= {{0,3}}\S{{0,64}}\d)) {{0,3}}["']?\w[^\s"']{{4,510}}\w"""
         rf"|{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w-]{{16,512}}"
-        r"""|["'][0-9A-Fa-f]{32,128}["']""",
+        rf"""|["']{_HEX}{{32,128}}["']""",
         lead=rf"""(?:{_SECRET_LABEL}[=:] {{0,3}})?["']?{_KEY_PREFIX}?""",
         tail="""["']""",
         case_matters=True,
@@ -85,6 +86,13 @@ STRUCTURED_KINDS = (
     ),
     Kind("national_id", r"\d{3}-\d\d-\d{4}", significant=_ALPHANUMERIC),
     Kind("ip_address", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    Kind(
+        "ipv6_address",
+        rf"{_HEX}{{4}}:(?:(?:{_HEX}{{1,4}}:){{6}}{_HEX}{{1,4}}"
+        rf"|(?:{_HEX}{{1,4}}:){{0,5}}(?::{_HEX}{{1,4}}){{1,6}})",
+        lead=f"{_HEX}{{4}}:",
+    ),
+    Kind("mac_address", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"),
     Kind(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ \p{Punct}]{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}"

@@ -32,7 +32,8 @@ def draw_value(kind: Column, identity: Column, seed: Column, widening: int) -> C
         scrambled = _scrambled(template, seed)
         # A card keeps the digit that names its network.
         card = F.concat(F.left(identity, F.lit(1)), F.substr(scrambled, F.lit(3)))
-        is_hex = (kind == "secret") & identity.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
+        hex_secret = (kind == "secret") & identity.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
+        is_hex = hex_secret | kind.isin("ipv6_address", "mac_address")
         return (
             F.when(kind == "ip_address", _ip_address(identity, seed, any_length=widening > 0))
             .when(kind == "card", let(card, lambda digits: F.concat(digits, _luhn_digit(digits))))
@@ -49,7 +50,8 @@ def dress(value: Column, kind: Column, lead: Column, body: Column, tail: Column)
     cased = F.zip_with(F.split(value, ""), F.regexp_extract_all(body, pattern, 0), _cased)
     spaced = F.zip_with(F.split(body, pattern), cased, lambda gap, new: F.concat_ws("", gap, new))
     lead = F.when(kind == "iban", _iban_lead(F.left(lead, F.lit(2)), value)).otherwise(lead)
-    return F.concat(lead, F.array_join(spaced, ""), tail)
+    written, in_capitals = F.array_join(spaced, ""), body.rlike(r"^(?=.*\p{Lu})\P{Ll}*$")
+    return F.concat(lead, F.when(in_capitals, F.upper(written)).otherwise(written), tail)
 
 
 def _pick(alphabet: Column, seed: Column, place: Column) -> Column:
@@ -70,8 +72,10 @@ def _scrambled(template: Column, seed: Column) -> Column:
 
 
 def _hex_string(template: Column, seed: Column) -> Column:
-    places = F.sequence(F.lit(1), F.length(template))
-    digits = F.transform(places, lambda place: _pick(F.lit(HEX_DIGITS), seed, place))
+    digits = F.transform(
+        F.split(template, ""),
+        lambda old, place: F.when(old == ":", old).otherwise(_pick(F.lit(HEX_DIGITS), seed, place)),
+    )
     return _cased(F.array_join(digits, ""), template)
 
 
