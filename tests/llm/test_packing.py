@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from hypothesis import given, strategies
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from flagfall.llm import queries
 from flagfall.llm.packing import Packing, Piece, assemble_sequences, best_fit, pack_documents
+from flagfall.operators.sizing import checkpointed
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -79,6 +81,20 @@ def test_sequences_are_padded_unless_a_power_of_two(spark, word_tokenizer, ids_o
     assert (row.doc_ids, row.offsets) == ([0], [0])
 
 
+def test_a_retried_task_places_its_documents_once(spark, word_tokenizer):
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionAbortedError("stopped by the test")
+
+    docs = checkpointed(documents(spark, [prose(n, 30) for n in range(40)]))
+    steady, retried = (
+        sorted(pack_documents(rows, word_tokenizer, 2, Packing(capacity=256)).collect())
+        for rows in (docs, docs.mapInArrow(pass_on_then_fail, docs.schema))
+    )
+    assert retried == steady
+
+
 def test_no_documents_give_no_pieces(spark, word_tokenizer):
     assert pack_documents(documents(spark, []), word_tokenizer, 2).collect() == []
 
