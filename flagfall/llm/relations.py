@@ -66,9 +66,10 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[Da
     """Left-join at most one row of findings per key, which they hold in the column ``document``.
 
     They arrive as one struct column whose name, also returned, clashes with none of ``docs``.
+    Findings grow with the corpus, so they are never broadcast, and one plan serves every size.
     """
     name = unused_name(docs, "findings")
-    packed = findings.select(F.struct("*").alias(name))
+    packed = findings.select(F.struct("*").alias(name)).hint("merge")
     return docs.join(packed, key == F.col(name)["document"], "left"), name
 
 
