@@ -8,7 +8,7 @@ the two fingerprints have the same key. No pair within the radius is ever missed
 
 import random
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import count
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.relations import lookup, stored
+from flagfall.llm.shipping import ship_package
 
 ALL_BITS = 2**64 - 1
 # The number of tables doubles with each further bit of radius.
@@ -58,25 +59,22 @@ def link_fingerprints(
         raise ValueError(f"The radius must lie between 0 and {MAX_RADIUS}")
     if bucket_rows < 2 ** (radius + 2):
         raise ValueError("Buckets this small have too few differing bits to be split")
+    ship_package(fingerprints.sparkSession)
 
     def link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(spanning_links(batch["members"], radius), ["node", "lower"])
 
-    crowded, masks = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
-    buckets = None
-    while masks:
-        entries = _covered(crowded, masks, radius)
-        # Nearly all buckets have a single member, and need not be gathered.
-        sizes = stored(entries.groupBy(*_BUCKET).count().where(F.col("count") > 1))
-        shared = stored(lookup(entries, sizes, _BUCKET, "fingerprint"))
-        too_large = F.col("count") > bucket_rows
-        small = shared.where(~too_large).groupBy(*_BUCKET)
-        small = small.agg(F.collect_set("fingerprint").alias("members")).select("members")
-        buckets = small if buckets is None else buckets.union(small)
-        crowded = shared.where(too_large).select("fingerprint", "mask").distinct()
-        masks = [row.mask for row in sizes.where(too_large).select("mask").distinct().collect()]
-    return buckets.mapInArrow(link_buckets, "node long, lower long")
+    tables = F.explode(F.lit(_refinements(0, radius)).cast("array<long>"))
+    posted, buckets = fingerprints.select("fingerprint", tables.alias("mask")), []
+    while posted is not None:
+        entries = posted.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        crowded = stored(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows))
+        small = lookup(entries, crowded, _BUCKET, "fingerprint", "left_anti").groupBy(*_BUCKET)
+        buckets.append(small.agg(F.collect_set("fingerprint").alias("members")).select("members"))
+        posted = _posted_again(entries, crowded, radius)
+    shared = reduce(DataFrame.union, buckets).where(F.size("members") > 1)
+    return shared.mapInArrow(link_buckets, "node long, lower long")
 
 
 def spanning_links(buckets: pa.Array, radius: int) -> list[np.ndarray]:
@@ -95,22 +93,25 @@ def spanning_links(buckets: pa.Array, radius: int) -> list[np.ndarray]:
     return [nodes[roots != nodes], roots[roots != nodes]]
 
 
-def _covered(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Post each fingerprint in the tables that refine the mask under which it has collided."""
-    refinements = [
-        (mask, [_signed(mask | finer) for finer in covering_masks(radius, ~mask & ALL_BITS)])
-        for mask in masks
-    ]
-    # Its size depends on the radius and the depth of refinement, not on the number of rows.
-    tables = rows.sparkSession.createDataFrame(pa.table(list(zip(*refinements)), ["mask", "finer"]))
-    posted = rows.join(F.broadcast(tables), "mask").select(
-        "fingerprint", F.explode("finer").alias("mask")
+def _posted_again(entries: DataFrame, crowded: DataFrame, radius: int) -> DataFrame | None:
+    """The members of any crowded buckets, under each mask that refines their bucket's."""
+    # The number of masks depends on the radius and the depth, not on the number of rows.
+    masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+    if not masks:
+        return None
+    finer = pa.table({"mask": masks, "finer": [_refinements(mask, radius) for mask in masks]})
+    members = lookup(entries, crowded, _BUCKET, "fingerprint", "left_semi").drop("key").distinct()
+    return (
+        stored(members)
+        .join(F.broadcast(entries.sparkSession.createDataFrame(finer)), "mask")
+        .select("fingerprint", F.explode("finer").alias("mask"))
     )
-    return posted.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
-def _signed(bits: int) -> int:
-    return ((bits + 2**63) & ALL_BITS) - 2**63
+def _refinements(mask: int, radius: int) -> list[int]:
+    """The mask extended by each covering mask of its other bits, as signed integers."""
+    extended = (mask | finer for finer in covering_masks(radius, ~mask & ALL_BITS))
+    return [((bits + 2**63) & ALL_BITS) - 2**63 for bits in extended]
 
 
 def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
