@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flagfall.llm.batches import clean_text
-from flagfall.llm.encoding import TOKEN_ID, encode_documents, ship_tokenizer
+from flagfall.llm.encoding import TOKEN_ID, encode_documents
 from flagfall.llm.relations import stored
+from flagfall.llm.shipping import ship_tokenizer
 
 PLACEMENT = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 WINDOWS_PER_BATCH = 256
@@ -45,7 +46,7 @@ class Packing:
     # A window that has to close with more room than this is filled with a document's head.
     max_padding: int = 16
     # The leftovers of this many tasks meet in one task.
-    fan_in: int = 32
+    fan_in: int = 4
 
     def __post_init__(self):
         if min(self.capacity, self.open_windows, self.max_padding + 1, self.fan_in - 1) < 1:
@@ -173,6 +174,7 @@ def _merge_leftovers(placed: DataFrame, level: int, final: bool, packing: Packin
             loose = [p for w in windows if w.room > packing.max_padding for p in w.pieces]
             windows = [window for window in windows if window.room <= packing.max_padding]
             windows += best_fit(loose, replace(packing, open_windows=1))
+        # The last level finishes every window, however much room it has.
         closing = replace(packing, max_padding=packing.capacity) if final else packing
         return pa.Table.from_batches(_rows(windows, level, key[0].as_py(), closing), _PASS_SCHEMA)
 
