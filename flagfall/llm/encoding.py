@@ -1,4 +1,4 @@
-"""Shipping tokenizer files to the executors, and encoding with the ``tokenizers`` library.
+"""Encoding with the ``tokenizers`` library, once per distinct word.
 
 Token ids travel as ``token_bytes``: little-endian unsigned 32-bit integers in one binary value,
 which ``numpy.frombuffer(value, "<u4")`` reads without a copy.
@@ -7,18 +7,14 @@ which ``numpy.frombuffer(value, "<u4")`` reads without a copy.
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from flagfall.llm.batches import WordMemo, cut, flattened, slices
 
 TOKEN_ID = np.dtype("<u4")
-MAX_TOKENIZER_BYTES = 64 * 2**20
 ENCODING_SLICE_BYTES = 4 * 2**20
 
 _PROBES = (
@@ -27,21 +23,6 @@ _PROBES = (
 )
 
 
-def tokenizer_path(name: str, folder: str | None = None) -> str:
-    """A tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
-    return os.path.join(folder, name)
-
-
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast a tokenizer file of the submitting machine, so executors need no copy of it."""
-    if os.path.getsize(path) > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{path} is too large for a tokenizer file")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
-
-
 def encode_documents(
     batches: Iterable[pa.RecordBatch], definition: bytes, end_id: int
 ) -> Iterator[tuple[int | None, bytes]]:
