@@ -8,10 +8,10 @@ Messages have a ``conv_id`` (the thread, list or forum inside which they may quo
 orders them, a ``role`` and a ``text``. No step gathers a whole ``conv_id`` in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.relations import let, lookup, stored, with_latest_before
+from flagfall.llm.relations import let, lookup, stored
 
 QUOTE_MARKS = r"^[> \t]*"
 # The line by which a mail program introduces a quote, in English, German, French and Spanish.
@@ -20,6 +20,8 @@ SENTENCE_BREAK = r"(?<=[.!?])\s|[。！？]|\n[ \t\r]*\n"
 # The pretended quote by which a message answers the one before it, if no real quote links.
 UNQUOTED_LEVEL = 2**31 - 1
 
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+
 
 def thread_messages(messages: DataFrame) -> DataFrame:
     """Each message without its quotes, and its place in the tree of replies.
@@ -86,28 +88,44 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     This is an as-of join: a quoted sentence goes to the latest earlier message that wrote it, so
     even a very common sentence gives one match and not one per writer. ``original`` is null for
     what no earlier message wrote. At ``UNQUOTED_LEVEL`` it is the preceding message.
+
+    The messages are cut into ranges of equal size, whatever their conversations, and sentences are
+    matched inside each range. Only a conversation that spans a cut is also compared across ranges.
     """
-    passages = messages.select(_message_key(), F.inline(_passages(F.col("text"))))
-    sentences = passages.select("message", "level", F.inline(_sentences(F.col("passage"))))
-    # Every message both writes and quotes one imaginary sentence, which links it to its neighbour.
-    neighbours = messages.select(
-        _message_key(),
-        F.explode(F.lit([0, UNQUOTED_LEVEL])).alias("level"),
-        F.lit(None).cast("long").alias("hash"),
-        F.lit(0).alias("characters"),
-    )
-    written = F.col("level") == 0
-    occurrences = sentences.unionByName(neighbours).select(
-        F.struct("message.conv_id", "hash").alias("sentence"),
-        *("message", "level", "characters"),
-        written.alias("written"),
-        F.when(written, F.col("message")).alias("writer"),
+    parsed = messages.select(_message_key(), _all_sentences(F.col("text")).alias("sentences"))
+    in_order = parsed.dropDuplicates(["message"]).repartitionByRange("message")
+    ranged = stored(in_order.withColumn("range", F.spark_partition_id()))
+    sentences = _each_sentence(ranged.unionByName(_earlier_writers(ranged)).repartition("range"))
+    # A message's quotes come before its own sentences, so it cannot quote itself.
+    alike = Window.partitionBy("hash", "conv_id", "range").orderBy("message", F.desc("level"))
+    original = F.last("writer", ignorenulls=True).over(alike.rowsBetween(*_EARLIER_ROWS))
+    quotes = sentences.withColumn("original", original).where(F.col("level") > 0)
+    links = quotes.groupBy("range", "message", "level", "original")
+    return links.agg(F.sum("characters").alias("characters")).drop("range")
+
+
+def _each_sentence(ranged: DataFrame) -> DataFrame:
+    sentences = ranged.select("range", "message", "message.conv_id", F.inline("sentences"))
+    return sentences.withColumn("writer", F.when(F.col("level") == 0, F.col("message")))
+
+
+def _earlier_writers(ranged: DataFrame) -> DataFrame:
+    """For each sentence of a range, the last message before the range that wrote it, if any."""
+    # One row per range.
+    ends = ranged.groupBy("range").agg(
+        F.min("message").alias("first"), F.max("message").alias("last")
     )
-    joined = with_latest_before(
-        occurrences.distinct(), "sentence", ["message", "written"], "writer", "original"
+    at_a_cut = ranged.join(F.broadcast(ends), "range").where(
+        "message.conv_id <=> first.conv_id OR message.conv_id <=> last.conv_id"
     )
-    quotes = joined.where(~written).groupBy("message", "level", "original")
-    return quotes.agg(F.sum("characters").alias("characters"))
+    alike = _each_sentence(at_a_cut).groupBy("hash", "conv_id", "range")
+    latest = alike.agg(F.max("writer").alias("writer"))
+    ranges = Window.partitionBy("hash", "conv_id").orderBy("range").rowsBetween(*_EARLIER_ROWS)
+    return latest.select(
+        "range",
+        F.max("writer").over(ranges).alias("message"),
+        F.array(_sentence(F.lit(0), F.col("hash"), F.lit(0))).alias("sentences"),
+    ).where(F.col("message").isNotNull())
 
 
 def _message_key() -> Column:
@@ -151,15 +169,28 @@ def _passages(text: Column) -> Column:
     return let(_lines(text), by_level)
 
 
-def _sentences(passage: Column) -> Column:
-    normalised = F.transform(
-        F.split(F.lower(passage), SENTENCE_BREAK),
-        lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{M}\p{N}]+", ""),
-    )
-    return F.transform(
-        F.array_except(normalised, F.lit([""])),
-        lambda each: F.struct(F.xxhash64(each).alias("hash"), F.length(each).alias("characters")),
-    )
+def _all_sentences(text: Column) -> Column:
+    """The distinct sentences of each level, by their letters and digits."""
+
+    def of_passage(each: Column) -> Column:
+        normalised = F.transform(
+            F.split(F.lower(each["passage"]), SENTENCE_BREAK),
+            lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{M}\p{N}]+", ""),
+        )
+        return F.transform(
+            F.array_except(normalised, F.lit([""])),
+            lambda letters: _sentence(each["level"], F.xxhash64(letters), F.length(letters)),
+        )
+
+    # Every message both writes and quotes one imaginary sentence, which links it to its neighbour.
+    no_hash = F.lit(None).cast("long")
+    imaginary = [_sentence(F.lit(level), no_hash, F.lit(0)) for level in (0, UNQUOTED_LEVEL)]
+    real = F.flatten(F.transform(_passages(F.coalesce(text, F.lit(""))), of_passage))
+    return F.concat(real, F.array(*imaginary))
+
+
+def _sentence(level: Column, digest: Column, characters: Column) -> Column:
+    return F.struct(level.alias("level"), digest.alias("hash"), characters.alias("characters"))
 
 
 def _unquoted(text: Column) -> Column:

@@ -2,14 +2,23 @@
 
 import random
 
+import pytest
+
 from flagfall.llm import queries
 from flagfall.llm.quotations import format_conversations, thread_messages
-from flagfall.llm.relations import with_latest_before
 from tests.llm.corpus import prose, with_clashes
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Cuts even a small conversation into several ranges, as happens to a huge one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def threaded(spark, rows):
     messages = with_clashes(spark.createDataFrame(rows, SCHEMA), "message", "parent", "level")
     return thread_messages(messages)
@@ -33,7 +42,7 @@ def test_quotes_decide_what_a_message_answers(spark):
     assert sorted(found) == [*expected, (9, "Another forum.", None, None)]
 
 
-def test_a_deep_random_tree_is_rebuilt(spark, no_broadcasts):
+def test_a_deep_random_tree_is_rebuilt(spark, no_broadcasts, many_ranges):
     chance, texts = random.Random(1), [prose(turn, 8) for turn in range(60)]
     parents = [None, *(max(turn - chance.choice([1, 1, 2, 5]), 0) for turn in range(1, 60))]
     depths, branches = [0], [0]
@@ -74,18 +83,6 @@ def test_no_messages_give_no_conversations(spark):
     assert format_conversations(threaded(spark, [])).collect() == []
 
 
-def test_the_latest_value_is_carried_across_ranges(spark):
-    rows = [(key, at, at if at % 170 == 3 else None) for key in (None, 1) for at in range(400)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        frame = spark.createDataFrame(rows, "key int, at int, value int")
-        found = with_latest_before(frame, "key", ["at"], "value", "latest").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(found) == len(rows)
-    assert all(row.latest == max(range(3, row.at, 170), default=None) for row in found)
-
-
 def test_conversations_without_quotes_keep_their_turns(spark, small_dir):
     rows = queries.read_table(spark, small_dir, "conversations").collect()
     parts = sorted(queries.reply_conversations(spark, small_dir).collect())
