@@ -41,8 +41,9 @@ class IndexShape:
     # The pivots are chosen from at most this many vectors. All vectors are indexed.
     sample_rows: int = 4096
     # About how many components, over all its vectors, one inverted file or query block holds.
+    # Every block needs its own copy of the files, so blocks are as large as a task can bear.
     shard_components: int = 2**19
-    block_components: int = 2**17
+    block_components: int = 2**21
 
 
 @dataclass(frozen=True)
