@@ -47,12 +47,10 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     """
     key = unused_name(docs, "document")
     leaders = _classified(docs, nearness).where(F.col("document") == F.col("leader.document"))
-    return (
-        docs.withColumn(key, document_key())
-        .join(leaders.select(F.col("document").alias(key)), key, "left_semi")
-        .dropDuplicates([key])
-        .drop(key)
-    )
+    keys = leaders.select(F.col("document").alias(key)).distinct().hint("merge")
+    # Without the cast, the join would partition by a converted key and the texts would move twice.
+    keyed = docs.withColumn(key, document_key().cast(keys.schema[key].dataType))
+    return keyed.join(keys, key).dropDuplicates([key]).drop(key)
 
 
 def fingerprint(text: Column | str, shingle_words: int) -> Column:

@@ -15,6 +15,7 @@ from flagfall.llm.components import connected_components
 from flagfall.llm.covering import covering_masks, link_fingerprints
 from flagfall.llm.simhash import drop_near_duplicates, near_duplicate_classes, simhash
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tricky_texts, with_clashes
+from tests.plans import plan_of
 
 
 def direct_simhash(text):
@@ -79,6 +80,7 @@ def test_odd_rows_get_classes_and_one_of_each_stays(spark):
     assert sorted(classes, key=str) == sorted(zip(ids, [4, 4, 4, 7, 7, 7, 2, 2, None]), key=str)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert not re.search(r"Exchange\nInput .*first#", plan_of(kept)), "texts are shuffled again"
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [2, 4, 7, None]
 
 
