@@ -24,17 +24,29 @@ GIVEN_NAMES: NamePools = {
 # Forms of address that announce a name. The short ones may end in a full stop.
 SHORT_TITLES = ("Dr", "Mlle", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
 LONG_TITLES = ("Frau", "Herr", "Madame", "Monsieur", "Señor", "Señora")
+# Scripts without capitals show a name only by a form of address. In Arabic, Hebrew and Hindi it
+# comes before the name. In Chinese and Korean it follows one that begins with a common surname.
+CASELESS_TITLES = ("السيد", "السيدة", "מר", "גברת", "श्री", "श्रीमती")
+CHINESE_TITLES, CHINESE_SURNAMES = ("先生", "女士", "小姐"), "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林"
+KOREAN_TITLES, KOREAN_SURNAMES = ("씨", "님"), "김이박최정강조윤장임"
+# The words that end an English street address.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split()
 # Endings that show the gender of a Slavic or Greek surname.
 GENDER_ENDINGS = "ова ева ина ская ов ев ин ский ová ska ski ος ου ης ας".split()
 
 # Scripts without case have no spaces to rely on, so their letters may touch an entity.
 _WORD = r"\p{Lu}\p{Ll}0-9"
-_START, _END = rf"(?<![{_WORD}])", rf"(?![{_WORD}])"
+# No entity ends inside a word, but a login ends at the @ before its host.
+_START, _END = rf"(?<![{_WORD}])", rf"(?!(?<!@)[{_WORD}])"
+# Hebrew, Arabic and Devanagari, which do have spaces.
+_CASELESS = r"[\u05D0-\u05EA\u0621-\u065F\u0900-\u0963]"
 _NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{Lu}\p{Ll}]{0,30}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_WORD = "password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key"
 _SECRET_LABEL = rf"""(?i:{_SECRET_WORD})["']? {{0,3}}"""
-_KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|[sp]k_(?:live|test)_|xox[abprs]-|Bearer )"
+_KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|[sp]k_(?:live|test)_|xox[abprs]-)"
+_KEY_FENCE = "-----(?:BEGIN|END) [A-Z ]{0,32}PRIVATE KEY-----"
+_STREET_TYPE = f" (?:{'|'.join(STREET_TYPES)})"
 _HEX = "[0-9A-Fa-f]"
 _ALPHANUMERIC = "[0-9A-Za-z]"
 
@@ -44,8 +56,8 @@ class Kind:
     """A type of entity. Its ``lead`` and ``tail`` give nothing away, and stay as they are.
 
     What lies between them identifies the entity, but only by its ``significant`` characters, so
-    one number is the same entity however it is punctuated. All repetitions are bounded, which
-    keeps matching linear in the length of the text.
+    one number is the same entity however it is punctuated. Only a repetition that ends a match is
+    unbounded, which keeps matching linear in the length of the text.
     """
 
     name: str
@@ -65,13 +77,30 @@ STRUCTURED_KINDS = (
     ),
     Kind(
         "secret",
-        rf"""{_SECRET_LABEL}(?:=|:(?= {{0,3}}\S{{0,64}}\d)) {{0,3}}["']?\w[^\s"']{{4,510}}\w"""
-        rf"|{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w-]{{16,512}}"
+        rf"""{_SECRET_LABEL}(?:=|:(?= {{0,3}}\S{{0,64}}\d)) {{0,3}}["']?\w[^\s"']{{4,}}\w"""
+        rf"|{_KEY_PREFIX}(?=[\w-]{{0,64}}[\dA-Z])[\w-]{{16,}}"
+        r"|Bearer (?=[\w.-]{0,64}[\dA-Z])\w[\w.~+/-]{14,}\w"
+        r"|eyJ[\w-]{8,1024}+\.[\w-]{8,16384}+\.[\w-]{8,}"
         rf"""|["']{_HEX}{{32,128}}["']""",
-        lead=rf"""(?:{_SECRET_LABEL}[=:] {{0,3}})?["']?{_KEY_PREFIX}?""",
+        lead=rf"""(?:{_SECRET_LABEL}[=:] {{0,3}})?["']?(?:Bearer )?(?:{_KEY_PREFIX}|eyJ)?""",
         tail="""["']""",
         case_matters=True,
     ),
+    Kind(
+        "private_key",
+        rf"{_KEY_FENCE}(?:\s|\\[rn]){{0,32}}{_ALPHANUMERIC}[\w+/=\s\\]{{32,16384}}+{_KEY_FENCE}",
+        lead=_KEY_FENCE,
+        tail=_KEY_FENCE,
+        significant=rf"(?<!\\){_ALPHANUMERIC}",
+        case_matters=True,
+    ),
+    Kind(
+        "login",
+        r"[a-z][a-z\d+]{1,15}+://[\w.%-]{1,64}+:[^\s/@]{1,256}+@",
+        lead=r"[a-z\d+]+://",
+        tail="@",
+        case_matters=True,
+    ),
     Kind(
         "iban",
         r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){1,2}(?: ?\d{4}){2,5}(?: ?\d{1,3})?",
@@ -100,6 +129,11 @@ STRUCTURED_KINDS = (
         lead=r"\+(?:\d{1,3}(?=\D)|[17]|\d\d)",
         significant=_ALPHANUMERIC,
     ),
+    Kind(
+        "street_address",
+        rf"(?!(?:19|20)\d\d )[1-9]\d{{0,4}}(?: {_NAME}){{1,3}}{_STREET_TYPE}",
+        tail=_STREET_TYPE,
+    ),
 )
 GIVEN_NAME = Kind("given_name", _NAME)
 SURNAME = Kind("surname", _NAME, tail=f"(?<=..)(?:{'|'.join(GENDER_ENDINGS)})")
@@ -114,14 +148,18 @@ def names_in(text: Column, pools: NamePools) -> Column:
     titled = rf"(?=\p{{Lu}}){_START}(?:{title} ){{1,3}}{_NAME}(?:[ -]{_NAME}){{0,2}}"
     people = F.regexp_extract_all(text, F.lit(f"(?:{titled}|{person}){_END}"), 0)
     words = F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME), 0)
-    return F.array_except(words, F.lit([*SHORT_TITLES, *LONG_TITLES]))
+    titles = F.lit([*SHORT_TITLES, *LONG_TITLES, *CASELESS_TITLES])
+    return F.array_except(F.concat(words, _caseless_names_in(text)), titles)
 
 
 def mention_pattern(names: Column) -> Column:
     """Matches every structured entity, and each of a text's names wherever it stands."""
     structured = "|".join(kind.pattern for kind in STRUCTURED_KINDS)
-    choices = F.concat_ws("|", F.lit(structured), names)
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+    return F.concat(
+        F.lit(f"{_START}(?:{structured}|(?<!{_CASELESS})(?:"),
+        F.concat_ws("|", F.lit("(?!)"), names),
+        F.lit(f")(?!{_CASELESS})){_END}"),
+    )
 
 
 def kind_of(mention: Column, pools: NamePools) -> Column:
@@ -163,5 +201,14 @@ def all_names(pools: NamePools) -> list[str]:
     return names
 
 
+def _caseless_names_in(text: Column) -> Column:
+    after_title = f"(?<=(?<!{_CASELESS})(?:{'|'.join(CASELESS_TITLES)}) ){_CASELESS}{{2,}}"
+    chinese = rf"[{CHINESE_SURNAMES}]\p{{IsHan}}{{1,2}}(?=(?:{'|'.join(CHINESE_TITLES)})(?!们))"
+    korean = rf"(?<![가-힣])[{KOREAN_SURNAMES}][가-힣]{{2}}(?= ?(?:{'|'.join(KOREAN_TITLES)}))"
+    pattern = F.lit(rf"(?=\p{{Lo}})(?:{after_title}|{chinese}|{korean})")
+    # In descending order, a name is tried before any shorter one that it begins with.
+    return F.sort_array(F.regexp_extract_all(text, pattern, 0), asc=False)
+
+
 def _by_kind(kind: Column, values: Mapping[str, str]) -> Column:
     return F.create_map(*(F.lit(part) for pair in values.items() for part in pair))[kind]

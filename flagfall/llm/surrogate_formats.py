@@ -6,16 +6,27 @@ from pyspark.sql import functions as F
 from flagfall.llm.entities import significant_character
 from flagfall.llm.relations import let
 
+LATIN_CONSONANTS = "bcdfghjklmnprstvwz"
 # A character is replaced from the first alphabet whose pattern it matches. Vowels stay vowels, so
-# that made-up words can be pronounced.
+# that made-up words can be pronounced. The Chinese and Korean characters serve as surnames and in
+# given names alike. Letters of any other script become Latin ones.
 ALPHABETS = (
     (r"\d", "0123456789"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
+    (r"\p{IsLatin}", LATIN_CONSONANTS),
     ("[аеёиоуыэюя]", "аеиоуя"),
     (r"\p{IsCyrillic}", "бгджзклмпрстфхчш"),
     ("[αεηιουωάέήίόύώ]", "αεηιοω"),
     (r"\p{IsGreek}", "βγδζθκλμνξπρτφχ"),
-    (r"\p{L}", "bcdfghjklmnprstvwz"),
+    ("[աեէըիոօ]", "աեիո"),
+    ("[ա-ֆ]", "բգդզթլկհմնպսվտր"),
+    ("[א-ת]", "בגדהזחטלסקרשת"),
+    ("[ء-ي]", "بتجحدرزسشعفقكلمن"),
+    ("[अ-औ]", "अआइउए"),
+    ("[क-ह]", "कगचजतदनपबमरलवसह"),
+    (r"\p{IsHan}", "林文方白江安金高夏宁云华叶石常成"),
+    ("[가-힣]", "정진서민유한주성하지원선도연우현"),
+    (r"\p{L}", LATIN_CONSONANTS),
 )
 HEX_DIGITS = "0123456789abcdef"
 
@@ -37,6 +48,7 @@ def draw_value(kind: Column, identity: Column, seed: Column, widening: int) -> C
         return (
             F.when(kind == "ip_address", _ip_address(identity, seed, any_length=widening > 0))
             .when(kind == "card", let(card, lambda digits: F.concat(digits, _luhn_digit(digits))))
+            .when(kind == "street_address", F.regexp_replace(scrambled, "^0", "1"))
             .when(is_hex, _hex_string(template, seed))
             .otherwise(scrambled)
         )

@@ -34,10 +34,10 @@ def pseudonymise(
 ) -> DataFrame:
     """The rows, with all their columns, and a surrogate for every entity in each whole ``text``.
 
-    Finds e-mail, IP and MAC addresses, phone, card, account and national id numbers, secrets, and
-    names that a title or a given name of ``pools`` announces. Once announced, a name is replaced
-    wherever the document has it. ``kinds_into`` names a column for the kinds that were replaced,
-    in their order; it is added or overwritten.
+    Finds e-mail, street, IP and MAC addresses, phone, card, account and national id numbers,
+    secrets, private keys, logins in URLs, and names that a title or a given name of ``pools``
+    announces. Once announced, a name is replaced wherever the document has it. ``kinds_into``
+    names a column for the kinds that were replaced, in their order; it is added or overwritten.
 
     A text that is null, empty or without entities stays as it is. Repeated rows stay repeated, and
     ``doc_id`` may be null or shared. No rows give none.
