@@ -11,13 +11,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.batches import clean_text, map_texts, slices
 from flagfall.llm.ftrl import Ftrl, fit_temperature, softmax
 from flagfall.llm.ngrams import FEATURES, count_ngrams, tf_idf
 from flagfall.llm.relations import stored, unused_name
+from flagfall.llm.saved_arrays import load_arrays, save_arrays
 from flagfall.llm.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -83,6 +84,18 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     return replace(model, temperature=_calibrate(examples.where("calibrates"), model))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Store a model in a new folder, so that later jobs can use it on texts without labels."""
+    save_arrays(spark, folder, **vars(model))
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``save_language_model`` stored."""
+    saved = load_arrays(spark, folder)
+    languages, temperature = tuple(saved["languages"].tolist()), saved["temperature"].item()
+    return LanguageModel(languages, saved["idf"], saved["weights"], temperature)
+
+
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, judged by the whole ``text`` alone.
 

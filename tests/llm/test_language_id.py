@@ -10,7 +10,14 @@ import pytest
 
 from flagfall.llm import queries
 from flagfall.llm.ftrl import Ftrl, fit_temperature, softmax
-from flagfall.llm.language_id import Training, fit_language_model, keep_identified, predict_language
+from flagfall.llm.language_id import (
+    Training,
+    fit_language_model,
+    keep_identified,
+    load_language_model,
+    predict_language,
+    save_language_model,
+)
 from flagfall.llm.ngrams import SparseRows, count_ngrams
 from tests.llm.corpus import documents, prose, with_clashes
 
@@ -87,3 +94,11 @@ def test_held_out_documents_are_identified(spark, typical_dir):
     accuracy = np.mean([row.lang_pred == truth[row.doc_id] for row in held_out])
     assert accuracy >= 0.99
     assert np.mean([row.score for row in held_out]) == pytest.approx(accuracy, abs=0.02)
+
+
+def test_a_stored_model_predicts_the_same(spark, model, tmp_path):
+    save_language_model(spark, model, str(tmp_path / "model"))
+    loaded = load_language_model(spark, str(tmp_path / "model"))
+    texts = pa.array(["", *(prose(500, 3, syllables) for syllables in SYLLABLES.values())])
+    assert loaded.languages == model.languages
+    assert loaded.predict(texts).to_pylist() == model.predict(texts).to_pylist()
