@@ -8,16 +8,29 @@ from pyspark.sql import functions as F
 from flagfall.operators.joins import salted_join
 from flagfall.operators.sizing import estimated_bytes
 from flagfall.session import scratch_folder
+from flagfall.sources.locations import Location, work_folder
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, into a table below ``spark.checkpoint.dir`` that outlives executors."""
+def stored(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Compute the rows now, into a table below ``spark.checkpoint.dir`` that outlives executors.
+
+    With ``rows_per_file``, a task begins a further file after that many rows.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_once(table: Location, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A Parquet table, computed unless an earlier run left it. It appears whole or not at all."""
+    if not table.exists():
+        with work_folder(table.parent / "_work") as work:
+            compute().write.parquet((work / table.name).path, compression="zstd")
+            (work / table.name).move_to(table)
+    return table.spark.read.parquet(table.path)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
