@@ -10,18 +10,26 @@ region or a much repeated vector thus weighs on all files alike. Queries meet ea
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flagfall.llm.relations import stored
+from flagfall.llm.saved_arrays import load_arrays, save_arrays
 from flagfall.llm.shipping import ship_package
 
+# An inverted file is a row of several MB, and Parquet buffers 100 rows before it checks their size.
+FILES_PER_PART = 8
+
+# The ids that one query finds in one file, best first, and their scores.
+Hits = tuple[np.ndarray, np.ndarray]
+
 _FILE = pa.schema(
     [
         ("shard", pa.int64()),
@@ -96,9 +104,9 @@ def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> Permuta
     padded with zeros. Other columns are ignored, and no rows give an index that finds nothing.
     """
     ship_package(vectors.sparkSession)
-    rows = _usable(vectors)
+    rows = stored(_usable(vectors))
     count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(shape.sample_rows).toArrow()
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(shape.sample_rows).toArrow()
     chosen = Pivots.choose(_matrix(sample, width)[1], shape)
     pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
 
@@ -108,37 +116,57 @@ def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> Permuta
 
     shards = _parts(count, max(width, 64), shape.shard_components)
     grouped = rows.withColumn("shard", _part_of_id(shards)).groupBy("shard")
-    files = stored(grouped.applyInArrow(invert, from_arrow_schema(_FILE)))
+    files = stored(grouped.applyInArrow(invert, from_arrow_schema(_FILE)), FILES_PER_PART)
     return PermutationIndex(files, shards, pivots, shape)
 
 
+def save_index(index: PermutationIndex, folder: str) -> None:
+    """Store an index in a new folder. The pivots come last, so half an index cannot be loaded."""
+    writer = index.files.write.option("maxRecordsPerFile", FILES_PER_PART)
+    writer.parquet(f"{folder}/files", compression="zstd")
+    pivots = index.pivots.value
+    arrays = {"centre": pivots.centre, "directions": pivots.directions, "shards": index.shards}
+    save_arrays(index.files.sparkSession, f"{folder}/pivots", **arrays, **asdict(index.shape))
+
+
+def load_index(spark: SparkSession, folder: str) -> PermutationIndex:
+    """The index that ``save_index`` stored."""
+    ship_package(spark)
+    saved = load_arrays(spark, f"{folder}/pivots")
+    shape = IndexShape(**{field.name: saved[field.name].item() for field in fields(IndexShape)})
+    directions = saved["directions"]
+    pivots = Pivots(saved["centre"], directions, min(shape.prefix, len(directions)))
+    files, shards = spark.read.parquet(f"{folder}/files"), saved["shards"].item()
+    return PermutationIndex(files, shards, spark.sparkContext.broadcast(pivots), shape)
+
+
 def search(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` best vectors found for each query, other than the one with the query's own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in
     double precision. Ties go to the smaller id. Odd queries are treated as in ``build_index``.
     """
-    pivots, width, rows = index.pivots, len(index.pivots.value.centre), _usable(queries)
-    blocks = _parts(rows.count(), max(width, 64), index.shape.block_components)
+    return _best_of_all_files(index, queries, k, InvertedFile.search_block)
 
-    def search_cell(file: pa.Table, block: pa.Table) -> pa.Table:
-        if not file.num_rows or not block.num_rows:
-            return _HITS.empty_table()
-        inverted = InvertedFile(file.to_pylist()[0], pivots.value)
-        ids, vectors = _matrix(block, width)
-        prefixes = pivots.value.nearest(vectors)
-        found, scores = zip(*(inverted.search(*query, k) for query in zip(ids, vectors, prefixes)))
-        asked = np.repeat(ids, [len(some) for some in found])
-        return pa.table([asked, np.concatenate(found), np.concatenate(scores)], schema=_HITS)
 
-    files = index.files.withColumn("block", _each_of(blocks))
-    asking = rows.withColumns({"block": _part_of_id(blocks), "shard": _each_of(index.shards)})
-    cells = files.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+def search_exactly(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:
+    """As ``search``, but every vector is scored, so none of the best is missed."""
+    return _best_of_all_files(index, queries, k, InvertedFile.scan_block)
+
+
+def measure_recall(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:
+    """For each ``query_id`` that has candidates, the share of its true best that ``search`` finds.
+
+    Returns ``n_true``, ``n_found`` and ``recall``. Use it to choose an ``IndexShape`` for new data.
+    """
+    pair = ["query_id", "vec_id"]
+    found = search(index, queries, k).select(*pair, F.lit(True).alias("found"))
     return (
-        cells.applyInArrow(search_cell, from_arrow_schema(_HITS))
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+        search_exactly(index, queries, k)
+        .join(found, pair, "left")
+        .groupBy("query_id")
+        .agg(F.count("*").alias("n_true"), F.count("found").alias("n_found"))
+        .withColumn("recall", F.col("n_found") / F.col("n_true"))
     )
 
 
@@ -179,14 +207,26 @@ class InvertedFile:
         overlap = np.bincount(np.concatenate(rows), shared, len(self._ids))
         return len(prefix) * (len(prefix) + 1) - 2 * overlap
 
-    def search(
-        self, query_id: int, query: np.ndarray, prefix: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids and their scores.
+    def search_block(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[Hits]:
+        """What each query finds by the posting lists.
 
         Candidates are scored in footrule order. Their number is not fixed: it doubles for as long
         as the last doubling changed more than a twentieth of the result.
         """
+        prefixes = self._pivots.nearest(queries)
+        return [self._search(*query, k) for query in zip(ids, queries, prefixes)]
+
+    def scan_block(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[Hits]:
+        """What each query finds by scoring every vector."""
+        hits = []
+        for query_id, query in zip(ids, queries):
+            scores = (self._vectors * query).sum(axis=1)
+            order = np.argsort(-scores, kind="stable")[: k + 1]
+            best = order[self._ids[order] != query_id][:k]
+            hits.append((self._ids[best], scores[best]))
+        return hits
+
+    def _search(self, query_id: int, query: np.ndarray, prefix: np.ndarray, k: int) -> Hits:
         distances = self.footrule(prefix)
         # The footrule judges the angle, and a longer vector gains or loses more by that angle.
         order = np.argsort((distances - distances.mean()) * self._lengths, kind="stable")
@@ -204,24 +244,50 @@ class InvertedFile:
         return self._ids[best], scores
 
 
+def _best_of_all_files(
+    index: PermutationIndex, queries: DataFrame, k: int, ask: Callable[..., list[Hits]]
+) -> DataFrame:
+    """Let each block of queries ``ask`` each file, and keep each query's ``k`` best answers."""
+    pivots, width, rows = index.pivots, len(index.pivots.value.centre), stored(_usable(queries))
+    blocks = _parts(rows.count(), max(width, 64), index.shape.block_components)
+
+    def search_cell(file: pa.Table, block: pa.Table) -> pa.Table:
+        if not file.num_rows or not block.num_rows:
+            return _HITS.empty_table()
+        inverted = InvertedFile(file.to_pylist()[0], pivots.value)
+        ids, vectors = _matrix(block, width)
+        found, scores = zip(*ask(inverted, ids, vectors, k))
+        asked = np.repeat(ids, [len(some) for some in found])
+        return pa.table([asked, np.concatenate(found), np.concatenate(scores)], schema=_HITS)
+
+    files = index.files.withColumn("block", _each_of(blocks))
+    asking = rows.withColumns({"block": _part_of_id(blocks), "shard": _each_of(index.shards)})
+    cells = files.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        cells.applyInArrow(search_cell, from_arrow_schema(_HITS))
+        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One row per id. Each task reduces its own repeats first, so a hot id swells no file."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     not_zero = F.exists("embedding", lambda x: x != 0)
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & not_zero)
-    return usable.select(F.col("vec_id").cast("long"), "embedding")
+    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return by_id.agg(F.max("embedding").alias("embedding"))
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors padded or cut to ``width``."""
-    ids, lists = rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks()
+    """The ids in ascending order, and their vectors padded or cut to ``width``."""
+    rows = rows.sort_by("vec_id")
+    lists = rows["embedding"].combine_chunks()
     lengths = lists.value_lengths().to_numpy()
-    vectors = np.zeros((len(ids), lengths.max(initial=width)))
+    vectors = np.zeros((rows.num_rows, lengths.max(initial=width)))
     vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    distinct, first = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        greatest_first = np.lexsort(-vectors.T[::-1])
-        first = greatest_first[np.unique(ids[greatest_first], return_index=True)[1]]
-    return distinct, vectors[first, :width]
+    return rows["vec_id"].to_numpy(), vectors[:, :width]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

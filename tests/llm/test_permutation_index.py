@@ -8,7 +8,16 @@ import pyarrow as pa
 import pytest
 
 from flagfall.llm import queries
-from flagfall.llm.permutation_index import IndexShape, InvertedFile, build_index, search
+from flagfall.llm.permutation_index import (
+    IndexShape,
+    InvertedFile,
+    build_index,
+    load_index,
+    measure_recall,
+    save_index,
+    search,
+    search_exactly,
+)
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -84,3 +93,26 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_without_candidates_nothing_is_found(spark, rows):
     index = build_index(spark.createDataFrame(rows, SCHEMA))
     assert search(index, spark.createDataFrame([(0, [1.0])], SCHEMA), 20).collect() == []
+
+
+def test_measured_recall_is_that_of_a_direct_search_also_after_storing(spark, tmp_path):
+    vectors = np.random.default_rng(3).normal(size=(2000, 32))
+    rows = table(spark, vectors)
+    asking = rows.where("vec_id % 20 = 0")
+    coarse = build_index(rows, IndexShape(pivots=8, prefix=3, shard_components=2**16))
+    hits = search(coarse, asking, 5).collect()
+    assert recall(hits, vectors, 5) < 0.9
+
+    save_index(coarse, str(tmp_path))
+    loaded = load_index(spark, str(tmp_path))
+    assert (loaded.shape, loaded.shards) == (coarse.shape, 2)
+    assert recall(search_exactly(loaded, asking, 5).collect(), vectors, 5) == 1
+    measured = [row.recall for row in measure_recall(loaded, asking, 5).collect()]
+    assert np.mean(measured) == pytest.approx(recall(hits, vectors, 5))
+
+
+def test_a_much_repeated_id_counts_once(spark):
+    rows = spark.range(30_000).selectExpr("least(id, 9) AS vec_id", "array(1F, id) AS embedding")
+    index = build_index(rows)
+    assert index.shards == 1
+    assert search(index, rows.where("vec_id = 1"), 1).collect() == [(1, 1, 9, 30_000.0)]
