@@ -11,13 +11,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges lead from a ``node`` to a ``lower`` one. Large-star and small-star steps (Kiveris et al.,
     2014) alternate until only stars remain, which takes a logarithmic number of passes in practice
-    and never adds edges. Only minima are gathered per node, so a hub weighs on no single task.
+    and never adds edges. Only minima are gathered per node, and both steps spread a node's edges
+    by their other end, so a hub weighs on no single task.
     """
     edges = stored(edges.select("node", "lower").distinct())
     while True:
-        lowest = stored(_lowest_neighbours(edges))
         # Large star: an edge skips ahead to the lowest neighbour of its lower end.
-        ahead = lowest.withColumnRenamed("node", "lower")
+        ahead = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
         skipped = stored(
             lookup(edges, ahead, ["lower"], "node", "left").select(
                 "node",
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: a node keeps its lowest neighbour, and hands the others over to that one.
         handed_over = F.col("lower") != F.col("lowest")
         edges = stored(
-            skipped.join(_lowest_neighbours(skipped), "node")
+            lookup(skipped, _lowest_neighbours(skipped), ["node"], "lower")
             .groupBy(
                 F.when(handed_over, F.col("lower")).otherwise(F.col("node")).alias("node"),
                 F.col("lowest").alias("lower"),
@@ -40,4 +40,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("lower").alias("lowest"))
+    return stored(edges.groupBy("node").agg(F.min("lower").alias("lowest")))

@@ -93,3 +93,8 @@ def test_the_corpus_has_the_classes_of_all_pairs(spark, typical_dir):
     fingerprints = list(map(direct_simhash, texts))
     expected = zip(ids, map("{:016x}".format, fingerprints), direct_classes(fingerprints, ids))
     assert sorted(queries.simhash_classes(spark, typical_dir).collect()) == list(expected)
+
+
+def test_a_hub_above_all_its_neighbours_joins_them(spark, no_broadcasts):
+    edges = spark.range(5000).selectExpr("5000L AS node", "id AS lower")
+    assert sorted(connected_components(edges).collect()) == [(n, 0) for n in range(1, 5001)]
