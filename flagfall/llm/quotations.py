@@ -54,13 +54,15 @@ def format_conversations(threaded: DataFrame, messages_per_part: int = 64) -> Da
     A long branch goes on in further parts, numbered in ascending order, so no row is unbounded.
     Returns ``conv_id``, ``branch_turn``, ``part``, ``answers_turn`` (of the message that the first
     one answers), ``n_messages``, ``n_linked`` (those placed by a quote), ``messages``, and their
-    ChatML ``text``. There a null role reads ``unknown`` and a null text is empty.
+    ChatML ``text``. There a null role reads ``unknown`` and a null text is empty. A marker that a
+    message itself contains gets a blank for its underscore, so that nobody can forge a turn.
     """
 
     def render(message: Column) -> Column:
         role = F.coalesce(message["role"], F.lit("unknown"))
-        parts = (F.lit("<|im_start|>"), role, F.lit("\n"), message["text"], F.lit("<|im_end|>\n"))
-        return F.concat_ws("", *parts)
+        content = F.concat_ws("", role, F.lit("\n"), message["text"])
+        harmless = F.replace(content, F.lit("<|im_"), F.lit("<|im "))
+        return F.concat(F.lit("<|im_start|>"), harmless, F.lit("<|im_end|>\n"))
 
     message = F.struct("depth", "turn", F.col("parent.turn").alias("answers_turn"), "role", "text")
     return (
