@@ -1,4 +1,4 @@
-"""Run one corpus operator on a dataset folder, and store its result as Parquet."""
+"""Run one corpus operator on a dataset folder, and store its result."""
 
 import argparse
 from collections.abc import Sequence
@@ -6,31 +6,39 @@ from collections.abc import Sequence
 from flagfall.llm import queries
 from flagfall.session import build_session
 
-OPERATORS = (
+# These return a table, which is stored as Parquet.
+TABLE_OPERATORS = (
     queries.sampled_pieces,
     queries.token_counts,
     queries.packed_sequences,
+    queries.training_sequences,
     queries.reply_conversations,
     queries.pseudonymised_documents,
     queries.token_record_files,
     queries.nearest_vectors,
+    queries.neighbour_recall,
     queries.simhash_classes,
     queries.predicted_languages,
     queries.quality_verdicts,
 )
+# These write files of their own format.
+FILE_OPERATORS = (queries.write_token_records,)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the operator that it names."""
     parser = argparse.ArgumentParser(prog="flagfall.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="operator")
-    for operator in OPERATORS:
+    for operator in (*TABLE_OPERATORS, *FILE_OPERATORS):
         command = commands.add_parser(operator.__name__.replace("_", "-"), help=operator.__doc__)
         command.set_defaults(operator=operator)
         command.add_argument("--input", required=True, help="the dataset folder")
         command.add_argument("--output", required=True, help="a new folder for the result")
     call = parser.parse_args(arguments)
-    call.operator(build_session(), call.input).write.parquet(call.output)
+    if call.operator in FILE_OPERATORS:
+        call.operator(build_session(), call.input, call.output)
+    else:
+        call.operator(build_session(), call.input).write.parquet(call.output)
 
 
 if __name__ == "__main__":

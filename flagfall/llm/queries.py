@@ -25,6 +25,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
+PAD_ID = 0
 TOKEN_BUDGET = 1024
 NEIGHBOURS = 20
 
@@ -78,6 +79,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_ID))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed and padded sequences with their ids, as a trainer reads them."""
+    docs = read_table(spark, data_dir)
+    pieces = packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_ID)
+    return packing.assemble_sequences(pieces, PAD_ID)
+
+
 def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
     """The placement of packed pieces with a checksum of their ids, and any ``more`` columns."""
     checksum = F.crc32("token_bytes").alias("ids_crc32")
@@ -100,10 +108,16 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_token_records(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write all documents as record files, with their offset indexes and a manifest."""
+    docs = read_table(spark, data_dir)
+    token_records.write_records(docs, folder, tokenizer_path(BYTE_TOKENIZER), END_ID)
+
+
 def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records, and describe each record as it is read back."""
-    docs, folder = read_table(spark, data_dir), scratch_folder(spark)
-    token_records.write_records(docs, folder, tokenizer_path(BYTE_TOKENIZER), END_ID)
+    folder = scratch_folder(spark)
+    write_token_records(spark, data_dir, folder)
     return token_records.read_records(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"), "record"
     )
@@ -113,7 +127,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products found among all vectors for every twentieth vector id."""
     vectors = read_table(spark, data_dir, "embeddings")
     index = permutation_index.build_index(vectors)
-    return permutation_index.search(index, vectors.where(F.col("vec_id") % 20 == 0), NEIGHBOURS)
+    return permutation_index.search(index, _query_vectors(vectors), NEIGHBOURS)
+
+
+def neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each query of ``nearest_vectors``, the share of its true neighbours that are found."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = permutation_index.build_index(vectors)
+    return permutation_index.measure_recall(index, _query_vectors(vectors), NEIGHBOURS)
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +155,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it is kept once its host's boilerplate is gone."""
     return line_frequency.judge_documents(read_table(spark, data_dir))
+
+
+def _query_vectors(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % 20 == 0)

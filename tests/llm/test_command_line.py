@@ -1,8 +1,20 @@
 """The corpus operators from the command line."""
 
 from flagfall.llm.__main__ import main
+from flagfall.llm.token_records import read_records
 
 
 def test_an_operator_stores_its_result(spark, small_dir, tmp_path):
     main(["token-counts", "--input", small_dir, "--output", str(tmp_path / "counts")])
     assert spark.read.parquet(str(tmp_path / "counts")).where("n_tokens > 0").count() == 200
+
+
+def test_record_files_land_in_the_output_folder(spark, small_dir, tmp_path):
+    main(["write-token-records", "--input", small_dir, "--output", str(tmp_path / "records")])
+    assert read_records(spark, str(tmp_path / "records")).count() == 200
+
+
+def test_training_sequences_hold_every_document(spark, small_dir, tmp_path):
+    main(["training-sequences", "--input", small_dir, "--output", str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert sequences.selectExpr("explode(doc_ids)").distinct().count() == 200
