@@ -6,12 +6,20 @@ in the first stage and repeated rows in the third. Any other column may be null,
 none. The operators in ``flagfall.llm`` say more.
 """
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm import language_id, line_frequency, packing, queries, simhash, surrogates
-from flagfall.llm.relations import stored
+from flagfall.llm.relations import stored, stored_once
 from flagfall.llm.shipping import tokenizer_path
+from flagfall.session import build_session
+from flagfall.sources.dataset import table_path
+from flagfall.sources.locations import Location
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +65,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """As ``run``, but a stage that an earlier run finished below ``work_dir`` is not repeated.
+
+    It starts afresh if the documents' path, number of files or bytes, or the surrogate key differ.
+    """
+    source = Location(spark, table_path(sf_dir, "documents"))
+    facts = repr((source.full_path, source.usage(), queries.surrogate_key(spark)))
+    tables = Location(spark, work_dir) / hashlib.sha256(facts.encode()).hexdigest()[:16]
+    docs = queries.read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = stored_once(tables / name, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a dataset's documents into padded training sequences, resuming a stopped run."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the dataset folder")
+    parser.add_argument("--work", required=True, help="a shared folder for the stages' tables")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    call = parser.parse_args(arguments)
+    pieces = run_resumably(build_session(), call.input, call.work)
+    packing.assemble_sequences(pieces, queries.PAD_ID).write.parquet(call.output)
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
