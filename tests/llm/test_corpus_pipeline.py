@@ -1,9 +1,11 @@
 """Each stage's decisions reach the next. The documents and their data are made up for the test."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from flagfall.llm.queries import SURROGATE_KEY_SETTING
 from flagfall.llm.relations import stored
 from tests.llm.corpus import documents, prose, with_clashes
 
@@ -38,3 +40,33 @@ def test_each_stage_removes_or_changes_what_it_should(spark, word_tokenizer):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_unless_the_key_changed(spark, tmp_path, monkeypatch):
+    documents(spark, ["one", "two"]).write.parquet(str(tmp_path / "documents.parquet"))
+    ran = []
+
+    def first(spark, docs, sf_dir):
+        ran.append("first")
+        return docs
+
+    def second(spark, docs, sf_dir):
+        ran.append("second")
+        return docs if ran.count("second") > 1 else docs.selectExpr("int(raise_error('stopped'))")
+
+    stages = [("first", first), ("second", second), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    work, output = str(tmp_path / "work"), str(tmp_path / "sequences")
+    command = ["--input", str(tmp_path), "--work", work, "--output", output]
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main(command)
+    corpus_pipeline.main(command)
+    assert ran == ["first", "second", "second"]
+    assert [sorted(row.doc_ids) for row in spark.read.parquet(output).collect()] == [[0, 1]]
+
+    spark.conf.set(SURROGATE_KEY_SETTING, "key of the test")
+    try:
+        corpus_pipeline.run_resumably(spark, str(tmp_path), work)
+    finally:
+        spark.conf.unset(SURROGATE_KEY_SETTING)
+    assert ran[3:] == ["first", "second"]
