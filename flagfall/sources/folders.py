@@ -251,6 +251,7 @@ class DatedTable(FolderTable):
 
         Does nothing if the receipt was seen before. Tells whether the table was changed.
         """
+        self._publish_due()
         if receipt and self.has_receipt(receipt):
             return False
         saved = snapshot(changes, dates=f"collect_set(string({self.column}))")
