@@ -18,9 +18,14 @@ from flagfall.llm.text_statistics import STATISTICS, WORD, text_statistics
 class LineRules:
     """When a line is boilerplate, and when a document is not worth keeping."""
 
-    # A line goes if it is in more than this many of its host's documents, and more than this share.
+    # A line goes if it is in more than this many of its host's documents, whatever the host's size.
     max_documents: int = 5
+    # Very short lines recur by chance, so they may be in this share of them, up to a ceiling.
     max_host_share: float = 0.005
+    max_short_line_documents: int = 100
+    # A very short line is within both bounds, since some scripts put no spaces between words.
+    short_line_words: int = 2
+    short_line_chars: int = 20
     # The base rules, on the text as it came.
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -70,7 +75,7 @@ def _verdicts(docs: DataFrame, rules: LineRules, host: Column | str) -> DataFram
         docs.select(
             _hosted_key(host).alias("document"),
             text_statistics(F.col("text")).alias("statistics"),
-            _hashed_lines(F.col("text")).alias("lines"),
+            _hashed_lines(F.col("text"), rules).alias("lines"),
         )
     )
     lines = measured.select("document", "document.host", F.inline("lines"))
@@ -110,13 +115,15 @@ def _hosted_key(host: Column | str) -> Column:
     return document_key(F.xxhash64(host).alias("host"))
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The ``number``, hash (``line``) and count of ``words`` of each line that has a word."""
+def _hashed_lines(text: Column, rules: LineRules) -> Column:
+    """Each line with a word: its ``number``, hash (``line``), ``words`` and if it is ``short``."""
 
     def describe(words: Column, number: Column) -> Column:
         normalised = F.regexp_replace(F.lower(F.array_join(words, " ")), "[0-9]+", "0")
         line = F.xxhash64(normalised).alias("line")
-        return F.struct(number.alias("number"), line, F.size(words).alias("words"))
+        size = F.size(words)
+        short = (size <= rules.short_line_words) & (F.length(normalised) <= rules.short_line_chars)
+        return F.struct(number.alias("number"), line, size.alias("words"), short.alias("short"))
 
     lines = F.split(text, "\n")
     words = F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
@@ -127,11 +134,13 @@ def _frequent_lines(measured: DataFrame, lines: DataFrame, rules: LineRules) ->
     """Spark counts distinct values in two steps, so a hot host or line is spread by its texts."""
     texts = F.count_distinct("document.text_hash")
     hosts = stored(measured.groupBy("document.host").agg(texts.alias("host_documents")))
-    counts = lines.groupBy("host", "line").agg(texts.alias("documents"))
+    counts = lines.groupBy("host", "line", "short").agg(texts.alias("documents"))
     repeated = stored(counts.where(F.col("documents") > rules.max_documents))
+    share = rules.max_host_share * F.col("host_documents")
+    by_chance = F.col("documents") <= F.least(share, F.lit(rules.max_short_line_documents))
     return (
         lookup(repeated, hosts, ["host"], "line")
-        .where(F.col("documents") > rules.max_host_share * F.col("host_documents"))
+        .where(~(F.col("short") & by_chance))
         .select("host", "line")
     )
 

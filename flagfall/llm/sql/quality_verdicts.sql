@@ -41,7 +41,8 @@ line_totals AS (
         sum(n_words) FILTER (frequent) AS n_removed_words
     FROM (
         SELECT l.*, count(DISTINCT text_hash) OVER (PARTITION BY l.source, normalised)
-            > greatest(5, 0.005 * host_documents) AS frequent
+            > CASE WHEN n_words <= 2 AND length(normalised) <= 20
+                THEN greatest(5, least(0.005 * host_documents, 100)) ELSE 5 END AS frequent
         FROM text_lines l JOIN hosts h ON l.source IS NOT DISTINCT FROM h.source
     )
     GROUP BY doc_id

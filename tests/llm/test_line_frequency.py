@@ -72,6 +72,28 @@ def test_a_large_host_tolerates_a_rare_line(spark):
     assert [row.n_removed_lines for row in sorted(rows)] == [1] * 6 + [0] * 4
 
 
+def test_a_template_gets_the_same_verdict_on_a_small_and_a_hot_host(spark):
+    # The passages, notices and menu are made up for the test.
+    menu = "\n".join(prose(n, 2) for n in range(100, 140))
+    cases = [
+        # The shared text, its documents, their own words, and whether kept with how many removals.
+        (prose(1, 80), 6, 10, (False, 1)),
+        (prose(2, 80), 5, 10, (True, 0)),
+        ("All rights reserved.", 6, 60, (True, 1)),
+        ("本网站的所有内容均受版权保护，未经书面许可不得转载。", 6, 60, (True, 1)),
+        (menu, 101, 10, (False, 40)),
+    ]
+    planted = [(shared, own, verdict) for shared, n, own, verdict in cases for _ in range(n)]
+    texts = [f"{shared}\n{prose(n, own)}" for n, (shared, own, _) in enumerate(planted, 1000)]
+    others = [prose(n, 6) + "\nThank you." * (n < 2100) for n in range(2000, 27_000)]
+    sources = ["small"] * len(texts) + ["hot"] * (len(texts) + len(others))
+
+    rows = sorted(judge_documents(documents(spark, texts * 2 + others, sources=sources)).collect())
+    expected = [verdict for *_, verdict in planted] * 2
+    assert [(row.kept, row.n_removed_lines) for row in rows[: len(expected)]] == expected
+    assert not any(row.n_removed_lines for row in rows[len(expected) :])
+
+
 def test_no_documents_give_none(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
 
