@@ -3,6 +3,9 @@
 Document frequencies are counted over all labelled documents. The classifier is fitted on a bounded
 sample of them: shards learn side by side and their updates are averaged after each epoch. A part
 of the sample is set aside to calibrate the scores.
+
+Scores only compare the learned languages with each other. To tell a text in none of them, each
+language also gets a profile of its commonest n-grams, which must cover enough of the text.
 """
 
 import math
@@ -16,14 +19,18 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.batches import clean_text, map_texts, slices
 from flagfall.llm.ftrl import Ftrl, fit_temperature, softmax
-from flagfall.llm.ngrams import FEATURES, count_ngrams, tf_idf
+from flagfall.llm.ngrams import FEATURES, LONGEST_NGRAM, SparseRows, count_ngrams, tf_idf
 from flagfall.llm.relations import stored, unused_name
 from flagfall.llm.saved_arrays import load_arrays, save_arrays
 from flagfall.llm.shipping import ship_package
 
 UNDETERMINED = "und"
-# A model takes 1 MiB per language and its training state twice that; both are broadcast.
+# A model takes 1.25 MiB per language and its training state 2 MiB; both are broadcast.
 MAX_LANGUAGES = 128
+# A profile leaves out the rarest n-grams, which come from names and foreign quotations. It takes
+# so few of the features that foreign n-grams seldom hit it by their hashes.
+PROFILE_COVERAGE = 0.95
+PROFILE_FEATURES = FEATURES // 16
 
 
 @dataclass(frozen=True)
@@ -40,11 +47,14 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A row of weights for each language. With no languages, nothing could be learned."""
+    """Weights and a profile for each language. With no languages, nothing could be learned."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
     weights: np.ndarray
+    # Which features are common in each language, and how much of its texts they usually cover.
+    profiles: np.ndarray
+    usual_coverage: np.ndarray
     temperature: float = 1.0
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +72,24 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED]).take(choices)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
+    def identifies(self, texts: pa.Array, min_score: float, min_fit: float) -> pa.Array:
+        """Whether each text passes the tests that ``keep_identified`` describes."""
+        counts, has_letter = count_ngrams(texts)
+        logits = tf_idf(counts, self.idf).times(self.weights).astype(np.float64)
+        likely = softmax(logits / self.temperature).max(axis=1) >= min_score
+        return pa.array(has_letter & likely & (self._fit(counts, logits.argmax(axis=1)) >= min_fit))
+
+    def _fit(self, counts: SparseRows, choices: np.ndarray) -> np.ndarray:
+        """Coverage over the usual: of a text by its chosen language, or of the rest by another."""
+        starts = counts.bounds[:-1]
+        covered = self.profiles[np.repeat(choices, np.diff(counts.bounds)), counts.features]
+        rest = counts._replace(values=counts.values * ~covered)
+        rest_sizes = np.add.reduceat(rest.values, starts)
+        own = 1 - rest_sizes / np.add.reduceat(counts.values, starts)
+        others = rest.times(self.profiles) / np.maximum(rest_sizes, 1)[:, None]
+        usual = self.usual_coverage
+        return np.maximum(own / usual[choices], (others / usual).max(axis=1))
+
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn ``lang`` from ``text``, and from no other column.
@@ -76,10 +104,12 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     sizes = dict(sorted(by_language.take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    model = LanguageModel(tuple(sizes), _idf(labelled), np.zeros((0, FEATURES), np.float32))
+    empty = np.zeros((0, FEATURES), np.float32)
+    model = LanguageModel(tuple(sizes), _idf(labelled), empty, empty.astype(bool), np.zeros(0))
     if not sizes:
         return model
     examples = stored(_examples(labelled, sizes, training))
+    model = _with_profiles(examples.where("whole"), model)
     model = replace(model, weights=_learn(examples.where("NOT calibrates"), model, training))
     return replace(model, temperature=_calibrate(examples.where("calibrates"), model))
 
@@ -92,8 +122,11 @@ def save_language_model(spark: SparkSession, model: LanguageModel, folder: str)
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model that ``save_language_model`` stored."""
     saved = load_arrays(spark, folder)
+    if "profiles" not in saved:
+        raise ValueError(f"The model in {folder} has no n-gram profiles; fit and save it again")
     languages, temperature = tuple(saved["languages"].tolist()), saved["temperature"].item()
-    return LanguageModel(languages, saved["idf"], saved["weights"], temperature)
+    arrays = (saved[name] for name in ("idf", "weights", "profiles", "usual_coverage"))
+    return LanguageModel(languages, *arrays, temperature)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,16 +143,24 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn(name, prediction).withColumns(fields).drop(name)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_fit: float = 0.7
+) -> DataFrame:
     """The rows, unchanged, whose language is known with a probability of at least ``min_score``.
 
+    However many languages were learned, that language's profile must also cover ``min_fit`` times
+    its usual share of the text's n-grams. A text that mixes two learned languages stays if the
+    second covers the remaining n-grams that well.
+
     Texts without a letter go. A model that learned nothing has no reason to reject any other.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = predict_language(docs.select(F.struct("*").alias("row"), "text"), model)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return judged.where(known).select("row.*")
+    shipped, name = docs.sparkSession.sparkContext.broadcast(model), unused_name(docs, "known")
+    known = map_texts(
+        "text", lambda texts: shipped.value.identifies(texts, min_score, min_fit), "boolean"
+    )
+    return docs.withColumn(name, known).where(F.col(name)).drop(name)
 
 
 def _idf(labelled: DataFrame) -> np.ndarray:
@@ -160,8 +201,34 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], training: Training) ->
     calibrates = F.floor(F.col("place") * share) > F.floor((F.col("place") - 1) * share)
     length = F.pmod(F.hash("draw"), F.lit(64)) + 6
     start = F.pmod(F.hash("draw", "label"), F.greatest(F.length("text") - length, F.lit(1))) + 1
-    texts = F.explode(F.array("text", F.substring("text", start, length)))
-    return sample.select("label", "draw", calibrates.alias("calibrates"), texts.alias("text"))
+    forms = F.create_map(F.lit(True), "text", F.lit(False), F.substring("text", start, length))
+    texts = F.explode(forms).alias("whole", "text")
+    return sample.select("label", "draw", calibrates.alias("calibrates"), texts)
+
+
+def _with_profiles(examples: DataFrame, model: LanguageModel) -> LanguageModel:
+    profiles = np.zeros((len(model.languages), FEATURES), bool)
+    usual = np.ones(len(model.languages))
+    columns = "label int, features array<long>, coverage double"
+    for row in examples.groupBy("label").applyInArrow(_profile, columns).collect():
+        profiles[row.label, row.features], usual[row.label] = True, row.coverage
+    return replace(model, profiles=profiles, usual_coverage=usual)
+
+
+def _profile(rows: pa.Table) -> pa.Table:
+    """One language's commonest features and their usual coverage. All texts weigh the same."""
+    texts = rows.sort_by("draw")["text"].combine_chunks()
+    shares, documents = np.zeros((2, FEATURES))
+    for some in slices(texts):
+        bounds, features, values = count_ngrams(texts[some])[0]
+        sizes = np.repeat(np.add.reduceat(values, bounds[:-1]), np.diff(bounds))
+        shares += np.bincount(features, values / sizes, FEATURES) / len(texts)
+        documents += np.bincount(features, minlength=FEATURES)
+    common = np.argsort(-shares, kind="stable")[:PROFILE_FEATURES]
+    common = common[: np.searchsorted(shares[common].cumsum(), PROFILE_COVERAGE) + 1]
+    # What only one text has says nothing of a new text, which shares at least the single letters.
+    coverage = max(shares[common][documents[common] > 1].sum(), 1 / LONGEST_NGRAM)
+    return pa.table({"label": rows["label"][:1], "features": [common], "coverage": [coverage]})
 
 
 def _learn(examples: DataFrame, model: LanguageModel, training: Training) -> np.ndarray:

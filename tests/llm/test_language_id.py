@@ -76,6 +76,23 @@ def test_unseen_and_odd_texts_are_judged_whole(spark, model):
     assert kept.columns == docs.columns and kept.count() == 31
 
 
+@pytest.mark.parametrize("learned", [["aa"], ["aa", "cc"]])
+def test_unlearned_languages_go_however_few_were_learned(spark, learned):
+    # Two more made-up languages: one in the letters of "aa", and one in another script.
+    unlearned = ["ok ul im ar et an", "κα λο μι ρα τυ νε"]
+    foreign = [prose(n, 60, syllables) for n, syllables in enumerate(unlearned * 10)]
+    langs = learned * 60
+    labelled = [prose(n, 60, SYLLABLES[lang]) for n, lang in enumerate(langs)]
+    # A wrong label must not make a language known.
+    labelled[0] = prose(700, 5000, unlearned[0])
+    clean = [prose(n, 60, SYLLABLES[lang]) for n, lang in enumerate(learned * 10, 500)]
+    clean += [f"{clean[0]} {clean[1]}", f"{clean[0]}\nAll rights reserved, 2020."]
+
+    model = fit_language_model(documents(spark, labelled, langs=langs))
+    kept = keep_identified(documents(spark, [*labelled[1:], *clean, *foreign]), model)
+    assert sorted(row.text for row in kept.collect()) == sorted([*labelled[1:], *clean])
+
+
 def test_without_labels_nothing_is_learned_and_letters_stay(spark):
     docs = documents(spark, ["words", "123", None])
     model = fit_language_model(docs)
@@ -102,3 +119,5 @@ def test_a_stored_model_predicts_the_same(spark, model, tmp_path):
     texts = pa.array(["", *(prose(500, 3, syllables) for syllables in SYLLABLES.values())])
     assert loaded.languages == model.languages
     assert loaded.predict(texts).to_pylist() == model.predict(texts).to_pylist()
+    assert np.array_equal(loaded.profiles, model.profiles)
+    assert np.array_equal(loaded.usual_coverage, model.usual_coverage)
