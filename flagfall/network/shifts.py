@@ -2,27 +2,37 @@
 
 Each location is a queue of the cabs that dropped off there, and a pickup takes the one that has
 waited longest. The cabs still waiting are always the latest arrivals, so a queue is known by its
-length alone, and even the busiest location can be cut into stretches of time.
+length alone, and a fleet's trips can be cut into stretches of time. Each stretch chains its own
+trips into legs, one for each shift at work in it, and only those legs are joined across stretches.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from flagfall.functions.calendar import from_epoch_seconds
 from flagfall.functions.conditions import KNOWN_FLEET, KNOWN_ROUTE
-from flagfall.functions.expressions import aggregate, all_of, derive, over, stacked
-from flagfall.functions.money import money_total
+from flagfall.functions.expressions import aggregate, all_of, derive
+from flagfall.functions.money import to_the_cent
+from flagfall.network import stands
 from flagfall.operators.filters import filter_duration
-from flagfall.operators.joins import ROUTE
-from flagfall.operators.sequences import UNBOUNDED, chain_heads, with_bounded_total
+from flagfall.operators.sequences import chain_heads, with_bounded_total
 from flagfall.operators.sizing import checkpointed
 
 MAX_WAIT_SECONDS = 3600
 
-# What happens at a location, in the order that holds within one second.
-_ARRIVAL, _PICKUP, _GIVING_UP = "0", "1", "2"
-
+_STRETCHES_PER_BLOCK = 1024
+_STRETCH = ["stretch", "taxi_type"]
 _STAND = ["taxi_type", "location_id"]
-_ORDER = ["tick", "event", "trip"]
+
+_CHANGES = "stretch long, taxi_type string, location_id long, step long, least long, most long"
+_LEGS = """
+    stretch long, taxi_type string, begins long, origin long, ends long, target long,
+    trips long, seconds long, cents double, rest double,
+    last_begins long, last_twin long, previous_begins long, previous_ends long, previous_twin long
+"""
+
+# The module travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(stands)
 
 
 def estimate_driver_shifts(fact: DataFrame, max_wait: int = MAX_WAIT_SECONDS) -> DataFrame:
@@ -31,59 +41,71 @@ def estimate_driver_shifts(fact: DataFrame, max_wait: int = MAX_WAIT_SECONDS) ->
     A trip continues the shift of its fleet that has waited longest at its pickup location, if any
     has waited no more than ``max_wait`` seconds. Otherwise it begins a shift.
     """
-    trips = checkpointed(
-        filter_duration(fact.where(all_of(KNOWN_FLEET, KNOWN_ROUTE))).selectExpr(
-            "taxi_type",
-            "unix_timestamp(pickup_datetime) AS begins",
-            "unix_timestamp(dropoff_datetime) AS ends",
-            *ROUTE,
-            "total_amount",
-            "monotonically_increasing_id() AS id",
-        )
+    trips = filter_duration(fact.where(all_of(KNOWN_FLEET, KNOWN_ROUTE))).selectExpr(
+        "taxi_type",
+        "unix_timestamp(pickup_datetime) AS begins",
+        "unix_timestamp(dropoff_datetime) AS ends",
+        "bigint(pickup_location_id) AS origin",
+        "bigint(dropoff_location_id) AS target",
+        "coalesce(total_amount, 0D) AS bill",
+    )
+    legs = checkpointed(derive(_legs(trips, max_wait), id="monotonically_increasing_id()"))
+    revenue = to_the_cent("(cents + rest) / 100")
+    return _joined(legs).selectExpr(
+        "taxi_type",
+        f"{from_epoch_seconds('begins')} AS shift_start",
+        "origin AS start_location_id",
+        f"{from_epoch_seconds('ends')} AS shift_end",
+        "target AS end_location_id",
+        "trips AS trips_count",
+        "seconds AS occupied_seconds",
+        f"{revenue} AS total_revenue",
+        f"{revenue} / ((ends - begins) / 3600D) AS revenue_per_hour",
     )
-    shifts = aggregate(
-        trips.join(chain_heads(_previous_trips(trips, max_wait)), "id", "left"),
-        ["coalesce(head, id) AS shift", "taxi_type"],
-        shift_start=from_epoch_seconds("min(begins)"),
-        start_location_id="min_by(pickup_location_id, begins)",
-        shift_end=from_epoch_seconds("max(ends)"),
-        end_location_id="max_by(dropoff_location_id, ends)",
-        trips_count="count(*)",
-        occupied_seconds="sum(ends - begins)",
-        total_revenue=money_total("total_amount"),
-        revenue_per_hour=f"{money_total('total_amount')} / ((max(ends) - min(begins)) / 3600D)",
+
+
+def _legs(trips: DataFrame, max_wait: int) -> DataFrame:
+    """One row for each shift and stretch in which it has pickups."""
+    length = 4 * max(max_wait, MAX_WAIT_SECONDS)
+    # A trip is listed where it begins, and wherever its cab may wait afterwards.
+    moments = ("begins", "ends", f"(ends + {max(max_wait, 0)})")
+    opens = ", ".join(f"{moment} - pmod({moment}, {length})" for moment in moments)
+    listed = derive(trips, stretch=f"explode(array_distinct(array({opens})))")
+    # Both passes below read this one shuffle.
+    stretches = listed.repartition(*_STRETCH).groupBy(*_STRETCH)
+
+    changes = stretches.applyInArrow(
+        lambda rows: stands.Stands(rows, length, max_wait).changes(), _CHANGES
     )
-    return shifts.drop("shift")
-
-
-def _previous_trips(trips: DataFrame, max_wait: int) -> DataFrame:
-    """The ``id`` of each trip that found a cab waiting, and that cab's ``previous`` trip."""
-    length, trip = 4 * max(max_wait, 1), f"struct({', '.join(trips.columns[1:])})"
-    origin, target, gives_up = *ROUTE, f"(ends + {max_wait})"
-    arrives_in, leaves_in = f"ends DIV {length}", f"{gives_up} DIV {length}"
-    happenings = stacked(
-        ["location_id", "stretch", "tick", "event", "step", "trip"],
-        [
-            (origin, f"begins DIV {length}", "begins", _PICKUP, "-1L", trip),
-            (target, arrives_in, "ends", _ARRIVAL, "1L", trip),
-            # A cab that may wait into the next stretch is listed there too, but not counted again.
-            (target, f"nullif({leaves_in}, {arrives_in})", "ends", _ARRIVAL, "0L", trip),
-            (target, leaves_in, gives_up, _GIVING_UP, "0L", "NULL"),
-        ],
+    blocks = derive(changes, block=f"stretch DIV {length * _STRETCHES_PER_BLOCK}")
+    openings = with_bounded_total(blocks, _STAND, "block", ["stretch"]).selectExpr(
+        *_STRETCH, "location_id", "total AS waiting"
     )
-    so_far = over([*_STAND, "stretch"], ", ".join(_ORDER))
-    arrived, expired = (f"count_if(event = {kind}) {so_far}" for kind in (_ARRIVAL, _GIVING_UP))
-    events = derive(
-        trips.selectExpr("taxi_type", happenings).where("stretch IS NOT NULL"),
-        arrived=arrived,
-        recent=f"{arrived} - {expired}",
-    ).where(f"event != {_GIVING_UP}")
-    limit = f"if(event = {_PICKUP}, greatest(recent - 1, 0), {UNBOUNDED})"
-    queued = with_bounded_total(derive(events, least="0L", most=limit), _STAND, "stretch", _ORDER)
-
-    place = [*_STAND, "stretch"]
-    cabs = queued.where(f"event = {_ARRIVAL}").selectExpr(*place, "arrived", "trip.id AS previous")
-    served = queued.where(f"event = {_PICKUP} AND least(total, recent) > 0").selectExpr(
-        *place, "arrived - least(total, recent) + 1 AS arrived", "trip.id"
+    legs = stretches.cogroup(openings.groupBy(*_STRETCH)).applyInArrow(
+        lambda rows, queues: stands.Stands(rows, length, max_wait).legs(queues), _LEGS
     )
-    return served.join(cabs, [*place, "arrived"]).select("id", "previous")
+    return legs.drop("stretch")
+
+
+def _joined(legs: DataFrame) -> DataFrame:
+    """The totals of each shift. One that lies wholly within a stretch is not shuffled again."""
+    opening = legs.where("previous_begins IS NULL")
+    later = legs.where("previous_begins IS NOT NULL").join(chain_heads(_previous_legs(legs)), "id")
+    crossing = aggregate(
+        derive(opening.where("last_begins IS NOT NULL"), head="id").unionByName(later),
+        ["head", "taxi_type"],
+        begins="min(begins)",
+        origin="min_by(origin, begins)",
+        ends="max(ends)",
+        target="max_by(target, ends)",
+        **{name: f"sum({name})" for name in ("trips", "seconds", "cents", "rest")},
+    ).drop("head")
+    return opening.where("last_begins IS NULL").select(crossing.columns).union(crossing)
+
+
+def _previous_legs(legs: DataFrame) -> DataFrame:
+    """The ``id`` of each leg that took over a waiting cab, and that cab's ``previous`` leg."""
+    trip = ["taxi_type", "begins", "ends", "twin"]
+    left = legs.select("taxi_type", "last_begins", "ends", "last_twin", "id")
+    taken = legs.select("taxi_type", "previous_begins", "previous_ends", "previous_twin", "id")
+    return taken.toDF(*trip, "id").join(left.toDF(*trip, "previous"), trip).select("id", "previous")

@@ -22,9 +22,10 @@ def with_bounded_total(
     """Add ``total``: what a counter that starts at 0 holds just before each row of a key.
 
     Each row adds its ``step`` and then holds the counter between its ``least`` and ``most``. A
-    key's blocks are run through side by side, and then combined by one summary row each.
+    key's blocks are run through side by side, and then combined by one summary row each. ``order``
+    must tell the rows of a block apart. No job runs here, so a caller's shuffles can be shared.
     """
-    inside = checkpointed(_with_earlier_steps(rows, [*keys, block], order))
+    inside = _with_earlier_steps(rows, [*keys, block], order)
     ends = {side: _held(f"earlier_{side} + step", "least", "most") for side in ("least", "most")}
     summaries = aggregate(
         inside,

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from flagfall.network import queries, supply
+from flagfall.network.shifts import estimate_driver_shifts
 from flagfall.operators.fixed_point import solve_fixed_point
 from flagfall.operators.shortest_paths import shortest_paths
 from tests.builders import fact_frame, mapping_of, route, rows_of, trip
@@ -104,6 +105,46 @@ def test_shifts_match_taking_the_trips_one_by_one(spark, data_dir):
     np.testing.assert_allclose([row.revenue_per_hour for row in rows], revenues / hours)
 
 
+@pytest.mark.parametrize("max_wait", [0, 3600, 9000])
+def test_shifts_keep_their_turns_through_ties_copies_and_long_trips(spark, max_wait):
+    # Made-up trips on a half-hour grid, so that times tie and fall on the edges of stretches.
+    chance, trips = np.random.default_rng(7), []
+    for _ in range(1500):
+        begins = datetime(2024, 1, 10) + timedelta(minutes=30 * int(chance.integers(120)))
+        seconds = int(chance.choice([1800, 3600, 5400, 90_000], p=[0.6, 0.25, 0.1, 0.05]))
+        origin, target = chance.choice([-4, 1, 2, 2**40], 2).tolist()
+        bill = float(chance.integers(-8, 40) / 4)
+        trips += [(begins, seconds, origin, target, bill)] * int(chance.choice([1, 1, 3]))
+
+    expected, queues = [], defaultdict(list)
+    for order, (begins, seconds, origin, target, bill) in enumerate(sorted(trips)):
+        queue, ends = queues[origin], begins + timedelta(seconds=seconds)
+        while queue and begins - queue[0][0] > timedelta(seconds=max_wait):
+            heapq.heappop(queue)
+        if queue and queue[0][0] <= begins:
+            shift = heapq.heappop(queue)[2]
+        else:
+            expected.append(shift := [begins, origin, None, None, 0, 0, 0.0])
+        shift[2:] = ends, target, shift[4] + 1, shift[5] + seconds, shift[6] + bill
+        heapq.heappush(queues[target], (ends, order, shift))
+
+    rows = [
+        trip(str(begins), seconds, **route(origin, target), total_amount=bill)
+        for begins, seconds, origin, target, bill in trips
+    ]
+    shifts = estimate_driver_shifts(fact_frame(spark, rows), max_wait)
+    assert sorted(list(row[1:8]) for row in shifts.collect()) == sorted(expected)
+
+
+def test_a_shift_of_half_a_year_stays_whole(spark):
+    start, count = datetime(2024, 1, 1, 0, 30), 1100
+    pickups = [start + timedelta(hours=4 * turn) for turn in range(count)]
+    trips = [trip(str(pickup), 3 * 3600, **route(1, 1)) for pickup in pickups]
+    shifts = estimate_driver_shifts(fact_frame(spark, trips)).drop("revenue_per_hour")
+    end = pickups[-1] + timedelta(hours=3)
+    assert rows_of(shifts) == [("yellow", start, 1, end, 1, count, count * 3 * 3600, count * 10.0)]
+
+
 def test_fastest_paths_match_floyd_warshall(spark, data_dir):
     legs = select(
         data_dir,

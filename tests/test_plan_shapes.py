@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide whether they hold up on a large table."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +9,7 @@ import pytest
 
 from flagfall.catalog import QUERIES, queries_of
 from flagfall.functions.expressions import derive
+from flagfall.network import queries as network
 from flagfall.operators import sizing
 from flagfall.plans.cycle import run_daily_cycle
 from flagfall.plans.ledgers import cycle_ledger
@@ -24,7 +25,7 @@ from flagfall.sources.dataset import read_raw, read_zones
 from flagfall.sources.scans import extract_day
 from flagfall.sources.sinks import load_zone_dimension
 from flagfall.sources.tables import open_table
-from tests.builders import raw_frame, rows_of, trip
+from tests.builders import raw_frame, route, rows_of, trip, write_file
 from tests.comparison import assert_matches_statement, check_each
 from tests.plans import plan_of, rows_shuffled, scans_of
 
@@ -155,3 +156,23 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_shifts_store_and_join_legs_instead_of_trips(spark, tmp_path, no_automatic_broadcast):
+    # Fifty made-up cabs drive without a break for a day.
+    trips = [
+        trip(str(datetime(2024, 1, 10) + timedelta(minutes=5 * turn)), 240, **route(cab, cab))
+        for cab in range(1, 51)
+        for turn in range(288)
+    ]
+    write_file(tmp_path / "trips_raw.parquet", trips)
+    folder = Path(checkpoint_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    with scans_of(spark, "trips_raw") as scans:
+        shifts = network.estimate_driver_shifts(spark, str(tmp_path))
+    parts = [part for saved in set(folder.glob("rdd-*")) - before for part in saved.glob("part-*")]
+
+    assert sum(part.stat().st_size for part in parts) < 8 * len(trips)
+    assert rows_shuffled(shifts) < len(trips) / 10
+    assert len(scans) == 1
+    assert rows_of(shifts, "trips_count") == [(288,)] * 50
