@@ -157,12 +157,13 @@ class PrefixCounter:
         counts = self._running_counts(data, bounds[words.bounds])[bounds]
 
         # Where a prefix ends, two kinds of words are split otherwise than in the whole text.
+        # Contractions go first, as they build on white space split the way the whole text has it.
+        counts[words.long_contractions + 2] = counts[words.long_contractions] + 2
         starts, ends = words.split_spaces
         lengths = bounds[ends] - bounds[starts]
         run_bounds = np.append(0, np.cumsum(lengths))
         whole = self._running_counts(data[ranges(bounds[starts], lengths)], run_bounds)
         counts[ends] = counts[starts] + np.diff(whole[run_bounds])
-        counts[words.long_contractions + 2] = counts[words.long_contractions] + 2
 
         return cut(pa.array(np.diff(counts)).cast(pa.int8()).to_numpy(), section_bounds)
 

@@ -29,6 +29,7 @@ def counter(byte_tokenizer):
 @given(strategies.lists(tricky_texts, min_size=1, max_size=3))
 @example([text[:300] for text in ODD_TEXTS[1:]])
 @example([" internationalization responsibilities", "=" * 150, prose(1, 60).replace(" ", "")])
+@example(["\n\n'll", "we\t\t're", "a \n\n've\n\n'll go"])
 def test_every_prefix_has_the_librarys_count(counter, count, texts):
     for text, steps in zip(texts, counter.steps(pa.array(texts)).to_pylist(), strict=True):
         expected = [count(text[: n + 1]) for n in range(len(text))]
