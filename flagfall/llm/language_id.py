Count n-grams without copying them in predicted_languages

Symptom: predicted_languages spent most of its CPU in Python, in the two passes that count the character n-grams of every text.
Evidence: On 0.51 GB, Python took 235 of 298 CPU seconds a GB; count_ngrams was 85% of a profiled prediction, masking, joining and copying its keys in arrays too large for the cache (81 bytes per character).
Fix: The keys are written once into one array and sorted in place, 128 KiB of text at a time; features, counts and scores stay the same.
Effect: at 0.6 GB of input CPU 806 -> 566 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5714 -> 3568 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 24.21 -> 24.21 GB, longest task 79 -> 47 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 407 -> 274 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.batches import clean_text, map_texts, slices
 from flagfall.llm.ftrl import Ftrl, fit_temperature, softmax
-from flagfall.llm.ngrams import FEATURES, LONGEST_NGRAM, SparseRows, count_ngrams, tf_idf
+from flagfall.llm.ngrams import (
+    FEATURES,
+    LONGEST_NGRAM,
+    NGRAM_SLICE_BYTES,
+    SparseRows,
+    count_ngrams,
+    tf_idf,
+)
 from flagfall.llm.relations import stored, unused_name
 from flagfall.llm.saved_arrays import load_arrays, save_arrays
 from flagfall.llm.shipping import ship_package
@@ -137,7 +144,10 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shipped, name = docs.sparkSession.sparkContext.broadcast(model), unused_name(docs, "language")
     prediction = map_texts(
-        "text", lambda texts: shipped.value.predict(texts), "lang_pred string, score double"
+        "text",
+        lambda texts: shipped.value.predict(texts),
+        "lang_pred string, score double",
+        NGRAM_SLICE_BYTES,
     )
     fields = {field: F.col(name)[field] for field in ("lang_pred", "score")}
     return docs.withColumn(name, prediction).withColumns(fields).drop(name)
@@ -158,7 +168,10 @@ def keep_identified(
         return docs.where(F.col("text").rlike(r"\p{L}"))
     shipped, name = docs.sparkSession.sparkContext.broadcast(model), unused_name(docs, "known")
     known = map_texts(
-        "text", lambda texts: shipped.value.identifies(texts, min_score, min_fit), "boolean"
+        "text",
+        lambda texts: shipped.value.identifies(texts, min_score, min_fit),
+        "boolean",
+        NGRAM_SLICE_BYTES,
     )
     return docs.withColumn(name, known).where(F.col(name)).drop(name)
 
@@ -169,9 +182,9 @@ def _idf(labelled: DataFrame) -> np.ndarray:
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], NGRAM_SLICE_BYTES):
                 counts, _ = count_ngrams(batch["text"][rows])
-                documents += np.bincount(counts.features, minlength=FEATURES + 1)
+                np.add.at(documents, counts.features, 1)
             documents[FEATURES] += batch.num_rows
         seen = np.flatnonzero(documents)
         yield pa.record_batch([seen, documents[seen]], ["feature", "documents"])
@@ -251,7 +264,7 @@ def _epoch(dealt: DataFrame, state: np.ndarray, idf: np.ndarray, learner: Ftrl)
         before, idf = shipped.value
         after, rows = before.copy(), rows.sort_by("order")
         texts, labels = rows["text"].combine_chunks(), rows["label"].to_numpy()
-        for some in slices(texts):
+        for some in slices(texts, NGRAM_SLICE_BYTES):
             learner.learn(after, tf_idf(count_ngrams(texts[some])[0], idf), labels[some])
         changes = (after - before).reshape(2, -1)
         cells = np.flatnonzero(changes.any(axis=0))

@@ -7,11 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flagfall.llm.batches import CharacterTable, characters, flattened
+from flagfall.llm.batches import CharacterTable, characters, flattened, ranges
 
 LONGEST_NGRAM = 4
 FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
+# Counting takes dozens of bytes per character. With this much text at a time, its arrays stay in
+# the processor's cache, and their memory is reused instead of being mapped anew for each slice.
+NGRAM_SLICE_BYTES = 2**17
 
 _BLANK = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -39,27 +42,28 @@ def count_ngrams(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
 
     Letters are lower-cased. Whatever lies between or around words counts as one blank.
     """
-    offsets, data = flattened(pc.binary_join_element_wise(" ", texts.cast(pa.string()), " ", ""))
-    bounds, code_points = characters(data)
-    text_bounds = np.searchsorted(bounds, offsets)
-    has_letter = np.maximum.reduceat(_IS_LETTER[code_points], text_bounds[:-1]) > 0
-
-    folded = _FOLDED[code_points].view(np.uint32)
-    counts = np.append(True, (folded[1:] != _BLANK) | (folded[:-1] != _BLANK))
-    counts[text_bounds[:-1]] = True
+    folded, bounds, has_letter = _fold(texts)
+    lengths = np.diff(bounds)
     # A key is a row number above a feature number.
     row_keys = np.arange(len(texts) + 1) << FEATURE_BITS
     row_keys = row_keys.astype(np.min_scalar_type(row_keys[-1]))
-    folded, rows = folded[counts], np.repeat(row_keys[:-1], np.diff(text_bounds))[counts]
+    rows = np.repeat(row_keys[:-1], lengths)
 
-    hashes, keys = np.ones(len(folded) + 1, np.uint32), []
+    hashes = np.ones(len(folded) + 1, np.uint32)
+    keys = np.empty((LONGEST_NGRAM, len(folded)), rows.dtype)
     for reach in range(LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ folded[reach:]) * _MULTIPLIER
-        first = rows[: len(hashes)]
-        keys.append((first | (hashes >> (32 - FEATURE_BITS)))[first == rows[reach:]])
-    found, occurrences = np.unique(np.concatenate(keys), return_counts=True)
+        keys[reach, : len(hashes)] = rows[: len(hashes)] | (hashes >> (32 - FEATURE_BITS))
+        overhang = np.minimum(reach, lengths)
+        keys[reach, ranges(bounds[1:] - overhang, overhang)] = row_keys[-1]
+
+    keys = keys.ravel()
+    keys.sort()
+    # The last run of equal keys is left out: it holds the n-grams that overhang their text's end.
+    runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    found = keys.take(runs[:-1])
     features = (found & (FEATURES - 1)).astype(np.intp)
-    return SparseRows(np.searchsorted(found, row_keys), features, occurrences), has_letter
+    return SparseRows(np.searchsorted(found, row_keys), features, np.diff(runs)), has_letter
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -67,3 +71,17 @@ def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     values = (1 + np.log(counts.values.astype(np.float32))) * idf.take(counts.features)
     lengths = np.sqrt(np.add.reduceat(values * values, counts.bounds[:-1]))
     return counts._replace(values=values / np.repeat(lengths, np.diff(counts.bounds)))
+
+
+def _fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The characters that count, each text's bounds within them, and whether it has a letter."""
+    offsets, data = flattened(pc.binary_join_element_wise(" ", texts.cast(pa.string()), " ", ""))
+    character_bounds, code_points = characters(data)
+    bounds = np.searchsorted(character_bounds, offsets)
+    has_letter = np.maximum.reduceat(_IS_LETTER[code_points], bounds[:-1]) > 0
+
+    folded = _FOLDED[code_points].view(np.uint32)
+    blank = folded == _BLANK
+    repeated = np.append(False, blank[1:] & blank[:-1])
+    repeated[bounds[:-1]] = False
+    return folded[~repeated], bounds - np.searchsorted(np.flatnonzero(repeated), bounds), has_letter

@@ -1,6 +1,7 @@
 """Language identification by held-out accuracy, and its parts against direct versions."""
 
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -18,7 +19,7 @@ from flagfall.llm.language_id import (
     predict_language,
     save_language_model,
 )
-from flagfall.llm.ngrams import SparseRows, count_ngrams
+from flagfall.llm.ngrams import FEATURE_BITS, SparseRows, count_ngrams
 from tests.llm.corpus import documents, prose, with_clashes
 
 # Made-up languages, two of which share half of their syllables.
@@ -45,6 +46,37 @@ def test_ngram_counts_match_a_direct_count():
         assert sorted(rows.values[start:end]) == sorted(grams.values())
 
 
+@pytest.mark.parametrize(
+    "texts", [[""], ["a"], ["", "", "a", "?", "Ab", "Ab", " - ", "中文 😀 Ünï, ünï", "abcde", ""]]
+)
+def test_no_ngram_reaches_into_the_next_text(texts):
+    def feature(gram):
+        hashed = 1
+        for character in gram:
+            hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+        return hashed >> (32 - FEATURE_BITS)
+
+    rows, _ = count_ngrams(pa.array(texts))
+    assert len(rows.bounds) == len(texts) + 1 and rows.bounds[-1] == len(rows.features)
+    for text, start, end in zip(texts, rows.bounds, rows.bounds[1:]):
+        folded = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
+        grams = (gram for n in "1234" for gram in re.findall(f"(?=(.{{{n}}}))", folded))
+        counted = list(zip(rows.features[start:end], rows.values[start:end]))
+        assert counted == sorted(Counter(map(feature, grams)).items())
+
+
+def test_counting_holds_the_ngrams_only_once():
+    texts = pa.array([prose(1, 50_000, SYLLABLES["aa"])])
+    tracemalloc.start()
+    try:
+        count_ngrams(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # One copy of the n-grams takes 16 bytes per character.
+    assert peak < 48 * texts.nbytes
+
+
 def test_the_l1_penalty_zeroes_features_that_say_nothing():
     classes = np.arange(400) % 2
     features = np.column_stack([classes, np.full(400, 2)]).ravel()
@@ -76,6 +108,17 @@ def test_unseen_and_odd_texts_are_judged_whole(spark, model):
     assert kept.columns == docs.columns and kept.count() == 31
 
 
+def test_a_score_does_not_depend_on_the_neighbouring_texts(spark, model):
+    texts = [prose(n, 3000, syllables) for n, syllables in enumerate([*SYLLABLES.values()] * 4)]
+    texts += [None, "", "?", "ka", texts[0]]
+    docs = documents(spark, texts)
+    rows = predict_language(docs.union(docs).coalesce(1), model).collect()
+    assert Counter(row.text for row in rows) == Counter(texts * 2)
+    for row in rows:
+        [alone] = model.predict(pa.array([row.text or ""])).to_pylist()
+        assert (row.lang_pred, row.score) == (alone["lang_pred"], alone["score"])
+
+
 @pytest.mark.parametrize("learned", [["aa"], ["aa", "cc"]])
 def test_unlearned_languages_go_however_few_were_learned(spark, learned):
     # Two more made-up languages: one in the letters of "aa", and one in another script.
