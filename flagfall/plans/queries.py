@@ -17,6 +17,7 @@ from flagfall.plans import corrections, loading, monitoring, publishing
 from flagfall.plans.ledgers import ChangeLedger, compaction_ledger, day_ledger
 from flagfall.sources.dataset import read_fact, read_fleets, read_raw, read_zones
 from flagfall.sources.sinks import append_fact, load_zone_dimension
+from flagfall.sources.trip_source import as_source
 from flagfall.sources.warehouse import Warehouse
 
 
@@ -37,7 +38,9 @@ def catch_up_load(
 ) -> DataFrame:
     """The dates stored by one catch-up run per limit on the days, and the run that loaded each."""
     raw, fact = read_raw(spark, data_dir), Warehouse.scratch(spark).fact
-    runs = [loading.load_pending(raw, fact, max_days) for max_days in limits]
+    # The source's dates are found once. Each run still takes its cursor from the stored table.
+    source = as_source(raw)
+    runs = [loading.load_pending(source, fact, max_days) for max_days in limits]
     cases = (f"WHEN {one_of('pickup_date', r.days)} THEN {n}" for n, r in enumerate(runs, start=1))
     return day_ledger(fact.read()).selectExpr(
         "pickup_date", f"CASE {' '.join(cases)} END AS run_no", "trips_count", "total_revenue"

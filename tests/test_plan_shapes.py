@@ -15,6 +15,7 @@ from flagfall.plans.cycle import run_daily_cycle
 from flagfall.plans.ledgers import cycle_ledger
 from flagfall.plans.loading import backfill_fact_trips, load_next_day, load_pending
 from flagfall.plans.publishing import publish_reports
+from flagfall.plans.queries import catch_up_load
 from flagfall.quality import matching
 from flagfall.quality import queries as quality
 from flagfall.reports import migration, windows
@@ -104,6 +105,22 @@ def test_a_cycle_scans_a_flat_source_twice(spark, small_dir, warehouse):
         assert len(scans) == 2
 
 
+def test_catching_up_in_several_runs_finds_the_dates_once(spark, tmp_path):
+    pickups = [None, "2023-12-31", "2024-01-01", "2024-01-01", "2024-01-05", "2024-04-01"]
+    unbilled = [trip("2024-04-02", total_amount=amount) for amount in (None, float("nan"))]
+    write_file(tmp_path / "trips_raw.parquet", [*map(trip, pickups), *unbilled])
+    with scans_of(spark, "trips_raw.parquet") as scans:
+        ledger = catch_up_load(spark, str(tmp_path), (1, 2, None, None))
+    assert sorted(rows_of(ledger)) == [
+        (date(2024, 1, 1), 1, 2, 20.0),
+        (date(2024, 1, 5), 2, 1, 10.0),
+        (date(2024, 4, 1), 2, 1, 10.0),
+        (date(2024, 4, 2), 3, 2, 0.0),
+    ]
+    # One for the dates, and one for each run that has something to load.
+    assert len(scans) == 4
+
+
 def test_publishing_shares_its_scans(spark, small_dir, warehouse):
     load_pending(read_raw(spark, small_dir), warehouse.fact, max_days=20)
     load_zone_dimension(read_zones(spark, small_dir), warehouse.zones)
