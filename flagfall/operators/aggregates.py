Reuse the scan for dates in daily_cycle to skip source files

Symptom: Every cycle of daily_cycle read all of trips_raw twice to load one day: once for its dates and once, with all columns, for the day's rows.
Evidence: On 4.2 million trips it read 46,618,134 rows, 42 million of them in ten full source scans; a day's load read 4,200,000 rows to keep about 50,000.
Fix: The scan for dates also finds each file's first and last date, so loads open only the files that can hold their days; cycles share that scan until a restart.
Effect: at 1 GB of input CPU 667 -> 600 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 2.51 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2272 -> 1924 s, shuffle 14.52 -> 14.52 GB, spill 0.00 -> 0.00 GB, read 35.69 -> 14.87 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 722 -> 584 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 2.51 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -42,10 +42,10 @@ def date_extent(df: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts(df: DataFrame) -> DataFrame:
-    """The ``row_count`` of every ``pickup_date`` of raw or cleaned trips."""
+def daily_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``row_count`` of raw or cleaned trips per ``pickup_date`` and any further keys."""
     day = "pickup_date" if "pickup_date" in df.columns else "date(pickup_datetime) AS pickup_date"
-    return aggregate(df, [day], row_count="count(*)")
+    return aggregate(df, [day, *by], row_count="count(*)")
 
 
 def daily_checksums(fact: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def run_daily_cycle(raw: Raw, warehouse: Warehouse, run_at: datetime | None = No
     call finishes that cycle instead, so every date is checked and summarised exactly once.
 
     Of a raw table, only the date's files are opened. Any other source is scanned twice: its pickup
-    times for the dates that all three steps need, and then the date's rows.
+    times for the dates that all three steps need, and then the files that can hold the date. Cycles
+    that are given the same ``ScannedSource`` share the first scan.
     """
     raw, cursor = as_source(raw), warehouse.fact.latest_date()
     day = cursor if cursor and _unfinished(warehouse, cursor) else next_day(raw, cursor)

@@ -4,14 +4,17 @@ from collections.abc import Iterable
 from datetime import date
 from typing import Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from flagfall.functions.expressions import derive
-from flagfall.operators.aggregates import pickup_dates
+from flagfall.functions.expressions import aggregate, derive, one_of
+from flagfall.operators.aggregates import daily_counts, pickup_dates
 from flagfall.operators.filters import filter_dates, filter_days
+from flagfall.operators.sizing import checkpointed
 from flagfall.schemas import RAW_TRIPS
 from flagfall.sources.folders import DatedTable
 
+_FILE = "_metadata.file_path"
+
 
 @runtime_checkable
 class TripSource(Protocol):
@@ -51,12 +54,17 @@ class RawTable(DatedTable):
 
 
 class ScannedSource:
-    """Raw trips of any layout. One scan of the pickup times finds the dates for all of a job."""
+    """Raw trips of any layout. One scan of the pickup times finds the dates for all of a job.
+
+    If the trips lie in several files, that scan also finds each file's first and last date, so that
+    reading a few dates need not open the other files.
+    """
 
     def __init__(self, trips: DataFrame):
         self._trips = trips
         self._known_since: date | None = None
         self._dates: list[date] = []
+        self._files: list[Row] = []
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -66,9 +74,37 @@ class ScannedSource:
         """The pickup dates that have rows. A database need not look at those before ``since``."""
         first = since or date.min
         if self._known_since is None or first < self._known_since:
-            self._known_since, self._dates = first, pickup_dates(filter_dates(self._trips, since))
+            self._dates, self._files = _dates_and_files(filter_dates(self._trips, since))
+            self._known_since = first
         return [day for day in self._dates if day >= first]
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some pickup dates, which a database selects itself."""
-        return filter_days(self._trips, dates)
+        days = sorted(dates)
+        trips = filter_days(self._trips, days)
+        if not (days and self._files and days[0] >= self._known_since):
+            return trips
+        # Spark does not use Parquet's statistics on times without a zone, but skips files by path.
+        paths = [f.path for f in self._files if f.first_date <= days[-1] and f.last_date >= days[0]]
+        return trips.where(one_of(_FILE, paths))
+
+
+def _dates_and_files(trips: DataFrame) -> tuple[list[date], list[Row]]:
+    """The pickup dates and, where files can be skipped, each one's path, first and last date."""
+    if not _scans_several_files(trips):
+        return pickup_dates(trips), []
+    days = checkpointed(daily_counts(trips, [f"{_FILE} AS path"]))
+    files = aggregate(days, ["path"], first_date="min(pickup_date)", last_date="max(pickup_date)")
+    return pickup_dates(days), files.collect()
+
+
+def _scans_several_files(trips: DataFrame) -> bool:
+    """Whether the rows come straight from files, so that skipping one changes no other's rows."""
+    plan = trips._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Filter", "Project"):
+        plan = plan.child()
+    return (
+        plan.nodeName() == "LogicalRelation"
+        and "_metadata" not in [*trips.columns, *plan.relation().schema().fieldNames()]
+        and len(trips._jdf.inputFiles()) > 1
+    )

@@ -6,14 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators.cleaning import clean_trips
+from flagfall.operators.filters import filter_days
 from flagfall.plans import corrections, loading, queries
 from flagfall.plans.ledgers import day_ledger
 from flagfall.reports.revenue import revenue_daily
-from flagfall.sources.dataset import read_fact
+from flagfall.sources.dataset import read_fact, read_raw
 from flagfall.sources.folders import DatedTable
 from flagfall.sources.locations import Location
 from flagfall.sources.scans import fact_table
-from tests.builders import fact_frame, raw_frame, route, rows_of, trip, trips_per_day, zone_frame
+from flagfall.sources.trip_source import as_source
+from tests.builders import (
+    fact_frame,
+    raw_frame,
+    route,
+    rows_of,
+    trip,
+    trips_per_day,
+    write_file,
+    zone_frame,
+)
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
 
@@ -26,6 +37,15 @@ def raw(spark):
     return raw_frame(spark, [*TRIPS, trip(None), trip("2023-12-31 23:59")])
 
 
+@pytest.fixture
+def raw_files(spark, tmp_path):
+    """The same trips as ``raw``, in files that share dates. One of them is empty."""
+    files = [TRIPS[:1], TRIPS[1:4], [*TRIPS[4:], trip("2023-12-31 23:59")], [trip(None)], []]
+    for number, trips in enumerate(files):
+        write_file(tmp_path / "trips_raw.parquet" / f"{number}.parquet", trips)
+    return read_raw(spark, str(tmp_path))
+
+
 def files_of(table, *days):
     return sorted(table.read_dates(map(date.fromisoformat, days)).inputFiles())
 
@@ -56,6 +76,33 @@ def test_a_stopped_catch_up_leaves_whole_days_in_order(raw, warehouse, published
     assert trips_per_day(warehouse.fact.read()) == DAYS
 
 
+def test_catching_up_from_several_files_stores_every_trip(raw, raw_files, warehouse):
+    source = as_source(raw_files)
+    runs = [loading.load_pending(source, warehouse.fact, limit) for limit in (1, 2, None, None)]
+    assert [len(run.days) for run in runs] == [1, 2, 1, 0]
+    assert loading.load_pending(raw_files.where("false"), warehouse.fact).days == []
+    assert_same_rows(warehouse.fact.read(), clean_trips(raw))
+
+
+@pytest.mark.parametrize(
+    "derived",
+    [
+        lambda trips: trips,
+        lambda trips: trips.union(trips),
+        lambda trips: trips.distinct(),
+        lambda trips: trips.withColumn("_metadata", F.lit(1)),
+        lambda trips: trips.withColumn("pickup_datetime", F.col("dropoff_datetime")),
+    ],
+    ids=["plain", "twice", "distinct", "own metadata", "other times"],
+)
+def test_skipping_files_loses_no_trip(raw_files, derived):
+    trips = derived(raw_files)
+    source = as_source(trips)
+    known = source.dates(date(2024, 4, 1))
+    for days in ([], known[:1], known[1:], [date(2024, 1, 1), *known], [date(2025, 1, 1)]):
+        assert_same_rows(source.read_dates(iter(days)), filter_days(trips, days))
+
+
 def test_a_second_backfill_leaves_the_same_table(raw, warehouse):
     loading.backfill_fact_trips(raw, warehouse.fact)
     loading.backfill_fact_trips(raw, warehouse.fact)

@@ -26,6 +26,7 @@ from flagfall.sources.dataset import read_raw, read_zones
 from flagfall.sources.scans import extract_day
 from flagfall.sources.sinks import load_zone_dimension
 from flagfall.sources.tables import open_table
+from flagfall.sources.trip_source import as_source
 from tests.builders import raw_frame, route, rows_of, trip, write_file
 from tests.comparison import assert_matches_statement, check_each
 from tests.plans import plan_of, rows_shuffled, scans_of
@@ -105,6 +106,27 @@ def test_a_cycle_scans_a_flat_source_twice(spark, small_dir, warehouse):
         assert len(scans) == 2
 
 
+def test_cycles_open_only_the_files_that_can_hold_their_days(spark, tmp_path, warehouse):
+    folder = tmp_path / "cab's 100% trips"
+    files = {
+        "earlier": ["2024-01-10", None],
+        "due": ["2024-01-11", "2024-01-11", "2024-01-12", "2010-01-01"],
+        "late & stray": ["2024-01-10", "2024-01-11", "2024-01-19"],
+        "later": ["2024-01-20", "2010-01-01"],
+        "undated": [None],
+    }
+    for name, pickups in files.items():
+        write_file(folder / f"{name}.parquet", map(trip, pickups))
+    source = as_source(open_table(spark, str(folder), RAW_TRIPS).read())
+    load_next_day(source, warehouse.fact)
+    for name in ("earlier", "later", "undated"):
+        (folder / f"{name}.parquet").write_text("Damage made up for the test: opening this fails.")
+
+    for _ in range(2):
+        run_daily_cycle(source, warehouse)
+    assert sorted(rows_of(cycle_ledger(warehouse), "table_rows", "lag_days")) == [(5, 9), (6, 8)]
+
+
 def test_catching_up_in_several_runs_finds_the_dates_once(spark, tmp_path):
     pickups = [None, "2023-12-31", "2024-01-01", "2024-01-01", "2024-01-05", "2024-04-01"]
     unbilled = [trip("2024-04-02", total_amount=amount) for amount in (None, float("nan"))]
